@@ -14,14 +14,20 @@ LONG_MIN = -(2**63)
 WIDE = "decimal(19,0)"
 
 
-def leading_integer(text: Column | str) -> Column:
+def leading_integer(column: str) -> Column:
     """The integer that a text starts with: ``' 3.9'`` is 3, ``'n/a'`` is 0, null stays null.
 
     A value beyond 64 bits becomes the nearest limit.
     """
+    text = F.col(column)
     digits = F.regexp_extract(text, r"^\s*([+-]?[0-9]+)", 1)
-    limit = F.when(digits.startswith("-"), LONG_MIN).when(digits.isNotNull(), LONG_MAX)
-    return F.when(digits == "", 0).otherwise(F.coalesce(digits.try_cast("bigint"), limit))
+    limit = F.when(digits.startswith("-"), LONG_MIN).otherwise(LONG_MAX)
+    # Nearly all counts are plain digits, and a cast reads those twice as fast as the pattern.
+    starts_with_digit = (text >= "0") & (text < ":")
+    return F.coalesce(
+        F.when(starts_with_digit, text.try_cast("bigint")),
+        F.when(digits == "", 0).when(text.isNotNull(), F.coalesce(digits.try_cast("bigint"), limit)),
+    )
 
 
 def plain_count(text: Column | str) -> Column:
@@ -29,7 +35,7 @@ def plain_count(text: Column | str) -> Column:
     return F.regexp_substr(text, F.lit(r"\A[0-9]{1,9}\z")).cast("bigint")
 
 
-def row_total(texts: Sequence[Column | str]) -> Column:
+def row_total(texts: Sequence[str]) -> Column:
     """The sum of the texts' leading integers; null if one is null or the sum exceeds 64 bits."""
     return reduce(add, (leading_integer(text).cast(WIDE) for text in texts)).try_cast("bigint")
 

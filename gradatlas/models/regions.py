@@ -22,8 +22,9 @@ def partner_regions(partners: DataFrame, regions: int = REGIONS) -> DataFrame:
     """
     points = materialize(partners.select("opeid", point()))
     own = F.array("point.x", "point.y", "point.z")
-    means = [(1.0, 0.0, 0.0)]
-    if not points.isEmpty():
+    # With no more places than regions, each place is a region and there is nothing to learn.
+    means = points.select("point.*").distinct().take(regions + 1) or [(1.0, 0.0, 0.0)]
+    if len(means) > regions:
         vectors = points.select(array_to_vector(own).alias("features"))
         means = KMeans(k=regions, seed=SEED, tol=1e-3).fit(vectors).clusterCenters()
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from gradatlas.columns import CELL, PUBLISHED
 from gradatlas.plans.file_records import select_or_null
 from gradatlas.runtime.scratch import new_folder
-from gradatlas.sinks.exports import check_replaceable, csv_writer
+from gradatlas.sinks.exports import csv_writer
+from gradatlas.sinks.tables import check_replaceable
 from gradatlas.sources.csv_files import read_labelled_folders
 from gradatlas.sources.tables import read_table
 

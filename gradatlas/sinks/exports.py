@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gradatlas.functions.text import named, plain_line_breaks
 from gradatlas.runtime.files import copy_file, is_folder, list_names
 from gradatlas.runtime.scratch import scratch_scope
+from gradatlas.sinks.tables import check_replaceable
 
 # RFC 4180: doubled quotes and CRLF. Nothing is trimmed, and null and '' are both an empty field.
 WRITE_OPTIONS = {
@@ -30,13 +31,6 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.select(*columns).write.format("csv").options(**WRITE_OPTIONS)
 
 
-def check_replaceable(spark: SparkSession, folder: str, prefix: str = "part-") -> None:
-    """Refuse to write over a folder that holds anything but the files of an earlier export."""
-    foreign = [name for name in list_names(spark, folder) if not name.startswith(prefix)]
-    if foreign:
-        raise FileExistsError(f"{folder} is not an earlier export: it holds {foreign[0]}")
-
-
 def check_csv_name(path: str) -> str:
     """Return the name of an export, or refuse it."""
     if not path.lower().endswith(".csv"):

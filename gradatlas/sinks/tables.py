@@ -4,7 +4,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gradatlas.runtime.files import exists
+from gradatlas.runtime.files import exists, list_names
 
 
 def write_table(
@@ -14,11 +14,19 @@ def write_table(
 
     With ``order_by`` the rows are sorted across the part files, taken in the order of their names.
     """
+    check_replaceable(rows.sparkSession, path)
     ordered = rows.orderBy(*order_by) if order_by else rows
     ordered.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def check_replaceable(spark: SparkSession, folder: str, prefix: str = "part-") -> None:
+    """Refuse to write over a folder that holds anything but the files of an earlier write."""
+    foreign = [name for name in list_names(spark, folder) if not name.startswith(prefix)]
+    if foreign:
+        raise FileExistsError(f"{folder} is not an earlier output: it holds {foreign[0]}")
+
+
 def refuse_existing(spark: SparkSession, paths: Iterable[str]) -> None:
     """Stop a job before it does any work if it would replace one of ``paths``."""
     taken = [path for path in paths if exists(spark, path)]

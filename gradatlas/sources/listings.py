@@ -37,7 +37,8 @@ def with_table_links(pages: DataFrame, html: str = "html") -> DataFrame:
     # Marked nondeterministic so that a later filter does not make Spark read each page twice.
     read_links = F.arrow_udf(_read_pages, "hrefs array<string>, error string").asNondeterministic()
     others = [name for name in pages.columns if name != html]
-    return use_all_cores(pages).withColumn("_read", read_links(html)).select(*others, "_read.*")
+    read = use_all_cores(pages).withColumn("_read", read_links(F.make_valid_utf8(html)))
+    return read.select(*others, "_read.*")
 
 
 def _read_pages(pages: pa.Array) -> pa.Array:

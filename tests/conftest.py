@@ -3,6 +3,7 @@ import os
 import pytest
 
 from gradatlas.runtime.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import settings
 
 
@@ -36,6 +37,11 @@ def tables():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_tables(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def as_if_large(spark):
     """Treat every table as too large to broadcast, which turns on salting and materializing."""

@@ -1,15 +1,29 @@
 """Helpers for building small inputs and comparing results."""
 
+import gzip
 import math
 from collections import Counter
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 
+from gradatlas.sinks.versioned import Commit
 from gradatlas.sources.tables import SCHEMAS, table_path
 
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "binary": pa.binary(),
+    "timestamp": pa.timestamp("us", "UTC"),
+}
+
 
 @contextmanager
 def settings(spark, values):
@@ -26,40 +40,113 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+class Stop(Exception):
+    """Stands for the death of the application."""
+
+
+@contextmanager
+def stop_at_commit(table: str, after: bool = False):
+    """Raise ``Stop`` just before, or just after, the next change to a table is committed."""
+    publish = Commit.publish
+
+    def publish_or_stop(commit, spark, path):
+        stops = commit.version > 0 and path.endswith(f"/{table}")
+        if after or not stops:
+            publish(commit, spark, path)
+        if stops:
+            raise Stop("stopped by the test")
+
+    with mock.patch.object(Commit, "publish", publish_or_stop):
+        yield
+
+
+def day(number: float) -> datetime:
+    return datetime(2021, 1, 1, tzinfo=UTC) + timedelta(days=number)
+
+
+def packed(text: str) -> bytes:
+    return gzip.compress(text.encode(), mtime=0)
+
+
+def listing(*hrefs: str) -> str:
+    rows = "".join(f'<tr><td><a href="{href}">{href}</a></td></tr>' for href in hrefs)
+    return f"<html><body><table>{rows}</table></body></html>"
+
+
+def total_row(vintage, institution, degree_level, count, loaded=0) -> dict:
+    """A release row that covers all programs and cohorts and adds up to ``count``."""
+    return {
+        "vintage": vintage,
+        "inst_level": "I",
+        "institution": institution,
+        "degree_level": degree_level,
+        "cipcode": "00",
+        "grad_cohort": "0000",
+        "y1_ipeds_count": None if count is None else str(count),
+        "y5_ipeds_count": "",
+        "y10_ipeds_count": "",
+        "loaded_at": day(loaded),
+    }
+
+
+def arrow_table(columns: str, rows) -> pa.Table:
+    """Rows given as tuples or dicts, with the columns of an input table or of a DDL text."""
+    fields = (column.split() for column in SCHEMAS.get(columns, columns).split(","))
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in fields])
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
+
+
+def frame(spark, columns: str, rows):
+    return spark.createDataFrame(arrow_table(columns, rows))
+
+
+def write_tables(folder, **tables) -> str:
+    """Write a full set of input tables; those that are not given are empty."""
+    Path(folder).mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        pq.write_table(arrow_table(name, tables.get(name, [])), table_path(folder, name))
+    return str(folder)
+
+
+def records_of(data_dir: str, name: str) -> list[dict]:
+    return pq.read_table(table_path(data_dir, name)).to_pylist()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            database.read_parquet(table_path(data_dir, name)).create_view(name)
         return database.sql(sql).to_arrow_table()
 
 
 def tuples(result) -> list[tuple]:
-    """The rows of a DataFrame or Arrow table, with lists as tuples so that they can be counted."""
+    """The rows of a DataFrame or Arrow table, in a form that can be counted."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
     rows = zip(*(column.to_pylist() for column in table.columns))
-    return [tuple(tuple(v) if isinstance(v, list) else v for v in row) for row in rows]
+    return [tuple(map(_hashable, row)) for row in rows]
 
 
 def assert_rows(result, expected) -> None:
     """The result holds exactly these rows, repeats included, in any order."""
     got, wanted = Counter(tuples(result)), Counter(map(tuple, expected))
-    extra, missing = (sorted(side.elements(), key=_exact_part) for side in (got - wanted, wanted - got))
+    extra = sorted((got - wanted).elements(), key=_exact_part)
+    missing = sorted((wanted - got).elements(), key=_exact_part)
     matches = len(extra) == len(missing) and all(map(_nearly_equal, extra, missing))
     assert matches, f"{len(extra)} unexpected: {extra[:5]}\n{len(missing)} missing: {missing[:5]}"
 
 
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     got, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert got.column_names == expected.column_names
-    assert got.schema.types == expected.schema.types or _same_kinds(got, expected)
+    assert [(f.name, f.type.id) for f in got.schema] == [(f.name, f.type.id) for f in expected.schema]
     assert_rows(got, tuples(expected))
 
 
-def _same_kinds(got: pa.Table, expected: pa.Table) -> bool:
-    return [kind.id for kind in got.schema.types] == [kind.id for kind in expected.schema.types]
+def _hashable(value):
+    if isinstance(value, dict):
+        return tuple(value.values())
+    return tuple(value) if isinstance(value, list) else value
 
 
 def _exact_part(row: tuple) -> str:

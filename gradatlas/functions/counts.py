@@ -26,7 +26,8 @@ def leading_integer(column: str) -> Column:
     starts_with_digit = (text >= "0") & (text < ":")
     return F.coalesce(
         F.when(starts_with_digit, text.try_cast("bigint")),
-        F.when(digits == "", 0).when(text.isNotNull(), F.coalesce(digits.try_cast("bigint"), limit)),
+        F.when(digits == "", 0).otherwise(digits.try_cast("bigint")),
+        F.when(text.isNotNull(), limit),
     )
 
 

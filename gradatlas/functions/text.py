@@ -1,8 +1,12 @@
 """Text helpers for comparing names and for columns named by a file's header."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_LONGEST_TYPED_WORD = 40
+
 
 def named(column: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
@@ -21,7 +25,8 @@ def plain_line_breaks(text: Column | str) -> Column:
 
 def fold(text: Column | str) -> Column:
     """Lower-case ASCII letters and digits, with one space for each run of anything else."""
-    return F.lower(F.trim(F.regexp_replace(text, "[^A-Za-z0-9]+", " ")))
+    lowered = F.translate(text, ascii_uppercase, ascii_lowercase)
+    return F.trim(F.regexp_replace(lowered, "[^a-z0-9]+", " "))
 
 
 def edit_similarity(left: Column | str, right: Column | str) -> Column:
@@ -35,11 +40,16 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.coalesce(text, F.lit("")), " ")), "")
 
 
-def substrings(text: Column | str, length: int, step: int = 1) -> Column:
-    """The substrings that start every ``step`` characters, up to one past the end, padded."""
-    padded = F.concat(text, F.lit(" " * length))
-    starts = F.sequence(F.lit(1), F.length(text) + 1, F.lit(step))
-    return F.transform(starts, lambda start: F.substring(padded, start, length))
+def typo_variants(word: str) -> Column:
+    """The word, and the word without each of its letters. Two words one slip apart share a variant.
+
+    A run of letters too long to have been typed is only itself.
+    """
+    length = F.length(word)
+    return F.transform(
+        F.sequence(F.when(length > _LONGEST_TYPED_WORD, length).otherwise(0), length),
+        lambda place: F.concat(F.left(word, place), F.substr(word, place + 2)),
+    )
 
 
 def overlap(left: Column, right: Column) -> Column:

@@ -1,8 +1,9 @@
 """Learning from the crosswalk's surest matches to propose a school for the entries without one.
 
 Both registries are reduced to *profiles*, their different combinations of folded name and address.
-A crosswalk profile is compared with all the schools that share one of its rarest clues, so the
-search narrows by itself in a crowded town.
+A school is filed under its town and the rarest word of its name, and an entry is compared with all
+the schools that its own words lead to. A word like "college" is hardly ever the rarest, so the
+number of comparisons does not grow with the size of the town.
 """
 
 from functools import partial
@@ -10,12 +11,19 @@ from functools import partial
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradatlas.functions.text import blank_as_null, edit_similarity, fold, overlap, substrings, words
+from gradatlas.functions.text import (
+    blank_as_null,
+    edit_similarity,
+    fold,
+    overlap,
+    typo_variants,
+    words,
+)
 from gradatlas.operators.joins import balanced_join
-from gradatlas.plans.lookups import id_pairs, named_locations
+from gradatlas.plans.lookups import is_accepted, named_locations
 from gradatlas.runtime.scratch import materialize
 from gradatlas.runtime.session import run_concurrently
 from gradatlas.runtime.sizing import use_all_cores
@@ -24,18 +32,15 @@ from gradatlas.sources.tables import read_tables
 # The crosswalk's source code for the matches that the model may learn from.
 SUREST_SOURCE = "1"
 
-RAREST_CLUES = 8
-CLUE_LENGTH = 4
-
 
 def known_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     """Each opeid with its ``known_unitid``, if that is a listed school, and its ``role``."""
-    pairs = id_pairs(crosswalk, "source").unionByName(crosswalk.select("opeid"), True)
-    surest = F.min(F.when(F.col("source") == SUREST_SOURCE, F.col("unitid")))
+    match = F.min(F.when(is_accepted(), F.col("ipedsmatch")))
+    surest = F.min(F.when(F.col("source") == SUREST_SOURCE, F.col("ipedsmatch")))
     matches = (
-        pairs.where(F.col("opeid").isNotNull())
+        crosswalk.where(F.col("opeid").isNotNull())
         .groupBy("opeid")
-        .agg(F.min("unitid").alias("unitid"), (surest == F.min("unitid")).alias("is_sure"))
+        .agg(match.alias("unitid"), (surest == match).alias("is_sure"))
     )
     listed = named_locations(locations).select("unitid", F.col("unitid").alias("known_unitid"))
     role = (
@@ -48,53 +53,78 @@ def known_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
 
+def entry_profiles(crosswalk: DataFrame) -> DataFrame:
+    """The different ``entry`` profiles of each opeid."""
+    entries = crosswalk.where(F.col("opeid").isNotNull())
+    return entries.select("opeid", _profile("instname").alias("entry")).distinct()
+
+
+def school_profiles(locations: DataFrame) -> DataFrame:
+    """Each ``school`` profile with its smallest unitid, since its schools cannot be told apart."""
+    profiles = named_locations(locations).groupBy(_profile("name").alias("school"))
+    return profiles.agg(F.min("unitid").alias("unitid"))
+
+
 def candidate_pairs(entries: DataFrame, schools: DataFrame) -> DataFrame:
-    """The ``entry`` and ``school`` profiles that share one of the entry's rarest clues."""
-    postings = materialize(_clues(schools.select("school"), "school"))
-    rarity = postings.groupBy("clue").agg(F.count("*").alias("schools"))
-    rarest_first = Window.partitionBy("entry").orderBy("schools", "clue")
-    clues = _clues(entries.select("entry").distinct(), "entry")
-    rarest = (
-        balanced_join(clues, rarity, ["clue"], costly_rows=True)
-        .withColumn("order", F.row_number().over(rarest_first))
-        .where(F.col("order") <= RAREST_CLUES)
+    """Each ``entry`` with the schools worth comparing it to. Both inputs are read more than once.
+
+    Besides those that its words lead to, it meets the first and the last school of its city. They
+    show the model what a wrong neighbour looks like, and in a small town they are all there is.
+    """
+    school_words = schools.withColumn("word", F.explode(words("school.name")))
+    frequencies = school_words.groupBy("word").count()
+    filed = (
+        balanced_join(school_words, frequencies, ["word"])
+        .groupBy("school", "unitid")
+        .agg(F.min_by("word", F.struct("count", "word")).alias("word"))
+    )
+    profiles = use_all_cores(entries.select("entry").distinct())
+    sought = profiles.withColumn("word", F.explode(words("entry.name")))
+    by_word = balanced_join(
+        _clues(sought, "entry"), _clues(filed, "school"), ["clue"], costly_rows=True
     )
-    return balanced_join(postings, rarest, ["clue"]).select("entry", "school").distinct()
+
+    town, listed = ["stfip", "city"], F.struct("school", "unitid")
+    ends = (
+        schools.groupBy(*(f"school.{part}" for part in town))
+        .agg(F.array(F.min(listed), F.max(listed)).alias("ends"))
+        .select(*town, F.inline("ends"))
+    )
+    by_town = balanced_join(profiles.select("entry", "entry.stfip", "entry.city"), ends, town)
+    pair = ["entry", "school", "unitid"]
+    return by_word.select(pair).unionByName(by_town.select(pair)).distinct()
 
 
 def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     """``known_matches`` with the model's ``predicted_unitid`` and its ``score``."""
-    entry_rows = crosswalk.select("opeid", _profile("instname").alias("entry")).dropna().distinct()
-    # Schools with the same profile cannot be told apart, so the smallest id stands for them.
-    school_rows = (
-        named_locations(locations)
-        .groupBy(_profile("name").alias("school"))
-        .agg(F.min("unitid").alias("unitid"))
+    inputs = (
+        known_matches(crosswalk, locations),
+        entry_profiles(crosswalk),
+        school_profiles(locations),
     )
     known, entries, schools = run_concurrently(
-        crosswalk.sparkSession,
-        (
-            partial(materialize, frame)
-            for frame in (known_matches(crosswalk, locations), entry_rows, school_rows)
-        ),
+        crosswalk.sparkSession, (partial(materialize, frame) for frame in inputs)
     )
 
     features = _features(F.col("entry"), F.col("school"))
-    pairs = materialize(candidate_pairs(entries, schools).join(schools, "school"))
-    compared = use_all_cores(pairs).select("entry", "unitid", *features.values())
+    pairs = use_all_cores(materialize(candidate_pairs(entries, schools)))
+    compared = pairs.withColumns(features).drop("school")
     labelled = balanced_join(entries, known, ["opeid"])
-    candidates = materialize(balanced_join(labelled, materialize(compared), ["entry"]).drop("entry"))
-    if candidates.where(F.col("role") == "train").isEmpty():
-        nothing = {"predicted_unitid": F.lit(None).cast("string"), "score": F.lit(None).cast("double")}
-        return known.withColumns(nothing)
+    candidates = materialize(balanced_join(labelled, compared, ["entry"]).drop("entry"))
+    is_train = F.col("role") == "train"
+    if candidates.where(is_train).isEmpty():
+        nothing = F.lit(None)
+        return known.withColumns(
+            {"predicted_unitid": nothing.cast("string"), "score": nothing.cast("double")}
+        )
 
     examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(
         candidates.withColumn("label", (F.col("unitid") == F.col("known_unitid")).cast("double"))
     )
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-3)
-    model = regression.fit(examples.where(F.col("role") == "train"))
     best = (
-        model.transform(examples)
+        regression.fit(examples.where(is_train))
+        .transform(examples)
         .withColumn("score", vector_to_array("probability")[1])
         .groupBy("opeid")
         .agg(
@@ -110,40 +140,35 @@ def _profile(name: str) -> Column:
     return F.struct(*(blank_as_null(fold(column)).alias(part) for part, column in parts.items()))
 
 
-def _clues(profiles: DataFrame, side: str) -> DataFrame:
-    """Hashes of what may lead to a match: the whole name, or a piece of it in the same place."""
+def _clues(worded: DataFrame, side: str) -> DataFrame:
+    """One ``clue`` for each spelling of the ``word`` in the profile's city and postal code."""
     profile = F.col(side)
-    name = profile["name"]
-    pieces = F.col("pieces")
-    clues = F.concat(
-        F.array(F.xxhash64(profile), F.xxhash64(name, profile.stfip)),
-        F.transform(words(name), lambda word: F.xxhash64(F.lit("state"), profile.stfip, word)),
-        F.transform(words(name), lambda word: F.xxhash64(F.lit("zip"), profile.zip, word)),
-        F.transform(pieces, lambda piece: F.xxhash64(F.lit("city"), profile.city, piece)),
-    )
+    towns = F.array_compact(F.array(profile.zip, profile.city))
     return (
-        use_all_cores(profiles.where(name.isNotNull()))
-        .withColumn("pieces", substrings(name, CLUE_LENGTH))
-        .select(side, F.explode(F.array_distinct(clues)).alias("clue"))
+        worded.withColumn("word", F.explode(typo_variants("word")))
+        .withColumn("town", F.explode(towns))
+        .withColumn("clue", F.xxhash64("town", "word"))
+        .drop("town", "word")
     )
 
 
 def _features(entry: Column, school: Column) -> dict[str, Column]:
     """How alike two profiles are, from 0 to 1 in each respect; 0 where a part is missing."""
     ours, theirs = entry["name"], school["name"]
-    shortened = F.filter(
-        words(ours), lambda word: F.concat(F.lit(" "), theirs).contains(F.concat(F.lit(" "), word))
-    )
+    space = F.lit(" ")
+    spaced = F.concat(space, theirs)
+    begun = F.filter(words(ours), lambda word: spaced.contains(F.concat(space, word)))
     measures = {
         "name_edits": edit_similarity(ours, theirs),
-        "name_pieces": overlap(substrings(ours, 3), substrings(theirs, 3)),
-        "words_begun": F.try_divide(F.array_size(shortened), F.array_size(words(ours))),
+        "same_words": overlap(words(ours), words(theirs)),
+        "words_begun": F.try_divide(F.array_size(begun), F.array_size(words(ours))),
         "first_word": edit_similarity(*(F.substring_index(n, " ", 1) for n in (ours, theirs))),
+        "nameless": ours.isNull() | theirs.isNull(),
         "city_edits": edit_similarity(entry.city, school.city),
         "same_state": entry.stfip == school.stfip,
         "same_zip": entry.zip == school.zip,
     }
-    return {name: F.zeroifnull(value.cast("double")).alias(name) for name, value in measures.items()}
+    return {name: F.zeroifnull(value.cast("double")) for name, value in measures.items()}
 
 
 def run_crosswalk_match_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ SEED = 7
 def partner_regions(partners: DataFrame, regions: int = REGIONS) -> DataFrame:
     """Each partner with its ``region`` and the region's centre, by k-means on the unit sphere.
 
-    The mean of points on a sphere lies inside it. Each centre is therefore moved out to the surface,
+    The mean of points on a sphere lies inside it. So each centre is moved out to the surface,
     and the points are then assigned afresh, so that each belongs to its nearest published centre.
     """
     points = materialize(partners.select("opeid", point()))

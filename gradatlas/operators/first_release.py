@@ -102,10 +102,10 @@ class FirstRelease:
     def deciding_rows(self, history: DataFrame) -> DataFrame:
         """The part of a history that can stand in for it, whatever is added later.
 
-        That is each key's first rows, and its donor if that comes from a later release.
+        That is each key's first rows, and its donor if that comes from a later release. The history
+        is read more than once.
         """
-        history = reusable(history)
-        firsts = self.earliest(history)
+        firsts = reusable(self.earliest(history))
         donors = firsts.where(F.col("donor_release") > F.col(self.release)).select(
             *self.keys,
             F.col("donor_release").alias(self.release),

@@ -14,7 +14,7 @@ EDGES_PER_COMBINE = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_combine: int = EDGES_PER_COMBINE) -> DataFrame:
-    """Each ``node`` of the undirected ``src, dst`` edges with its ``component``, one of its members.
+    """Each ``node`` of the undirected ``src, dst`` edges with its ``component``, itself a node.
 
     This is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
     analysis", 2020). A pass ranks the nodes by a fresh hash, merges each into the lowest-ranked

@@ -1,48 +1,174 @@
-"""An exact edit-distance join that does not compare every pair of texts in a block.
+"""An exact search for the most similar texts that does not compare every pair in a block.
 
-Two texts are *similar* if their edit distance is at most a fifth of the longer one. Cut one text
-into chunks. If there are k edits, then for some i up to k, chunk i is untouched and has exactly i
-edits before it, so it stands in the other text at most i places away (Li, Deng, Wang and Feng,
-"Pass-Join", 2011). Joining chunks to substrings on that condition misses no similar pair.
+The *similarity* of two texts is one minus their edit distance as a share of the longer one. A query
+is cut into chunks. An edit damages one chunk at most, so of any k + 1 chunks one survives k edits
+and stands in the other text at nearly the same place (Qin et al., "Efficient exact edit similarity
+query processing with the asymmetric signature scheme", 2011).
+
+The rare chunks are looked up first. What they find lowers the number of edits that a better match
+can have, and with it the number of chunks to try, so that most common chunks are never looked up.
 """
 
 from collections.abc import Sequence
+from string import ascii_lowercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradatlas.functions.text import substrings
 from gradatlas.operators.joins import balanced_join
+from gradatlas.runtime.scratch import materialize
 from gradatlas.runtime.sizing import use_all_cores
 
-CHARACTERS_PER_EDIT = 5
+MIN_SIMILARITY = 0.8
 
 # A text of n characters can be n // 4 edits from a similar one, and has n // 4 + 1 such chunks.
-_CHUNK = CHARACTERS_PER_EDIT - 1
+_CHUNK = 4
+
+# The first pass takes the chunks that occur up to this often; each later one reaches further.
+RARE_CHUNK = 256
+_REACH_GROWTH = 16
+
+# Three 64-bit words count the letters of a text in unary: nine letters each, up to seven times.
+_LETTER_GROUPS = [f"{ascii_lowercase} "[start : start + 9] for start in (0, 9, 18)]
+_LETTER_BITS = 7
 
+_ROUNDING_SLACK = 1e-9
 
-def similar_texts(queries: DataFrame, targets: DataFrame, block: Sequence[str]) -> DataFrame:
-    """Each row of ``targets`` with every similar ``query`` of its block, and their ``similarity``.
 
-    The texts are in the columns ``query`` and ``target`` and are not empty.
+def most_similar(
+    queries: DataFrame,
+    targets: DataFrame,
+    block: Sequence[str],
+    count: int,
+    rare_chunk: int = RARE_CHUNK,
+) -> DataFrame:
+    """For each ``query`` text, the ``count`` ids of its block with the most similar ``target``.
+
+    An ``id`` may have several texts, and no text is empty. The result is that of ``best_ids``,
+    without similarities below ``MIN_SIMILARITY``.
     """
-    chunks = queries.select(
-        *block, "query", F.posexplode(substrings("query", _CHUNK, _CHUNK)).alias("chunk", "piece")
-    )
-    pieces = use_all_cores(targets).select(
-        "*", F.posexplode(substrings("target", _CHUNK)).alias("offset", "piece")
+    asked, signature = [*block, "query"], [*block, "piece"]
+    texts = use_all_cores(materialize(_distinct_targets(targets, block, count)))
+    pieces = _with_pieces(texts, "target", step=1)
+    chunks = materialize(_ranked_chunks(queries, pieces, block))
+
+    best, reach = None, rare_chunk
+    while True:
+        is_due = F.col("occurrences") <= reach
+        found = _verified(balanced_join(pieces, chunks.where(is_due), signature), asked)
+        found = found if best is None else found.unionByName(best.drop("place"))
+        best = materialize(best_ids(found, asked, count))
+        chunks = _still_needed(chunks.where(~is_due), best.where(F.col("place") == count), asked)
+        if chunks.isEmpty():
+            return best
+        chunks, reach = materialize(chunks), reach * _REACH_GROWTH
+
+
+def best_ids(matches: DataFrame, per: Sequence[str], count: int) -> DataFrame:
+    """The ``count`` ids of highest ``similarity`` in each group, by ``place``; ties go by id."""
+    best_first = Window.partitionBy(*per).orderBy(F.desc("similarity"), "id")
+    return (
+        matches.groupBy(*per, "id")
+        .agg(F.max("similarity").alias("similarity"))
+        .select(*per, F.row_number().over(best_first).alias("place"), "id", "similarity")
+        .where(F.col("place") <= count)
     )
 
-    longer = F.greatest(F.length("query"), F.length("target"))
-    budget = (longer / CHARACTERS_PER_EDIT).cast("int")
-    chunk = F.col("chunk")
-    shift = F.col("offset") - chunk * _CHUNK
-    growth = F.length("target") - F.length("query")
-    in_place = (F.abs(shift) <= chunk) & (F.abs(growth - shift) <= budget - chunk)
-    edits = F.call_function("levenshtein", "query", "target", budget)
+
+def _distinct_targets(targets: DataFrame, block: Sequence[str], count: int) -> DataFrame:
+    """Each text once, with its smallest ``ids``. The others tie with them and can never win."""
+    text = [*block, "target"]
     return (
-        balanced_join(pieces, chunks, [*block, "piece"])
-        .where(in_place & (edits >= 0))
-        .select(*targets.columns, "query", (1 - edits / longer).alias("similarity"))
+        targets.select(*text, "id")
         .distinct()
+        .withColumn("order", F.row_number().over(Window.partitionBy(*text).orderBy("id")))
+        .where(F.col("order") <= count)
+        .groupBy(*text)
+        .agg(F.sort_array(F.collect_list("id")).alias("ids"))
+        .withColumns(_measures("target"))
+    )
+
+
+def _with_pieces(texts: DataFrame, text: str, step: int) -> DataFrame:
+    """One row per ``piece`` that starts every ``step`` characters, up to one past the end."""
+    starts = F.sequence(F.lit(1), F.col(f"{text}_length") + 1, F.lit(step))
+    return texts.withColumn(f"{text}_start", F.explode(starts)).withColumn(
+        "piece", F.rpad(F.substring(text, F.col(f"{text}_start"), _CHUNK), _CHUNK, " ")
+    )
+
+
+def _ranked_chunks(queries: DataFrame, pieces: DataFrame, block: Sequence[str]) -> DataFrame:
+    """The chunks that occur among the targets, each with the number of ``rarer`` ones before it."""
+    signature = [*block, "piece"]
+    occurrences = pieces.groupBy(*signature).agg(F.count("*").alias("occurrences"))
+    chunks = (
+        queries.select(*block, "query")
+        .distinct()
+        .withColumns({**_measures("query"), "bar": F.lit(MIN_SIMILARITY)})
+        .transform(_with_pieces, "query", step=_CHUNK)
+    )
+    rarest_first = Window.partitionBy(*block, "query").orderBy("occurrences", "query_start")
+    return (
+        balanced_join(chunks, occurrences, signature, "left", costly_rows=True)
+        .withColumn("rarer", F.row_number().over(rarest_first) - 1)
+        .where(F.col("occurrences").isNotNull())
+    )
+
+
+def _still_needed(chunks: DataFrame, last_places: DataFrame, asked: Sequence[str]) -> DataFrame:
+    """Raise each query's ``bar`` to its last place, and drop the chunks that become needless."""
+    bars = last_places.select(*asked, "similarity")
+    bar = F.col("bar")
+    return (
+        chunks.join(bars, list(asked), "left")
+        .withColumn("bar", F.coalesce("similarity", bar))
+        .where(F.col("rarer") <= _edits_allowed(F.col("query_length") / bar))
+        .drop("similarity")
+    )
+
+
+def _verified(meetings: DataFrame, asked: Sequence[str]) -> DataFrame:
+    """The ids and similarities of the pairs that met in a chunk and reach the query's ``bar``."""
+    longer = F.greatest("query_length", "target_length")
+    shift = F.col("target_start") - F.col("query_start")
+    growth = F.col("target_length") - F.col("query_length")
+    fewest_edits = F.greatest(
+        "rarer",
+        F.abs(shift) + F.abs(growth - shift),
+        _surplus_letters("query", "target"),
+        _surplus_letters("target", "query"),
+    )
+    edits = F.call_function("levenshtein", "query", "target", "allowed")
+    return (
+        meetings.where(fewest_edits <= _edits_allowed(longer))
+        .groupBy(*asked, "target", "ids")
+        .agg(F.max(_edits_allowed(longer)).alias("allowed"), F.max(longer).alias("longer"))
+        .withColumn("edits", edits)
+        # Spark would copy a filter on the distance below its column, and so compute it twice.
+        .withColumn("id", F.explode(F.when(F.col("edits") >= 0, F.col("ids"))))
+        .select(*asked, "id", (1 - F.col("edits") / F.col("longer")).alias("similarity"))
     )
+
+
+def _edits_allowed(longer: Column) -> Column:
+    return (longer * (1 - F.col("bar")) + _ROUNDING_SLACK).cast("int")
+
+
+def _measures(text: str) -> dict[str, Column]:
+    """What the cheap bounds need to know of a text: its length and its letter counts."""
+
+    def unary(letter: str, place: int) -> str:
+        times = f"least(length({text}) - length(replace({text}, '{letter}')), {_LETTER_BITS})"
+        return f"shiftleft(shiftleft(1L, {times}) - 1, {place * _LETTER_BITS})"
+
+    measures = {f"{text}_length": F.length(text)}
+    for number, letters in enumerate(_LETTER_GROUPS):
+        counts = (unary(letter, place) for place, letter in enumerate(letters))
+        measures[f"{text}_letters_{number}"] = F.expr(" | ".join(counts))
+    return measures
+
+
+def _surplus_letters(text: str, other: str) -> Column:
+    """The letters that one text has beyond the other's. Each of them takes an edit."""
+    groups = range(len(_LETTER_GROUPS))
+    return sum(F.expr(f"bit_count({text}_letters_{n} & ~{other}_letters_{n})") for n in groups)

@@ -17,6 +17,7 @@ from gradatlas.functions.geo import chord_of, great_circle_km
 from gradatlas.operators.graph import connected_components
 from gradatlas.operators.joins import balanced_join
 from gradatlas.runtime.scratch import materialize
+from gradatlas.runtime.sizing import use_all_cores
 
 MILLIMETRE_KM = 1e-6
 
@@ -53,7 +54,9 @@ def nearest_neighbour(
 
     per_query = Window.partitionBy("id")
     slack = 2 * chord_of(tie_km)
-    open_cells = queries.withColumns({"parent": _cell("point", _side(0)), "reach": F.lit(math.inf)})
+    open_cells = use_all_cores(queries, "id").withColumns(
+        {"parent": _cell("point", _side(0)), "reach": F.lit(math.inf)}
+    )
     for level, cell_count in enumerate(cell_counts, start=1):
         cells = _boxes(spots, _side(level)).withColumn("parent", _cell("box.any", _side(level - 1)))
         if cell_count <= cells_per_broadcast:
@@ -149,7 +152,8 @@ def _neighbouring_cells(boxes: DataFrame) -> DataFrame:
         return f"array({', '.join(parts)})"
 
     corners = ", ".join(block("a", shift) for shift in product((-2, 2), repeat=3))
-    around = boxes.toDF("a").withColumn("block", F.expr(f"explode(array_distinct(array({corners})))"))
+    blocks = F.array_distinct(F.expr(f"array({corners})"))
+    around = boxes.toDF("a").withColumn("block", F.explode(blocks))
     within = boxes.toDF("b").withColumn("block", F.expr(block("b", (0, 0, 0))))
     return (
         around.join(within, "block")

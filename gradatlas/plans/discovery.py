@@ -25,7 +25,7 @@ def listing_links(pages: DataFrame) -> DataFrame:
 
 
 def read_visits(pages: DataFrame) -> DataFrame:
-    """Each page with its ``site``, the ``vintages`` that it links, and its ``error`` if it is bad."""
+    """Each page with its ``site``, the ``vintages`` that it links, and its ``error``, if any."""
     return (
         with_table_links(pages)
         .withColumn("vintages", linked_releases("hrefs"))

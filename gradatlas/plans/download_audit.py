@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradatlas.operators.joins import balanced_join
-from gradatlas.plans.discovery import RELEASE, read_visits, release_manifest
+from gradatlas.plans.discovery import RELEASE, read_visits, release_manifest, sightings
 from gradatlas.plans.release_load import RECENCY, RELEASE_INPUTS, choose_files
 from gradatlas.runtime.scratch import materialize
 from gradatlas.sources.csv_payloads import with_checks
-from gradatlas.sources.tables import read_tables
+from gradatlas.sources.tables import read_table, read_tables
 
 
 def release_headers(pages: DataFrame, files: DataFrame) -> DataFrame:
@@ -92,6 +92,20 @@ def manifest_reconciliation(pages: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def withdrawn_releases(pages: DataFrame) -> DataFrame:
+    """The releases that a site once listed and that its newest listing no longer shows.
+
+    A visit that found no release at all, such as one during maintenance, says nothing either way.
+    """
+    seen = sightings(read_visits(pages)).groupBy(*RELEASE).agg(
+        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
+    )
+    newest_listing = F.max("last_seen").over(Window.partitionBy("site"))
+    return seen.withColumn("newest_listing", newest_listing).where(
+        F.col("last_seen") < F.col("newest_listing")
+    )
+
+
 def run_release_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the header of every release, and when each column first occurred."""
     return release_columns(release_headers(*read_tables(spark, data_dir, *RELEASE_INPUTS)))
@@ -105,3 +119,8 @@ def run_release_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the listed releases with the downloads."""
     return manifest_reconciliation(*read_tables(spark, data_dir, *RELEASE_INPUTS))
+
+
+def run_withdrawn_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the releases that are still loaded although their site has taken them down."""
+    return withdrawn_releases(read_table(spark, data_dir, "listing_pages"))

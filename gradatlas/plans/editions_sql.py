@@ -41,7 +41,8 @@ EXPANSION_SYNCED_EDITIONS = f"""
 WITH {FIRSTS}, {_LISTED}, {_MATCHED},
 dated AS (SELECT *, institution AS opeid, vintage[2:5]::INT AS at_year FROM firsts),
 crosswalk_choice AS (
-    SELECT opeid, at_year, coalesce(max(edition) FILTER (edition <= at_year), min(edition)) AS edition
+    SELECT opeid, at_year,
+           coalesce(max(edition) FILTER (edition <= at_year), min(edition)) AS edition
     FROM dated JOIN matched USING (opeid) GROUP BY ALL
 ),
 translated AS (
@@ -49,7 +50,8 @@ translated AS (
     FROM dated JOIN crosswalk_choice USING (opeid, at_year) JOIN matched USING (opeid, edition)
 ),
 location_choice AS (
-    SELECT unitid, at_year, coalesce(max(edition) FILTER (edition <= at_year), min(edition)) AS edition
+    SELECT unitid, at_year,
+           coalesce(max(edition) FILTER (edition <= at_year), min(edition)) AS edition
     FROM translated JOIN listed USING (unitid) GROUP BY ALL
 )
 SELECT opeid, grad_count, date_release, degree_level, name, stfip AS st, lat, lon, unitid,

@@ -17,7 +17,7 @@ def mapped_series(counts: DataFrame, places: DataFrame) -> DataFrame:
     """One row per series that reaches the map, with its date and place.
 
     ``kept_rows`` and ``kept_total`` are the number and the sum of its rows in the expansion table.
-    The map layers start from here, so that a chain with many tied rows weighs no more than a school.
+    The map layers start from here, so a chain with many tied rows weighs no more than one school.
     """
     return (
         PER_SERIES.summary(counts)

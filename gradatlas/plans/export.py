@@ -86,7 +86,7 @@ def build_stages(
 ) -> dict[str, DataFrame]:
     """Do what ``export_expansion`` does, keeping the stage tables in ``folder``, and return them.
 
-    If any stage exists, even a partial one, the job stops before it changes anything, unless forced.
+    Unless forced, the job stops before it changes anything if any stage exists, even in part.
     """
     spark = inputs.listing_pages.sparkSession
     check_csv_target(spark, output, single_file)

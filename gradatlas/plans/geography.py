@@ -40,7 +40,7 @@ def partner_points(series: DataFrame) -> DataFrame:
 
 
 def map_tile_pyramid(partners: DataFrame, max_zoom: int = MAX_ZOOM) -> DataFrame:
-    """The partners of every web map tile. Coarser tiles are summed from the finest, not the points."""
+    """The partners of every web map tile. The coarser tiles are summed from the finest."""
     finest = (
         partners.withColumns(mercator_tile(F.col("latitude"), F.col("longitude"), max_zoom))
         .groupBy("tile_x", "tile_y")
@@ -100,7 +100,8 @@ def read_partner_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_partner_points(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Export one GeoJSON point per partner."""
     partners = materialize(read_partner_points(spark, data_dir))
-    write_geojson_points(partners, f"{store or new_folder(spark, 'points')}/partner_points.geojsonl")
+    store = store or new_folder(spark, "points")
+    write_geojson_points(partners, f"{store}/partner_points.geojsonl")
     return partners
 
 

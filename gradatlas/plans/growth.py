@@ -98,7 +98,7 @@ def expansion_cube(series: DataFrame) -> DataFrame:
 
 def top_joiners(series: DataFrame, places: int = LABELS_PER_STATE) -> DataFrame:
     """The largest additions of each state and release month, ties included."""
-    # Spark applies the limit on the rank in each task before the shuffle, so no state is moved whole.
+    # Spark applies the limit on the rank in each task before the shuffle, so no state moves whole.
     largest_first = Window.partitionBy("date_release", "st").orderBy(F.desc("grad_count"))
     return (
         subtotal_rows(series)

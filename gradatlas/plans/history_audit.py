@@ -15,9 +15,14 @@ from gradatlas.columns import (
 )
 from gradatlas.functions.conditions import all_present
 from gradatlas.functions.counts import leading_integer, plain_count
+from gradatlas.operators.joins import balanced_join
 from gradatlas.operators.timeline import Periods
+from gradatlas.runtime.scratch import reusable
 from gradatlas.sources.tables import read_table
 
+# A 64-bit mask holds this many releases and, in its lowest bit, the one before them.
+_RELEASES_PER_MASK = 60
+
 
 def _value_tallies(history: DataFrame, columns: list[str]) -> DataFrame:
     """How often each value stands in each column of each release."""
@@ -66,8 +71,15 @@ def repeated_cell_report(history: DataFrame) -> DataFrame:
         .when(F.col("loads") > 1, "reloaded")
         .otherwise("repeated")
     )
+    # Two distinct counts triple the rows that they shuffle, so the many single cells are weeded
+    # out first, by a hash that is cheap to count. A collision only lets a single cell through.
+    hashed = history.select("vintage", *CELL, *COUNTS, "loaded_at").withColumn(
+        "cell", F.xxhash64("vintage", *CELL)
+    )
+    repeated = hashed.groupBy("cell").count().where(F.col("count") > 1).select("cell")
     return (
-        history.groupBy("vintage", *CELL)
+        balanced_join(hashed, reusable(repeated), ["cell"], "left_semi")
+        .groupBy("vintage", *CELL)
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct(F.struct(*COUNTS)).alias("versions"),
@@ -112,26 +124,35 @@ def margin_reconciliation(history: DataFrame) -> DataFrame:
 def release_diff(history: DataFrame) -> DataFrame:
     """The cells that each release added, removed or changed against the release before it.
 
-    A row counts as new in its own release and as old in the next. A cell is unchanged if each of
-    its figures is both, which is found by aggregation, without gathering a cell's rows anywhere.
+    Each different set of a cell's figures gets a bit mask of the releases that hold it. The cell
+    differs wherever one of its masks flips, so nothing is joined and no cell's rows are gathered.
     """
     releases = Periods(history, "vintage")
-    is_new, is_old, position = F.col("is_new"), F.col("is_old"), F.col("position")
-    change = F.when(~is_old, "added").when(~is_new, "removed").otherwise("changed")
-    return (
-        history.withColumn("own", releases.position("vintage"))
-        .withColumn("age", F.explode(F.lit([0, 1])))
-        .withColumn("position", F.col("own") + F.col("age"))
-        .where(position.between(2, len(releases)))
-        .groupBy("position", *CELL, *EARNINGS, *COUNTS)
-        .agg((F.min("age") == 0).alias("is_new"), (F.max("age") == 1).alias("is_old"))
-        .groupBy("position", *CELL)
+    index, block, bit, mask = (F.col(name) for name in ("index", "block", "bit", "mask"))
+    blocks = F.sequence(*((place / _RELEASES_PER_MASK).cast("int") for place in (index - 1, index)))
+    offset = index - block * _RELEASES_PER_MASK
+    own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
+    cells = (
+        history.withColumn("index", releases.position("vintage") - 1)
+        .withColumn("block", F.explode(blocks))
+        .groupBy(*CELL, "block", *EARNINGS, *COUNTS)
+        .agg(F.bit_or(own_bit).alias("mask"))
+        .groupBy(*CELL, "block")
         .agg(
-            F.bool_and(is_new & is_old).alias("unchanged"),
-            F.bool_or(is_new).alias("is_new"),
-            F.bool_or(is_old).alias("is_old"),
+            F.bit_or(mask).alias("present"),
+            F.bit_or(mask.bitwiseXOR(F.shiftleft(mask, 1))).alias("flips"),
         )
-        .where(~F.col("unchanged"))
+    )
+    position = block * _RELEASES_PER_MASK + bit + 1
+    change = (
+        F.when(F.getbit("present", bit - 1) == 0, "added")
+        .when(F.getbit("present", bit) == 0, "removed")
+        .otherwise("changed")
+    )
+    bits = F.sequence(F.lit(1), F.lit(min(len(releases), _RELEASES_PER_MASK)))
+    return (
+        cells.withColumn("bit", F.explode(bits))
+        .where((F.getbit("flips", bit) == 1) & (position <= len(releases)))
         .select(
             releases.at(position).alias("vintage"),
             *CELL,

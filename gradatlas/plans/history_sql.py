@@ -1,4 +1,4 @@
-"""The results of ``history`` in DuckDB SQL, and the fragments that the other statements build on."""
+"""The results of ``history`` in DuckDB SQL, and the fragments that other statements build on."""
 
 IS_TOTAL_ROW = "(inst_level = 'I' AND grad_cohort = '0000' AND cipcode = '00')"
 

@@ -1,12 +1,15 @@
 """Which ids mean the same school: conflicts, families, mergers and look-alike names."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradatlas.functions.counts import exact_sum
+from gradatlas.functions.labels import release_month
 from gradatlas.functions.text import blank_as_null, fold
 from gradatlas.operators.graph import connected_components, follow_to_end
 from gradatlas.operators.joins import balanced_join
-from gradatlas.operators.similarity import similar_texts
+from gradatlas.operators.similarity import best_ids, most_similar
+from gradatlas.plans.history import institution_summary
 from gradatlas.plans.lookups import distinct_links, institution_places
 from gradatlas.runtime.scratch import materialize, reusable
 from gradatlas.sources.tables import read_table, read_tables
@@ -26,13 +29,16 @@ def crosswalk_conflicts(crosswalk: DataFrame) -> DataFrame:
         distinct_links(crosswalk)
         .select(F.inline(F.array(*directions)))
         .groupBy("id_kind", "id")
-        .agg(F.count("*").alias("match_count"), F.sort_array(F.collect_list("match")).alias("matches"))
+        .agg(
+            F.count("*").alias("match_count"),
+            F.sort_array(F.collect_list("match")).alias("matches"),
+        )
         .where(F.col("match_count") > 1)
     )
 
 
 def institution_id_families(crosswalk_editions: DataFrame) -> DataFrame:
-    """Each opeid with the family of ids that the editions link it to, directly or through others."""
+    """Each opeid with the family of ids that the editions link it to, over any number of steps."""
     # A one-letter prefix keeps an opeid and a unitid with the same text apart.
     links = reusable(
         distinct_links(crosswalk_editions).select(
@@ -64,50 +70,50 @@ def successor_resolution(crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def surviving_partners(history: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The partners under the ids that they live on as, so that merged ones count once.
+
+    An institution that the crosswalk lacks, or whose mergers run in a circle, stands for itself.
+    """
+    return (
+        institution_summary(history)
+        .join(successor_resolution(crosswalk), "opeid", "left")
+        .groupBy(F.coalesce("final_opeid", "opeid").alias("final_opeid"))
+        .agg(
+            F.count("*").alias("institutions"),
+            F.count_if(F.col("hops") > 0).alias("absorbed"),
+            release_month(F.min("first_vintage")).alias("joined"),
+            exact_sum("graduates").alias("graduates"),
+        )
+    )
+
+
 def unmatched_name_candidates(
     crosswalk: DataFrame, locations: DataFrame, suggestions: int = SUGGESTIONS
 ) -> DataFrame:
     """For each opeid without a location, the schools of its town with the most similar names."""
     located = institution_places(crosswalk, locations).where(F.col("name").isNotNull())
-    entries = materialize(
-        _names_by_town(crosswalk, "opeid", fold("instname").alias("query")).join(
-            located, "opeid", "left_anti"
-        )
-    )
-    # Namesakes tie, and ties go to the smaller unitid, so only the first few can be suggested.
-    among_namesakes = F.row_number().over(Window.partitionBy(*_TOWN, "target").orderBy("unitid"))
-    schools = (
-        _names_by_town(locations, "unitid", fold("name").alias("target"))
-        .withColumn("order", among_namesakes)
-        .where(F.col("order") <= suggestions)
-        .groupBy(*_TOWN, "target")
-        .agg(F.sort_array(F.collect_list("unitid")).alias("unitids"))
-    )
-    spelling = [*_TOWN, "query"]
-    matches = similar_texts(entries.select(*spelling).distinct(), reusable(schools), _TOWN)
-    per_spelling = _best(matches.withColumn("unitid", F.explode("unitids")), spelling, suggestions)
-    return _best(balanced_join(entries, per_spelling, spelling), ["opeid"], suggestions)
-
-
-def _best(matches: DataFrame, per: list[str], count: int) -> DataFrame:
-    """The ``count`` most similar schools in each group, numbered by ``place``."""
-    best_first = Window.partitionBy(*per).orderBy(F.desc("similarity"), "unitid")
-    return (
-        matches.groupBy(*per, "unitid")
-        .agg(F.max("similarity").alias("similarity"))
-        .select(*per, F.row_number().over(best_first).alias("place"), "unitid", "similarity")
-        .where(F.col("place") <= count)
-    )
+    unlocated = balanced_join(crosswalk, located.select("opeid"), ["opeid"], "left_anti")
+    entries = materialize(_names_by_town(unlocated, "opeid", "instname", "query").distinct())
+    schools = _names_by_town(locations, "unitid", "name", "target")
+    per_name = most_similar(entries, schools.withColumnRenamed("unitid", "id"), _TOWN, suggestions)
+    matches = balanced_join(entries, per_name, [*_TOWN, "query"])
+    return best_ids(matches, ["opeid"], suggestions).withColumnRenamed("id", "unitid")
 
 
-def _names_by_town(records: DataFrame, key: str, name: Column) -> DataFrame:
-    """Each id's different names, once under its postal code and once under its city."""
+def _names_by_town(records: DataFrame, key: str, name: str, alias: str) -> DataFrame:
+    """Each id's folded names, once under its postal code and once under its city."""
     towns = F.array(
         F.concat(F.lit("zip "), blank_as_null("zip")),
         F.concat(F.lit("city "), blank_as_null(fold("city"))),
     )
-    named = records.select(key, "stfip", F.explode(towns).alias("town"), name).dropna()
-    return named.where((F.col("stfip") != "") & (F.col(named.columns[-1]) != "")).distinct()
+    return (
+        records.where(F.col(key).isNotNull() & (F.col("stfip") != ""))
+        .where(F.col(name).rlike("[A-Za-z0-9]"))
+        .withColumn(alias, fold(name))
+        .select(key, "stfip", F.explode(towns).alias("town"), alias)
+        .where(F.col("town").isNotNull())
+    )
 
 
 def run_crosswalk_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +131,11 @@ def run_successor_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return successor_resolution(read_table(spark, data_dir, "crosswalk"))
 
 
+def run_surviving_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the partners and their graduates as they stand after all mergers."""
+    return surviving_partners(*read_tables(spark, data_dir, "release_rows", "crosswalk"))
+
+
 def run_unmatched_name_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest schools for the crosswalk entries that lead to no location."""
     return unmatched_name_candidates(*read_tables(spark, data_dir, "crosswalk", "school_locations"))

@@ -1,5 +1,6 @@
 """The results of ``identity`` in DuckDB SQL, found by walking every path and trying every pair."""
 
+from gradatlas.plans.history_sql import FIRSTS
 from gradatlas.plans.lookups_sql import DIRECTORY, TRANSLATIONS
 
 _LINKS = """
@@ -30,7 +31,8 @@ FROM reached JOIN links ON links.opeid = member GROUP BY origin"""
 
 SUCCESSOR_RESOLUTION = """
 WITH RECURSIVE pointers AS (
-    SELECT opeid, min(nullif(successor, '')) AS next_id FROM crosswalk WHERE opeid <> '' GROUP BY ALL
+    SELECT opeid, min(nullif(successor, '')) AS next_id
+    FROM crosswalk WHERE opeid <> '' GROUP BY opeid
 ),
 ending(opeid, final_opeid, hops) AS (
     SELECT id, id, 0 FROM (
@@ -42,10 +44,24 @@ ending(opeid, final_opeid, hops) AS (
 SELECT opeid, final_opeid, hops, final_opeid IS NULL AS is_looping
 FROM pointers LEFT JOIN ending USING (opeid)"""
 
+SURVIVING_PARTNERS = f"""
+WITH {FIRSTS},
+successors AS ({SUCCESSOR_RESOLUTION}),
+partners AS (
+    SELECT institution AS opeid, min(date_release) AS joined,
+           try_cast(sum(grad_count) AS BIGINT) AS graduates
+    FROM firsts WHERE institution IS NOT NULL GROUP BY institution
+)
+SELECT coalesce(s.final_opeid, opeid) AS final_opeid, count(*) AS institutions,
+       count(*) FILTER (hops > 0) AS absorbed, min(joined) AS joined,
+       try_cast(sum(graduates) AS BIGINT) AS graduates
+FROM partners LEFT JOIN successors s USING (opeid) GROUP BY 1"""
+
 UNMATCHED_NAME_CANDIDATES = f"""
 WITH {TRANSLATIONS}, {DIRECTORY},
 entries AS (
-    SELECT opeid, stfip, zip, {_FOLDED.format("instname")} AS label, {_FOLDED.format("city")} AS town
+    SELECT opeid, stfip, zip, {_FOLDED.format("instname")} AS label,
+           {_FOLDED.format("city")} AS town
     FROM crosswalk
     WHERE opeid IS NOT NULL
       AND opeid NOT IN (SELECT opeid FROM translations JOIN places USING (unitid))

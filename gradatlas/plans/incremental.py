@@ -1,10 +1,13 @@
 """Stored tables that take in new loads without being rebuilt."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradatlas.columns import CELL, COUNTS, EXPANSION, PLACE
 from gradatlas.operators.joins import balanced_join
+from gradatlas.operators.timeline import Periods
 from gradatlas.plans.expansion import expansion_of_counts
 from gradatlas.plans.history import PER_SERIES, graduate_count_history
 from gradatlas.plans.lookup_load import load_lookup
@@ -40,28 +43,30 @@ class StoredExpansion:
     def merge(self, history: DataFrame, batch: Batch) -> None:
         """Take in a batch of release rows, unless it was taken in before.
 
-        The deciding rows are committed first and the table is derived from them, so after a stop
-        between the two commits the table is still the old one, and repeating the batch completes it.
+        The deciding rows are committed last. After a stop between the two commits the table is
+        already the new one, and repeating the batch arrives at the same table again.
         """
-        if self.table.has_applied(batch):
+        if self.deciding.has_applied(batch):
             return
         with scratch_scope(self.spark):
-            arrived = reusable(graduate_count_history(history).dropna(subset="institution"))
-            institutions = arrived.select("institution").distinct()
-
-            def stored() -> DataFrame:
-                return balanced_join(self.deciding.read(), institutions, ["institution"], "left_semi")
-
-            if not self.deciding.has_applied(batch):
-                deciding = PER_SERIES.deciding_rows(stored().unionByName(arrived))
-                self.deciding.replace(institutions, deciding, batch)
-            rows = expansion_of_counts(reusable(stored()), self.places)
-            self.table.replace(institutions.toDF("opeid"), rows, batch)
-
-    def merge_release(self, history: DataFrame, vintage: str) -> DataFrame:
-        """Take in the rows of one release and return the net change to the table."""
+            counts = materialize(graduate_count_history(history).dropna(subset="institution"))
+            institutions = reusable(counts.select("institution").distinct())
+            if self.deciding.head.files:
+                stored = self.deciding.read()
+                known = balanced_join(stored, institutions, ["institution"], "left_semi")
+                counts = materialize(counts.unionByName(known))
+            rows = expansion_of_counts(counts, self.places)
+            self.table.replace(institutions.toDF("opeid"), rows)
+            self.deciding.replace(institutions, PER_SERIES.deciding_rows(counts), batch)
+
+    def merge_releases(self, history: DataFrame, vintages: Sequence[str]) -> DataFrame:
+        """Take in those of the releases that are new, and return the net change to the table."""
+        # A batch of releases is named by their labels, so the commits say which ones are in.
+        merged = {label for source in self.deciding.head.applied for label in source.split()}
+        new = [label for label in vintages if label not in merged]
         before = self.table.head
-        self.merge(history.where(F.col("vintage") == vintage), Batch(vintage))
+        if new:
+            self.merge(history.where(F.col("vintage").isin(new)), Batch(" ".join(new)))
         return net_change(*self.table.rewritten_since(before))
 
 
@@ -72,7 +77,10 @@ def net_change(before: DataFrame, after: DataFrame) -> DataFrame:
         before.withColumn("is_after", F.lit(False))
         .unionByName(after.withColumn("is_after", F.lit(True)))
         .groupBy(*before.columns)
-        .agg(F.count_if(~is_after).alias("copies_before"), F.count_if(is_after).alias("copies_after"))
+        .agg(
+            F.count_if(~is_after).alias("copies_before"),
+            F.count_if(is_after).alias("copies_after"),
+        )
         .where(F.col("copies_before") != F.col("copies_after"))
     )
 
@@ -82,8 +90,9 @@ def latest_cells(rows: DataFrame) -> DataFrame:
 
     The result can be fed in again with more rows, so batch borders and replays change nothing.
     """
+    # Spark sorts for this aggregate, and is much faster when the first key tells most rows apart.
     return (
-        rows.groupBy(*CELL)
+        rows.groupBy(*dict.fromkeys(["institution", *CELL]))
         .agg(
             F.max(F.struct("vintage", "loaded_at", *COUNTS)).alias("newest"),
             F.min("first_vintage").alias("first_vintage"),
@@ -135,9 +144,9 @@ def run_expansion_release_merge(
     history, crosswalk, locations = read_tables(spark, data_dir, *MAP_INPUTS)
     places = materialize(institution_places(crosswalk, locations))
     stored = StoredExpansion(spark, store or new_folder(spark, "release-merge"), places)
-    newest = history.agg(F.max("vintage")).first()[0] or ""
-    stored.merge(history.where(F.col("vintage") < newest), Batch("initial"))
-    return stored.merge_release(history, newest)
+    vintages = Periods(history, "vintage").values
+    stored.merge_releases(history, vintages[:-1])
+    return stored.merge_releases(history, vintages[-1:])
 
 
 def run_latest_cell_upsert(

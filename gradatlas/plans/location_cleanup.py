@@ -1,13 +1,16 @@
 """Cleaning the third-party school locations, with their yearly editions as a second opinion."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradatlas.functions.geo import great_circle_km, point_status, unit_vector
-from gradatlas.functions.text import blank_as_null, fold
+from gradatlas.functions.text import fold
 from gradatlas.operators.graph import connected_components
 from gradatlas.operators.joins import balanced_join
-from gradatlas.runtime.scratch import materialize, reusable
+from gradatlas.runtime.scratch import materialize
+from gradatlas.runtime.sizing import use_all_cores
 from gradatlas.sources.tables import read_tables
 
 # A point that lands this close to the editions' point only once it is swapped, was swapped.
@@ -21,14 +24,12 @@ def merged_ids(locations: DataFrame) -> DataFrame:
     punctuation, directly or through other ids. A shared name or building alone is not enough.
     """
     listed = locations.where(F.col("unitid") != "")
-    address = ["name", "street", "zip"]
-    listings = reusable(
-        listed.select("unitid", *(blank_as_null(fold(part)).alias(part) for part in address))
-        .dropna()
-        .distinct()
+    address = F.concat_ws("/", *(fold(part) for part in ("name", "street", "zip"))).alias("address")
+    listings = materialize(use_all_cores(listed).select("unitid", address)).where(
+        F.col("address").like("_%/_%/_%")
     )
-    first_ids = listings.groupBy(*address).agg(F.min("unitid").alias("dst"))
-    links = balanced_join(listings, first_ids, address).where(F.col("unitid") != F.col("dst"))
+    first_ids = listings.groupBy("address").agg(F.min("unitid").alias("dst"))
+    links = balanced_join(listings, first_ids, ["address"]).where(F.col("unitid") != F.col("dst"))
     members = connected_components(materialize(links.select(F.col("unitid").alias("src"), "dst")))
     schools = members.groupBy("component").agg(F.min("node").alias("school_id"))
     merged = balanced_join(members, schools, ["component"]).withColumnRenamed("node", "unitid")
@@ -42,7 +43,7 @@ def merged_ids(locations: DataFrame) -> DataFrame:
 
 def read_points(records: DataFrame) -> DataFrame:
     """Add ``latitude`` and ``longitude`` wherever the text can be read, and ``point_source``."""
-    lat, lon = (F.translate(F.trim(name), ",", ".") for name in ("lat", "lon"))
+    lat, lon = (F.replace(F.trim(name), F.lit(","), F.lit(".")) for name in ("lat", "lon"))
     source = (
         F.when(point_status(F.col("lat"), F.col("lon")) == "ok", "as_written")
         .when(point_status(lat, lon) == "ok", "reformatted")
@@ -65,8 +66,7 @@ def settle_text(evidence: DataFrame, field: str) -> DataFrame:
     """
     value, is_current = F.col(field), F.col("is_current")
     votes = (
-        evidence.withColumn(field, F.trim(F.regexp_replace(field, r"\s+", " ")))
-        .where(value != "")
+        evidence.where(value != "")
         .groupBy("school_id", field)
         .agg(
             F.bool_or(F.col("edition").isNull()).alias("is_current"),
@@ -74,7 +74,8 @@ def settle_text(evidence: DataFrame, field: str) -> DataFrame:
             F.max("edition").alias("newest"),
         )
     )
-    merit = F.struct(is_current, "editions", "newest", value != F.upper(value), -F.length(value), value)
+    has_small_letters = value.rlike(r"\p{Ll}")
+    merit = F.struct(is_current, "editions", "newest", has_small_letters, -F.length(value), value)
     rivals = F.count_if(is_current)
     source = F.when(rivals == 0, "edition").when(rivals == 1, "as_written").otherwise("settled")
     return votes.groupBy("school_id").agg(
@@ -84,29 +85,31 @@ def settle_text(evidence: DataFrame, field: str) -> DataFrame:
 
 def settle_points(evidence: DataFrame) -> DataFrame:
     """One point per school: its current one nearest to the newest edition's, or else that one."""
-    points = read_points(evidence).where(F.col("point_source").isNotNull())
+    points = evidence.where(F.col("point_source").isNotNull())
     lat, lon = F.col("latitude"), F.col("longitude")
+    from_edition = _point(lat, lon, F.lit("edition"))
     newest = (
         points.where(F.col("edition").isNotNull())
         .groupBy("school_id")
-        .agg(F.max_by(_point(lat, lon, F.lit("edition")), F.struct("edition", lat, lon)).alias("known"))
+        .agg(F.max_by(from_edition, F.struct("edition", lat, lon)).alias("known"))
     )
     known = unit_vector("known.latitude", "known.longitude")
     as_given = great_circle_km(unit_vector(lat, lon), known)
     if_swapped = great_circle_km(unit_vector(lon, lat), known)
     swapped = (as_given > SAME_AREA_KM) & (if_swapped <= SAME_AREA_KM) & (F.abs(lon) <= 90)
-    candidate = (
-        F.when(lat.isNull(), F.col("known"))
-        .when(swapped, _point(lon, lat, F.lit("swapped")))
+    listed = points.where(F.col("edition").isNull())
+    current = balanced_join(listed, newest, ["school_id"], "left").select(
+        "school_id",
+        F.zeroifnull(F.when(swapped, if_swapped).otherwise(as_given)).alias("doubt"),
+        F.when(swapped, _point(lon, lat, F.lit("swapped")))
         .otherwise(_point(lat, lon, F.col("point_source")))
+        .alias("point"),
     )
-    distance = F.when(swapped, if_swapped).otherwise(as_given)
-    current = points.where(F.col("edition").isNull()).select("school_id", lat, lon, "point_source")
+    last_resort = newest.select("school_id", F.lit(math.inf), "known")
     return (
-        current.distinct()
-        .join(newest, "school_id", "full")
+        current.union(last_resort)
         .groupBy("school_id")
-        .agg(F.min(F.struct(distance, candidate.alias("point"))).alias("best"))
+        .agg(F.min(F.struct("doubt", "point")).alias("best"))
         .select("school_id", "best.point.*")
     )
 
@@ -121,11 +124,13 @@ def location_record_cleanup(locations: DataFrame, location_editions: DataFrame)
     """One row per listed ``unitid``, with the id, name, state and point settled for its school."""
     schools = materialize(merged_ids(locations))
     records = locations.unionByName(location_editions, allowMissingColumns=True)
-    evidence = materialize(
+    statements = (
         balanced_join(records, schools, ["unitid"])
         .select("school_id", "edition", "name", F.col("stfip").alias("st"), "lat", "lon")
         .distinct()
     )
+    tidy = {name: F.trim(F.regexp_replace(name, r"\s+", " ")) for name in ("name", "st")}
+    evidence = materialize(read_points(statements).withColumns(tidy).drop("lat", "lon"))
     settled = (
         evidence.select("school_id")
         .distinct()

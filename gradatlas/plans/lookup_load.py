@@ -17,16 +17,40 @@ REQUIRED_COLUMNS = {
 }
 
 
+def check_lookup_files(lookup_files: DataFrame) -> DataFrame:
+    """``with_checks``, the ``missing_columns``, and the ``reason`` if a file cannot be loaded."""
+    by_kind = (F.lit(part) for entry in REQUIRED_COLUMNS.items() for part in entry)
+    required = F.try_element_at(F.create_map(*by_kind), F.col("kind"))
+    reason = (
+        F.when(required.isNull(), "unknown_kind")
+        .when(F.col("status") != "ok", F.col("status"))
+        .when(F.array_size("missing_columns") > 0, "missing_column")
+    )
+    return (
+        with_checks(lookup_files)
+        .withColumn("missing_columns", F.array_except(required, "header"))
+        .withColumn("reason", reason)
+    )
+
+
 def load_lookup(lookup_files: DataFrame, kind: str, quarantine: Quarantine) -> DataFrame:
     """The records of the good files of one ``kind``, with ``file_id`` and every header column."""
-    required = REQUIRED_COLUMNS[kind]
     files = lookup_files.where(F.col("kind") == kind)
-    incomplete = F.array_size(F.array_except(F.lit(required), "header")) > 0
-    reason = F.when(F.col("status") != "ok", F.col("status")).when(incomplete, "missing_column")
-    judged = with_checks(files).withColumn("reason", reason)
-    records = stack_files(files, accept_files(judged, quarantine, f"{kind}_files"), ["file_id"])
+    accepted = accept_files(check_lookup_files(files), quarantine, f"{kind}_files")
     # Without a single good file there is no header to take the columns from.
-    return with_text_columns(records, required)
+    return with_text_columns(stack_files(files, accepted, ["file_id"]), REQUIRED_COLUMNS[kind])
+
+
+def run_lookup_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Say of every crosswalk and location file whether it can be loaded, and if not, why."""
+    return check_lookup_files(read_table(spark, data_dir, "lookup_files")).select(
+        "file_id",
+        "kind",
+        F.coalesce("reason", "status").alias("status"),
+        F.array_join("missing_columns", ",").alias("missing_columns"),
+        "row_count",
+        "ragged_count",
+    )
 
 
 def run_crosswalk_file_load(

@@ -26,7 +26,8 @@ def is_accepted() -> Column:
 
 def id_pairs(crosswalk: DataFrame, *also: str) -> DataFrame:
     """The ``opeid`` and ``unitid`` of every accepted crosswalk row."""
-    return crosswalk.where(is_accepted()).select(*also, "opeid", F.col("ipedsmatch").alias("unitid"))
+    accepted = crosswalk.where(is_accepted())
+    return accepted.select(*also, "opeid", F.col("ipedsmatch").alias("unitid"))
 
 
 def distinct_links(crosswalk: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from gradatlas.sources.tables import read_table
 
 
 def attendance(history: DataFrame) -> tuple[DataFrame, Periods]:
-    """The ``position`` of each release in which an institution has a total row, and the releases."""
+    """The ``position`` of each release that has an institution's total row, and the releases."""
     seen = reusable(history.where(is_total_row()).select("institution", "vintage").distinct())
     releases = Periods(seen, "vintage")
     return seen.select("institution", releases.position("vintage").alias("position")), releases
@@ -72,7 +72,8 @@ def join_cohort_retention(history: DataFrame) -> DataFrame:
     )
     size = F.col("by_release")[joined]
     still_there = F.zeroifnull(F.try_element_at("by_release", position))
-    return cohorts.withColumn("position", F.explode(F.sequence(joined, F.lit(len(releases))))).select(
+    later_releases = F.explode(F.sequence(joined, F.lit(len(releases))))
+    return cohorts.withColumn("position", later_releases).select(
         releases.at(joined).alias("join_vintage"),
         releases.at(position).alias("vintage"),
         (position - joined).alias("age"),

@@ -35,8 +35,8 @@ def release_file_validation(files: DataFrame) -> DataFrame:
 
 def usable_downloads(files: DataFrame, quarantine: Quarantine) -> DataFrame:
     """Check every download once, set the bad ones aside and return the findings on the others."""
-    judged = with_checks(files).withColumn("reason", F.nullif("status", F.lit("ok")))
-    return accept_files(judged, quarantine, "release_files")
+    checked = with_checks(files).withColumn("reason", F.nullif("status", F.lit("ok")))
+    return accept_files(checked, quarantine, "release_files")
 
 
 def newest_downloads(usable: DataFrame, *per: str) -> DataFrame:

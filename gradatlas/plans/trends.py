@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from gradatlas.columns import SERIES
 from gradatlas.functions.conditions import all_present
+from gradatlas.functions.counts import exact_sum
 from gradatlas.functions.labels import quarter_number
 from gradatlas.operators.timeline import collapse_runs
-from gradatlas.plans.history import graduate_count_history
+from gradatlas.plans.history import PER_SERIES, graduate_count_history
+from gradatlas.runtime.scratch import reusable
 from gradatlas.sources.tables import read_table
 
 OUTLIER_FACTOR = 3
@@ -90,6 +92,31 @@ def count_trend_forecast(counts: DataFrame) -> DataFrame:
     )
 
 
+def first_count_drift(history: DataFrame) -> DataFrame:
+    """The graduates that each series joined with, which the map keeps, against its newest count."""
+    counts = reusable(graduate_count_history(history).where(all_present(SERIES)))
+    firsts = PER_SERIES.summary(counts).select(
+        *SERIES,
+        F.col("vintage").alias("first_vintage"),
+        F.col("kept_total").try_cast("bigint").alias("first_count"),
+    )
+    latest = (
+        counts.groupBy(*SERIES, "vintage")
+        .agg(exact_sum("grad_count").alias("graduates"))
+        .where(F.col("graduates") != 0)
+        .groupBy(*SERIES)
+        .agg(
+            F.max("vintage").alias("latest_vintage"),
+            F.max_by("graduates", "vintage").alias("latest_count"),
+        )
+    )
+    return (
+        firsts.join(latest, SERIES)
+        .where(F.col("latest_vintage") > F.col("first_vintage"))
+        .withColumn("drift", F.try_subtract("latest_count", "first_count"))
+    )
+
+
 def _without_noise(figure: Column) -> Column:
     return F.when(F.abs(figure) < _NEGLIGIBLE, 0.0).otherwise(figure)
 
@@ -107,3 +134,8 @@ def run_count_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_count_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each series' count a year after its last release."""
     return count_trend_forecast(series_counts(read_table(spark, data_dir, "release_rows")))
+
+
+def run_first_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far the counts on the map have fallen behind the newest release."""
+    return first_count_drift(read_table(spark, data_dir, "release_rows"))

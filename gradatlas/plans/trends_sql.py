@@ -1,6 +1,6 @@
 """The results of ``trends`` in DuckDB SQL."""
 
-from gradatlas.plans.history_sql import COUNTS
+from gradatlas.plans.history_sql import COUNTS, FIRSTS
 
 _SERIES = f"""{COUNTS},
 series AS (
@@ -46,3 +46,19 @@ lines AS (
 SELECT institution, degree_level, points, last_vintage,
        IF(abs(rise) < 1e-6, 0, rise) AS slope, IF(ahead < 1e-6, 0, ahead) AS forecast
 FROM lines"""
+
+FIRST_COUNT_DRIFT = f"""
+WITH {FIRSTS},
+joined AS (
+    SELECT institution, degree_level, vintage AS first_vintage,
+           try_cast(sum(grad_count) AS BIGINT) AS first_count
+    FROM firsts GROUP BY ALL
+),
+latest AS (
+    SELECT institution, degree_level, vintage AS latest_vintage,
+           try_cast(sum(grad_count) AS BIGINT) AS latest_count
+    FROM counts GROUP BY institution, degree_level, vintage HAVING latest_count <> 0
+    QUALIFY vintage = max(vintage) OVER (PARTITION BY institution, degree_level)
+)
+SELECT *, try_cast(latest_count::HUGEINT - first_count AS BIGINT) AS drift
+FROM joined JOIN latest USING (institution, degree_level) WHERE latest_vintage > first_vintage"""

@@ -12,7 +12,7 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Streams and loops repeat their plans. With these, the code compiled for one pass serves the next.
+    # Streams and loops repeat their plans. With these, code compiled for one pass serves the next.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column costs more than planning a small job.

@@ -1,6 +1,6 @@
 """Decisions that depend on how large Spark expects a DataFrame to be."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -13,12 +13,15 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
-def use_all_cores(frame: DataFrame) -> DataFrame:
-    """Spread an input over the cluster ahead of costly per-row work, unless its scan does so."""
+def use_all_cores(frame: DataFrame, *keys: Column | str) -> DataFrame:
+    """Spread an input over the cluster ahead of costly per-row work, unless its size does so.
+
+    Spark sizes tasks by bytes, which leaves most cores idle when few bytes mean much work.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     filled = cores * _settings(frame).filesMaxPartitionBytes()
     if frame.isStreaming or estimated_bytes(frame) < filled:
-        return frame.repartition(cores)
+        return frame.repartition(cores, *keys)
     return frame
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradatlas.runtime.files import exists, list_names
 
@@ -15,7 +16,8 @@ def write_table(
     With ``order_by`` the rows are sorted across the part files, taken in the order of their names.
     """
     check_replaceable(rows.sparkSession, path)
-    ordered = rows.orderBy(*order_by) if order_by else rows
+    # The input partition breaks ties, so that equal keys can be sorted by different tasks.
+    ordered = rows.orderBy(*order_by, F.spark_partition_id()) if order_by else rows
     ordered.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

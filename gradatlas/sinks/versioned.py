@@ -2,7 +2,7 @@
 
 A change writes new files and then publishes a small commit that lists the table's files. Readers
 follow the newest commit, so a job that stops at any point leaves the old table or the new one.
-Only the files that hold a changed key are rewritten. A table takes one writer at a time.
+Of a large table only the files with a changed key are rewritten. There is one writer at a time.
 """
 
 import json
@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from gradatlas.operators.joins import balanced_join
 from gradatlas.runtime.files import list_names, publish_text, read_text
+from gradatlas.runtime.sizing import is_small
 
 
 class Batch(NamedTuple):
@@ -66,17 +67,10 @@ class VersionedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
         """Delete the stored rows that match a row of ``keys``, nulls equal, and add ``rows``."""
-        if self.has_applied(batch):
-            return
-        touched = self._files_holding(keys)
-        if touched:
-            stored = self._read(touched)
-            others = balanced_join(stored, keys, keys.columns, "left_anti", null_safe=True)
-            rows = others.unionByName(rows, allowMissingColumns=True)
-        self._commit(rows.hint("rebalance"), touched, batch)
+        self._rewrite(keys, lambda stored: rows, batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
-        """Insert ``rows``, which have one row per key, in place of the stored rows of their keys."""
+        """Insert ``rows``, one per key, in place of the stored rows of their keys."""
         self.replace(rows.select(*key), rows, batch)
 
     def merge(
@@ -86,12 +80,14 @@ class VersionedTable:
         combine: Callable[[DataFrame], DataFrame],
         batch: Batch | None = None,
     ) -> None:
-        """Like ``upsert``, but ``combine`` reduces stored and new rows to one row per key."""
-        if self.has_applied(batch):
-            return
-        touched = self._files_holding(rows.select(*key))
-        merged = combine(self._read(touched).unionByName(rows)) if touched else rows
-        self._commit(merged, touched, batch)
+        """Like ``upsert``, but ``combine`` gets the stored and the new rows of the changed keys."""
+        keys = rows.select(*key)
+
+        def combined(stored: DataFrame) -> DataFrame:
+            matched = balanced_join(stored, keys, key, "left_semi", null_safe=True)
+            return combine(matched.unionByName(rows))
+
+        self._rewrite(keys, combined, batch)
 
     def rewritten_since(self, earlier: Commit) -> tuple[DataFrame, DataFrame]:
         """The rows of the files taken out and of the files put in since an earlier commit."""
@@ -112,15 +108,31 @@ class VersionedTable:
         return [f"{part}/{name}" for name in list_names(self.spark, f"{self.path}/{part}")]
 
     def _files_holding(self, keys: DataFrame) -> list[str]:
-        if not self.head.files:
-            return []
+        stored = self.read()
+        if not self.head.files or is_small(stored):
+            # Rewriting a small table costs less than searching it, and merges its small files.
+            return self.head.files
         # Hashes keep the join narrow. A collision only rewrites a file that could have stayed.
         hashed = F.xxhash64(*keys.columns).alias("key")
-        stored = self.read().select(hashed, "_metadata.file_name")
-        found = balanced_join(stored, keys.select(hashed), ["key"], "left_semi")
-        names = {row.file_name for row in found.select("file_name").distinct().collect()}
+        held = stored.select(hashed, "_metadata.file_name").distinct()
+        found = held.join(keys.select(hashed), "key", "left_semi").select("file_name").distinct()
+        names = {row.file_name for row in found.collect()}
         return [name for name in self.head.files if name.rpartition("/")[2] in names]
 
+    def _rewrite(
+        self, keys: DataFrame, renew: Callable[[DataFrame], DataFrame], batch: Batch | None
+    ) -> None:
+        """Delete the rows of ``keys`` and add ``renew`` of the files that held them."""
+        if self.has_applied(batch):
+            return
+        touched = self._files_holding(keys)
+        stored = self._read(touched)
+        rows = renew(stored)
+        if touched:
+            others = balanced_join(stored, keys, keys.columns, "left_anti", null_safe=True)
+            rows = others.unionByName(rows, allowMissingColumns=True).hint("rebalance")
+        self._commit(rows, touched, batch)
+
     def _commit(self, rows: DataFrame, replaced: Sequence[str], batch: Batch | None) -> None:
         part = f"data/{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{part}")

@@ -32,7 +32,7 @@ def with_table_links(pages: DataFrame, html: str = "html") -> DataFrame:
     """Replace each page's ``html`` by ``hrefs``, the links in its table's body rows, and ``error``.
 
     A link is an anchor directly in a cell of a row that stands directly in the table and holds no
-    header cell. The error is ``no_table``, ``many_tables`` or ``no_href``; such a page has no links.
+    header cell. A page with the error ``no_table``, ``many_tables`` or ``no_href`` has no links.
     """
     # Marked nondeterministic so that a later filter does not make Spark read each page twice.
     read_links = F.arrow_udf(_read_pages, "hrefs array<string>, error string").asNondeterministic()

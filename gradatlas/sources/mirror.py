@@ -39,8 +39,8 @@ def loose_lookups(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def _read_files(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
-    return reader.load(path).select(
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=pattern)
+    return files.select(
         F.xxhash64("path").alias("file_id"),
         F.col("path").alias("url"),
         F.col("modificationTime").alias("fetched_at"),

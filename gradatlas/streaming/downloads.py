@@ -80,7 +80,7 @@ def start_download_lag(
 
 
 def start_release_ingest(files: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``history`` at the records of each release's newest good file, named in ``loaded_files``."""
+    """Keep in ``history`` the records of each release's newest good file; see ``loaded_files``."""
     spark = files.sparkSession
     history = VersionedTable.create(spark, f"{store}/history", "site string, vintage string")
     loaded = VersionedTable.create(
@@ -93,10 +93,11 @@ def start_release_ingest(files: DataFrame, store: str, every: str | None = None)
     def apply_batch(arrived: DataFrame, batch: Batch) -> None:
         if loaded.has_applied(batch):
             return
-        reason = F.when(F.col("site").isNull(), "bad_url").otherwise(F.nullif("status", F.lit("ok")))
-        judged = with_checks(arrived).withColumns(split_release_url("url"))
+        fault = F.nullif("status", F.lit("ok"))
+        reason = F.when(F.col("site").isNull(), "bad_url").otherwise(fault)
+        checked = with_checks(arrived).withColumns(split_release_url("url"))
         accepted = accept_files(
-            judged.withColumn("reason", reason), quarantine, f"release_files/batch={batch.number}"
+            checked.withColumn("reason", reason), quarantine, f"release_files/batch={batch.number}"
         )
         held = loaded.read().select(*RELEASE, F.struct(*RECENCY).alias("held"))
         newer = materialize(
@@ -144,7 +145,7 @@ def run_stream_download_lag(
     """Stream pages and downloads to see how quickly releases are picked up."""
     store = store or new_folder(spark, "download-lag")
     pages = replay(spark, data_dir, "listing_pages", store)
-    files = replay(spark, data_dir, "release_files", store)
+    files = replay(spark, data_dir, "release_files", store, without=["content"])
     start_download_lag(pages, files, store).awaitTermination()
     return VersionedTable(spark, f"{store}/download_lags").read()
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gradatlas.columns import COUNTS, PUBLISHED, SERIES
+from gradatlas.columns import COUNTS, EARNINGS, PUBLISHED, SERIES
 from gradatlas.functions.conditions import all_present, has_codes
 from gradatlas.functions.labels import quarter_start
 from gradatlas.plans.history import graduate_count_history, is_total_row
@@ -40,7 +40,8 @@ def daily_loads(history: DataFrame) -> DataFrame:
 
 def start_load_monitor(rows: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``daily_loads`` current."""
-    return start_upserts(daily_loads(rows), store, "daily_loads", ["window_start", "vintage"], every)
+    key = ["window_start", "vintage"]
+    return start_upserts(daily_loads(rows), store, "daily_loads", key, every)
 
 
 def start_row_dedup(rows: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
@@ -76,6 +77,7 @@ def row_states(history: DataFrame) -> DataFrame:
 
 def combine_states(states: DataFrame) -> DataFrame:
     """Reduce any number of states to one per series. The order and grouping do not matter."""
+    first = F.struct("first_vintage", "first_rows", "first_loaded_at")
     extremes = [
         F.min("known_since").alias("known_since"),
         F.max("last_vintage").alias("last_vintage"),
@@ -89,13 +91,13 @@ def combine_states(states: DataFrame) -> DataFrame:
             *extremes,
         )
         .groupBy(*SERIES)
-        .agg(F.min(F.struct("first_vintage", "first_rows", "first_loaded_at")).alias("first"), *extremes)
+        .agg(F.min(first).alias("first"), *extremes)
         .select(*SERIES, "first.*", "known_since", "last_vintage", "usable")
     )
 
 
 def first_appearances(states: DataFrame) -> DataFrame:
-    """The stored states as they are reported. A series is backdated if a later release came first."""
+    """The stored states as reported. A series is backdated if a later release was loaded first."""
     return states.select(
         *SERIES,
         "first_vintage",
@@ -108,8 +110,9 @@ def first_appearances(states: DataFrame) -> DataFrame:
 
 
 def start_first_appearance(rows: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
-    """Keep ``series_states`` current, and publish what each batch changed in ``changes/batch=<n>``."""
-    states = VersionedTable.create(rows.sparkSession, f"{store}/series_states", row_states(rows).schema)
+    """Keep ``series_states`` current, and publish each batch's changes in ``changes/batch=<n>``."""
+    schema = row_states(rows).schema
+    states = VersionedTable.create(rows.sparkSession, f"{store}/series_states", schema)
 
     def apply_batch(arrived: DataFrame, batch: Batch) -> None:
         if states.has_applied(batch):
@@ -135,12 +138,16 @@ def start_expansion_table(
     return start(rows, store, StoredExpansion(rows.sparkSession, store, places).merge, every=every)
 
 
+def _replay_counts(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
+    return replay(spark, data_dir, "release_rows", store, without=[*EARNINGS, "note"])
+
+
 def run_stream_load_monitor(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
     """Stream the release rows into daily figures on volume, missing counts and late deliveries."""
     store = store or new_folder(spark, "load-monitor")
-    start_load_monitor(replay(spark, data_dir, "release_rows", store), store).awaitTermination()
+    start_load_monitor(_replay_counts(spark, data_dir, store), store).awaitTermination()
     return VersionedTable(spark, f"{store}/daily_loads").read()
 
 
@@ -156,7 +163,7 @@ def run_stream_first_appearance(
 ) -> DataFrame:
     """Stream the release rows to track each series' first release and first usable count."""
     store = store or new_folder(spark, "first-appearance")
-    start_first_appearance(replay(spark, data_dir, "release_rows", store), store).awaitTermination()
+    start_first_appearance(_replay_counts(spark, data_dir, store), store).awaitTermination()
     return first_appearances(VersionedTable(spark, f"{store}/series_states").read())
 
 
@@ -165,7 +172,7 @@ def run_stream_expansion_table(
 ) -> DataFrame:
     """Stream the release rows into an expansion table that is current after every batch."""
     store = store or new_folder(spark, "expansion-stream")
-    rows = replay(spark, data_dir, "release_rows", store)
+    rows = _replay_counts(spark, data_dir, store)
     lookups = read_tables(spark, data_dir, "crosswalk", "school_locations")
     start_expansion_table(rows, *lookups, store).awaitTermination()
     return VersionedTable(spark, f"{store}/expansion_table").read()

@@ -7,19 +7,28 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from gradatlas.runtime.files import exists
 from gradatlas.runtime.scratch import materialize, scratch_scope
+from gradatlas.sinks.tables import write_table
 from gradatlas.sinks.versioned import Batch, VersionedTable
-from gradatlas.sources.tables import SCHEMAS, read_table, table_path
+from gradatlas.sources.tables import SCHEMAS, read_as, read_table, table_path
 
 REPLAY_BATCHES = 3
 
+# Rows that agree in these columns arrived together, and stay together in a replay.
+_DELIVERED_BY = {
+    "release_rows": ["loaded_at", "institution"],
+    "release_files": ["file_id"],
+    "listing_pages": ["page_id"],
+}
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_stream(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that land in the folder ``path``, with the columns of the table ``name``."""
+    """The Parquet files that land in ``path``, with the columns of the table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -27,19 +36,21 @@ def read_stream(
 
 
 def replay(
-    spark: SparkSession, data_dir: str, name: str, store: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, data_dir: str, name: str, store: str, without: Sequence[str] = ()
 ) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to backfill a streaming job.
+    """A stored table, ``without`` some columns, as a stream of several batches, for a backfill.
 
-    The table is read where it lies. Only one with too few files is first dealt out below ``store``.
+    The table is read where it lies. Only one with too few files is first cut up below ``store``.
     """
     table, path = read_table(spark, data_dir, name), table_path(data_dir, name)
-    files = len(table.inputFiles())
-    if files < batches:
+    if len(table.inputFiles()) < REPLAY_BATCHES:
         path = f"{store}/landing/{name}"
-        files = batches * max(1, spark.sparkContext.defaultParallelism // batches)
-        table.repartition(files).write.mode("ignore").parquet(path)
-    return read_stream(spark, path, name, math.ceil(files / batches))
+        pieces = REPLAY_BATCHES * math.ceil(spark.sparkContext.defaultParallelism / REPLAY_BATCHES)
+        deliveries = table.drop(*without).repartition(pieces, *_DELIVERED_BY[name])
+        if not exists(spark, f"{path}/_SUCCESS"):
+            write_table(deliveries, path)
+    files = len(read_as(spark, path, name).inputFiles())
+    return read_stream(spark, path, name, math.ceil(files / REPLAY_BATCHES)).drop(*without)
 
 
 def start(

@@ -136,7 +136,9 @@ class RawInput:
     @cached_property
     def manifest(self) -> dict[str, tuple[str, str]]:
         return {
-            url: (page["url"], label) for page in self.pages for url, label in page["releases"].items()
+            url: (page["url"], label)
+            for page in self.pages
+            for url, label in page["releases"].items()
         }
 
     @cached_property

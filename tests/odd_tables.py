@@ -21,10 +21,12 @@ NAMES = [
 POINTS = [
     *[("40.000", "-100.000"), ("40.0", "-100.0"), ("40.005", "-100.0"), ("40.012", "-100.004")],
     *[("51.2", "179.999"), ("51.2", "-179.999"), ("90", "10"), ("90", "-170"), ("-33.9", "151.2")],
-    *[("0", "0"), ("-0.0", "180"), ("", ""), (None, "1"), ("NaN", "NaN"), ("4,5", "6"), ("91", "0")],
+    *[("0", "0"), ("-0.0", "180")],
+    *[("", ""), (None, "1"), ("NaN", "NaN"), ("4,5", "6"), ("91", "0")],
 ]
 ODD_COUNTS = ["", "0", "-1", "3.9", " 7", "\t8", "+5", "007", "1,234", "n/a", "１２", "\xa04", None]
-NOTES = ["", "", None, "NULL", 'say "so"', "a,b", "a\nb", "a\r\nb", "a\rb", " pad ", "c:\\d\\", "暂定"]
+NOTES = ["", "", None, "NULL", 'say "so"', "a,b", "a\nb", "a\r\nb", "a\rb", " pad ", "c:\\d\\"]
+NOTES += ["暂定"]
 
 
 def write_odd_tables(folder, seed: int = 1) -> str:
@@ -85,7 +87,9 @@ def _crosswalk(random: Random, size: int) -> list[dict]:
             "source": "1" if opeid == CHAIN else random.choice([*"1112355", "05", "5 ", "", None]),
             "instname": random.choice(NAMES),
             **_address(random),
-            "successor": random.choice(["", None, "99999999", random.choice(OPEIDS), opeid] + [""] * 3),
+            "successor": random.choice(
+                ["", None, "99999999", random.choice(OPEIDS), opeid] + [""] * 3
+            ),
         }
         for opeid in [CHAIN, *random.choices(OPEIDS, k=size)]
     ]
@@ -120,7 +124,8 @@ def _csv_text(random: Random, rows: list[dict], columns: list[str]) -> str:
 
 def _pages(random: Random) -> list[tuple]:
     near_misses = ["R2021Q5/", "R2022Q2", "r2022q2/", "./R2017Q1/", "R2020Q1/\n", "R２０20Q1/", ""]
-    pages = [None, "", listing(), listing("R2030Q1/") * 2, "<table><tr><td><a>x</a></td></tr></table>"]
+    without_href = "<table><tr><td><a>x</a></td></tr></table>"
+    pages = [None, "", listing(), listing("R2030Q1/") * 2, without_href]
     for _ in range(12):
         labels = [f"{vintage}/" for vintage in random.choices(VINTAGES, k=3)]
         pages.append(listing(*labels, random.choice(near_misses)))
@@ -137,7 +142,8 @@ def _downloads(random: Random) -> list[tuple]:
     for _ in range(30):
         columns = random.sample(PUBLISHED, random.choice([12, 12, 12, 11]))
         columns += random.sample(["cip_level", "site", "a.b", "", "two words", "grad_count"], 2)
-        contents.append(packed(_csv_text(random, [_release_row(random) for _ in range(20)], columns)))
+        rows = [_release_row(random) for _ in range(20)]
+        contents.append(packed(_csv_text(random, rows, columns)))
     return [
         (
             number,

@@ -139,7 +139,8 @@ def assert_rows(result, expected) -> None:
 
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
     got, expected = result.toArrow(), run_sql(sql, data_dir)
-    assert [(f.name, f.type.id) for f in got.schema] == [(f.name, f.type.id) for f in expected.schema]
+    assert got.column_names == expected.column_names
+    assert [kind.id for kind in got.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(got, tuples(expected))
 
 

@@ -88,7 +88,8 @@ def cleaned(spark):
 
 
 def test_ids_are_merged_by_name_and_address_together(cleaned):
-    assert [cleaned[str(unitid)].school_id for unitid in range(10, 15)] == ["10", "10", "10", "13", "14"]
+    schools = [cleaned[str(unitid)].school_id for unitid in range(10, 15)]
+    assert schools == ["10", "10", "10", "13", "14"]
 
 
 def test_editions_settle_and_fill_names_but_do_not_overrule_them(cleaned):

@@ -22,7 +22,7 @@ PIECES = ["a", "A", "é", ",", ",", '"', '"', "\n", "\n", "\r\n", "\r", "\\", "
 
 @settings(max_examples=1500, deadline=None, database=None)
 @given(st.lists(st.sampled_from([*PIECES, "\N{BYTE ORDER MARK}"]), max_size=25).map("".join))
-def test_a_file_is_judged_as_a_reader_of_single_characters_would(text):
+def test_a_file_is_checked_as_a_reader_of_single_characters_would(text):
     found, expected = check_file(packed(text), gzipped=True), read_file(packed(text))
     assert found["status"] == expected.status
     assert found.get("header", []) == expected.header
@@ -109,11 +109,14 @@ def test_a_ragged_record_fails_the_scan(spark, tmp_path):
 def test_a_publication_has_one_layout_per_release_and_replaces_the_last(spark, tmp_path):
     root = tmp_path / "releases"
     publish_releases(frame(spark, "release_rows", [total_row("R2018Q1", "1", "05", 1)]), str(root))
-    rows = [total_row("R2020Q1", "1", None, None), total_row("R2020Q2", "1", "05", 7) | {"note": ""}]
+    rows = [
+        total_row("R2020Q1", "1", None, None),
+        total_row("R2020Q2", "1", "05", 7) | {"note": ""},
+    ]
     publish_releases(frame(spark, "release_rows", rows), str(root))
 
     headers = {
-        part.parent.name: gzip.decompress(part.read_bytes()).decode().split("\r\n")[0].split(",")[5:]
+        part.parent.name: read_file(part.read_bytes()).header[5:]
         for part in root.glob("*/part-*.csv.gz")
     }
     assert headers == {

@@ -37,7 +37,8 @@ KNOWN_MATCHES = f"""
 WITH {DETAILS}
 SELECT opeid,
        CASE WHEN p.unitid IS NULL THEN 'apply'
-            WHEN bool_or(source = '1' AND ipedsmatch = p.unitid) THEN 'train' ELSE 'test' END AS role,
+            WHEN bool_or(source = '1' AND ipedsmatch = p.unitid) THEN 'train'
+            ELSE 'test' END AS role,
        p.unitid AS known_unitid
 FROM crosswalk LEFT JOIN translations t USING (opeid) LEFT JOIN places p ON p.unitid = t.unitid
 WHERE opeid IS NOT NULL GROUP BY opeid, p.unitid"""
@@ -104,7 +105,8 @@ def test_year_ten_estimates_beat_the_median(spark, data_dir, tables):
 @pytest.mark.parametrize(("train", "expected"), [([], 0.0), ([0, 0], 0.0), ([6], 6.0)])
 def test_year_ten_is_learnt_from_train_rows_alone(spark, train, expected):
     rows = [("05", 9, 8, y10, "train") for y10 in train] + [("05", 9, 8, 500, "test")]
-    examples = frame(spark, "degree_level string, y1 bigint, y5 bigint, y10 bigint, role string", rows)
+    columns = "degree_level string, y1 bigint, y5 bigint, y10 bigint, role string"
+    examples = frame(spark, columns, rows)
     assert_rows(predict_year_ten(examples), [(*row, expected) for row in rows])
 
 
@@ -132,7 +134,8 @@ def test_partners_score_higher_than_other_schools(spark, data_dir, tables):
     assert rows.score.between(0, 1).all()
     if data_dir == tables:
         assert rows.fold.value_counts(normalize=True).reindex(range(5)).between(0.1, 0.3).all()
-        ahead = np.subtract.outer(*(rows.score[rows.is_partner == side].values for side in (True, False)))
+        partners, others = rows.score[rows.is_partner], rows.score[~rows.is_partner]
+        ahead = np.subtract.outer(partners.values, others.values)
         assert (np.sign(ahead).mean() + 1) / 2 > 0.66
 
 
@@ -159,4 +162,5 @@ def test_regions_are_tight_and_each_partner_is_in_the_nearest(spark, data_dir):
 
 
 def test_a_single_partner_is_its_own_region(spark):
-    check_regions(frame(spark, "opeid string, latitude double, longitude double", [("1", 5.0, 180.0)]))
+    columns = "opeid string, latitude double, longitude double"
+    check_regions(frame(spark, columns, [("1", 5.0, 180.0)]))

@@ -142,7 +142,8 @@ def test_stages_are_replaced_only_when_forced(export, tmp_path):
     assert [stored[stage].num_rows for stage in STAGE_IDS] == [23, 20, 9, 7, 8, 8, 15]
     order = tuples(stored["count_long"].select(["vintage", "institution", "degree_level"]))
     assert order == sorted(order)
-    assert {"vintage", "year", "quarter", "month", "unitid"} < set(stored["first_count"].column_names)
+    added = {"vintage", "year", "quarter", "month", "unitid"}
+    assert added < set(stored["first_count"].column_names)
 
 
 # Each of these files is damaged on purpose.

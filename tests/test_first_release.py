@@ -52,18 +52,18 @@ def test_the_summary_describes_the_repaired_rows(history):
 
 def test_the_deciding_rows_stand_in_for_the_history(spark):
     random = Random(3)
-    rows = [
-        (random.choice([*map(str, range(60)), None]), random.randrange(5), random.choice([0, 0, None, -1, 2]))
-        for _ in range(400)
-    ]
+    keys, values = [*map(str, range(60)), None], [0, 0, None, -1, 2]
+    rows = [(random.choice(keys), random.randrange(5), random.choice(values)) for _ in range(400)]
     old, new = frame(spark, COLUMNS, rows[:300]), frame(spark, COLUMNS, rows[300:])
     deciding = FIRST.deciding_rows(old)
     assert deciding.count() < 150
-    assert_rows(FIRST.repaired_rows(deciding.union(new)), tuples(FIRST.repaired_rows(old.union(new))))
+    from_everything = tuples(FIRST.repaired_rows(old.union(new)))
+    assert_rows(FIRST.repaired_rows(deciding.union(new)), from_everything)
 
 
 def test_subtotals_leave_equal_details_apart_and_include_their_own_code(spark):
-    details = [("a", "05", 4), ("a", "05", 4), ("a", "00", -1), ("a", "07", None), (None, "05", None)]
-    result = with_subtotals(frame(spark, "key string, level string, n bigint", details), "level", ["n"], "00")
+    details = [("a", "05", 4)] * 2 + [("a", "00", -1), ("a", "07", None), (None, "05", None)]
+    rows = frame(spark, "key string, level string, n bigint", details)
+    result = with_subtotals(rows, "level", ["n"], "00")
     added = [("a", "00", 7, True), (None, "00", None, True)]
     assert_rows(result, [(*row, False) for row in details] + added)

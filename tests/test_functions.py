@@ -98,7 +98,8 @@ def test_only_a_whole_label_with_one_slash_names_a_release(spark):
 
 @pytest.mark.parametrize("template", ["VINTAGE/all/a.csv.gz", "files/VINTAGE/a_VINTAGE.gz"])
 def test_a_file_address_splits_into_what_it_was_built_from(spark, template):
-    releases = [("https://a.example/R2019Q1/", "R2020Q2"), ("no-slash", "R2020Q2"), ("a/", "latest")]
+    releases = [("https://a.example/R2019Q1/", "R2020Q2")]
+    releases += [("no-slash", "R2020Q2"), ("a/", "latest")]
     built = frame(spark, "site string, vintage string", releases).select(
         release_url("site", "vintage", template).alias("url")
     )

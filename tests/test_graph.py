@@ -49,7 +49,8 @@ def _walk(pointers, node):
 @pytest.mark.parametrize(
     "pointers",
     [
-        {n: n + 1 for n in range(70)} | {100: 100, 101: 102, 102: 103, 103: 101, 104: 101, 200: None},
+        {n: n + 1 for n in range(70)}
+        | {100: 100, 101: 102, 102: 103, 103: 101, 104: 101, 200: None},
         {n: n + 1 for n in range(8)} | {8: None},
         {n: (n + 1) % 16 for n in range(16)},
     ],

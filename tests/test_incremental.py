@@ -11,7 +11,15 @@ from gradatlas.plans.release_load import RELEASE_INPUTS, plan_load
 from gradatlas.plans.resumable_load import ResumableLoad, split_into_waves
 from gradatlas.sinks.quarantine import Quarantine
 from gradatlas.sources.tables import read_table, read_tables
-from tests.support import Stop, assert_matches_sql, assert_rows, frame, stop_at_commit, total_row, tuples
+from tests.support import (
+    Stop,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    stop_at_commit,
+    total_row,
+    tuples,
+)
 
 PLACE = ("Alder College", "01", "40.0", "-100.0")
 
@@ -23,7 +31,7 @@ def test_a_release_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
     def merge(vintage, **counts):
         rows = [total_row(vintage, "1", level, count) for level, count in counts.items()]
         stored = StoredExpansion(spark, str(tmp_path), places)
-        return stored.merge_release(frame(spark, "release_rows", rows), vintage)
+        return stored.merge_releases(frame(spark, "release_rows", rows), [vintage])
 
     merge("R2020Q1", a=5, b=0)
     with stop_at_commit("expansion_table"), pytest.raises(Stop):

@@ -44,13 +44,15 @@ def test_a_join_that_salting_would_break_is_refused(rows, table):
 
 
 def test_all_values_of_a_key_come_from_one_row(spark):
-    entries = [("a", "x", "9"), ("a", "y", "1"), ("b", "x", "1"), ("b", "x", None), (None, "x", "1")]
+    entries = [("a", "x", "9"), ("a", "y", "1"), ("b", "x", "1"), ("b", "x", None)]
+    entries += [(None, "x", "1")]
     lookup = frame(spark, "key string, name string, lat string", entries)
     assert_rows(one_per_key(lookup, ["key"], ["name", "lat"]), [("a", "x", "9"), ("b", "x", None)])
 
 
 def test_a_row_gets_the_edition_in_force_or_else_the_first(spark):
-    asked = frame(spark, "key string, year int", [("a", y) for y in range(2019, 2025)] + [("b", 2020)])
+    years = [("a", year) for year in range(2019, 2025)]
+    asked = frame(spark, "key string, year int", [*years, ("b", 2020)])
     editions = frame(spark, "key string, edition int", [("a", 2020), ("a", 2023)])
     expected = [("a", year, 2023 if year >= 2023 else 2020) for year in range(2019, 2025)]
     assert_rows(lookup_as_of(asked, editions, "key", "year", "edition"), expected)

@@ -15,7 +15,7 @@ from gradatlas.plans.incremental import run_location_edition_upsert
 from gradatlas.plans.lookups_sql import SCHOOL_DIRECTORY
 from gradatlas.plans.resumable_load import run_release_load_resume
 from gradatlas.streaming import downloads
-from tests.by_hand import FILE_NAME, RawInput
+from tests.by_hand import FILE_NAME, REQUIRED, RawInput
 from tests.support import assert_rows, run_sql, tuples, write_tables
 
 
@@ -78,7 +78,11 @@ def test_release_history_load(spark, raw, tmp_path):
     rejected = spark.read.parquet(f"{tmp_path}/rejected/release_files")
     assert_rows(
         rejected.select("file_id", "reason", "content"),
-        [(d["file_id"], d["file"].status, d["content"]) for d in raw.downloads if d["file"].status != "ok"],
+        [
+            (download["file_id"], download["file"].status, download["content"])
+            for download in raw.downloads
+            if download["file"].status != "ok"
+        ],
     )
 
 
@@ -136,6 +140,29 @@ def test_manifest_reconciliation(spark, raw):
     assert_rows(download_audit.run_manifest_reconciliation(spark, raw.data_dir), expected)
 
 
+def test_withdrawn_releases(spark, raw):
+    expected = []
+    for url, (site, vintage) in raw.manifest.items():
+        seen = [page["fetched_at"] for page in raw.pages if url in page["releases"]]
+        newest = max(p["fetched_at"] for p in raw.pages if p["url"] == site and p["releases"])
+        if max(seen) < newest:
+            expected.append((site, vintage, min(seen), max(seen), newest))
+    assert_rows(download_audit.run_withdrawn_releases(spark, raw.data_dir), expected)
+
+
+def test_lookup_file_validation(spark, raw):
+    def status(kind, file):
+        if kind not in REQUIRED:
+            return "unknown_kind"
+        is_incomplete = file.status == "ok" and REQUIRED[kind] - set(file.header)
+        return "missing_column" if is_incomplete else file.status
+
+    assert_rows(
+        lookup_load.run_lookup_file_validation(spark, raw.data_dir).select("file_id", "status"),
+        [(stored["file_id"], status(stored["kind"], stored["file"])) for stored in raw.lookups],
+    )
+
+
 def test_crosswalk_file_load(spark, raw):
     accepted = [record for record in raw.lookup("crosswalk") if record["source"] != "5"]
     assert_rows(
@@ -217,7 +244,8 @@ def test_stream_download_lag(spark, raw):
         for download in raw.downloads
         for page in raw.pages
         if (vintage := page["releases"].get(download["url"]))
-        and timedelta(0) <= (lag := download["fetched_at"] - page["fetched_at"]) <= timedelta(days=7)
+        and (lag := download["fetched_at"] - page["fetched_at"]) >= timedelta(0)
+        and lag <= timedelta(days=7)
     ]
     assert expected
     assert_rows(downloads.run_stream_download_lag(spark, raw.data_dir), expected)
@@ -233,7 +261,8 @@ def test_stream_release_ingest(spark, raw, tmp_path):
     rows = [{**r, "note": str(d["file_id"])} for d in accepted.values() for r in d["file"].records]
     sql = f"""SELECT note::BIGINT, count(*), try_cast(sum({GRAD_COUNT}) AS BIGINT)
               FROM release_rows WHERE {IS_TOTAL_ROW} GROUP BY note"""
-    totals = {row[0]: row[1:] for row in tuples(run_sql(sql, write_tables(tmp_path, release_rows=rows)))}
+    sums = run_sql(sql, write_tables(tmp_path, release_rows=rows))
+    totals = {row[0]: row[1:] for row in tuples(sums)}
     expected = [
         (*release, d["file_id"], len(d["file"].rows), *totals.get(d["file_id"], (0, None)))
         for release, d in accepted.items()

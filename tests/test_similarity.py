@@ -3,39 +3,48 @@ from random import Random
 import duckdb
 import pytest
 
-from gradatlas.operators.similarity import similar_texts
+from gradatlas.operators.similarity import RARE_CHUNK, most_similar
 from tests.support import arrow_table, assert_rows, settings
 
 EVERY_PAIR = """
-SELECT block, target, query, 1 - levenshtein(query, target) / longer
-FROM (SELECT *, greatest(length(query), length(target)) AS longer
-      FROM queries JOIN targets USING (block))
-WHERE 5 * levenshtein(query, target) <= longer"""
+SELECT block, query, row_number() OVER (PARTITION BY block, query ORDER BY best DESC, id) AS place,
+       id, best
+FROM (SELECT block, query, id, max(1 - levenshtein(query, target) / longer) AS best
+      FROM (SELECT *, greatest(length(query), length(target)) AS longer
+            FROM queries JOIN targets USING (block))
+      WHERE 5 * levenshtein(query, target) <= longer GROUP BY ALL)
+QUALIFY place <= $count"""
 
 
 def mistyped(random: Random, text: str) -> str:
     for _ in range(random.randrange(len(text) // 4 + 2)):
         place = random.randrange(len(text) + 1)
-        text = text[:place] + random.choice(["", "a", "b", " "]) + text[place + random.randrange(2) :]
+        inserted = random.choice(["", "a", "b", " "])
+        text = text[:place] + inserted + text[place + random.randrange(2) :]
     return text or "a"
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
-def test_no_similar_pair_is_missed(spark, broadcast_limit):
+@pytest.mark.parametrize(
+    ("count", "rare_chunk", "broadcast_limit"),
+    [(1000, RARE_CHUNK, "10MB"), (3, 2, "10MB"), (3, 20, "-1")],
+    ids=["every-similar-pair", "many-passes", "salted"],
+)
+def test_the_search_finds_what_trying_every_pair_finds(spark, count, rare_chunk, broadcast_limit):
     random = Random(11)
     stems = ["".join(random.choices("abcd ", k=length)) for length in [*range(1, 45), 400]]
-    queries, targets = (
-        arrow_table(
-            f"block int, {side} string",
-            sorted({(random.randrange(2), mistyped(random, stem)) for stem in stems * 14}),
-        )
-        for side in ("query", "target")
-    )
+    stems += ["".join(random.choices("xyz09", k=5)) + " community college" for _ in range(20)]
+
+    def texts():
+        return [(random.randrange(2), mistyped(random, stem)) for stem in stems * 14]
+
+    queries = arrow_table("block int, query string", texts())
+    with_ids = [(*text, random.randrange(300)) for text in texts()]
+    targets = arrow_table("block int, target string, id int", with_ids)
     with duckdb.connect() as database:
         database.register("queries", queries).register("targets", targets)
-        expected = database.sql(EVERY_PAIR).fetchall()
+        expected = database.execute(EVERY_PAIR, {"count": count}).fetchall()
     assert len(expected) > 1000
 
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        found = similar_texts(spark.createDataFrame(queries), spark.createDataFrame(targets), ["block"])
-        assert_rows(found, expected)
+        inputs = map(spark.createDataFrame, (queries, targets))
+        assert_rows(most_similar(*inputs, ["block"], count, rare_chunk), expected)

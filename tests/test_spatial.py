@@ -59,7 +59,11 @@ def test_the_nearest_may_be_on_the_other_side_of_the_world(spark):
 
 def test_within_a_millimetre_the_smaller_id_wins(spark):
     half_a_millimetre = 4.5e-9
-    targets = {"a": (0.0, 1 + 4 * half_a_millimetre), "b": (1 + half_a_millimetre, 0.0), "c": (0.0, -1.0)}
+    targets = {
+        "a": (0.0, 1 + 4 * half_a_millimetre),
+        "b": (1 + half_a_millimetre, 0.0),
+        "c": (0.0, -1.0),
+    }
     check_nearest(spark, {"query": (0.0, 0.0)}, targets, points_per_cell=1)
 
 

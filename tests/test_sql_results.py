@@ -2,13 +2,14 @@
 
 import importlib
 import importlib.util
+from random import Random
 
 import pytest
 
 from gradatlas.jobs import all_jobs
 from gradatlas.plans import expansion_sql
 from gradatlas.streaming import loads_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, total_row, write_tables
 
 JOBS = all_jobs()
 
@@ -36,3 +37,14 @@ def test_on_the_sample_tables(spark, tables, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_rows_without_broadcasts(spark, odd_tables, as_if_large, name):
     assert_matches_sql(JOBS[name](spark, odd_tables), STATEMENTS[name], odd_tables)
+
+
+def test_a_diff_over_more_releases_than_one_mask_holds(spark, tmp_path):
+    random = Random(6)
+    vintages = [f"R{year}Q{quarter}" for year in range(1990, 2025) for quarter in range(1, 5)]
+    rows = [
+        total_row(vintage, random.choice("abc"), "05", random.randrange(2))
+        for vintage in vintages * 5
+    ]
+    tables = write_tables(tmp_path, release_rows=rows)
+    assert_matches_sql(JOBS["release_diff"](spark, tables), STATEMENTS["release_diff"], tables)

@@ -76,7 +76,8 @@ def test_a_stop_on_either_side_of_a_commit_loses_and_repeats_nothing(
     landing.run()
     deliver_third(1)
     for after in (False, True):
-        with stop_at_commit(table, after), pytest.raises(StreamingQueryException, match="stopped by"):
+        stopped = pytest.raises(StreamingQueryException, match="stopped by")
+        with stop_at_commit(table, after), stopped:
             landing.run()
     deliver_third(2)
     landing.run()
@@ -108,7 +109,10 @@ def test_the_expansion_table_is_right_after_every_batch(spark, tmp_path):
 def test_only_changed_series_are_published(spark, tmp_path):
     landing = Landing(spark, tmp_path, "first_appearance")
     known = [total_row(v, school, "05", 3) for v in ("R2021Q1", "R2023Q1") for school in "12"]
-    late = [total_row("R2020Q1", "1", "05", 0, loaded=9), total_row("R2022Q1", "2", "05", 1, loaded=9)]
+    late = [
+        total_row("R2020Q1", "1", "05", 0, loaded=9),
+        total_row("R2022Q1", "2", "05", 1, loaded=9),
+    ]
     for batch in (known, late):
         landing.deliver("release_rows", batch)
         landing.run()
@@ -123,7 +127,11 @@ def test_a_corrected_file_replaces_its_release_but_an_older_one_does_not(spark,
     for batch in (
         [(1, url, day(1), packed("institution\na\nb\n"))],
         [(2, url, day(3), packed("Note,institution\nfixed,a\n"))],
-        [(3, url, day(2), packed("institution\nold\n")), (4, url, day(4), b""), (5, site, day(5), b"")],
+        [
+            (3, url, day(2), packed("institution\nold\n")),
+            (4, url, day(4), b""),
+            (5, site, day(5), b""),
+        ],
     ):
         landing.deliver("release_files", batch)
         landing.run()

@@ -16,7 +16,7 @@ def table(spark, tmp_path):
     return created
 
 
-def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, table):
+def test_a_change_to_a_large_table_rewrites_only_the_files_with_its_keys(spark, table, as_if_large):
     before = table.head
     table.upsert(frame(spark, COLUMNS, [(None, 9), ("c", 4)]), ["key"])
     assert_rows(table.read(), [("a", 1), ("a", 1), (None, 9), ("b", 3), ("c", 4)])
@@ -24,6 +24,12 @@ def test_a_change_rewrites_only_the_files_that_hold_its_keys(spark, table):
     assert len(table.unused_files()) == 1
 
 
+def test_a_change_to_a_small_table_merges_its_files(spark, table):
+    table.upsert(frame(spark, COLUMNS, [(None, 9), ("c", 4)]), ["key"])
+    assert_rows(table.read(), [("a", 1), ("a", 1), (None, 9), ("b", 3), ("c", 4)])
+    assert len(table.head.files) == 1
+
+
 def test_a_key_without_new_rows_is_deleted(spark, table):
     table.replace(frame(spark, "key string", [("a",)]), frame(spark, COLUMNS, []))
     assert_rows(table.read(), STORED[2:])

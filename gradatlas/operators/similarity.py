@@ -100,13 +100,18 @@ def _with_pieces(texts: DataFrame, text: str, step: int) -> DataFrame:
 def _ranked_chunks(queries: DataFrame, pieces: DataFrame, block: Sequence[str]) -> DataFrame:
     """The chunks that occur among the targets, each with the number of ``rarer`` ones before it."""
     signature = [*block, "piece"]
-    occurrences = pieces.groupBy(*signature).agg(F.count("*").alias("occurrences"))
     chunks = (
         queries.select(*block, "query")
         .distinct()
         .withColumns({**_measures("query"), "bar": F.lit(MIN_SIMILARITY)})
         .transform(_with_pieces, "query", step=_CHUNK)
     )
+    sought = materialize(chunks.select(*signature).distinct())
+    occurrences = (
+        balanced_join(pieces, sought, signature)
+        .groupBy(*signature)
+        .agg(F.count("*").alias("occurrences"))
+    )
     rarest_first = Window.partitionBy(*block, "query").orderBy("occurrences", "query_start")
     return (
         balanced_join(chunks, occurrences, signature, "left", costly_rows=True)

@@ -58,7 +58,13 @@ class VersionedTable:
         return self._read(self.head.files)
 
     def has_applied(self, batch: Batch | None) -> bool:
-        return batch is not None and self.head.applied.get(batch.source, -1) >= batch.number
+        """Whether the batch is in the table. Only the last one of a source may come again."""
+        if batch is None:
+            return False
+        last = self.head.applied.get(batch.source, -1)
+        if batch.number < last:
+            raise ValueError(f"{self.path} is ahead of {batch}: has its checkpoint been lost?")
+        return batch.number == last
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows, and any new columns that they bring."""

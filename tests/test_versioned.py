@@ -45,6 +45,12 @@ def test_a_batch_is_applied_once_even_after_reopening(spark, table):
     assert_rows(reopened.read(), [*STORED[:3], ("b", 13)])
 
 
+def test_a_source_that_starts_over_is_not_silently_ignored(spark, table):
+    table.append(frame(spark, COLUMNS, []), Batch("loads", 4))
+    with pytest.raises(ValueError, match="checkpoint"):
+        table.append(frame(spark, COLUMNS, [("c", 1)]), Batch("loads", 0))
+
+
 def test_a_new_column_is_null_in_older_rows(spark, table):
     table.append(frame(spark, "note string, key string", [("new", "c")]))
     assert_rows(table.read(), [(*row, None) for row in STORED] + [("c", None, "new")])

@@ -106,7 +106,7 @@ def upsert_latest_cells(load: DataFrame, path: str) -> VersionedTable:
     """Merge one load of release rows into the table of current cells at ``path``."""
     spark = load.sparkSession
     with scratch_scope(spark):
-        cells = reusable(latest_cells(load.withColumn("first_vintage", F.col("vintage"))))
+        cells = materialize(latest_cells(load.withColumn("first_vintage", F.col("vintage"))))
         table = VersionedTable.create(spark, path, cells.schema)
         table.merge(cells, CELL, latest_cells)
     return table

@@ -25,9 +25,8 @@ def merged_ids(locations: DataFrame) -> DataFrame:
     """
     listed = locations.where(F.col("unitid") != "")
     address = F.concat_ws("/", *(fold(part) for part in ("name", "street", "zip"))).alias("address")
-    listings = materialize(use_all_cores(listed).select("unitid", address)).where(
-        F.col("address").like("_%/_%/_%")
-    )
+    has_all_parts = F.col("address").like("_%/_%/_%")
+    listings = materialize(use_all_cores(listed).select("unitid", address)).where(has_all_parts)
     first_ids = listings.groupBy("address").agg(F.min("unitid").alias("dst"))
     links = balanced_join(listings, first_ids, ["address"]).where(F.col("unitid") != F.col("dst"))
     members = connected_components(materialize(links.select(F.col("unitid").alias("src"), "dst")))

@@ -21,6 +21,7 @@ def release_layouts(history: DataFrame) -> dict[tuple[str, ...], list[str]]:
     """The releases grouped by their columns: the cell, and whatever else is not null throughout."""
     filled = history.groupBy("vintage").agg(*(F.count(name).alias(name) for name in _OPTIONAL))
     layouts = defaultdict(list)
+    # One row per quarter at most.
     for release in filled.collect():
         layouts[(*CELL, *(name for name in _OPTIONAL if release[name]))].append(release.vintage)
     return layouts

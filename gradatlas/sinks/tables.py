@@ -33,4 +33,4 @@ def refuse_existing(spark: SparkSession, paths: Iterable[str]) -> None:
     """Stop a job before it does any work if it would replace one of ``paths``."""
     taken = [path for path in paths if exists(spark, path)]
     if taken:
-        raise FileExistsError(f"will not replace {', '.join(taken)} unless forced")
+        raise FileExistsError(f"{taken[0]} exists and is not replaced unless forced")

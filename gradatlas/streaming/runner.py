@@ -47,6 +47,7 @@ def replay(
         path = f"{store}/landing/{name}"
         pieces = REPLAY_BATCHES * math.ceil(spark.sparkContext.defaultParallelism / REPLAY_BATCHES)
         deliveries = table.drop(*without).repartition(pieces, *_DELIVERED_BY[name])
+        # A resumed replay must find the files that its checkpoint names.
         if not exists(spark, f"{path}/_SUCCESS"):
             write_table(deliveries, path)
     files = len(read_as(spark, path, name).inputFiles())

@@ -22,7 +22,7 @@ from gradatlas.functions.labels import (
     release_url,
     split_release_url,
 )
-from gradatlas.functions.text import fold, named
+from gradatlas.functions.text import fold, named, typo_variants
 from tests.support import assert_rows, frame, settings
 
 
@@ -116,6 +116,10 @@ def test_folding_keeps_ascii_letters_and_digits(spark):
     check(spark, fold, {" St. Mary's  #2 ": "st mary s 2", "École": "cole", kelvin: "", None: None})
 
 
+def test_typo_variants_leave_out_one_letter_each(spark):
+    check(spark, typo_variants, {"elm": ("lm", "em", "el", "elm"), "x" * 99: ("x" * 99,)})
+
+
 def test_a_column_is_found_by_any_name(spark):
     assert spark.range(1).toDF("a.`b").select(named("a.`b")).columns == ["a.`b"]
 

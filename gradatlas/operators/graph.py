@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradatlas.operators.joins import balanced_join
 from gradatlas.operators.local_components import local_leaders
-from gradatlas.runtime.scratch import materialize
+from gradatlas.runtime.scratch import materialize, materialize_result, release
 
 EDGES_PER_COMBINE = 1_000_000
 
@@ -26,19 +26,24 @@ def connected_components(edges: DataFrame, edges_per_combine: int = EDGES_PER_CO
     for seed in count():
         leaders = materialize(_choose_leaders(edges, seed, edges_per_combine))
         contractions.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        remaining = materialize_result(edges.sparkSession, partial(_contract, edges, leaders))
+        if seed:
+            release(edges)
+        edges = remaining
         if edges.isEmpty():
             break
+    release(edges)
 
-    components = contractions.pop().withColumnRenamed("leader", "component")
+    components = contractions.pop()
     for leaders in reversed(contractions):
-        later = components.withColumnRenamed("node", "leader")
+        later = components
         components = materialize(
-            balanced_join(leaders, later, ["leader"], "left").select(
+            balanced_join(leaders, later.toDF("leader", "component"), ["leader"], "left").select(
                 "node", F.coalesce("component", "leader").alias("component")
             )
         )
-    return components
+        release(leaders, later)
+    return components.toDF("node", "component")
 
 
 def _choose_leaders(edges: DataFrame, seed: int, edges_per_combine: int) -> DataFrame:
@@ -80,13 +85,14 @@ def follow_to_end(pointers: DataFrame) -> DataFrame:
             F.col("next").isNull().alias("ended"),
         )
     )
-    finished = [walks.where(ended)]
+    finished = []
     while True:
-        unfinished = walks.where(~ended)
+        finished.append(materialize(walks.where(ended)))
+        shorter, unfinished = walks, walks.where(~ended)
         known = reduce(DataFrame.unionByName, finished, unfinished)
         walks = materialize(_extend(unfinished, known))
-        finished.append(walks.where(ended))
-        if finished[-1].isEmpty():
+        release(shorter)
+        if walks.where(ended).isEmpty():
             break
 
     resolved = reduce(DataFrame.unionByName, finished).drop("ended")

@@ -3,12 +3,12 @@
 import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gradatlas.functions.values import constant_array
 from gradatlas.runtime.scratch import materialize
-from gradatlas.runtime.sizing import is_small
+from gradatlas.runtime.sizing import is_small, shuffle_partitions
 
 _JOIN_TYPES = ("inner", "left", "left_semi", "left_anti")
 
@@ -74,7 +74,7 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
     There are fewer such keys than pieces, so the result grows with the cluster, not the data.
     """
-    pieces = _PIECES_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pieces = _PIECES_PER_TASK * shuffle_partitions(rows)
     sizes = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
     largest = dict(sizes.orderBy(F.desc("count")).take(pieces + 1))
     total = largest.pop(None, 0)
@@ -86,8 +86,9 @@ def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
 
 
 def _with_pieces(frame: DataFrame, on: Sequence[str], hot: dict[int, int]) -> DataFrame:
-    listed = frame.sparkSession.createDataFrame(
-        pa.table({"_key": list(hot), "_pieces": list(hot.values())})
+    entries = [{"_key": key, "_pieces": pieces} for key, pieces in hot.items()]
+    listed = frame.sparkSession.range(0, 1, 1, 1).select(
+        F.inline(constant_array(entries, "struct<_key: bigint, _pieces: bigint>"))
     )
     return (
         frame.withColumn("_key", F.xxhash64(*on))

@@ -5,10 +5,11 @@ optimizer a measured size in place of an estimate.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,7 @@ from gradatlas.runtime.files import hadoop_path
 from gradatlas.runtime.sizing import is_small
 
 _current_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_made_here: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -26,12 +28,14 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="gradatlas-"))
+    temporary = tempfile.mkdtemp(prefix="gradatlas-")
+    context.setCheckpointDir(temporary)
+    _remove_on_exit(spark, temporary)
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there outlives the application."""
+    """An unused path in the shared folder. What is written there lasts as long as that folder."""
     return f"{shared_folder(spark)}/gradatlas/{label}-{uuid4().hex}"
 
 
@@ -44,22 +48,49 @@ def scratch_scope(spark: SparkSession) -> Iterator[str]:
         yield folder
     finally:
         _current_scope.reset(token)
-        file_system, made_here = hadoop_path(spark, folder)
-        file_system.delete(made_here, True)
+        _remove(spark, folder)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a frame once. The table lasts until its scope, or else the application, ends."""
+    return _write(frame, _current_scope.get())
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the tables that it made on the way."""
+    outer = _current_scope.get()
+    with scratch_scope(spark):
+        return _write(compute(), outer)
+
+
+def reusable(frame: DataFrame) -> DataFrame:
+    """Prepare a frame for several reads: recompute a small one, materialize a large one."""
+    return frame if is_small(frame) else materialize(frame)
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned, once nothing reads them any more."""
+    for table in tables:
+        _remove(table.sparkSession, _made_here.pop(table))
+
+
+def _write(frame: DataFrame, scope: str | None) -> DataFrame:
     spark = frame.sparkSession
-    scope = _current_scope.get()
     folder = f"{scope}/{uuid4().hex}" if scope else new_folder(spark, "scratch")
     frame.write.parquet(folder)
     if not scope:
-        file_system, made_here = hadoop_path(spark, folder)
-        file_system.deleteOnExit(made_here)
-    return spark.read.schema(frame.schema).parquet(folder)
+        _remove_on_exit(spark, folder)
+    table = spark.read.schema(frame.schema).parquet(folder)
+    _made_here[table] = folder
+    return table
 
 
-def reusable(frame: DataFrame) -> DataFrame:
-    """Prepare a frame for several reads: recompute a small one, materialize a large one."""
-    return frame if is_small(frame) else materialize(frame)
+def _remove(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.cancelDeleteOnExit(path)
+    file_system.delete(path, True)
+
+
+def _remove_on_exit(spark: SparkSession, folder: str) -> None:
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)

@@ -1,7 +1,8 @@
 """Creating a session and sharing it between threads."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -22,10 +23,26 @@ SETTINGS = {
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the jobs; the master and the resources come from ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**SETTINGS, **(overrides or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def run_concurrently(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list:

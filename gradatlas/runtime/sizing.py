@@ -13,6 +13,11 @@ def is_small(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= _settings(frame).autoBroadcastJoinThreshold()
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """The number of tasks that the session deals a shuffle to."""
+    return _settings(frame).numShufflePartitions()
+
+
 def use_all_cores(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Spread an input over the cluster ahead of costly per-row work, unless its size does so.
 

@@ -2,9 +2,8 @@ import os
 
 import pytest
 
-from gradatlas.runtime.session import build_session
+from gradatlas.runtime.session import build_session, settings
 from tests.odd_tables import write_odd_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -28,13 +27,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def tables():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def small_tables(sample_folder):
+    return os.path.join(sample_folder, "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def tables(sample_folder):
+    return os.path.join(sample_folder, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -25,21 +25,6 @@ _ARROW_TYPES = {
 }
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in earlier.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 class Stop(Exception):
     """Stands for the death of the application."""
 

@@ -4,7 +4,8 @@ import duckdb
 import pytest
 
 from gradatlas.operators.similarity import RARE_CHUNK, most_similar
-from tests.support import arrow_table, assert_rows, settings
+from gradatlas.runtime.session import settings
+from tests.support import arrow_table, assert_rows
 
 EVERY_PAIR = """
 SELECT block, query, row_number() OVER (PARTITION BY block, query ORDER BY best DESC, id) AS place,

@@ -3,9 +3,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gradatlas.plans import file_records
+from gradatlas.runtime.session import settings
 from gradatlas.sinks.tables import write_table
 from gradatlas.sources.csv_payloads import with_checks
-from tests.support import frame, packed, settings
+from tests.support import frame, packed
 
 
 def test_an_ordered_table_puts_nulls_first_and_splits_a_hot_key(spark, tmp_path):

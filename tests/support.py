@@ -106,6 +106,11 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def plan_of(result) -> str:
+    """The physical plan of a DataFrame."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
 def tuples(result) -> list[tuple]:
     """The rows of a DataFrame or Arrow table, in a form that can be counted."""
     table = result if isinstance(result, pa.Table) else result.toArrow()

@@ -21,7 +21,10 @@ _UNSEEN = tags("audio canvas datalist defs desc iframe noembed noframes noscript
 _UNSEEN |= tags("template title video")
 _SPACED = HEADINGS | LISTS | tags("blockquote dl figure hr p pre table")
 
-# Deeper nesting adds no indent and a wider cell no padding, which keeps the output's size linear.
+_GRID_PARTS = CELLS | tags("table tr")
+
+# Beyond these, layout is given up and the text kept, so that time and output stay linear.
+_MAX_TABLE_DEPTH = 16
 _MAX_INDENT = 40
 _MAX_PADDING = 80
 _MAX_SPAN = 64
@@ -48,7 +51,8 @@ def with_visible_text(pages: DataFrame) -> DataFrame:
 
 
 def visible_text(html: str) -> str:
-    body, style_sheet = parse(html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", ""))
+    """The text of one page."""
+    body, style_sheet = parse(html)
     layout = _Layout(_simple_rules(style_sheet))
     # Each element is a generator of its children's generators, so depth needs no recursion.
     pending = [layout.element(body, {})]
@@ -176,6 +180,8 @@ class _Layout:
         content = self._content(element, inherited | style if style else inherited)
         if tag == "br":
             self.flow.break_line()
+        elif tag in _GRID_PARTS and len(self._grids) > _MAX_TABLE_DEPTH:
+            return self._block(element, content)
         elif tag == "tr":
             self._grids[-1].rows.append([])
         elif tag in CELLS:

@@ -55,6 +55,7 @@ class Element:
 
 def parse(html: str) -> tuple[Element, str]:
     """The body of a page and the text of its style sheets."""
+    html = html.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").replace("\0", "")
     builder = _TreeBuilder()
     # Outside XML these are comments, which some versions of the parser refuse.
     builder.feed(html.replace("<![", "<! ["))

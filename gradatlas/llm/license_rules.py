@@ -46,6 +46,9 @@ _CLAUSES = {
     "or_later": "(?:any later version|or later)",
 }
 
+# The sentences that by themselves set no terms of use.
+NO_TERMS = ("copyright", "or_later")
+
 # Each licence's category and the ways in which a sentence that grants it names it.
 _VERSION = "(?:(?:as published by the free software foundation )?(?:either )?version |v ?)?"
 _NAMES = {

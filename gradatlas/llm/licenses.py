@@ -15,6 +15,7 @@ from gradatlas.llm.license_rules import (
     CATEGORIES,
     FALLBACK,
     LEGAL_WORDS,
+    NO_TERMS,
     RULES,
     SENTENCES,
     UNKNOWN,
@@ -33,14 +34,16 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
     The first holds the identifiers of the legal sentences in the text's order, with ``unknown`` for
     one that speaks of a licence in other words. The second holds the distinct licences that the
-    rules find there. The category is that of the most restrictive, else ``unknown`` if a sentence
-    is, else ``none``, as for a null or empty text. Texts are read whole and every row is scanned by
-    itself, also a repeated one. An empty table gives no rows.
+    rules find there, and the third the category of the most restrictive. That is ``unknown`` if
+    there are terms that fit no rule, and ``none`` without any, as in a null or empty text. Texts
+    are read whole and every row is scanned by itself, also a repeated one. An empty table gives no
+    rows.
     """
     sentences = bind(F.lower(F.coalesce("text", F.lit(""))), _sentence_identifiers)
     matched = wrap(documents, sentences=sentences).withColumn("rules", _matching_rules("sentences"))
     strictest = F.get(F.array_intersect(F.lit(CATEGORIES), "rules.category"), 0)
-    unmatched = F.when(F.array_contains("sentences", UNKNOWN), UNKNOWN).otherwise("none")
+    terms = F.array_except("sentences", F.lit(list(NO_TERMS)))
+    unmatched = F.when(F.size(terms) > 0, UNKNOWN).otherwise("none")
     return unwrap(
         matched,
         license_sentences=F.col("sentences"),

@@ -57,7 +57,7 @@ def export_expansion(
 ) -> None:
     """Write the expansion table of the raw input as CSV, keeping nothing in between."""
     spark = inputs.listing_pages.sparkSession
-    check_csv_target(spark, output, single_file)
+    check_csv_target(spark, output)
 
     def load_counts() -> DataFrame:
         chosen = plan_load(inputs.listing_pages, inputs.release_files, quarantine, inputs.template)
@@ -89,7 +89,7 @@ def build_stages(
     Unless forced, the job stops before it changes anything if any stage exists, even in part.
     """
     spark = inputs.listing_pages.sparkSession
-    check_csv_target(spark, output, single_file)
+    check_csv_target(spark, output)
     if not force:
         refuse_existing(spark, (f"{folder}/{stage}" for stage in STAGE_IDS))
     stages = {}

@@ -10,7 +10,7 @@ from gradatlas.plans.file_records import select_or_null
 from gradatlas.runtime.scratch import new_folder
 from gradatlas.runtime.sizing import use_all_cores
 from gradatlas.sinks.exports import csv_writer
-from gradatlas.sinks.tables import check_replaceable
+from gradatlas.sinks.tables import REPLACE_ALL, check_replaceable
 from gradatlas.sources.csv_files import read_labelled_folders
 from gradatlas.sources.tables import read_table
 
@@ -37,7 +37,7 @@ def publish_releases(history: DataFrame, root: str) -> None:
     for number, (columns, vintages) in enumerate(layouts.items()):
         rows = history.where(F.col("vintage").isin(vintages)).select("vintage", *columns)
         rows = use_all_cores(rows, "vintage", F.spark_partition_id())
-        writer = csv_writer(rows).partitionBy("vintage").option("compression", "gzip")
+        writer = csv_writer(rows).partitionBy("vintage").options(compression="gzip", **REPLACE_ALL)
         writer.mode("append" if number else "overwrite").save(root)
 
 

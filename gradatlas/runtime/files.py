@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,11 +25,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones and markers; none if it is missing."""
+    return list(file_sizes(spark, folder))
+
+
+def file_sizes(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The bytes of each of ``list_names``."""
     file_system, resolved = hadoop_path(spark, folder)
     if not file_system.isDirectory(resolved):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(resolved))
-    return sorted(name for name in names if not name.startswith((".", "_")))
+        return {}
+    found = ((item.getPath().getName(), item.getLen()) for item in file_system.listStatus(resolved))
+    return {name: size for name, size in sorted(found) if not name.startswith((".", "_"))}
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -54,12 +61,29 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} was created by another writer")
 
 
-def copy_file(spark: SparkSession, source: str, target: str) -> None:
-    """Stream one file to ``target``, writing over a file of that name."""
-    source_system, source_path = hadoop_path(spark, source)
-    target_system, target_path = hadoop_path(spark, target)
-    spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes(
-        source_system.open(source_path),
-        target_system.create(target_path, True),
-        spark._jsc.hadoopConfiguration(),
-    )
+def beside(spark: SparkSession, path: str, label: str) -> str:
+    """An unused, hidden path in the folder of ``path``, and so on the same file system."""
+    file_system, resolved = hadoop_path(spark, path)
+    folder, _, name = file_system.makeQualified(resolved).toString().rpartition("/")
+    return f"{folder}/.{name}.{label}-{uuid4().hex}"
+
+
+@contextmanager
+def draft_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """A new folder beside ``path`` for the length of a block."""
+    file_system, made_here = hadoop_path(spark, beside(spark, path, "draft"))
+    try:
+        yield made_here.toString()
+    finally:
+        file_system.delete(made_here, True)
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another name in one step, in place of a file of that name."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system, _ = hadoop_path(spark, target)
+    old, new = (file_system.makeQualified(hadoop.Path(path)) for path in (source, target))
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(new.toUri(), spark._jsc.hadoopConfiguration())
+    context.rename(old, new, options)

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gradatlas.functions.text import named, plain_line_breaks
-from gradatlas.runtime.files import copy_file, is_folder, list_names
-from gradatlas.runtime.scratch import scratch_scope
+from gradatlas.runtime.files import beside, draft_folder, is_folder, list_names, rename
 from gradatlas.sinks.tables import check_replaceable
 
 # RFC 4180: doubled quotes and CRLF. Nothing is trimmed, and null and '' are both an empty field.
@@ -38,25 +37,28 @@ def check_csv_name(path: str) -> str:
     return path
 
 
-def check_csv_target(spark: SparkSession, path: str, single_file: bool) -> None:
+def check_csv_target(spark: SparkSession, path: str) -> None:
     """Refuse an output that ``write_csv`` could not write, so that a job can stop early."""
-    check_csv_name(path)
-    if single_file and is_folder(spark, path):
-        raise FileExistsError(f"{path} is a folder and cannot be replaced by a single file")
-    check_replaceable(spark, path)
+    check_replaceable(spark, check_csv_name(path))
 
 
 def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> None:
-    """Write a folder of CSV parts, or on request one plain file, replacing an earlier export."""
+    """Write a folder of CSV parts, or on request one plain file, in place of any earlier export.
+
+    The single file is written beside the target and appears by a rename. A folder of parts that
+    was in its way is kept beside it under a hidden name.
+    """
     spark = rows.sparkSession
-    check_csv_target(spark, path, single_file)
+    check_csv_target(spark, path)
     if not single_file:
         csv_writer(rows).mode("overwrite").save(path)
         return
-    with scratch_scope(spark) as scratch:
-        csv_writer(rows.repartition(1)).save(scratch)
-        (part,) = list_names(spark, scratch)
-        copy_file(spark, f"{scratch}/{part}", path)
+    with draft_folder(spark, path) as draft:
+        csv_writer(rows.repartition(1)).save(draft)
+        (part,) = list_names(spark, draft)
+        if is_folder(spark, path):
+            rename(spark, path, beside(spark, path, "replaced"))
+        rename(spark, f"{draft}/{part}", path)
 
 
 def write_geojson_points(

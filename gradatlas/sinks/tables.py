@@ -5,24 +5,38 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradatlas.functions.text import named
 from gradatlas.runtime.files import exists, list_names
 
+# Whatever the session says, an overwrite leaves no partition of the earlier output behind.
+REPLACE_ALL = {"partitionOverwriteMode": "static"}
+
 
 def write_table(
-    rows: DataFrame, path: str, *, replace: bool = True, order_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    *,
+    replace: bool = True,
+    order_by: Sequence[str] = (),
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
     """Write a table and return what is stored.
 
     With ``order_by`` the rows are sorted across the part files, taken in the order of their names.
     """
-    check_replaceable(rows.sparkSession, path)
+    spark = rows.sparkSession
+    check_replaceable(spark, path, ("part-", *(f"{name}=" for name in partition_by)))
     # The input partition breaks ties, so that equal keys can be sorted by different tasks.
     ordered = rows.orderBy(*order_by, F.spark_partition_id()) if order_by else rows
-    ordered.write.mode("overwrite" if replace else "errorifexists").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    writer = ordered.write.mode("overwrite" if replace else "errorifexists").options(**REPLACE_ALL)
+    writer.parquet(path, partitionBy=list(partition_by) or None)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    return stored.select(*map(named, rows.columns)) if partition_by else stored
 
 
-def check_replaceable(spark: SparkSession, folder: str, prefix: str = "part-") -> None:
+def check_replaceable(
+    spark: SparkSession, folder: str, prefix: str | tuple[str, ...] = "part-"
+) -> None:
     """Refuse to write over a folder that holds anything but the files of an earlier write."""
     foreign = [name for name in list_names(spark, folder) if not name.startswith(prefix)]
     if foreign:

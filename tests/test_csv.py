@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from gradatlas.plans.file_records import table_names
 from gradatlas.plans.geography import run_partner_points
 from gradatlas.plans.publish import publish_releases
+from gradatlas.runtime import session
 from gradatlas.sinks.exports import write_csv
 from gradatlas.sources.csv_files import read_labelled_folders, read_text_csv
 from gradatlas.sources.csv_payloads import RECORDS_PER_BATCH, check_file, read_records
@@ -100,20 +101,41 @@ def test_an_export_does_not_replace_other_files(spark, tmp_path):
     assert precious.read_text() == "keep"
 
 
+def test_an_export_replaces_an_earlier_one_of_either_form(spark, tmp_path):
+    output = tmp_path / "out.csv"
+    for size, single_file in enumerate([False, True, True, False], start=1):
+        write_csv(spark.range(size), str(output), single_file=single_file)
+        assert output.is_file() == single_file
+        assert_rows(read_text_csv(spark, str(output)), [(str(n),) for n in range(size)])
+    assert not list(tmp_path.glob(".*draft*"))
+
+
+def test_a_single_file_that_fails_leaves_the_earlier_one(spark, tmp_path):
+    output = tmp_path / "out.csv"
+    output.write_text("earlier")
+    with pytest.raises(Exception, match="halfway"):
+        failing = spark.range(1).selectExpr("cast(raise_error('halfway') AS string) AS a")
+        write_csv(failing, str(output), single_file=True)
+    assert output.read_text() == "earlier" and list(tmp_path.iterdir()) == [output]
+
+
 def test_a_ragged_record_fails_the_scan(spark, tmp_path):
     (tmp_path / "ragged.csv").write_text("a,b\n1,2\n3\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
         read_text_csv(spark, str(tmp_path / "ragged.csv")).collect()
 
 
-def test_a_publication_has_one_layout_per_release_and_replaces_the_last(spark, tmp_path):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_a_publication_has_one_layout_per_release_and_replaces_the_last(spark, tmp_path, mode):
     root = tmp_path / "releases"
     publish_releases(frame(spark, "release_rows", [total_row("R2018Q1", "1", "05", 1)]), str(root))
     rows = [
         total_row("R2020Q1", "1", None, None),
         total_row("R2020Q2", "1", "05", 7) | {"note": ""},
     ]
-    publish_releases(frame(spark, "release_rows", rows), str(root))
+    with session.settings(spark, {"spark.sql.sources.partitionOverwriteMode": mode}):
+        for _ in range(2):
+            publish_releases(frame(spark, "release_rows", rows), str(root))
 
     headers = {
         part.parent.name: read_file(part.read_bytes()).header[5:]

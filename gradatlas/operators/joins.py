@@ -28,10 +28,10 @@ def balanced_join(
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for skewed ``rows`` and a ``table`` with few rows per key.
 
-    A ``table`` within the broadcast threshold is broadcast. Otherwise, unless ``rows`` are too few
-    for skew to matter, their keys are counted first. Each hot key is then salted over as many tasks
-    as its share needs, and only its rows of ``table`` are copied. Counting reads ``rows`` once
-    more; with ``costly_rows`` they are materialized rather than computed twice.
+    A ``table`` within the broadcast threshold is broadcast. Otherwise the keys of ``rows`` are
+    counted first. Each hot key is then salted over as many tasks as its share needs, and only its
+    rows of ``table`` are copied. Counting reads ``rows`` once more; with ``costly_rows`` they are
+    materialized rather than computed twice.
 
     The key columns must have the same types on both sides.
     """
@@ -41,7 +41,7 @@ def balanced_join(
         return _join(rows, F.broadcast(table), on, how, null_safe)
     if is_small(rows):
         # The estimate ignores exploded arrays, so it is no proof that ``rows`` can be broadcast.
-        return _join(rows, table.hint("merge"), on, how, null_safe)
+        table = table.hint("merge")
 
     rows = materialize(rows) if costly_rows else rows
     hot = _hot_keys(rows, on)

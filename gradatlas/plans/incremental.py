@@ -14,11 +14,14 @@ from gradatlas.plans.lookup_load import load_lookup
 from gradatlas.plans.lookups import MAP_INPUTS, institution_places, school_places
 from gradatlas.runtime.scratch import materialize, new_folder, reusable, scratch_scope
 from gradatlas.sinks.quarantine import Quarantine
-from gradatlas.sinks.versioned import Batch, VersionedTable
+from gradatlas.sinks.versioned import Batch, VersionedTable, net_change
 from gradatlas.sources.tables import read_table, read_tables
 
 LOAD_BATCHES = 2
 
+# Sorting and pruning are much faster when the first key tells most rows apart.
+_CELL_KEY = list(dict.fromkeys(["institution", *CELL]))
+
 
 class StoredExpansion:
     """The expansion table in ``folder``, kept current as release rows arrive in any order.
@@ -43,56 +46,46 @@ class StoredExpansion:
     def merge(self, history: DataFrame, batch: Batch) -> None:
         """Take in a batch of release rows, unless it was taken in before.
 
-        The deciding rows are committed last. After a stop between the two commits the table is
-        already the new one, and repeating the batch arrives at the same table again.
+        Only institutions whose deciding rows change are computed and written. Those rows are
+        committed last, so repeating the batch after a stop between the two commits finishes it.
         """
         if self.deciding.has_applied(batch):
             return
         with scratch_scope(self.spark):
             counts = materialize(graduate_count_history(history).dropna(subset="institution"))
             institutions = reusable(counts.select("institution").distinct())
+            known = self.deciding.read_matching(institutions)
+            if self.deciding.head.files:
+                counts = reusable(counts.unionByName(known))
+            deciding = materialize(PER_SERIES.deciding_rows(counts))
             if self.deciding.head.files:
-                stored = self.deciding.read()
-                known = balanced_join(stored, institutions, ["institution"], "left_semi")
-                counts = materialize(counts.unionByName(known))
-            rows = expansion_of_counts(counts, self.places)
-            self.table.replace(institutions.toDF("opeid"), rows)
-            self.deciding.replace(institutions, PER_SERIES.deciding_rows(counts), batch)
+                changed = net_change(known, deciding).select("institution").distinct()
+                institutions = materialize(changed)
+                deciding = balanced_join(deciding, institutions, ["institution"], "left_semi")
+            rows = materialize(expansion_of_counts(deciding, self.places))
+            self.table.replace(institutions.toDF("opeid"), rows, batch)
+            self.deciding.replace(institutions, deciding, batch)
 
     def merge_releases(self, history: DataFrame, vintages: Sequence[str]) -> DataFrame:
         """Take in those of the releases that are new, and return the net change to the table."""
         # A batch of releases is named by their labels, so the commits say which ones are in.
         merged = {label for source in self.deciding.head.applied for label in source.split()}
         new = [label for label in vintages if label not in merged]
-        before = self.table.head
+        # After a stop the table may be a commit ahead, and that change has not been reported yet.
+        finished = self.deciding.head.applied.items()
+        before = next(c for c in self.table.commits() if c.applied.items() <= finished)
         if new:
             self.merge(history.where(F.col("vintage").isin(new)), Batch(" ".join(new)))
         return net_change(*self.table.rewritten_since(before))
 
 
-def net_change(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The different rows whose number of copies is not the same before and after."""
-    is_after = F.col("is_after")
-    return (
-        before.withColumn("is_after", F.lit(False))
-        .unionByName(after.withColumn("is_after", F.lit(True)))
-        .groupBy(*before.columns)
-        .agg(
-            F.count_if(~is_after).alias("copies_before"),
-            F.count_if(is_after).alias("copies_after"),
-        )
-        .where(F.col("copies_before") != F.col("copies_after"))
-    )
-
-
 def latest_cells(rows: DataFrame) -> DataFrame:
     """One row per cell: the counts of its newest release and load, and its ``first_vintage``.
 
     The result can be fed in again with more rows, so batch borders and replays change nothing.
     """
-    # Spark sorts for this aggregate, and is much faster when the first key tells most rows apart.
     return (
-        rows.groupBy(*dict.fromkeys(["institution", *CELL]))
+        rows.groupBy(*_CELL_KEY)
         .agg(
             F.max(F.struct("vintage", "loaded_at", *COUNTS)).alias("newest"),
             F.min("first_vintage").alias("first_vintage"),
@@ -108,7 +101,7 @@ def upsert_latest_cells(load: DataFrame, path: str) -> VersionedTable:
     with scratch_scope(spark):
         cells = materialize(latest_cells(load.withColumn("first_vintage", F.col("vintage"))))
         table = VersionedTable.create(spark, path, cells.schema)
-        table.merge(cells, CELL, latest_cells)
+        table.merge(cells, _CELL_KEY, latest_cells)
     return table
 
 
@@ -167,7 +160,7 @@ def run_location_edition_upsert(
     store = store or new_folder(spark, "directory")
     known = school_places(locations)
     directory = VersionedTable.create(spark, f"{store}/school_directory", known.schema)
-    directory.append(known, Batch("initial"))
+    directory.append(known, Batch("initial"), ["unitid"])
     newer = load_lookup(files, "locations", Quarantine(f"{store}/rejected", strict))
     actions = upsert_locations(directory, newer)
     merged = directory.read().join(actions, "unitid", "left")

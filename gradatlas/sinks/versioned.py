@@ -2,22 +2,34 @@
 
 A change writes new files and then publishes a small commit that lists the table's files. Readers
 follow the newest commit, so a job that stops at any point leaves the old table or the new one.
-Of a large table only the files with a changed key are rewritten. There is one writer at a time.
+Files hold ranges of keys. Of a large table a change therefore reads only the row groups around its
+keys, and rewrites only the files in which a row differs. There is one writer at a time.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gradatlas.functions.text import named
 from gradatlas.operators.joins import balanced_join
-from gradatlas.runtime.files import list_names, publish_text, read_text
+from gradatlas.runtime.files import file_sizes, hadoop_path, list_names, publish_text, read_text
+from gradatlas.runtime.scratch import materialize, scratch_scope
 from gradatlas.runtime.sizing import is_small
 
+COMPACT_EVERY = 16
+SMALL_FILE_BYTES = 16 << 20
+
+# A reader has this many commits' time before a file that it reads may be removed.
+RETAINED_VERSIONS = 8
+
+# Up to this many values of the first key are sought one by one, and more as one range.
+_LISTED_KEYS = 256
+
 
 class Batch(NamedTuple):
     """Names a change, so that it is applied once. Numbers rise within a source."""
@@ -32,19 +44,25 @@ class Commit(NamedTuple):
     files: list[str]
     applied: dict[str, int]
 
+    @classmethod
+    def read(cls, spark: SparkSession, table: str, version: int) -> "Commit":
+        return cls(**json.loads(read_text(spark, f"{table}/commits/{version:010d}.json")))
+
     def publish(self, spark: SparkSession, table: str) -> None:
         publish_text(spark, f"{table}/commits/{self.version:010d}.json", json.dumps(self._asdict()))
 
 
 class VersionedTable:
-    """The table at ``path``, as of its newest commit."""
+    """The table at ``path``, as of its newest commit. Name the most telling key column first."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         commits = list_names(spark, f"{path}/commits")
         if not commits:
             raise FileNotFoundError(f"no table at {path}")
-        self.head = Commit(**json.loads(read_text(spark, f"{path}/commits/{commits[-1]}")))
+        self.head = Commit.read(spark, path, int(commits[-1].removesuffix(".json")))
+        # The files that this writer made, each with the last version that lists it.
+        self._written: dict[str, int] = {}
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: StructType | str) -> "VersionedTable":
@@ -54,8 +72,20 @@ class VersionedTable:
             Commit(0, columns.jsonValue(), [], {}).publish(spark, path)
         return cls(spark, path)
 
-    def read(self) -> DataFrame:
-        return self._read(self.head.files)
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        return self._read((commit or self.head).files)
+
+    def read_matching(self, keys: DataFrame, *also: Column) -> DataFrame:
+        """The stored rows that match a row of ``keys``, nulls equal."""
+        stored = self.read()
+        if self.head.files and not is_small(stored):
+            stored = stored.where(_around(keys))
+        matched = stored.select("*", *also)
+        return balanced_join(matched, keys, keys.columns, "left_semi", null_safe=True)
+
+    def commits(self) -> Iterator[Commit]:
+        """The commits from the newest back to the empty table."""
+        return (Commit.read(self.spark, self.path, n) for n in range(self.head.version, -1, -1))
 
     def has_applied(self, batch: Batch | None) -> bool:
         """Whether the batch is in the table. Only the last one of a source may come again."""
@@ -66,13 +96,13 @@ class VersionedTable:
             raise ValueError(f"{self.path} is ahead of {batch}: has its checkpoint been lost?")
         return batch.number == last
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Add rows, and any new columns that they bring."""
+    def append(self, rows: DataFrame, batch: Batch | None = None, key: Sequence[str] = ()) -> None:
+        """Add rows and any new columns. Name the ``key`` by which they will be changed later."""
         if not self.has_applied(batch):
-            self._commit(rows, [], batch)
+            self._change(_clustered(rows, key, is_small(rows)) if key else rows, [], batch, key)
 
     def replace(self, keys: DataFrame, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Delete the stored rows that match a row of ``keys``, nulls equal, and add ``rows``."""
+        """Delete the stored rows that match a row of ``keys``, and add ``rows`` of those keys."""
         self._rewrite(keys, lambda stored: rows, batch)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], batch: Batch | None = None) -> None:
@@ -87,13 +117,16 @@ class VersionedTable:
         batch: Batch | None = None,
     ) -> None:
         """Like ``upsert``, but ``combine`` gets the stored and the new rows of the changed keys."""
-        keys = rows.select(*key)
+        self._rewrite(rows.select(*key), lambda stored: combine(stored.unionByName(rows)), batch)
 
-        def combined(stored: DataFrame) -> DataFrame:
-            matched = balanced_join(stored, keys, key, "left_semi", null_safe=True)
-            return combine(matched.unionByName(rows))
-
-        self._rewrite(keys, combined, batch)
+    def compact(self, key: Sequence[str] = ()) -> None:
+        """Unite the small files, as happens by itself after every ``COMPACT_EVERY`` commits."""
+        parts = {name.rpartition("/")[0] for name in self.head.files}
+        sizes = {name: size for part in parts for name, size in self._files_in(part).items()}
+        small = [name for name in self.head.files if sizes[name] < SMALL_FILE_BYTES]
+        if len(small) > 1:
+            rows = self._read(small)
+            self._commit(_clustered(rows, key, is_small(rows) or not key), small, None)
 
     def rewritten_since(self, earlier: Commit) -> tuple[DataFrame, DataFrame]:
         """The rows of the files taken out and of the files put in since an earlier commit."""
@@ -101,7 +134,7 @@ class VersionedTable:
         return self._read(sorted(before - after)), self._read(sorted(after - before))
 
     def unused_files(self) -> list[str]:
-        """Replaced and unconfirmed files, for a retention job to remove once nobody reads them."""
+        """Replaced and unconfirmed files. A writer removes only those that it made itself."""
         parts = list_names(self.spark, f"{self.path}/data")
         stored = {name for part in parts for name in self._files_in(f"data/{part}")}
         return [f"{self.path}/{name}" for name in sorted(stored - set(self.head.files))]
@@ -110,45 +143,111 @@ class VersionedTable:
         reader = self.spark.read.schema(StructType.fromJson(self.head.schema))
         return reader.parquet(*(f"{self.path}/{name}" for name in files))
 
-    def _files_in(self, part: str) -> list[str]:
-        return [f"{part}/{name}" for name in list_names(self.spark, f"{self.path}/{part}")]
-
-    def _files_holding(self, keys: DataFrame) -> list[str]:
-        stored = self.read()
-        if not self.head.files or is_small(stored):
-            # Rewriting a small table costs less than searching it, and merges its small files.
-            return self.head.files
-        # Hashes keep the join narrow. A collision only rewrites a file that could have stayed.
-        hashed = F.xxhash64(*keys.columns).alias("key")
-        held = stored.select(hashed, "_metadata.file_name").distinct()
-        found = held.join(keys.select(hashed), "key", "left_semi").select("file_name").distinct()
-        names = {row.file_name for row in found.collect()}
-        return [name for name in self.head.files if name.rpartition("/")[2] in names]
+    def _files_in(self, part: str) -> dict[str, int]:
+        sizes = file_sizes(self.spark, f"{self.path}/{part}")
+        return {f"{part}/{name}": size for name, size in sizes.items()}
 
     def _rewrite(
         self, keys: DataFrame, renew: Callable[[DataFrame], DataFrame], batch: Batch | None
     ) -> None:
-        """Delete the rows of ``keys`` and add ``renew`` of the files that held them."""
+        """Put ``renew`` of the stored rows of ``keys`` in their place."""
         if self.has_applied(batch):
             return
-        touched = self._files_holding(keys)
-        stored = self._read(touched)
-        rows = renew(stored)
-        if touched:
-            others = balanced_join(stored, keys, keys.columns, "left_anti", null_safe=True)
-            rows = others.unionByName(rows, allowMissingColumns=True).hint("rebalance")
-        self._commit(rows, touched, batch)
+        key = keys.columns
+        with scratch_scope(self.spark):
+            # Rewriting a small table costs less than searching it, and merges its small files.
+            if whole := not self.head.files or is_small(self.read()):
+                touched, rows = self.head.files, renew(self.read_matching(keys))
+            else:
+                touched, keys, rows = self._differences(keys, renew)
+            few = whole and is_small(rows)
+            if touched:
+                others = balanced_join(self._read(touched), keys, key, "left_anti", null_safe=True)
+                rows = others.unionByName(rows, allowMissingColumns=True)
+            self._change(_clustered(rows, key, few), touched, batch, key)
+
+    def _differences(
+        self, keys: DataFrame, renew: Callable[[DataFrame], DataFrame]
+    ) -> tuple[list[str], DataFrame, DataFrame]:
+        """Of the keys whose rows really change: their files, the keys, and their new rows."""
+        key = keys.columns
+        held = materialize(self.read_matching(keys, F.col("_metadata.file_name").alias("_file")))
+        before = held.drop("_file")
+        if held.isEmpty():
+            return [], keys, renew(before)
+
+        after = materialize(renew(before))
+        changed = materialize(net_change(before, after).select(*key).distinct())
+
+        def of_changed_keys(rows: DataFrame) -> DataFrame:
+            return balanced_join(rows, changed, key, "left_semi", null_safe=True)
+
+        names = {row[0] for row in of_changed_keys(held).select("_file").distinct().collect()}
+        files = [name for name in self.head.files if name.rpartition("/")[2] in names]
+        return files, changed, of_changed_keys(after)
+
+    def _change(
+        self, rows: DataFrame, replaced: Sequence[str], batch: Batch | None, key: Sequence[str]
+    ) -> None:
+        self._commit(rows, replaced, batch)
+        if self.head.version % COMPACT_EVERY == 0:
+            self.compact(key)
 
     def _commit(self, rows: DataFrame, replaced: Sequence[str], batch: Batch | None) -> None:
         part = f"data/{uuid4().hex}"
         rows.write.parquet(f"{self.path}/{part}")
+        new_files = list(self._files_in(part))
         known = StructType.fromJson(self.head.schema)
         added = [field for field in rows.schema if field.name not in known.names]
         commit = Commit(
             version=self.head.version + 1,
             schema=StructType([*known, *added]).jsonValue(),
-            files=sorted(set(self.head.files) - set(replaced)) + self._files_in(part),
+            files=sorted(set(self.head.files) - set(replaced)) + new_files,
             applied=self.head.applied | ({batch.source: batch.number} if batch else {}),
         )
         commit.publish(self.spark, self.path)
         self.head = commit
+        self._remove_expired(new_files)
+
+    def _remove_expired(self, new_files: Sequence[str]) -> None:
+        listed = (self._written.keys() & self.head.files).union(new_files)
+        self._written |= dict.fromkeys(listed, self.head.version)
+        for name, version in list(self._written.items()):
+            if version < self.head.version - RETAINED_VERSIONS:
+                file_system, made_here = hadoop_path(self.spark, f"{self.path}/{name}")
+                file_system.delete(made_here, False)
+                del self._written[name]
+
+
+def net_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The different rows whose number of copies is not the same before and after."""
+    is_after = F.col("_is_after")
+    both = before.withColumn("_is_after", F.lit(False)).unionByName(
+        after.withColumn("_is_after", F.lit(True)), allowMissingColumns=True
+    )
+    return (
+        both.groupBy(*map(named, both.drop("_is_after").columns))
+        .agg(
+            F.count_if(~is_after).alias("copies_before"),
+            F.count_if(is_after).alias("copies_after"),
+        )
+        .where(F.col("copies_before") != F.col("copies_after"))
+    )
+
+
+def _clustered(rows: DataFrame, key: Sequence[str], few: bool) -> DataFrame:
+    """Files of even size, each with a range of keys, unless the rows are too ``few`` for that."""
+    # The input partition breaks ties, so that a hot key is spread over several files.
+    return rows.hint("rebalance") if few else rows.orderBy(*key, F.spark_partition_id())
+
+
+def _around(keys: DataFrame) -> Column:
+    """A condition on the first key column that all of ``keys`` meet and that reaches the scan."""
+    first = F.col(keys.columns[0])
+    values = [row[0] for row in keys.select(first).distinct().take(_LISTED_KEYS + 1)]
+    if len(values) <= _LISTED_KEYS:
+        near, nulls = first.isin([value for value in values if value is not None]), None in values
+    else:
+        low, high, nulls = keys.agg(F.min(first), F.max(first), F.bool_or(first.isNull())).first()
+        near = first.between(low, high)
+    return near | first.isNull() if nulls else near

@@ -4,7 +4,14 @@ from urllib.parse import urlparse
 
 import pytest
 
-from gradatlas.runtime.scratch import materialize, reusable, scratch_scope, shared_folder
+from gradatlas.runtime.scratch import (
+    materialize,
+    materialize_result,
+    release,
+    reusable,
+    scratch_scope,
+    shared_folder,
+)
 from gradatlas.runtime.session import run_concurrently
 
 
@@ -45,3 +52,17 @@ def test_a_small_frame_is_not_written_for_reuse(spark):
 
 def test_a_large_frame_is_written_for_reuse(spark, as_if_large):
     assert reusable(spark.range(3)).inputFiles()
+
+
+def test_a_result_outlives_its_steps_until_it_is_released(spark):
+    steps = []
+
+    def compute():
+        steps.append(materialize(spark.range(3)))
+        return steps[0]
+
+    result = materialize_result(spark, compute)
+    step_file, result_file = (local(table.inputFiles()[0]) for table in (steps[0], result))
+    assert result.count() == 3 and not step_file.exists()
+    release(result)
+    assert not result_file.exists()

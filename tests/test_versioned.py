@@ -1,8 +1,10 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gradatlas.runtime.session import settings
+from gradatlas.sinks import versioned
 from gradatlas.sinks.versioned import Batch, VersionedTable
-from tests.support import Stop, assert_rows, frame, stop_at_commit
+from tests.support import Stop, assert_rows, frame, plan_of, stop_at_commit
 
 COLUMNS = "key string, n bigint"
 STORED = [("a", 1), ("a", 1), (None, 2), ("b", 3)]
@@ -72,3 +74,32 @@ def test_a_second_writer_is_turned_away(spark, table):
 def test_a_missing_table_is_not_taken_for_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         VersionedTable(spark, str(tmp_path))
+
+
+def test_a_narrow_change_stays_narrow_after_wide_ones(spark, tmp_path, as_if_large):
+    rows = spark.range(60_000, numPartitions=4).selectExpr("id AS key", "0 AS n")
+    table = VersionedTable.create(spark, str(tmp_path), rows.schema)
+    many_files = {"spark.sql.shuffle.partitions": "20", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, many_files):
+        table.upsert(rows, ["key"])
+        table.upsert(rows.where("key % 7 = 0").withColumn("n", F.lit(1)), ["key"])
+        before, is_changed = table.head, F.col("key").between(30_000, 30_199)
+        table.upsert(table.read().withColumn("n", F.col("n") + is_changed.cast("int")), ["key"])
+    assert len(before.files) == 20 and len(set(before.files) - set(table.head.files)) <= 2
+    assert_rows(table.read().agg(F.count("*"), F.sum("n")), [(60_000, 8572 + 200)])
+
+    sought = table.read_matching(rows.where("key between 5 and 900").select("key"))
+    assert "GreaterThanOrEqual(key,5), LessThanOrEqual(key,900)" in plan_of(sought)
+
+
+def test_appends_are_compacted_and_a_writer_removes_only_its_own_dead_files(
+    spark, table, monkeypatch
+):
+    monkeypatch.setattr(versioned, "COMPACT_EVERY", 4)
+    monkeypatch.setattr(versioned, "RETAINED_VERSIONS", 1)
+    earlier_files = [f"{table.path}/{name}" for name in table.head.files]
+    writer = VersionedTable(spark, table.path)
+    for number in range(7):
+        writer.append(frame(spark, COLUMNS, [("c", number)]).coalesce(1), Batch("loads", number))
+    assert_rows(writer.read(), STORED + [("c", number) for number in range(7)])
+    assert len(writer.head.files) == 3 and writer.unused_files() == sorted(earlier_files)

@@ -72,4 +72,5 @@ def run_legacy_release_harmonize(
     store = store or new_folder(spark, "harmonized")
     chosen = plan_load(pages, files, Quarantine(f"{store}/rejected", strict))
     history = harmonize(stack_files(files, chosen, RELEASE))
-    return true_first_dates(write_table(history, f"{store}/harmonized_history"))
+    stored = write_table(history, f"{store}/harmonized_history", partition_by=["vintage"])
+    return true_first_dates(stored)

@@ -74,11 +74,12 @@ def load_history(
     force: bool = False,
     template: str = FILE_TEMPLATE,
 ) -> DataFrame:
-    """Write the records of all listed releases to ``path``, with every column of every header."""
+    """Write all listed releases to ``path``, by vintage, with every column of every header."""
     if not force:
         refuse_existing(pages.sparkSession, [path])
     chosen = plan_load(pages, files, quarantine, template)
-    return write_table(stack_files(files, chosen, RELEASE), path, replace=force)
+    records = stack_files(files, chosen, RELEASE)
+    return write_table(records, path, replace=force, partition_by=["vintage"])
 
 
 def run_release_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,24 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradatlas.plans.discovery import RELEASE
-from gradatlas.plans.file_records import stack_files
-from gradatlas.plans.release_load import RELEASE_INPUTS, plan_load
+from gradatlas.plans.discovery import RELEASE, discover_releases
+from gradatlas.plans.file_records import contents_of, id_ranges, judge_files, stack_files
+from gradatlas.plans.release_load import RELEASE_INPUTS, choose_files
 from gradatlas.runtime.files import exists, list_names, publish_text
-from gradatlas.runtime.scratch import new_folder
+from gradatlas.runtime.scratch import materialize, new_folder
 from gradatlas.sinks.quarantine import Quarantine
 from gradatlas.sinks.tables import write_table
+from gradatlas.sinks.versioned import VersionedTable
+from gradatlas.sources.csv_payloads import with_checks
 from gradatlas.sources.tables import read_tables
 
 # About how much work a stop can cost.
-RECORDS_PER_WAVE = 10_000_000_000
+RECORDS_PER_WAVE = 200_000_000
+
+_FINDINGS = (
+    "file_id bigint, url string, fetched_at timestamp, status string, header array<string>,"
+    " row_count bigint"
+)
 
 
 class ResumableLoad:
@@ -23,12 +30,25 @@ class ResumableLoad:
 
     A wave writes its list of releases to ``ledger/`` and their records to ``history/``, and counts
     only once its marker stands in ``confirmed/``. What an unconfirmed wave left behind is never
-    read, and the next wave, which gets the same number, writes over it.
+    read, and the next wave, which gets the same number, writes over it. The findings on every
+    download are kept in ``checked/``, so a later run unpacks only what is new or still pending.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
 
+    def plan(self, pages: DataFrame, files: DataFrame, quarantine: Quarantine) -> DataFrame:
+        """Check the downloads that no run has checked, and choose each listed release's file."""
+        checked = VersionedTable.create(self.spark, f"{self.folder}/checked", _FINDINGS)
+        new = materialize(files.drop("content").join(checked.read(), "file_id", "left_anti"))
+        if not new.isEmpty():
+            findings = with_checks(contents_of(files, new) if checked.head.files else files)
+            findings = findings.withColumn("reason", F.nullif("status", F.lit("ok")))
+            kind = f"release_files/run={checked.head.version}"
+            checked.append(judge_files(findings, quarantine, kind).select(checked.read().columns))
+        usable = checked.read().where(F.col("status") == "ok")
+        return materialize(choose_files(discover_releases(pages, quarantine), usable))
+
     def run(
         self, files: DataFrame, chosen: DataFrame, records_per_wave: int = RECORDS_PER_WAVE
     ) -> None:
@@ -76,9 +96,8 @@ class ResumableLoad:
 
 
 def split_into_waves(releases: DataFrame, waves: int) -> list[DataFrame]:
-    """Deal every release to one of ``waves`` groups of about equal size."""
-    group = F.pmod(F.xxhash64(*RELEASE), F.lit(waves))
-    return [releases.where(group == number) for number in range(waves)]
+    """Cut the releases into ranges of file ids, so that a wave scans only its own files."""
+    return [releases.where(in_range) for in_range in id_ranges(releases, waves)]
 
 
 def load_report(load: ResumableLoad, manifest: DataFrame) -> DataFrame:
@@ -98,15 +117,23 @@ def load_report(load: ResumableLoad, manifest: DataFrame) -> DataFrame:
 
 
 def run_release_load_resume(
-    spark: SparkSession, data_dir: str, store: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    store: str | None = None,
+    strict: bool = False,
+    uninterrupted: bool = False,
 ) -> DataFrame:
-    """Finish the history load in ``store``; without one, rehearse a stop and the recovery."""
+    """Load the history in waves, or finish the load that was stopped in ``store``.
+
+    A new load first rehearses a stop halfway and recovers from it, unless ``uninterrupted``.
+    """
     pages, files = read_tables(spark, data_dir, *RELEASE_INPUTS)
     folder = store or new_folder(spark, "resumable-load")
-    chosen = plan_load(pages, files, Quarantine(f"{folder}/rejected", strict))
-    if store is None:
-        _stop_midway(ResumableLoad(spark, folder), files, chosen)
+    is_new = not list_names(spark, folder)
     load = ResumableLoad(spark, folder)
+    chosen = load.plan(pages, files, Quarantine(f"{folder}/rejected", strict))
+    if is_new and not uninterrupted:
+        _stop_midway(ResumableLoad(spark, folder), files, chosen)
     load.run(files, chosen)
     return load_report(load, chosen)
 

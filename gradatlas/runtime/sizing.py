@@ -18,14 +18,17 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return _settings(frame).numShufflePartitions()
 
 
-def use_all_cores(frame: DataFrame, *keys: Column | str) -> DataFrame:
+def use_all_cores(
+    frame: DataFrame, *keys: Column | str, sized_as: DataFrame | None = None
+) -> DataFrame:
     """Spread an input over the cluster ahead of costly per-row work, unless its size does so.
 
-    Spark sizes tasks by bytes, which leaves most cores idle when few bytes mean much work.
+    Spark sizes tasks by bytes, which leaves most cores idle when few bytes mean much work. After a
+    join, whose size is overestimated, name the scanned table as ``sized_as``.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
     filled = cores * _settings(frame).filesMaxPartitionBytes()
-    if frame.isStreaming or estimated_bytes(frame) < filled:
+    if frame.isStreaming or estimated_bytes(frame if sized_as is None else sized_as) < filled:
         return frame.repartition(cores, *keys)
     return frame
 

@@ -1,24 +1,28 @@
-"""CSV files that are held in a column, as gzip bytes or as text.
+"""CSV files named by a column ``content``: gzip bytes, text, or a pointer made by ``on_disk``.
 
-Spark has no function that unpacks or splits such a value, so the standard library does it inside
-the tasks. A file is read as a stream and its records leave in small batches, so that memory does
-not depend on its unpacked size.
+Spark has no function that unpacks or splits such a value, and its CSV reader cannot say why a file
+is bad without failing, so the standard library does the reading inside the tasks. A file is read as
+a stream and its records leave in small batches, so that memory does not depend on its size.
 """
 
 import csv
 import gzip
 import hashlib
 import io
+import re
 import sys
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import partial
 from itertools import chain, islice
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
@@ -29,6 +33,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 RECORDS_PER_BATCH = 10_000
 
+_FIELDS_PER_BATCH = 1_000_000
+_READ_BYTES = 1 << 20
+
 _CHECK_DDL = (
     "status string, header array<string>, row_count bigint, ragged_count bigint, digest string"
 )
@@ -43,22 +50,30 @@ _CHECK = pa.struct(
 )
 
 
-def with_checks(files: DataFrame) -> DataFrame:
-    """Read each file's ``content`` to its end and add what was found.
+def on_disk(path: Column, gzipped: Column | bool) -> Column:
+    """The ``content`` of a file of any size, which stays where it is until a task streams it.
+
+    Every executor must reach the path through PyArrow: a shared mount, HDFS or an object store.
+    """
+    return F.struct(path.alias("path"), F.lit(gzipped).alias("gzipped")).alias("content")
+
+
+def with_checks(files: DataFrame, digest: bool = False) -> DataFrame:
+    """Read each file's ``content`` to its end, once, and add what was found.
 
     ``status`` is the first that applies of ``no_content``, ``bad_gzip``, ``bad_encoding``,
     ``no_header``, ``repeated_column``, ``ragged`` and ``ok``. The last two come with the ``header``
     in ASCII lower case, the ``row_count``, the ``ragged_count`` of records that are too short or
-    too long, and a ``digest`` of the unpacked bytes.
+    too long, and on request a ``digest`` of the unpacked bytes.
     """
-    gzipped = _is_gzipped(files)
+    check_one = partial(check_file, gzipped=_is_gzipped(files), digest=digest)
 
     def check_all(contents: pa.Array) -> pa.Array:
-        return pa.array([check_file(content.as_py(), gzipped) for content in contents], _CHECK)
+        return pa.array([check_one(content.as_py()) for content in contents], _CHECK)
 
     # Marked nondeterministic so that a later filter does not make Spark read each file twice.
     check = F.arrow_udf(check_all, _CHECK_DDL).asNondeterministic()
-    checked = use_all_cores(files).withColumn("_check", check(F.col("content").cast("binary")))
+    checked = use_all_cores(files).withColumn("_check", check(_payload(files)))
     return checked.select(*files.columns, "_check.*")
 
 
@@ -80,22 +95,22 @@ def read_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
                     labels = [pa.repeat(batch[tag][index], size) for tag in tag_names]
                     yield pa.record_batch([*labels, *fields], names=names)
 
-    as_bytes = files.withColumn("content", F.col("content").cast("binary"))
-    return as_bytes.mapInArrow(unpack, schema)
+    return files.withColumn("content", _payload(files)).mapInArrow(unpack, schema)
 
 
-def check_file(content: bytes | None, gzipped: bool) -> dict:
+def check_file(content: bytes | dict | None, gzipped: bool, digest: bool = False) -> dict:
     """The findings of ``with_checks`` for one file."""
-    if not content:
-        return {"status": "no_content"}
-    try:
-        digest = hashlib.file_digest(_open(content, gzipped), "sha256").hexdigest()
-        header, records = _split(content, gzipped)
-        widths = Counter(map(len, records))
-    except (gzip.BadGzipFile, EOFError, zlib.error):
-        return {"status": "bad_gzip"}
-    except UnicodeDecodeError:
-        return {"status": "bad_encoding"}
+    stored, unpacked = _open(content, gzipped)
+    hashed = hashlib.sha256()
+    with stored:
+        if not stored.peek(1):
+            return {"status": "no_content"}
+        try:
+            header, widths = _measure(_Tapped(unpacked, hashed.update) if digest else unpacked)
+        except (gzip.BadGzipFile, EOFError, zlib.error):
+            return {"status": "bad_gzip"}
+        except UnicodeDecodeError:
+            return {"status": "bad_encoding"}
     if not header:
         return {"status": "no_header"}
     if len(set(header)) < len(header):
@@ -106,33 +121,82 @@ def check_file(content: bytes | None, gzipped: bool) -> dict:
         "header": header,
         "row_count": widths.total(),
         "ragged_count": ragged,
-        "digest": digest,
+        "digest": hashed.hexdigest() if digest else None,
     }
 
 
+def locate(path: str) -> tuple[fs.FileSystem, str]:
+    """The PyArrow file system of a path as Spark writes it, and the path within that."""
+    if path.startswith(("file:", "/")):
+        return fs.LocalFileSystem(), re.sub("^file:/+", "/", path)
+    return fs.FileSystem.from_uri(quote(path, safe="/:@"))
+
+
+class _Tapped(io.BufferedIOBase):
+    """A stream that shows all that is read from it to ``listener``."""
+
+    def __init__(self, source: BinaryIO, listener: Callable[[bytes], None]):
+        self._source, self._listener = source, listener
+
+    def readable(self) -> bool:
+        return True
+
+    def read1(self, size: int = -1) -> bytes:
+        data = self._source.read1(size)
+        self._listener(data)
+        return data
+
+
 def _is_gzipped(files: DataFrame) -> bool:
     return isinstance(files.schema["content"].dataType, BinaryType)
 
 
-def _open(content: bytes, gzipped: bool) -> BinaryIO:
-    return gzip.open(io.BytesIO(content)) if gzipped else io.BytesIO(content)
+def _payload(files: DataFrame) -> Column:
+    is_text = isinstance(files.schema["content"].dataType, StringType)
+    return F.col("content").cast("binary") if is_text else F.col("content")
+
+
+def _open(content: bytes | dict | None, gzipped: bool) -> tuple[io.BufferedReader, BinaryIO]:
+    """A file's bytes as stored, which the caller closes, and the same bytes unpacked."""
+    if isinstance(content, dict):
+        file_system, path = locate(content["path"])
+        stored = io.BufferedReader(file_system.open_input_file(path), _READ_BYTES)
+        gzipped = content["gzipped"]
+    else:
+        stored = io.BufferedReader(io.BytesIO(content or b""))
+    return stored, gzip.open(stored) if gzipped else stored
+
+
+def _measure(unpacked: BinaryIO) -> tuple[list[str], Counter]:
+    """A file's header and how many of its records have each number of fields."""
+    text = io.TextIOWrapper(unpacked, encoding="utf-8")
+    try:
+        header, records = _split(text)
+        return header, Counter(map(len, records))
+    except UnicodeDecodeError:
+        # Damage to the archive is the graver fault, and shows only at its end.
+        while unpacked.read1(_READ_BYTES):
+            pass
+        raise
 
 
-def _split(content: bytes, gzipped: bool) -> tuple[list[str], Iterator[list[str]]]:
+def _split(text: io.TextIOWrapper) -> tuple[list[str], Iterator[list[str]]]:
     """A file's header and its records, without a byte-order mark and empty lines."""
     csv.field_size_limit(sys.maxsize)
-    text = io.TextIOWrapper(_open(content, gzipped), encoding="utf-8")
     lines = chain([text.readline().removeprefix("\N{BYTE ORDER MARK}")], text)
     records = filter(None, csv.reader(lines))
     return [name.encode().lower().decode() for name in next(records, [])], records
 
 
 def _field_batches(
-    content: bytes, gzipped: bool, wanted: list[str]
+    content: bytes | dict, gzipped: bool, wanted: list[str]
 ) -> Iterator[tuple[int, list[pa.Array]]]:
-    header, records = _split(content, gzipped)
-    while batch := list(islice(records, RECORDS_PER_BATCH)):
-        found = dict(zip(header, zip(*batch)))
-        lacking = pa.nulls(len(batch), pa.string())
-        fields = [pa.array(found[n], pa.string()) if n in found else lacking for n in wanted]
-        yield len(batch), fields
+    stored, unpacked = _open(content, gzipped)
+    with stored:
+        header, records = _split(io.TextIOWrapper(unpacked, encoding="utf-8"))
+        size = min(RECORDS_PER_BATCH, _FIELDS_PER_BATCH // max(len(header), len(wanted)) + 1)
+        while batch := list(islice(records, size)):
+            found = dict(zip(header, zip(*batch)))
+            lacking = pa.nulls(len(batch), pa.string())
+            fields = [pa.array(found[n], pa.string()) if n in found else lacking for n in wanted]
+            yield len(batch), fields

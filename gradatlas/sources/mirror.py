@@ -1,14 +1,17 @@
 """Raw input from loose files, such as a copy of the publishers' sites made with ``wget -m``.
 
 Each reader gives the columns of the table that it stands in for, so the same jobs run on both.
+CSV files are only pointed to and later streamed, so they may have any size.
 """
 
 from collections.abc import Mapping
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradatlas.sources.csv_files import stack_by_name
+from gradatlas.sources.csv_payloads import on_disk
 
 LISTING_NAME = "index.html"
 
@@ -25,16 +28,29 @@ def mirrored_pages(spark: SparkSession, root: str) -> DataFrame:
 
 def mirrored_releases(spark: SparkSession, root: str) -> DataFrame:
     """Every gzip file below ``root`` as ``release_files``."""
-    return _read_files(spark, root, "*.gz")
+    return _read_files(spark, root, "*.gz").withColumn("content", on_disk(F.col("url"), True))
 
 
 def loose_lookups(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
-    """A CSV file or folder for each kind of lookup, as ``lookup_files``."""
-    return stack_by_name(
-        _read_files(spark, path).select(
-            "file_id", F.lit(kind).alias("kind"), F.col("content").cast("string")
-        )
-        for kind, path in paths.items()
+    """A CSV file or folder for each kind of lookup, plain or gzip, as ``lookup_files``."""
+    return list_files(spark, paths).select(
+        "file_id", F.col("table").alias("kind"), on_disk(F.col("path"), F.col("gzipped"))
+    )
+
+
+def list_files(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
+    """``table``, ``path``, ``file_id`` and ``gzipped`` of the files in each table's file or folder.
+
+    The names come from Spark's own index of the paths, because a scan would skip empty files.
+    """
+    found = [
+        {"table": table, "path": unquote(address)}
+        for table, path in paths.items()
+        for address in _read_files(spark, path).inputFiles()
+    ]
+    schema = pa.schema({"table": pa.string(), "path": pa.string()})
+    return spark.createDataFrame(pa.Table.from_pylist(found, schema)).withColumns(
+        {"file_id": F.xxhash64("path"), "gzipped": F.lower("path").endswith(".gz")}
     )
 
 

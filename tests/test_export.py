@@ -138,7 +138,8 @@ def test_stages_are_replaced_only_when_forced(export, tmp_path):
 
     assert export(f"--stages={stages}", "--force") == 0
     assert_exported(*(tmp_path / "map.CSV").glob("part-*"))
-    stored = {stage.name: pq.read_table(sorted(stage.glob("part-*"))) for stage in stages.iterdir()}
+    stored = {stage: pq.read_table(sorted((stages / stage).rglob("part-*"))) for stage in STAGE_IDS}
+    assert {part.name for part in stages.glob("history/*/")} == {f"vintage={v}" for v in RELEASES}
     assert [stored[stage].num_rows for stage in STAGE_IDS] == [23, 20, 9, 7, 8, 8, 15]
     order = tuples(stored["count_long"].select(["vintage", "institution", "degree_level"]))
     assert order == sorted(order)

@@ -8,25 +8,31 @@ from gradatlas.plans.file_records import stack_files
 from gradatlas.plans.incremental import StoredExpansion, split_by_load_time, upsert_latest_cells
 from gradatlas.plans.incremental_sql import LATEST_CELL_UPSERT
 from gradatlas.plans.release_load import RELEASE_INPUTS, plan_load
-from gradatlas.plans.resumable_load import ResumableLoad, split_into_waves
+from gradatlas.plans.resumable_load import ResumableLoad, run_release_load_resume, split_into_waves
 from gradatlas.sinks.quarantine import Quarantine
 from gradatlas.sources.tables import read_table, read_tables
+from tests.by_hand import FILE_NAME
 from tests.support import (
     Stop,
     assert_matches_sql,
     assert_rows,
+    day,
     frame,
+    listing,
+    packed,
     stop_at_commit,
     total_row,
     tuples,
+    write_tables,
 )
 
+PLACE_COLUMNS = "opeid string, unitid string, name string, st string, lat string, lon string"
 PLACE = ("Alder College", "01", "40.0", "-100.0")
 
 
-def test_a_release_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
-    columns = "opeid string, unitid string, name string, st string, lat string, lon string"
-    places = frame(spark, columns, [("1", "101", *PLACE)])
+@pytest.mark.parametrize("stopped_table", ["expansion_table", "deciding_rows"])
+def test_a_release_merge_survives_a_stop_and_a_repeat(spark, tmp_path, stopped_table):
+    places = frame(spark, PLACE_COLUMNS, [("1", "101", *PLACE)])
 
     def merge(vintage, **counts):
         rows = [total_row(vintage, "1", level, count) for level, count in counts.items()]
@@ -34,10 +40,11 @@ def test_a_release_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
         return stored.merge_releases(frame(spark, "release_rows", rows), [vintage])
 
     merge("R2020Q1", a=5, b=0)
-    with stop_at_commit("expansion_table"), pytest.raises(Stop):
+    with stop_at_commit(stopped_table), pytest.raises(Stop):
         merge("R2020Q3", a=6, b=2)
-    old_table = [("1", 5, "2020-01", level, *PLACE) for level in ("a", "00")]
-    assert_rows(StoredExpansion(spark, str(tmp_path), places).table.read(), old_table)
+    counts = {"a": 5, "00": 5} if stopped_table == "expansion_table" else {"a": 5, "b": 2, "00": 7}
+    whole_table = [("1", count, "2020-01", level, *PLACE) for level, count in counts.items()]
+    assert_rows(StoredExpansion(spark, str(tmp_path), places).table.read(), whole_table)
 
     expected = [
         ("1", 2, "2020-01", "b", *PLACE, 0, 1),
@@ -48,6 +55,17 @@ def test_a_release_merge_survives_a_stop_and_a_repeat(spark, tmp_path):
     assert_rows(merge("R2020Q3", a=6, b=2), [])
 
 
+def test_a_release_that_changes_no_first_count_rewrites_no_row(spark, tmp_path, as_if_large):
+    places = frame(spark, PLACE_COLUMNS, [(school, "101", *PLACE) for school in "123"])
+    stored = StoredExpansion(spark, str(tmp_path), places)
+    for vintage, schools in (("R2020Q1", "12"), ("R2020Q3", "123")):
+        before = stored.table.head, stored.deciding.head
+        rows = frame(spark, "release_rows", [total_row(vintage, s, "05", 4) for s in schools])
+        stored.merge_releases(rows, [vintage])
+    for table, commit, added in zip((stored.table, stored.deciding), before, (2, 1)):
+        assert [rows.count() for rows in table.rewritten_since(commit)] == [0, added]
+
+
 def test_late_and_replayed_loads_do_not_change_the_latest_cells(spark, odd_tables, tmp_path):
     first, second, third = split_by_load_time(read_table(spark, odd_tables, "release_rows"), 3)
     for load in (third, first, second, first):
@@ -83,3 +101,19 @@ def test_a_stopped_load_is_finished_without_loading_anything_twice(
 
     ResumableLoad(spark, str(tmp_path)).run(files, chosen)
     assert set(tmp_path.rglob("*")) == stored
+
+
+def test_a_resumed_load_does_not_unpack_completed_releases(spark, tmp_path):
+    site, vintages = "https://site.example/", ["R2020Q1", "R2020Q3"]
+
+    def run(*contents):
+        pages = [(1, site, day(0), listing(*(f"{vintage}/" for vintage in vintages)))]
+        files = [(n, site + vintages[n] + FILE_NAME, day(n), c) for n, c in enumerate(contents)]
+        tables = write_tables(tmp_path / "tables", listing_pages=pages, release_files=files)
+        store = str(tmp_path / "store")
+        return run_release_load_resume(spark, tables, store, strict=True, uninterrupted=True)
+
+    run(packed("a\n1\n2\n"))
+    # The first file is damaged on purpose, so that reading it again would fail the strict run.
+    report = run(b"no longer gzip", packed("a\n3\n"))
+    assert_rows(report, [(site, "R2020Q1", 0, "loaded", 2), (site, "R2020Q3", 1, "loaded", 1)])

@@ -9,15 +9,16 @@ from pyspark.sql import SparkSession
 
 from gradatlas.functions.labels import FILE_TEMPLATE, LABEL_PLACEHOLDER
 from gradatlas.jobs import all_jobs
+from gradatlas.plans.disk_load import TABLES, load_from_disk
 from gradatlas.plans.export import RawInputs, build_stages, export_expansion, stage_report
 from gradatlas.runtime.session import build_session
 from gradatlas.sinks.exports import check_csv_name
 from gradatlas.sinks.quarantine import Quarantine, RejectedInput
 from gradatlas.sinks.tables import refuse_existing, write_table
-from gradatlas.sources.mirror import loose_lookups, mirrored_pages, mirrored_releases
+from gradatlas.sources.mirror import list_files, loose_lookups, mirrored_pages, mirrored_releases
 from gradatlas.sources.tables import read_table, table_path
 from gradatlas.streaming import downloads, loads
-from gradatlas.streaming.runner import read_stream
+from gradatlas.streaming.runner import StreamOptions, read_stream
 
 # Each streaming job with the tables that it follows and those that it reads once.
 STREAMS = {
@@ -34,7 +35,7 @@ STREAMS = {
     ),
 }
 
-_JOB_OPTIONS = ("store", "strict", "force")
+_JOB_OPTIONS = ("store", "strict", "force", "uninterrupted")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -49,7 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.log_level:
         spark.sparkContext.setLogLevel(arguments.log_level)
     try:
-        {"export": _export, "run": _run, "stream": _stream}[arguments.command](spark, arguments)
+        commands = {"export": _export, "load": _load, "run": _run, "stream": _stream}
+        commands[arguments.command](spark, arguments)
     except (FileExistsError, RejectedInput) as refusal:
         print(f"gradatlas: {refusal}", file=sys.stderr)
         return 1
@@ -63,6 +65,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="name the jobs")
     _add_export_options(commands.add_parser("export", help="build the map's CSV from raw input"))
+    _add_load_options(commands.add_parser("load", help="load CSV files from disk into text tables"))
     _add_run_options(commands.add_parser("run", help="run one job on a folder of tables"))
     _add_stream_options(commands.add_parser("stream", help="follow tables as files land in them"))
     arguments = parser.parse_args(argv)
@@ -74,6 +77,10 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
             parser.error("give --tables, or --mirror with --crosswalk and --locations")
         if LABEL_PLACEHOLDER not in arguments.file_template:
             parser.error(f"--file-template must contain {LABEL_PLACEHOLDER}")
+    if arguments.command == "load" and not any(getattr(arguments, table) for table in TABLES):
+        parser.error("give --releases, --crosswalk or --locations")
+    if arguments.command == "stream" and arguments.visit_groups and arguments.job != "download_lag":
+        parser.error(f"{arguments.job} takes no --visit-groups")
     if arguments.command == "run":
         accepted = inspect.signature(all_jobs()[arguments.job]).parameters
         for option in _job_options(arguments).keys() - accepted.keys():
@@ -96,6 +103,15 @@ def _add_export_options(parser: argparse.ArgumentParser) -> None:
     add("--single-file", action="store_true", help="write one file and not a folder of parts")
 
 
+def _add_load_options(parser: argparse.ArgumentParser) -> None:
+    add = parser.add_argument
+    for table in TABLES:
+        add(f"--{table}", help="a CSV file or a folder of them; names ending in .gz are unpacked")
+    add("--store", required=True, help="folder for the tables, the report and the bad files")
+    add("-f", "--force", action="store_true", help="replace tables that exist")
+    add("--strict", action="store_true", help="fail on a bad file")
+
+
 def _add_run_options(parser: argparse.ArgumentParser) -> None:
     add = parser.add_argument
     add("job", choices=list(all_jobs()), metavar="job", help="a name that the list command prints")
@@ -103,6 +119,7 @@ def _add_run_options(parser: argparse.ArgumentParser) -> None:
     add("--store", help="folder for the tables and files that the job itself keeps")
     add("-o", "--output", help="write the result here as Parquet instead of showing its first rows")
     add("-f", "--force", action="store_true", help="replace an output or a history that exists")
+    add("--uninterrupted", action="store_true", help="do not rehearse a stop of a resumable load")
     add("--strict", action="store_true", help="fail on a bad page or file")
 
 
@@ -113,6 +130,8 @@ def _add_stream_options(parser: argparse.ArgumentParser) -> None:
     add("--store", required=True, help="folder for the job's tables and its checkpoint")
     add("--every", help="keep running and look for input this often, such as '5 minutes'")
     add("--files-per-batch", type=int, help="most files to take into one batch")
+    add("--state-partitions", type=int, help="parts of the state, fixed by the first start")
+    add("--visit-groups", type=int, help="salt of download_lag, fixed by the first start")
 
 
 def _csv_name(name: str) -> str:
@@ -161,6 +180,14 @@ def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
     stage_report(stages).show()
 
 
+def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    store = arguments.store
+    paths = {table: path for table in TABLES if (path := getattr(arguments, table))}
+    files, quarantine = list_files(spark, paths), Quarantine(f"{store}/rejected", arguments.strict)
+    report = load_from_disk(files, store, quarantine, force=arguments.force, tables=tuple(paths))
+    write_table(report, f"{store}/report").groupBy("table", "status").count().show()
+
+
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.output and not arguments.force:
         refuse_existing(spark, [arguments.output])
@@ -178,4 +205,6 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         for name in followed
     ]
     inputs += [read_table(spark, arguments.tables, name) for name in fixed]
-    start(*inputs, arguments.store, arguments.every).awaitTermination()
+    options = StreamOptions(arguments.every, arguments.state_partitions)
+    salt = {"visit_groups": arguments.visit_groups} if arguments.visit_groups else {}
+    start(*inputs, arguments.store, options, **salt).awaitTermination()

@@ -11,20 +11,21 @@ from gradatlas.plans.discovery import RELEASE, read_visits, sightings
 from gradatlas.plans.file_records import accept_files, select_or_null, stack_files
 from gradatlas.plans.history import grad_count, is_total_row
 from gradatlas.plans.release_load import RECENCY, newest_downloads
+from gradatlas.runtime.files import exists, publish_text, read_text
 from gradatlas.runtime.scratch import materialize, new_folder
 from gradatlas.sinks.quarantine import Quarantine
 from gradatlas.sinks.versioned import Batch, VersionedTable
 from gradatlas.sources.csv_payloads import with_checks
-from gradatlas.streaming.runner import replay, start, start_appends, start_upserts
+from gradatlas.streaming.runner import StreamOptions, replay, start, start_appends, start_upserts
 
 ANNOUNCEMENT_HOURS = 168
+VISIT_GROUPS = 2
 
 _MICROS_PER_SECOND = 1_000_000
-_VISIT_GROUPS = 8
 
 
 def start_release_discovery(
-    pages: DataFrame, store: str, every: str | None = None
+    pages: DataFrame, store: str, options: StreamOptions = StreamOptions()
 ) -> StreamingQuery:
     """Keep ``known_releases``: when and how often each release was seen on a listing page."""
     known = (
@@ -36,14 +37,17 @@ def start_release_discovery(
             F.count("*").alias("sightings"),
         )
     )
-    return start_upserts(known, store, "known_releases", RELEASE, every)
+    return start_upserts(known, store, "known_releases", RELEASE, options)
 
 
-def download_lags(pages: DataFrame, files: DataFrame) -> DataFrame:
+def download_lags(
+    pages: DataFrame, files: DataFrame, visit_groups: int = VISIT_GROUPS
+) -> DataFrame:
     """Each download with every visit that showed its release in the week before. Batch or stream.
 
     Both sides are keyed by week, so a download meets only the visits of two weeks. The visits of
-    one week are salted into a few groups, in case one site is visited far more than the others.
+    one week are salted into ``visit_groups``. Raise that if one site is visited far more than the
+    others; a stream keeps each download in its state twice per group.
     """
     window = ANNOUNCEMENT_HOURS * 3600 * _MICROS_PER_SECOND
     moment = F.unix_micros("fetched_at")
@@ -54,14 +58,14 @@ def download_lags(pages: DataFrame, files: DataFrame) -> DataFrame:
         release_url("site", "vintage").alias("url"),
         moment.alias("seen"),
         week.alias("week"),
-        F.pmod(F.hash("page_id"), F.lit(_VISIT_GROUPS)).alias("group"),
+        F.pmod(F.hash("page_id"), F.lit(visit_groups)).alias("group"),
     )
     downloads = files.select(
         "file_id",
         "url",
         moment.alias("downloaded"),
         F.explode(F.array(week, week - window)).alias("week"),
-    ).withColumn("group", F.explode(F.lit(list(range(_VISIT_GROUPS)))))
+    ).withColumn("group", F.explode(F.lit(list(range(visit_groups)))))
 
     lag = F.col("downloaded") - F.col("seen")
     seconds = F.call_function("div", lag, F.lit(_MICROS_PER_SECOND))
@@ -73,13 +77,25 @@ def download_lags(pages: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def start_download_lag(
-    pages: DataFrame, files: DataFrame, store: str, every: str | None = None
+    pages: DataFrame,
+    files: DataFrame,
+    store: str,
+    options: StreamOptions = StreamOptions(),
+    visit_groups: int = VISIT_GROUPS,
 ) -> StreamingQuery:
     """Append to ``download_lags`` as soon as both a visit and its download have arrived."""
-    return start_appends(download_lags(pages, files), store, "download_lags", every=every)
+    spark, record = pages.sparkSession, f"{store}/visit_groups"
+    if not exists(spark, record):
+        publish_text(spark, record, str(visit_groups))
+    # Under another salt, new rows would miss the ones in the state.
+    if (first := int(read_text(spark, record))) != visit_groups:
+        raise ValueError(f"the stream in {store} was started with {first} visit groups")
+    return start_appends(download_lags(pages, files, visit_groups), store, "download_lags", options)
 
 
-def start_release_ingest(files: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
+def start_release_ingest(
+    files: DataFrame, store: str, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Keep in ``history`` the records of each release's newest good file; see ``loaded_files``."""
     spark = files.sparkSession
     history = VersionedTable.create(spark, f"{store}/history", "site string, vintage string")
@@ -105,11 +121,12 @@ def start_release_ingest(files: DataFrame, store: str, every: str | None = None)
             .join(held, RELEASE, "left")
             .where(F.col("held").isNull() | (F.struct(*RECENCY) > F.col("held")))
         )
+        records = materialize(stack_files(arrived, newer, RELEASE))
         # The list of files is committed last, so a repeated batch finds the same newer files.
-        history.replace(newer.select(*RELEASE), stack_files(arrived, newer, RELEASE), batch)
+        history.replace(newer.select(*RELEASE), records, batch)
         loaded.upsert(newer.select(*RELEASE, *RECENCY), RELEASE, batch)
 
-    return start(files, store, apply_batch, every=every)
+    return start(files, store, apply_batch, options=options)
 
 
 def ingest_report(spark: SparkSession, store: str) -> DataFrame:
@@ -135,7 +152,8 @@ def run_stream_release_discovery(
     """Stream the listing pages into a table of the releases seen."""
     store = store or new_folder(spark, "release-discovery")
     pages = replay(spark, data_dir, "listing_pages", store)
-    start_release_discovery(pages, store).awaitTermination()
+    options = StreamOptions.for_replay(spark, data_dir, "listing_pages")
+    start_release_discovery(pages, store, options).awaitTermination()
     return VersionedTable(spark, f"{store}/known_releases").read()
 
 
@@ -146,7 +164,8 @@ def run_stream_download_lag(
     store = store or new_folder(spark, "download-lag")
     pages = replay(spark, data_dir, "listing_pages", store)
     files = replay(spark, data_dir, "release_files", store, without=["content"])
-    start_download_lag(pages, files, store).awaitTermination()
+    options = StreamOptions.for_replay(spark, data_dir, "listing_pages")
+    start_download_lag(pages, files, store, options).awaitTermination()
     return VersionedTable(spark, f"{store}/download_lags").read()
 
 

@@ -14,7 +14,7 @@ from gradatlas.runtime.scratch import materialize, new_folder, reusable
 from gradatlas.sinks.tables import write_table
 from gradatlas.sinks.versioned import Batch, VersionedTable
 from gradatlas.sources.tables import read_tables
-from gradatlas.streaming.runner import replay, start, start_appends, start_upserts
+from gradatlas.streaming.runner import StreamOptions, replay, start, start_appends, start_upserts
 
 DAYS_UNTIL_LATE = 120
 
@@ -38,13 +38,17 @@ def daily_loads(history: DataFrame) -> DataFrame:
     )
 
 
-def start_load_monitor(rows: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
+def start_load_monitor(
+    rows: DataFrame, store: str, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Keep the table ``daily_loads`` current."""
     key = ["window_start", "vintage"]
-    return start_upserts(daily_loads(rows), store, "daily_loads", key, every)
+    return start_upserts(daily_loads(rows), store, "daily_loads", key, options)
 
 
-def start_row_dedup(rows: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
+def start_row_dedup(
+    rows: DataFrame, store: str, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Append each different row to ``distinct_rows`` once, however much later it is loaded again.
 
     ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges copies
@@ -58,7 +62,7 @@ def start_row_dedup(rows: DataFrame, store: str, every: str | None = None) -> St
         .where("is_new")
         .select(*columns)
     )
-    return start_appends(new, store, "distinct_rows", "update", every)
+    return start_appends(new, store, "distinct_rows", options, "update")
 
 
 def row_states(history: DataFrame) -> DataFrame:
@@ -109,7 +113,9 @@ def first_appearances(states: DataFrame) -> DataFrame:
     )
 
 
-def start_first_appearance(rows: DataFrame, store: str, every: str | None = None) -> StreamingQuery:
+def start_first_appearance(
+    rows: DataFrame, store: str, options: StreamOptions = StreamOptions()
+) -> StreamingQuery:
     """Keep ``series_states`` current, and publish each batch's changes in ``changes/batch=<n>``."""
     schema = row_states(rows).schema
     states = VersionedTable.create(rows.sparkSession, f"{store}/series_states", schema)
@@ -118,12 +124,12 @@ def start_first_appearance(rows: DataFrame, store: str, every: str | None = None
         if states.has_applied(batch):
             return
         new = reusable(combine_states(row_states(arrived)))
-        old = reusable(states.read().join(new, SERIES, "left_semi"))
+        old = reusable(states.read_matching(new.select(*SERIES)))
         changed = materialize(combine_states(old.unionByName(new)).subtract(old))
         write_table(first_appearances(changed), f"{store}/changes/batch={batch.number}")
         states.upsert(changed, SERIES, batch)
 
-    return start(rows, store, apply_batch, every=every)
+    return start(rows, store, apply_batch, options=options)
 
 
 def start_expansion_table(
@@ -131,11 +137,12 @@ def start_expansion_table(
     crosswalk: DataFrame,
     locations: DataFrame,
     store: str,
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Keep ``expansion_table`` equal to the expansion table of all rows received so far."""
     places = materialize(institution_places(crosswalk, locations))
-    return start(rows, store, StoredExpansion(rows.sparkSession, store, places).merge, every=every)
+    stored = StoredExpansion(rows.sparkSession, store, places)
+    return start(rows, store, stored.merge, options=options)
 
 
 def _replay_counts(spark: SparkSession, data_dir: str, store: str) -> DataFrame:
@@ -147,14 +154,17 @@ def run_stream_load_monitor(
 ) -> DataFrame:
     """Stream the release rows into daily figures on volume, missing counts and late deliveries."""
     store = store or new_folder(spark, "load-monitor")
-    start_load_monitor(_replay_counts(spark, data_dir, store), store).awaitTermination()
+    options = StreamOptions.for_replay(spark, data_dir, "release_rows")
+    start_load_monitor(_replay_counts(spark, data_dir, store), store, options).awaitTermination()
     return VersionedTable(spark, f"{store}/daily_loads").read()
 
 
 def run_stream_row_dedup(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Stream the release rows into a table without repeated rows and double loads."""
     store = store or new_folder(spark, "row-dedup")
-    start_row_dedup(replay(spark, data_dir, "release_rows", store), store).awaitTermination()
+    rows = replay(spark, data_dir, "release_rows", store)
+    options = StreamOptions.for_replay(spark, data_dir, "release_rows")
+    start_row_dedup(rows, store, options).awaitTermination()
     return VersionedTable(spark, f"{store}/distinct_rows").read()
 
 

@@ -1,14 +1,16 @@
 """Starting a streaming job, and feeding a stored table through one."""
 
 import math
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gradatlas.runtime.files import exists
 from gradatlas.runtime.scratch import materialize, scratch_scope
+from gradatlas.runtime.session import settings
+from gradatlas.runtime.sizing import estimated_bytes
 from gradatlas.sinks.tables import write_table
 from gradatlas.sinks.versioned import Batch, VersionedTable
 from gradatlas.sources.tables import SCHEMAS, read_as, read_table, table_path
@@ -23,6 +25,28 @@ _DELIVERED_BY = {
 }
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MIN_STATE_PARTITIONS = 8
+_INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
+
+
+@dataclass(frozen=True)
+class StreamOptions:
+    """How a streaming job runs.
+
+    It works off the input that is there and stops, or with ``every``, such as ``"5 minutes"``,
+    keeps looking for more. The first start fixes ``state_partitions`` for the life of the
+    checkpoint, and state only grows, so size them for all the input to come. They default to
+    ``spark.sql.shuffle.partitions`` and never depend on the cores that happen to be up.
+    """
+
+    every: str | None = None
+    state_partitions: int | None = None
+
+    @classmethod
+    def for_replay(cls, spark: SparkSession, data_dir: str, name: str) -> "StreamOptions":
+        """State sized by the stored table that is replayed."""
+        size = estimated_bytes(read_table(spark, data_dir, name))
+        return cls(None, max(_MIN_STATE_PARTITIONS, size // _INPUT_BYTES_PER_STATE_PARTITION))
 
 
 def read_stream(
@@ -60,14 +84,13 @@ def start(
     apply_batch: Callable[[DataFrame, Batch], None],
     *,
     output_mode: str = "append",
-    every: str | None = None,
+    options: StreamOptions = StreamOptions(),
 ) -> StreamingQuery:
     """Hand each batch to ``apply_batch``, resuming from the checkpoint in ``store``.
 
-    The job works off the input that is there and stops, or with ``every``, such as ``"5 minutes"``,
-    keeps looking for more. After a stop Spark may hand over the last batch again, under the same
-    number. If the stream has state, ``apply_batch`` must compute even a batch that it then skips,
-    because that is what saves the state.
+    After a stop Spark may hand over the last batch again, under the same number. If the stream has
+    state, ``apply_batch`` must compute even a batch that it then skips, because that is what saves
+    the state.
     """
     spark = stream.sparkSession
 
@@ -75,14 +98,14 @@ def start(
         with scratch_scope(spark):
             apply_batch(rows, Batch("stream", number))
 
-    trigger = {"processingTime": every} if every else {"availableNow": True}
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(process).outputMode(output_mode).trigger(**trigger)
-    with _state_defaults(spark):
+    with settings(spark, _state_settings(spark, options.state_partitions)):
         return writer.option("checkpointLocation", f"{store}/checkpoint").start()
 
 
 def start_upserts(
-    updates: DataFrame, store: str, table: str, key: Sequence[str], every: str | None = None
+    updates: DataFrame, store: str, table: str, key: Sequence[str], options: StreamOptions
 ) -> StreamingQuery:
     """Keep ``<store>/<table>`` equal to a streaming aggregate by merging in its changed rows."""
     stored = VersionedTable.create(updates.sparkSession, f"{store}/{table}", updates.schema)
@@ -90,11 +113,11 @@ def start_upserts(
     def apply_batch(changed: DataFrame, batch: Batch) -> None:
         stored.upsert(materialize(changed), key, batch)
 
-    return start(updates, store, apply_batch, output_mode="update", every=every)
+    return start(updates, store, apply_batch, output_mode="update", options=options)
 
 
 def start_appends(
-    rows: DataFrame, store: str, table: str, output_mode: str = "append", every: str | None = None
+    rows: DataFrame, store: str, table: str, options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:
     """Add each row that a stream emits to ``<store>/<table>``, exactly once."""
     stored = VersionedTable.create(rows.sparkSession, f"{store}/{table}", rows.schema)
@@ -105,26 +128,16 @@ def start_appends(
         else:
             stored.append(new, batch)
 
-    return start(rows, store, apply_batch, output_mode=output_mode, every=every)
+    return start(rows, store, apply_batch, output_mode=output_mode, options=options)
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings that a query copies when it starts, for those that the session leaves open.
-
-    State is never evicted, so it belongs on disk and not on the heap, and every state partition
-    costs a commit per batch, so there is one per core.
-    """
+def _state_settings(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
+    """What a query copies when it starts. State is never evicted, so by default it is on disk."""
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
+    chosen = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    if state_partitions:
+        chosen["spark.sql.shuffle.partitions"] = str(state_partitions)
+    return chosen

@@ -19,6 +19,7 @@ from tests.support import (
     assert_matches_sql,
     assert_rows,
     day,
+    listing,
     packed,
     records_of,
     stop_at_commit,
@@ -39,10 +40,10 @@ class Landing:
         table.mkdir(parents=True, exist_ok=True)
         pq.write_table(arrow_table(name, rows), table / f"{len(list(table.iterdir()))}.parquet")
 
-    def run(self, store: str = "store") -> None:
+    def run(self, store: str = "store", *more: str) -> None:
         options = [f"--tables={self.folder}/tables", f"--store={self.folder}/{store}"]
         with settings(self.spark, {"spark.sql.shuffle.partitions": "2"}):
-            assert main(["stream", self.job, *options]) == 0
+            assert main(["stream", self.job, *options, *more]) == 0
 
     def read(self, table: str, store: str = "store"):
         return VersionedTable(self.spark, f"{self.folder}/{store}/{table}").read()
@@ -147,3 +148,15 @@ def test_a_replay_takes_several_batches_in_any_time_zone(spark, odd_tables, tmp_
         assert spark.conf.getAll == before
     assert_matches_sql(loads, DAILY_LOADS, odd_tables)
     assert VersionedTable(spark, f"{tmp_path}/daily_loads").head.version >= 3
+
+
+def test_state_partitions_and_salt_are_chosen_and_do_not_follow_the_cores(spark, tmp_path):
+    site, landing = "https://site.example/", Landing(spark, tmp_path, "download_lag")
+    landing.deliver("listing_pages", [(n, site, day(0), listing("R2020Q1/")) for n in range(9)])
+    landing.deliver("release_files", [(1, f"{site}R2020Q1{FILE_NAME}", day(1), None)])
+    partitions = spark.sparkContext.defaultParallelism + 1
+    landing.run("store", f"--state-partitions={partitions}", "--visit-groups=3")
+    assert len(list(tmp_path.glob("store/checkpoint/state/0/[0-9]*"))) == partitions
+    assert_rows(landing.read("download_lags"), [(1, n, "R2020Q1", 86_400) for n in range(9)])
+    with pytest.raises(ValueError, match="3 visit groups"):
+        landing.run()

@@ -14,7 +14,7 @@ MAX_PERIODS = 40_000
 
 
 class Periods:
-    """The distinct values of a period column, in order, for use in column expressions."""
+    """The distinct release labels or months of a column, in order, for use in expressions."""
 
     def __init__(self, rows: DataFrame, period: str):
         distinct = rows.select(period).distinct()
@@ -35,18 +35,35 @@ class Periods:
         return F.get(self.array, position - 1)
 
 
+def numbered_editions(rows: DataFrame, edition: str) -> DataFrame:
+    """Each value of a 32-bit column with its ``position``, counted from 1.
+
+    Unlike release labels, editions have no form that keeps them few. They are numbered by their
+    upper and then their lower 16 bits, so no window holds more than 65,536 rows.
+    """
+    size, upper = F.size("editions"), F.shiftright(edition, 16).alias("upper")
+    return (
+        rows.groupBy(upper)
+        .agg(F.sort_array(F.collect_set(edition)).alias("editions"))
+        .withColumn("before", F.sum(size).over(Window.orderBy("upper")) - size)
+        .select("before", F.posexplode("editions").alias("offset", edition))
+        .select(edition, (F.col("before") + F.col("offset") + 1).alias("position"))
+    )
+
+
 def collapse_runs(
     rows: DataFrame,
     keys: Sequence[str],
     period: str,
     values: Sequence[str] = (),
-    *,
+    *also: Column,
     gaps_break: bool = False,
 ) -> DataFrame:
     """One row per stretch of a key's periods in which ``values`` stay the same, nulls being equal.
 
-    Adds ``run``, counted from 1, with its ``run_start``, ``run_end`` and ``run_length``. With
-    ``gaps_break``, ``period`` is a position and a skipped one also ends a run.
+    Adds ``run``, counted from 1, with its ``run_start``, ``run_end`` and ``run_length``, and
+    ``also`` other aggregates. With ``gaps_break``, ``period`` is a position and a skipped one also
+    ends a run.
     """
     in_order = Window.partitionBy(*keys).orderBy(period)
     previous = F.lag(period).over(in_order)
@@ -61,6 +78,7 @@ def collapse_runs(
             F.min(period).alias("run_start"),
             F.max(period).alias("run_end"),
             F.count("*").cast("int").alias("run_length"),
+            *also,
         )
     )
 

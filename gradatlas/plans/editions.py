@@ -4,22 +4,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradatlas.columns import EXPANSION, PLACE
+from gradatlas.operators.joins import balanced_join
 from gradatlas.operators.lookup import lookup_as_of
-from gradatlas.operators.timeline import Periods, collapse_runs
+from gradatlas.operators.timeline import collapse_runs, numbered_editions
 from gradatlas.plans.history import first_release_counts, institution_summary
 from gradatlas.plans.lookups import school_places, translations
+from gradatlas.runtime.scratch import materialize
 from gradatlas.sources.tables import read_table, read_tables
 
 
 def location_change_history(location_editions: DataFrame) -> DataFrame:
     """One row per version of each school, with the editions it held for and what had changed."""
-    editions = Periods(location_editions, "edition")
+    editions = materialize(numbered_editions(location_editions, "edition"))
     listed = school_places(location_editions, "edition")
     versions = collapse_runs(
-        listed.withColumn("position", editions.position("edition")),
+        balanced_join(listed, editions, ["edition"], costly_rows=True),
         ["unitid"],
         "position",
         PLACE,
+        F.min("edition").alias("first_edition"),
+        F.max("edition").alias("last_edition"),
         gaps_break=True,
     )
     in_order = Window.partitionBy("unitid").orderBy("run")
@@ -31,11 +35,11 @@ def location_change_history(location_editions: DataFrame) -> DataFrame:
     )
     return versions.select(
         "unitid",
-        editions.at(F.col("run_start")).alias("first_edition"),
-        editions.at(F.col("run_end")).alias("last_edition"),
+        "first_edition",
+        "last_edition",
         *PLACE,
         change.alias("change"),
-        (F.col("run_end") == len(editions)).alias("is_current"),
+        (F.col("run_end") == editions.count()).alias("is_current"),
     ).withColumnRenamed("st", "stfip")
 
 

@@ -93,28 +93,33 @@ def count_trend_forecast(counts: DataFrame) -> DataFrame:
 
 
 def first_count_drift(history: DataFrame) -> DataFrame:
-    """The graduates that each series joined with, which the map keeps, against its newest count."""
+    """The graduates that each series joined with, which the map keeps, against its newest count.
+
+    Every series with a first count has a row. The newest count is that of its last release as
+    published, also if that is its first. As on the map, a zero means "withheld": the drift is then
+    null, as it is if either count is missing.
+    """
     counts = reusable(graduate_count_history(history).where(all_present(SERIES)))
-    firsts = PER_SERIES.summary(counts).select(
-        *SERIES,
-        F.col("vintage").alias("first_vintage"),
-        F.col("kept_total").try_cast("bigint").alias("first_count"),
+    firsts = (
+        PER_SERIES.summary(counts)
+        .where(F.col("kept_rows") > 0)
+        .select(
+            *SERIES,
+            F.col("vintage").alias("first_vintage"),
+            F.col("kept_total").try_cast("bigint").alias("first_count"),
+        )
     )
     latest = (
         counts.groupBy(*SERIES, "vintage")
         .agg(exact_sum("grad_count").alias("graduates"))
-        .where(F.col("graduates") != 0)
         .groupBy(*SERIES)
         .agg(
             F.max("vintage").alias("latest_vintage"),
             F.max_by("graduates", "vintage").alias("latest_count"),
         )
     )
-    return (
-        firsts.join(latest, SERIES)
-        .where(F.col("latest_vintage") > F.col("first_vintage"))
-        .withColumn("drift", F.try_subtract("latest_count", "first_count"))
-    )
+    drift = F.try_subtract(F.nullifzero("latest_count"), "first_count")
+    return firsts.join(latest, SERIES, "left").withColumn("drift", drift)
 
 
 def _without_noise(figure: Column) -> Column:

@@ -52,13 +52,13 @@ WITH {FIRSTS},
 joined AS (
     SELECT institution, degree_level, vintage AS first_vintage,
            try_cast(sum(grad_count) AS BIGINT) AS first_count
-    FROM firsts GROUP BY ALL
+    FROM firsts WHERE institution IS NOT NULL AND degree_level IS NOT NULL GROUP BY ALL
 ),
 latest AS (
     SELECT institution, degree_level, vintage AS latest_vintage,
            try_cast(sum(grad_count) AS BIGINT) AS latest_count
-    FROM counts GROUP BY institution, degree_level, vintage HAVING latest_count <> 0
+    FROM counts GROUP BY institution, degree_level, vintage
     QUALIFY vintage = max(vintage) OVER (PARTITION BY institution, degree_level)
 )
-SELECT *, try_cast(latest_count::HUGEINT - first_count AS BIGINT) AS drift
-FROM joined JOIN latest USING (institution, degree_level) WHERE latest_vintage > first_vintage"""
+SELECT *, try_cast(nullif(latest_count, 0)::HUGEINT - first_count AS BIGINT) AS drift
+FROM joined LEFT JOIN latest USING (institution, degree_level)"""

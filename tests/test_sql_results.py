@@ -9,7 +9,7 @@ import pytest
 from gradatlas.jobs import all_jobs
 from gradatlas.plans import expansion_sql
 from gradatlas.streaming import loads_sql
-from tests.support import assert_matches_sql, total_row, write_tables
+from tests.support import assert_matches_sql, assert_rows, total_row, write_tables
 
 JOBS = all_jobs()
 
@@ -48,3 +48,15 @@ def test_a_diff_over_more_releases_than_one_mask_holds(spark, tmp_path):
     ]
     tables = write_tables(tmp_path, release_rows=rows)
     assert_matches_sql(JOBS["release_diff"](spark, tables), STATEMENTS["release_diff"], tables)
+
+
+def test_every_series_with_a_first_count_has_a_drift(spark, tmp_path):
+    series = {"once": [4], "grown": [0, 5, 9], "withheld": [4, 6, 0], "never": [0, 0]}
+    rows = [
+        total_row(f"R202{year}Q1", name, "05", count)
+        for name, counts in series.items()
+        for year, count in enumerate(counts)
+    ]
+    drift = JOBS["first_count_drift"](spark, write_tables(tmp_path, release_rows=rows))
+    expected = [("once", 4, 4, 0), ("grown", 5, 9, 4), ("withheld", 4, 0, None)]
+    assert_rows(drift.select("institution", "first_count", "latest_count", "drift"), expected)

@@ -1,6 +1,14 @@
+from itertools import count
+
 import pytest
 
-from gradatlas.operators.timeline import MAX_PERIODS, Periods, collapse_runs, running_totals
+from gradatlas.operators.timeline import (
+    MAX_PERIODS,
+    Periods,
+    collapse_runs,
+    numbered_editions,
+    running_totals,
+)
 from tests.support import assert_rows, frame
 
 COLUMNS = "key string, period int, n bigint"
@@ -29,3 +37,10 @@ def test_totals_are_carried_through_the_periods_without_rows(spark, from_start):
 def test_a_column_with_too_many_values_is_no_period(spark):
     with pytest.raises(ValueError, match="cannot be a period"):
         Periods(spark.range(MAX_PERIODS + 1), "id")
+
+
+def test_editions_are_numbered_however_many_there_are(spark):
+    editions = range(-(2**31), 2**31, 80_021)
+    rows = frame(spark, "edition int", [(edition,) for edition in [*editions, *editions[:9]]])
+    assert len(editions) > MAX_PERIODS
+    assert_rows(numbered_editions(rows, "edition"), zip(editions, count(1)))

@@ -5,8 +5,6 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LONGEST_TYPED_WORD = 40
-
 
 def named(column: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
@@ -40,16 +38,18 @@ def words(text: Column | str) -> Column:
     return F.array_remove(F.array_distinct(F.split(F.coalesce(text, F.lit("")), " ")), "")
 
 
-def typo_variants(word: str) -> Column:
-    """The word, and the word without each of its letters. Two words one slip apart share a variant.
+def typo_variants(word: Column | str) -> Column:
+    """The front and back halves of a word of any length. Two words one slip apart share a variant.
 
-    A run of letters too long to have been typed is only itself.
+    The halves leave out the middle letter, so that even two swapped letters damage only one. They
+    are cut for the word's own length and for one more, where it meets a word with an extra letter.
     """
-    length = F.length(word)
-    return F.transform(
-        F.sequence(F.when(length > _LONGEST_TYPED_WORD, length).otherwise(0), length),
-        lambda place: F.concat(F.left(word, place), F.substr(word, place + 2)),
-    )
+    halves = []
+    for length in (F.length(word), F.length(word) + 1):
+        front = F.shiftright(length, 1)
+        halves.append(F.concat(F.left(word, front), F.lit("*")))
+        halves.append(F.concat(F.lit("*"), F.right(word, length - front - 1)))
+    return F.array_distinct(F.array(*halves))
 
 
 def overlap(left: Column, right: Column) -> Column:

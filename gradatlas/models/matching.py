@@ -1,9 +1,9 @@
 """Learning from the crosswalk's surest matches to propose a school for the entries without one.
 
 Both registries are reduced to *profiles*, their different combinations of folded name and address.
-A school is filed under its town and the rarest word of its name, and an entry is compared with all
-the schools that its own words lead to. A word like "college" is hardly ever the rarest, so the
-number of comparisons does not grow with the size of the town.
+An entry whose profile is a school's needs no search. The others are compared with all schools of
+their postal code, of their city, and of their name in their state. A crowded block is split by each
+further key, so the number of comparisons does not grow with the size of a town or a chain.
 """
 
 from functools import partial
@@ -32,6 +32,9 @@ from gradatlas.sources.tables import read_tables
 # The crosswalk's source code for the matches that the model may learn from.
 SUREST_SOURCE = "1"
 
+# A block of more school profiles than this is split.
+CROWD = 32
+
 
 def known_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     """Each opeid with its ``known_unitid``, if that is a listed school, and its ``role``."""
@@ -66,33 +69,26 @@ def school_profiles(locations: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(entries: DataFrame, schools: DataFrame) -> DataFrame:
-    """Each ``entry`` with the schools worth comparing it to. Both inputs are read more than once.
+    """Each ``entry`` with the schools worth comparing it to, once for every key that they share.
 
-    Besides those that its words lead to, it meets the first and the last school of its city. They
-    show the model what a wrong neighbour looks like, and in a small town they are all there is.
+    Both inputs are read more than once.
     """
-    school_words = schools.withColumn("word", F.explode(words("school.name")))
-    frequencies = school_words.groupBy("word").count()
-    filed = (
-        balanced_join(school_words, frequencies, ["word"])
-        .groupBy("school", "unitid")
-        .agg(F.min_by("word", F.struct("count", "word")).alias("word"))
-    )
-    profiles = use_all_cores(entries.select("entry").distinct())
-    sought = profiles.withColumn("word", F.explode(words("entry.name")))
-    by_word = balanced_join(
-        _clues(sought, "entry"), _clues(filed, "school"), ["clue"], costly_rows=True
-    )
+    same = schools.withColumn("entry", F.col("school"))
+    profiles = materialize(entries.select("entry").distinct().join(same, "entry", "left"))
+    is_open = F.col("unitid").isNull()
+    asking = _in_blocks(use_all_cores(profiles.where(is_open).select("entry")), "entry")
 
-    town, listed = ["stfip", "city"], F.struct("school", "unitid")
-    ends = (
-        schools.groupBy(*(f"school.{part}" for part in town))
-        .agg(F.array(F.min(listed), F.max(listed)).alias("ends"))
-        .select(*town, F.inline("ends"))
-    )
-    by_town = balanced_join(profiles.select("entry", "entry.stfip", "entry.city"), ends, town)
-    pair = ["entry", "school", "unitid"]
-    return by_word.select(pair).unionByName(by_town.select(pair)).distinct()
+    blocks = materialize(_with_crowding(_in_blocks(schools, "school")))
+    split = _in_parts(blocks.where("is_crowded"), "school").drop("is_crowded", "word_key")
+    parts = materialize(_with_crowding(split))
+    # The halves of a word are sought only where no school has the word itself.
+    known = parts.select(F.col("key").alias("word_key")).distinct()
+    narrowed = balanced_join(_in_parts(asking, "entry"), known, ["word_key"], "left_anti")
+
+    filed = blocks.unionByName(parts).where(~F.col("is_crowded"))
+    sought = materialize(asking.unionByName(narrowed.drop("word_key")))
+    met = balanced_join(sought, filed, ["key"]).select(profiles.columns)
+    return profiles.where(~is_open).unionByName(met)
 
 
 def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
@@ -107,7 +103,7 @@ def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
     features = _features(F.col("entry"), F.col("school"))
-    pairs = use_all_cores(materialize(candidate_pairs(entries, schools)))
+    pairs = use_all_cores(materialize(candidate_pairs(entries, schools).distinct()))
     compared = pairs.withColumns(features).drop("school")
     labelled = balanced_join(entries, known, ["opeid"])
     candidates = materialize(balanced_join(labelled, compared, ["entry"]).drop("entry"))
@@ -140,16 +136,47 @@ def _profile(name: str) -> Column:
     return F.struct(*(blank_as_null(fold(column)).alias(part) for part, column in parts.items()))
 
 
-def _clues(worded: DataFrame, side: str) -> DataFrame:
-    """One ``clue`` for each spelling of the ``word`` in the profile's city and postal code."""
+def _in_blocks(profiles: DataFrame, side: str) -> DataFrame:
+    """One row for the ``key`` of each of a profile's blocks."""
     profile = F.col(side)
-    towns = F.array_compact(F.array(profile.zip, profile.city))
-    return (
-        worded.withColumn("word", F.explode(typo_variants("word")))
-        .withColumn("town", F.explode(towns))
-        .withColumn("clue", F.xxhash64("town", "word"))
-        .drop("town", "word")
-    )
+    keys = [
+        _key(F.lit("zip"), profile.zip),
+        *(_key(F.xxhash64(F.lit(part), profile.stfip), profile[part]) for part in ("city", "name")),
+    ]
+    return profiles.withColumn("key", F.explode(F.array_compact(F.array(*keys))))
+
+
+def _in_parts(blocks: DataFrame, side: str) -> DataFrame:
+    """One row for the ``key`` of each part that a block is split into.
+
+    The parts go by the other fields, by each word, and by its halves, which survive a typo and name
+    their word in ``word_key``. A word that is itself crowded is split by the word after it, and at
+    the finest by the whole name.
+    """
+    profile, block = F.col(side), F.col("key")
+
+    def parts(values: Column, word: Column) -> Column:
+        word_key = _key(block, word).alias("word_key")
+        return F.transform(values, lambda part: F.struct(_key(block, part).alias("key"), word_key))
+
+    single = words(profile["name"])
+    following = F.slice(single, 2, F.size(single))
+    pairs = F.zip_with(single, following, lambda first, second: F.concat(first, F.lit(" "), second))
+    whole = F.concat(F.array(profile["name"], profile.zip, profile.city), single, pairs)
+    halves = F.flatten(F.transform(single, lambda word: parts(typo_variants(word), word)))
+    keys = F.concat(parts(F.array_compact(whole), F.lit(None).cast("string")), halves)
+    return blocks.select(*blocks.drop("key").columns, F.inline(F.array_distinct(keys)))
+
+
+def _key(within: Column, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.xxhash64(within, value))
+
+
+def _with_crowding(keyed: DataFrame) -> DataFrame:
+    """Add whether a row's ``key`` is shared by more than ``CROWD`` schools."""
+    sizes = keyed.groupBy("key").agg((F.count("*") > CROWD).alias("is_crowded"))
+    crowded = materialize(sizes.where("is_crowded"))
+    return balanced_join(keyed, crowded, ["key"], "left").fillna({"is_crowded": False})
 
 
 def _features(entry: Column, school: Column) -> dict[str, Column]:

@@ -5,29 +5,37 @@ is cut into chunks. An edit damages one chunk at most, so of any k + 1 chunks on
 and stands in the other text at nearly the same place (Qin et al., "Efficient exact edit similarity
 query processing with the asymmetric signature scheme", 2011).
 
-The rare chunks are looked up first. What they find lowers the number of edits that a better match
-can have, and with it the number of chunks to try, so that most common chunks are never looked up.
+Rare chunks are looked up first, long ones for close matches and short ones for the others. What
+they find lowers the number of edits that a better match can have, and with it the number of chunks
+to try. A query that would still need very common chunks is not joined on them. It visits packs of
+the targets with a fitting length instead and keeps only the best of each, so its pairs never become
+rows.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gradatlas.functions.values import bind
 from gradatlas.operators.joins import balanced_join
-from gradatlas.runtime.scratch import materialize
+from gradatlas.runtime.scratch import materialize, materialize_result, release
 from gradatlas.runtime.sizing import use_all_cores
 
 MIN_SIMILARITY = 0.8
 
-# A text of n characters can be n // 4 edits from a similar one, and has n // 4 + 1 such chunks.
-_CHUNK = 4
+# A text of n characters can be n // 4 edits from a similar one, and has n // 4 + 1 short chunks.
+_CHUNK_WIDTHS = [4, 12]
 
 # The first pass takes the chunks that occur up to this often; each later one reaches further.
-RARE_CHUNK = 256
+RARE_CHUNK = 32
 _REACH_GROWTH = 16
 
+# Meeting a target in a chunk costs about this many times as much as meeting it in a pack.
+_LOOKUP_COST = 4
+_TARGETS_PER_PACK = 1024
+
 # Three 64-bit words count the letters of a text in unary: nine letters each, up to seven times.
 _LETTER_GROUPS = [f"{ascii_lowercase} "[start : start + 9] for start in (0, 9, 18)]
 _LETTER_BITS = 7
@@ -48,20 +56,30 @@ def most_similar(
     without similarities below ``MIN_SIMILARITY``.
     """
     asked, signature = [*block, "query"], [*block, "piece"]
-    texts = use_all_cores(materialize(_distinct_targets(targets, block, count)))
-    pieces = _with_pieces(texts, "target", step=1)
-    chunks = materialize(_ranked_chunks(queries, pieces, block))
-
-    best, reach = None, rare_chunk
-    while True:
-        is_due = F.col("occurrences") <= reach
-        found = _verified(balanced_join(pieces, chunks.where(is_due), signature), asked)
-        found = found if best is None else found.unionByName(best.drop("place"))
-        best = materialize(best_ids(found, asked, count))
-        chunks = _still_needed(chunks.where(~is_due), best.where(F.col("place") == count), asked)
-        if chunks.isEmpty():
-            return best
-        chunks, reach = materialize(chunks), reach * _REACH_GROWTH
+
+    def search() -> DataFrame:
+        texts = materialize(_distinct_targets(targets, block, count))
+        pieces = _with_pieces(use_all_cores(texts), "target", step=F.lit(1)).drop("width")
+        chunks = materialize(_ranked_chunks(queries, pieces, block))
+
+        best, reach = None, rare_chunk
+        while True:
+            is_due = F.col("looks_up") & (F.col("occurrences") <= reach)
+            found = _verified(balanced_join(pieces, chunks.where(is_due), signature), asked)
+            found = found if best is None else found.unionByName(best.drop("place"))
+            spent = [table for table in (best, chunks) if table is not None]
+            best = materialize(best_ids(found, asked, count))
+            last_places = best.where(F.col("place") == count)
+            chunks = materialize(_still_needed(chunks.where(~is_due), last_places, asked))
+            release(*spent)
+            if chunks.isEmpty():
+                return best
+            if chunks.where("looks_up").isEmpty():
+                rest = _best_of_packs(_pack_visits(chunks, texts, block), asked, count)
+                return best_ids(rest.unionByName(best.drop("place")), asked, count)
+            reach *= _REACH_GROWTH
+
+    return materialize_result(queries.sparkSession, search)
 
 
 def best_ids(matches: DataFrame, per: Sequence[str], count: int) -> DataFrame:
@@ -89,22 +107,29 @@ def _distinct_targets(targets: DataFrame, block: Sequence[str], count: int) -> D
     )
 
 
-def _with_pieces(texts: DataFrame, text: str, step: int) -> DataFrame:
-    """One row per ``piece`` that starts every ``step`` characters, up to one past the end."""
-    starts = F.sequence(F.lit(1), F.col(f"{text}_length") + 1, F.lit(step))
-    return texts.withColumn(f"{text}_start", F.explode(starts)).withColumn(
-        "piece", F.rpad(F.substring(text, F.col(f"{text}_start"), _CHUNK), _CHUNK, " ")
+def _with_pieces(texts: DataFrame, text: str, step: Column) -> DataFrame:
+    """For each ``width``, a ``piece`` every ``step`` characters up to one past the end.
+
+    Every text also has the empty piece, which stands for the matches that no other piece leads to.
+    """
+    start, width = F.col(f"{text}_start"), F.col("width")
+    starts = F.array_append(F.sequence(F.lit(1), F.col(f"{text}_length") + 1, step), 0)
+    piece = F.rpad(F.substring(text, start, width), F.when(start > 0, width).otherwise(0), " ")
+    return (
+        texts.withColumn("width", F.explode(F.lit(_CHUNK_WIDTHS)))
+        .withColumn(f"{text}_start", F.explode(starts))
+        .withColumn("piece", piece)
     )
 
 
 def _ranked_chunks(queries: DataFrame, pieces: DataFrame, block: Sequence[str]) -> DataFrame:
     """The chunks that occur among the targets, each with the number of ``rarer`` ones before it."""
-    signature = [*block, "piece"]
+    signature, is_empty = [*block, "piece"], F.col("piece") == ""
     chunks = (
         queries.select(*block, "query")
         .distinct()
         .withColumns({**_measures("query"), "bar": F.lit(MIN_SIMILARITY)})
-        .transform(_with_pieces, "query", step=_CHUNK)
+        .transform(_with_pieces, "query", step=F.col("width"))
     )
     sought = materialize(chunks.select(*signature).distinct())
     occurrences = (
@@ -112,23 +137,35 @@ def _ranked_chunks(queries: DataFrame, pieces: DataFrame, block: Sequence[str])
         .groupBy(*signature)
         .agg(F.count("*").alias("occurrences"))
     )
-    rarest_first = Window.partitionBy(*block, "query").orderBy("occurrences", "query_start")
+    of_width = Window.partitionBy(*block, "query", "width")
+    rarest_first = of_width.orderBy(is_empty, "occurrences", "query_start")
+    block_size = F.max(F.when(is_empty, F.col("occurrences"))).over(of_width) / len(_CHUNK_WIDTHS)
     return (
-        balanced_join(chunks, occurrences, signature, "left", costly_rows=True)
+        balanced_join(chunks, materialize(occurrences), signature, "left", costly_rows=True)
         .withColumn("rarer", F.row_number().over(rarest_first) - 1)
+        .withColumns({"block_size": block_size, "looks_up": ~is_empty})
         .where(F.col("occurrences").isNotNull())
     )
 
 
 def _still_needed(chunks: DataFrame, last_places: DataFrame, asked: Sequence[str]) -> DataFrame:
-    """Raise each query's ``bar`` to its last place, and drop the chunks that become needless."""
+    """Raise each query's ``bar`` to its last place, and drop the chunks that become needless.
+
+    A query is finished once it needs no more chunks of either width. Otherwise it ``looks_up``
+    those of the cheaper width, unless visiting the packs costs less.
+    """
     bars = last_places.select(*asked, "similarity")
-    bar = F.col("bar")
+    bar, cost, query = F.col("bar"), F.col("cost"), Window.partitionBy(*asked)
+    is_cheaper = F.col("width") == F.min(F.struct("cost", "width")).over(query)["width"]
     return (
         chunks.join(bars, list(asked), "left")
         .withColumn("bar", F.coalesce("similarity", bar))
         .where(F.col("rarer") <= _edits_allowed(F.col("query_length") / bar))
-        .drop("similarity")
+        .withColumn("is_open", F.min("width").over(query) < F.max("width").over(query))
+        .where("is_open")
+        .withColumn("cost", F.sum("occurrences").over(Window.partitionBy(*asked, "width")))
+        .withColumn("looks_up", is_cheaper & (cost * _LOOKUP_COST <= F.col("block_size")))
+        .select(chunks.columns)
     )
 
 
@@ -137,12 +174,7 @@ def _verified(meetings: DataFrame, asked: Sequence[str]) -> DataFrame:
     longer = F.greatest("query_length", "target_length")
     shift = F.col("target_start") - F.col("query_start")
     growth = F.col("target_length") - F.col("query_length")
-    fewest_edits = F.greatest(
-        "rarer",
-        F.abs(shift) + F.abs(growth - shift),
-        _surplus_letters("query", "target"),
-        _surplus_letters("target", "query"),
-    )
+    fewest_edits = F.greatest("rarer", F.abs(shift) + F.abs(growth - shift), _letter_edits(F.col))
     edits = F.call_function("levenshtein", "query", "target", "allowed")
     return (
         meetings.where(fewest_edits <= _edits_allowed(longer))
@@ -155,6 +187,54 @@ def _verified(meetings: DataFrame, asked: Sequence[str]) -> DataFrame:
     )
 
 
+def _pack_visits(chunks: DataFrame, texts: DataFrame, block: Sequence[str]) -> DataFrame:
+    """Each query of ``chunks`` with every pack of ``targets`` whose length allows its ``bar``."""
+    shelf, length, bar = [*block, "target_length"], F.col("query_length"), F.col("bar")
+    fitting = F.sequence(length - _edits_allowed(length), length + _edits_allowed(length / bar))
+    visits = (
+        chunks.select(*block, "query", *_measures("query"), bar)
+        .distinct()
+        .withColumn("target_length", F.explode(fitting))
+    )
+    shelves = materialize(
+        texts.groupBy(*shelf)
+        .agg(F.ceil(F.count("*") / _TARGETS_PER_PACK).alias("packs"))
+        .join(visits.select(*shelf).distinct(), shelf)
+    )
+    packs = (
+        balanced_join(texts, shelves, shelf)
+        .groupBy(*shelf, F.pmod(F.xxhash64("target"), F.col("packs")).alias("pack"))
+        .agg(F.collect_list(F.struct("target", "ids", *_measures("target"))).alias("targets"))
+    )
+    visits = balanced_join(visits, shelves, shelf).withColumn(
+        "pack", F.explode(F.sequence(F.lit(0), F.col("packs") - 1))
+    )
+    return balanced_join(use_all_cores(materialize(visits)), materialize(packs), [*shelf, "pack"])
+
+
+def _best_of_packs(visits: DataFrame, asked: Sequence[str], count: int) -> DataFrame:
+    """Like ``_verified``, but within each row, of which only the best ``count`` ids come out."""
+    longer = F.greatest("query_length", "target_length")
+    allowed = _edits_allowed(longer)
+
+    def matches(target: Column) -> Column:
+        def per_id(edits: Column) -> Column:
+            ids = F.filter(target["ids"], lambda _: edits >= 0)
+            return F.transform(ids, lambda each: F.struct(edits.alias("edits"), each.alias("id")))
+
+        return bind(F.call_function("levenshtein", "query", target["target"], allowed), per_id)
+
+    def best(ranked: Column) -> Column:
+        first_ids = F.slice(F.array_distinct(ranked["id"]), 1, count)
+        places = F.transform(first_ids, lambda each: F.array_position(ranked["id"], each))
+        return F.transform(places, lambda place: F.element_at(ranked, place.cast("int")))
+
+    near = F.filter("targets", lambda target: _letter_edits(target.getField) <= allowed)
+    ranked = F.sort_array(F.flatten(F.transform(near, matches)))
+    found = visits.select(*asked, longer.alias("longer"), F.inline(bind(ranked, best)))
+    return found.select(*asked, "id", (1 - F.col("edits") / F.col("longer")).alias("similarity"))
+
+
 def _edits_allowed(longer: Column) -> Column:
     return (longer * (1 - F.col("bar")) + _ROUNDING_SLACK).cast("int")
 
@@ -173,7 +253,12 @@ def _measures(text: str) -> dict[str, Column]:
     return measures
 
 
-def _surplus_letters(text: str, other: str) -> Column:
+def _letter_edits(of_target: Callable[[str], Column]) -> Column:
     """The letters that one text has beyond the other's. Each of them takes an edit."""
-    groups = range(len(_LETTER_GROUPS))
-    return sum(F.expr(f"bit_count({text}_letters_{n} & ~{other}_letters_{n})") for n in groups)
+    pairs = [
+        (F.col(f"query_letters_{number}"), of_target(f"target_letters_{number}"))
+        for number in range(len(_LETTER_GROUPS))
+    ]
+    ours = sum(F.bit_count(query.bitwiseAND(F.bitwise_not(target))) for query, target in pairs)
+    theirs = sum(F.bit_count(target.bitwiseAND(F.bitwise_not(query))) for query, target in pairs)
+    return F.greatest(ours, theirs)

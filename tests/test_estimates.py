@@ -4,7 +4,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gradatlas.models.matching import propose_matches, run_crosswalk_match_model
+from gradatlas.models.matching import (
+    candidate_pairs,
+    entry_profiles,
+    propose_matches,
+    run_crosswalk_match_model,
+    school_profiles,
+)
 from gradatlas.models.missing_counts import predict_year_ten, run_missing_count_model
 from gradatlas.models.propensity import run_join_propensity_model
 from gradatlas.models.regions import partner_regions
@@ -127,6 +133,30 @@ def test_matches_ignore_case_and_padding(spark, small_tables, as_if_large):
     assert_rows(propose_matches(shouted, locations), tuples(propose_matches(crosswalk, locations)))
 
 
+def crowded_town(spark, size):
+    """Candidates in a city with a chain of ``size`` campuses and as many schools at one address."""
+    town, long_word = {"city": "Alder", "stfip": "01"}, "llanfair" * 8
+    cases = [("Acme Colege", "Acme College", f"z{n}") for n in range(size)]
+    cases += [(f"S{n:05d}x Comm College", f"S{n:05d}x College", "main") for n in range(size)]
+    cases += [("Old Name", "Wholly New", "z7"), (f"x{long_word}", long_word, "main")]
+    entries = [town | {"opeid": "1", "instname": name, "zip": code} for name, _, code in cases]
+    schools = [
+        town | {"unitid": f"{name} at {code}", "name": name, "zip": code} for _, name, code in cases
+    ]
+    pairs = candidate_pairs(
+        entry_profiles(frame(spark, "crosswalk", entries)),
+        school_profiles(frame(spark, "school_locations", schools)),
+    )
+    found = tuples(pairs.select("entry.name", "entry.zip", "unitid"))
+    assert {(old.lower(), code, f"{new} at {code}") for old, new, code in cases} <= set(found)
+    return len(found)
+
+
+def test_true_schools_are_candidates_in_a_crowded_town_and_pairs_grow_linearly(spark):
+    few, many = crowded_town(spark, 250), crowded_town(spark, 1000)
+    assert many < 5 * few and many < 50 * 2000
+
+
 def test_partners_score_higher_than_other_schools(spark, data_dir, tables):
     result = run_join_propensity_model(spark, data_dir)
     assert_matches_sql(result.select("unitid", "is_partner"), PARTNER_SCHOOLS, data_dir)

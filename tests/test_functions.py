@@ -117,8 +117,18 @@ def test_folding_keeps_ascii_letters_and_digits(spark):
     check(spark, fold, {" St. Mary's  #2 ": "st mary s 2", "École": "cole", kelvin: "", None: None})
 
 
-def test_typo_variants_leave_out_one_letter_each(spark):
-    check(spark, typo_variants, {"elm": ("lm", "em", "el", "elm"), "x" * 99: ("x" * 99,)})
+def test_words_one_slip_apart_share_a_variant_at_any_length(spark):
+    slips = []
+    for length in (2, 3, 8, 41, 200):
+        word = "".join(chr(ord("a") + n * n % 23) for n in range(length))
+        for n in range(length):
+            head, letter, tail = word[:n], word[n], word[n + 1 :]
+            typed = [tail, "z" + tail, "z" + letter + tail, tail[:1] + letter + tail[1:]]
+            slips += [(word, head + rest) for rest in typed]
+    ours, theirs = typo_variants("a"), typo_variants("b")
+    pairs = frame(spark, "a string, b string", slips)
+    assert_rows(pairs.where(~F.arrays_overlap(ours, theirs) | (F.size(ours) > 4)), [])
+    check(spark, typo_variants, {"college": ("col*", "*ege", "coll*")})
 
 
 def test_a_column_is_found_by_any_name(spark):

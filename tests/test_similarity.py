@@ -1,11 +1,15 @@
+from itertools import count, repeat
 from random import Random
+from string import ascii_lowercase
+from unittest import mock
 
 import duckdb
 import pytest
 
+from gradatlas.operators import similarity
 from gradatlas.operators.similarity import RARE_CHUNK, most_similar
 from gradatlas.runtime.session import settings
-from tests.support import arrow_table, assert_rows
+from tests.support import arrow_table, assert_rows, frame
 
 EVERY_PAIR = """
 SELECT block, query, row_number() OVER (PARTITION BY block, query ORDER BY best DESC, id) AS place,
@@ -49,3 +53,30 @@ def test_the_search_finds_what_trying_every_pair_finds(spark, count, rare_chunk,
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
         inputs = map(spark.createDataFrame, (queries, targets))
         assert_rows(most_similar(*inputs, ["block"], count, rare_chunk), expected)
+
+
+def test_the_joined_rows_of_a_crowded_town_grow_about_linearly(spark):
+    def joined_rows(schools):
+        random = Random(schools)
+        names = [
+            "".join(random.choices(ascii_lowercase, k=random.randint(6, 10))) + " community college"
+            for _ in range(schools)
+        ]
+        queries = frame(spark, "block int, query string", [(1, "x" + name[1:]) for name in names])
+        targets = frame(spark, "block int, target string, id int", zip(repeat(1), names, count()))
+        rows = []
+
+        def counting(verify):
+            return lambda joined, *rest: rows.append(joined.count()) or verify(joined, *rest)
+
+        with mock.patch.multiple(
+            similarity,
+            _verified=counting(similarity._verified),
+            _best_of_packs=counting(similarity._best_of_packs),
+        ):
+            found = most_similar(queries, targets, ["block"], 3)
+        assert found.where("place = 1 and similarity > 0.95").count() == queries.distinct().count()
+        return sum(rows)
+
+    few, many = joined_rows(600), joined_rows(2400)
+    assert many < 5 * few and many < 30 * 2400

@@ -45,6 +45,24 @@ def release_manifest(visits: DataFrame, template: str = FILE_TEMPLATE) -> DataFr
     return releases.withColumn("file_url", release_url("site", "vintage", template))
 
 
+def no_longer_listed(visits: DataFrame) -> DataFrame:
+    """The releases that a site once listed and its newest readable page does not.
+
+    That page counts even without any link. ``visits`` are read twice.
+    """
+    newest = F.max(F.struct("fetched_at", "page_id", "vintages")).alias("newest")
+    current = visits.where(F.col("error").isNull()).groupBy("site").agg(newest)
+    return (
+        sightings(visits)
+        .groupBy(*RELEASE)
+        .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
+        .join(current, "site")
+        .where(~F.array_contains("newest.vintages", F.col("vintage")))
+        .withColumn("newest_listing", F.col("newest.fetched_at"))
+        .drop("newest")
+    )
+
+
 def discover_releases(
     pages: DataFrame, quarantine: Quarantine, template: str = FILE_TEMPLATE
 ) -> DataFrame:

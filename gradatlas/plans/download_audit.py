@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gradatlas.functions.labels import release_url
 from gradatlas.operators.joins import balanced_join
-from gradatlas.plans.discovery import RELEASE, read_visits, release_manifest, sightings
+from gradatlas.plans.discovery import RELEASE, no_longer_listed, read_visits, release_manifest
+from gradatlas.plans.file_records import contents_of
 from gradatlas.plans.release_load import RECENCY, RELEASE_INPUTS, choose_files
 from gradatlas.runtime.scratch import materialize
 from gradatlas.sources.csv_payloads import with_checks
-from gradatlas.sources.tables import read_table, read_tables
+from gradatlas.sources.tables import read_tables
 
 
 def release_headers(pages: DataFrame, files: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def manifest_reconciliation(pages: DataFrame, files: DataFrame) -> DataFrame:
     """One row per address that was listed or fetched, with the state of its downloads."""
     good = F.col("status") == "ok"
     fetched = (
-        with_checks(files)
+        with_checks(files, digest=True)
         .groupBy("url")
         .agg(
             F.count("*").alias("fetches"),
@@ -92,17 +94,19 @@ def manifest_reconciliation(pages: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def withdrawn_releases(pages: DataFrame) -> DataFrame:
-    """The releases that a site once listed and that its newest listing no longer shows.
+def withdrawn_releases(pages: DataFrame, files: DataFrame) -> DataFrame:
+    """The releases that are ``no_longer_listed``, each with the ``file_id`` that a load takes.
 
-    A visit that found no release at all, such as one during maintenance, says nothing either way.
+    Only their own downloads are unpacked. A release without a usable one was never loaded.
     """
-    seen = sightings(read_visits(pages)).groupBy(*RELEASE).agg(
-        F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen")
-    )
-    newest_listing = F.max("last_seen").over(Window.partitionBy("site"))
-    return seen.withColumn("newest_listing", newest_listing).where(
-        F.col("last_seen") < F.col("newest_listing")
+    withdrawn = materialize(no_longer_listed(materialize(read_visits(pages))))
+    addresses = withdrawn.withColumn("url", release_url("site", "vintage"))
+    downloads = materialize(balanced_join(files.drop("content"), addresses, ["url"]))
+    return (
+        with_checks(contents_of(files, downloads))
+        .where(F.col("status") == "ok")
+        .groupBy(*withdrawn.columns)
+        .agg(F.max_by("file_id", F.struct(*RECENCY)).alias("file_id"))
     )
 
 
@@ -123,4 +127,4 @@ def run_manifest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 
 def run_withdrawn_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the releases that are still loaded although their site has taken them down."""
-    return withdrawn_releases(read_table(spark, data_dir, "listing_pages"))
+    return withdrawn_releases(*read_tables(spark, data_dir, *RELEASE_INPUTS))

@@ -141,6 +141,11 @@ class RawInput:
             for url, label in page["releases"].items()
         }
 
+    @cached_property
+    def current_pages(self) -> dict[str, dict]:
+        in_order = sorted(self.pages, key=lambda page: (page["fetched_at"], page["page_id"]))
+        return {page["url"]: page for page in in_order if not page["error"]}
+
     @cached_property
     def newest_good(self) -> dict[str, dict]:
         return {d["url"]: d for d in self.downloads if d["file"].status == "ok"}

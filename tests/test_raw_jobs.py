@@ -8,15 +8,18 @@ from itertools import pairwise
 
 import pytest
 
+from gradatlas.columns import CELL
 from gradatlas.plans import discovery, download_audit, export, lookup_load, release_load
 from gradatlas.plans.expansion_sql import DETAILS, EXPANSION_TABLE
 from gradatlas.plans.history_sql import GRAD_COUNT, GRADUATE_COUNT_HISTORY, IS_TOTAL_ROW
 from gradatlas.plans.incremental import run_location_edition_upsert
 from gradatlas.plans.lookups_sql import SCHOOL_DIRECTORY
 from gradatlas.plans.resumable_load import run_release_load_resume
+from gradatlas.plans.retraction import run_release_retraction
+from gradatlas.sinks.versioned import VersionedTable
 from gradatlas.streaming import downloads
 from tests.by_hand import FILE_NAME, REQUIRED, RawInput
-from tests.support import assert_rows, run_sql, tuples, write_tables
+from tests.support import assert_rows, day, frame, listing, packed, run_sql, tuples, write_tables
 
 
 @pytest.fixture(scope="module", params=["tables", "odd_tables"])
@@ -142,14 +145,66 @@ def test_manifest_reconciliation(spark, raw):
 
 def test_withdrawn_releases(spark, raw):
     expected = []
-    for url, (site, vintage) in raw.manifest.items():
+    for url, release in raw.manifest.items():
         seen = [page["fetched_at"] for page in raw.pages if url in page["releases"]]
-        newest = max(p["fetched_at"] for p in raw.pages if p["url"] == site and p["releases"])
-        if max(seen) < newest:
-            expected.append((site, vintage, min(seen), max(seen), newest))
+        current = raw.current_pages[release[0]]
+        if url not in current["releases"] and release in raw.chosen:
+            loaded = raw.chosen[release]["file_id"]
+            expected.append((*release, min(seen), max(seen), current["fetched_at"], loaded))
     assert_rows(download_audit.run_withdrawn_releases(spark, raw.data_dir), expected)
 
 
+def test_a_site_that_withdraws_everything_is_found_if_anything_was_loaded(spark):
+    site = "https://site.example/"
+    pages = [listing("R2020Q1/", "R2020Q2/", "R2020Q3/"), listing("../"), "Down for maintenance"]
+    contents = {"R2020Q1": packed("a\n1\n"), "R2020Q2": b""}
+    files = [(n, site + v + FILE_NAME, day(0), c) for n, (v, c) in enumerate(contents.items())]
+    withdrawn = download_audit.withdrawn_releases(
+        frame(spark, "listing_pages", [(n, site, day(n), html) for n, html in enumerate(pages)]),
+        frame(spark, "release_files", files),
+    )
+    assert_rows(withdrawn, [(site, "R2020Q1", day(0), day(0), day(1), 0)])
+
+
+def test_release_retraction(spark, raw, loaded, tmp_path):
+    listed = {raw.manifest[url] for page in raw.current_pages.values() for url in page["releases"]}
+    history = [record for record in raw.history if (record["site"], record["vintage"]) in listed]
+    lookups = {"crosswalk": raw.lookup("crosswalk"), "school_locations": raw.lookup("locations")}
+    remaining = write_tables(tmp_path / "remaining", release_rows=history, **lookups)
+    series = f"""WITH {DETAILS}
+        SELECT opeid, degree_level, min(date_release), try_cast(sum(grad_count) AS BIGINT)
+        FROM details GROUP BY ALL"""
+    old, new = ({r[:2]: r[2:] for r in tuples(run_sql(series, t))} for t in (loaded, remaining))
+
+    def compared(key):
+        dates, sums = zip(old.get(key, (None, None)), new.get(key, (None, None)))
+        applies = [key not in new, key not in old, len({*dates}) > 1, len({*sums}) > 1, True]
+        changes = ["removed", "added", "redated", "recounted", "kept"]
+        return *key, *dates, *sums, changes[applies.index(True)]
+
+    store = tmp_path / "store"
+    assert_rows(run_release_retraction(spark, raw.data_dir, str(store)), map(compared, old | new))
+    stored = VersionedTable(spark, f"{store}/history").read().select("site", "vintage", *CELL)
+    assert_rows(stored, _fields(history, stored.columns))
+    table = VersionedTable(spark, f"{store}/expansion_table").read().drop("is_subtotal")
+    assert_rows(table, tuples(run_sql(EXPANSION_TABLE, remaining)))
+    assert_rows(export.read_export(spark, f"{store}/expansion.csv"), tuples(table.fillna("")))
+
+
+def test_lookup_file_validation_names_the_missing_columns(spark, tmp_path):
+    cases = [
+        ("crosswalk", "Source,OPEID,ipedsmatch\n1,2,3\n4,5,6\n", "ok", "", 2, 0),
+        ("crosswalk", "ipedsmatch,city\n1,2\n", "missing_column", "opeid,source", 1, 0),
+        ("locations", "unitid,name,stfip,lat\n1,a,b,c\n2\n", "ragged", "lon", 2, 1),
+        ("locations", "name,NAME\n", "repeated_column", None, None, None),
+        ("locations", None, "no_content", None, None, None),
+        ("menus", "dish\nsoup\n", "unknown_kind", None, 1, 0),
+    ]
+    tables = write_tables(tmp_path, lookup_files=[(n, *case[:2]) for n, case in enumerate(cases)])
+    expected = [(n, kind, *findings) for n, (kind, _, *findings) in enumerate(cases)]
+    assert_rows(lookup_load.run_lookup_file_validation(spark, tables), expected)
+
+
 def test_lookup_file_validation(spark, raw):
     def status(kind, file):
         if kind not in REQUIRED:

@@ -5,7 +5,14 @@ import re
 import pytest
 
 from gradatlas.jobs import all_jobs
+from gradatlas.plans import file_records
 from gradatlas.plans.expansion import read_mapped_series
+from gradatlas.runtime import scratch
+from gradatlas.runtime.session import settings
+from gradatlas.runtime.sizing import estimated_bytes
+from gradatlas.sources.csv_payloads import with_checks
+from gradatlas.sources.tables import read_table
+from tests.support import assert_rows, tuples
 
 LAZY_JOBS = [
     "count_outliers",
@@ -16,6 +23,7 @@ LAZY_JOBS = [
     "join_cohort_retention",
     "map_tile_pyramid",
     "nearest_partner",
+    "program_earnings_benchmark",
     "release_diff",
     "state_coverage_growth",
     "unmatched_name_candidates",
@@ -60,7 +68,40 @@ def test_pages_and_files_are_read_once_each(spark, small_tables, plan_of):
     assert plan.count("ArrowEvalPython") == 2
 
 
+@pytest.fixture
+def written_plans(plan_of, monkeypatch):
+    """The plans of all frames that are materialized during a test."""
+    plans, write = [], scratch._write
+
+    def recording(frame, scope):
+        plans.append(plan_of(frame))
+        return write(frame, scope)
+
+    monkeypatch.setattr(scratch, "_write", recording)
+    return plans
+
+
 @pytest.mark.parametrize("name", LAZY_JOBS)
-def test_no_cross_join_no_single_task_and_no_python(spark, small_tables, plan_of, name):
-    plan = plan_of(all_jobs()[name](spark, small_tables))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
+def test_no_step_has_a_cross_join_a_single_task_or_python(
+    spark, small_tables, plan_of, written_plans, name
+):
+    last = plan_of(all_jobs()[name](spark, small_tables))
+    for plan in (*written_plans, last):
+        assert not re.search("Cartesian|NestedLoop|SinglePartition|Python", plan)
+
+
+@pytest.mark.parametrize("files_per_pass", [1_000_000, 4])
+def test_no_file_content_is_shuffled_on_the_way_to_its_records(
+    spark, small_tables, plan_of, written_plans, as_if_large, monkeypatch, files_per_pass
+):
+    files = read_table(spark, small_tables, "release_files")
+    chosen = scratch.materialize(with_checks(files).where("status = 'ok' and file_id % 2 = 0"))
+    written_plans.clear()
+    monkeypatch.setattr(file_records, "FILES_PER_PASS", files_per_pass)
+    fills_the_cores = estimated_bytes(files) // spark.sparkContext.defaultParallelism
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": str(fills_the_cores)}):
+        records = file_records.stack_files(files, chosen, ["file_id"])
+    plans = "".join([*written_plans, plan_of(records)])
+    assert not re.search(r"\bExchange|SortMergeJoin", plans) and "LessThanOrEqual(file_id" in plans
+    expected = tuples(chosen.where("row_count > 0").select("file_id", "row_count"))
+    assert_rows(records.groupBy("file_id").count(), expected)

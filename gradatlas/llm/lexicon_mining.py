@@ -16,6 +16,9 @@ from gradatlas.runtime.scratch import materialize, release
 # log-likelihood ratio against chance. The label model finds out how far each tier can be trusted.
 _TIERS = {"sure": (60.0, 12.0), "likely": (12.0, 8.0)}
 
+# A stem recurs in a text if at least two words, and this share of all, start with it.
+_RECURRING = 0.002
+
 _FAMILY_SHINGLE = 8
 _SLICE_BYTES = 8 << 20
 
@@ -79,21 +82,33 @@ def _min_hash(text: Column) -> Column:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each term of a slice, the texts that hold it and the sum of their labels."""
+    """For each term of a slice, the texts that use it and the sum of their labels."""
     for batch in batches:
         for part in slices(batch["text"], _SLICE_BYTES):
             labels = batch["label"][part].to_numpy()
             words = Words.of(batch["text"][part]).plain()
-            owners, codes = distinct_pairs(words.owners, words.codes)
             for length in (None, *STEM_LENGTHS):
-                terms = pc.utf8_slice_codeunits(words.vocabulary, 0, length).dictionary_encode()
-                holders, held = distinct_pairs(owners, terms.indices.to_numpy()[codes])
-                size = len(terms.dictionary)
+                terms, users, used = _uses(words, length)
+                texts = np.bincount(used, minlength=len(terms))
                 counts = {
-                    "term": terms.dictionary,
-                    "is_stem": np.full(size, length is not None),
-                    "texts": np.bincount(held, minlength=size),
-                    "hits": np.bincount(held, labels[holders], size).astype(float),
+                    "term": terms,
+                    "is_stem": np.full(len(terms), length is not None),
+                    "texts": texts,
+                    "hits": np.bincount(used, labels[users], len(terms)).astype(float),
                 }
-                long_enough = pc.greater_equal(pc.utf8_length(terms.dictionary), length or 0)
-                yield pa.record_batch(counts).filter(long_enough)
+                long_enough = pc.utf8_length(terms).to_numpy() >= (length or 0)
+                yield pa.record_batch(counts).filter(long_enough & (texts > 0))
+
+
+def _uses(words: Words, stem_length: int | None) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The words or stems, and the pairs of a text and a term that it uses.
+
+    Harmless words start with a given stem by chance, so a stem counts only where it recurs.
+    """
+    if stem_length is None:
+        return words.vocabulary, *distinct_pairs(words.owners, words.codes)
+    stems = pc.utf8_slice_codeunits(words.vocabulary, 0, stem_length).dictionary_encode()
+    codes = stems.indices.to_numpy()[words.codes]
+    pairs, times = np.unique(words.owners << 32 | codes, return_counts=True)
+    pairs = pairs[times >= np.maximum(2, _RECURRING * words.counts())[pairs >> 32]]
+    return stems.dictionary, pairs >> 32, pairs & 0xFFFFFFFF

@@ -9,10 +9,10 @@ and targets stay DataFrames, so a column may have any number of classes.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradatlas.functions.values import bind
+from gradatlas.functions.values import bind, constant_array
 from gradatlas.llm.rows import unwrap, wrap
 from gradatlas.operators.joins import balanced_join
 from gradatlas.runtime.scratch import materialize, release
@@ -27,7 +27,8 @@ TOPIC_WORDS = {
     "technology": "api http https key password server software token",
 }
 
-_CELLS_PER_FILE = 1_000_000
+_CELLS_PER_TASK = 100_000
+_SWEEPS_PER_TASK = 5
 _DRAW_BITS = 53
 
 
@@ -51,11 +52,11 @@ def with_tokens_and_topic(
     ``general``.
     """
     keywords = {topic: words.split() for topic, words in topic_words.items()}
-    any_keyword = F.lit(sorted({word for words in keywords.values() for word in words}))
+    any_keyword = constant_array(sorted(set().union(*keywords.values())), "string")
 
     def best_topic(found: Column) -> Column:
-        hits = (F.size(F.array_intersect(found, F.lit(words))) for words in keywords.values())
-        counts = F.array(F.lit(0), *hits)
+        by_topic = constant_array([[], *keywords.values()], "array<string>")
+        counts = F.transform(by_topic, lambda words: F.size(F.array_intersect(found, words)))
         best = F.array_position(counts, F.array_max(counts))
         return F.element_at(F.lit(["general", *keywords]), best.cast("int"))
 
@@ -113,14 +114,16 @@ def _rake(
 ) -> DataFrame:
     """The cells with their ``weight``, once a sweep moves no probability by over ``tolerance``."""
     size, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
-    files = size // _CELLS_PER_FILE + 1
-    for key, target in targets.items():
-        cells = cells.join(_class_targets(cells, key, target, token_share * total), key)
-    cells = materialize(cells.withColumn("weight", F.lit(float(token_share))).repartition(files))
+    few, budget = size <= _CELLS_PER_TASK, token_share * total
+    cells = cells.coalesce(1) if few else cells
+    by_class = {key: _class_targets(cells, key, targets[key], budget) for key in targets}
+    for key, class_targets in by_class.items():
+        cells = cells.join(class_targets, key)
+    cells = materialize(cells.withColumn("weight", F.lit(float(token_share))))
 
     moved = F.abs(_probability() - F.col("before")) > tolerance * _probability()
-    for _ in range(max_sweeps):
-        swept = materialize(_sweep(cells, list(targets)).repartition(files))
+    for _ in range(0, max_sweeps, _SWEEPS_PER_TASK if few else 1):
+        swept = materialize((_sweeps_in_one_task if few else _sweep)(cells, list(targets)))
         release(cells)
         cells = swept
         if cells.where(moved).isEmpty():
@@ -144,13 +147,32 @@ def _class_targets(cells: DataFrame, key: str, target: Target, budget: float) ->
 def _sweep(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     cells = cells.withColumn("before", _probability())
     for key in keys:
-        expected = cells.groupBy(key).agg(F.sum(F.col("tokens") * _probability()).alias("expected"))
-        factor = F.coalesce(F.try_divide(f"target_{key}", "expected"), F.signum(f"target_{key}"))
-        cells = cells.join(expected, key).withColumn("weight", F.col("weight") * factor)
-        cells = cells.drop("expected")
+        by_class = cells.groupBy(key).agg(_expected_tokens().alias("expected"))
+        scaled = cells.join(by_class, key).withColumn("weight", _scaled(key, F.col("expected")))
+        cells = scaled.drop("expected")
     return cells
 
 
+def _sweeps_in_one_task(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Several times what ``_sweep`` does, without a shuffle, for cells that are known to be few."""
+    before = {"before": _probability()}
+    weights = [_scaled(key, _expected_tokens().over(Window.partitionBy(key))) for key in keys]
+    cells = cells.coalesce(1)
+    for step, weight in [*enumerate(weights)] * _SWEEPS_PER_TASK:
+        cells = cells.withColumns({"weight": weight} | ({} if step else before))
+    return cells
+
+
+def _expected_tokens() -> Column:
+    return F.sum(F.col("tokens") * _probability())
+
+
+def _scaled(key: str, expected: Column) -> Column:
+    """The weight with which a cell's class would go from its ``expected`` tokens to its target."""
+    target = F.col(f"target_{key}")
+    return F.col("weight") * F.coalesce(F.try_divide(target, expected), F.signum(target))
+
+
 def _class_of(value: Column) -> Column:
     """A join key that is never null, and different for null and for every text."""
     return F.coalesce(F.concat(F.lit("="), value.cast("string")), F.lit(""))

@@ -13,13 +13,15 @@ from gradatlas.llm.texts import offsets_of, text_bytes
 
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
+_PUNCTUATION = ".,;:!?"
 
 
 class Encoder:
     """A tokenizer of the ``tokenizers`` library that encodes each distinct word only once.
 
-    Byte-level BPE never merges a character with the white space after it, so a text can be cut
-    there and its ids put together from those of its words. Other tokenizers get whole texts.
+    Byte-level BPE never merges a character with the white space after it, nor a letter with
+    punctuation, so a text can be cut there and its ids put together from those of its words. Other
+    tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -90,18 +92,25 @@ def _splits_before_spaces(definition: dict) -> bool:
         and model["vocab"].keys() >= set(ByteLevel.alphabet())
         and not definition["normalizer"]
         and all(
-            re.fullmatch("[!-~]+", token["content"]) and not (token["lstrip"] or token["rstrip"])
+            re.fullmatch("[!-~]+", token["content"])
+            and set(token["content"]).isdisjoint(_PUNCTUATION)
+            and not (token["lstrip"] or token["rstrip"])
             for token in definition["added_tokens"]
         )
     )
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Where texts start, and where a space or line feed follows what cannot be white space."""
+    """Where a text starts, white space follows anything else, or punctuation follows a letter.
+
+    Only the cases that a byte or two prove are used. Leaving out a cut just gives a longer word.
+    """
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:] = (data > 0x20) & (data < 0x7F)
     # Lead bytes of U+00C0 to U+07FF, a range without white space.
     cuts[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     cuts[:-1] &= (data == 0x20) | (data == 0x0A)
+    is_mark = np.logical_or.reduce([data == mark for mark in _PUNCTUATION.encode()])
+    cuts[1:-1] |= is_mark[1:] & (data[:-1] >= ord("a")) & (data[:-1] <= ord("z"))
     cuts[text_offsets] = True
     return np.flatnonzero(cuts)

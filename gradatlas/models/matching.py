@@ -1,9 +1,9 @@
 """Learning from the crosswalk's surest matches to propose a school for the entries without one.
 
 Both registries are reduced to *profiles*, their different combinations of folded name and address.
-An entry whose profile is a school's needs no search. The others are compared with all schools of
-their postal code, of their city, and of their name in their state. A crowded block is split by each
-further key, so the number of comparisons does not grow with the size of a town or a chain.
+An entry is compared with all schools of its postal code, of its city, and of its name in its state.
+A crowded block is split by each further key, down to the whole profile, so the comparisons of an
+entry do not grow with the size of a town or a chain.
 """
 
 from functools import partial
@@ -73,10 +73,9 @@ def candidate_pairs(entries: DataFrame, schools: DataFrame) -> DataFrame:
 
     Both inputs are read more than once.
     """
-    same = schools.withColumn("entry", F.col("school"))
-    profiles = materialize(entries.select("entry").distinct().join(same, "entry", "left"))
-    is_open = F.col("unitid").isNull()
-    asking = _in_blocks(use_all_cores(profiles.where(is_open).select("entry")), "entry")
+    profiles = materialize(entries.select("entry").distinct())
+    identical = profiles.join(schools, F.col("entry") == F.col("school"))
+    asking = _in_blocks(use_all_cores(profiles), "entry")
 
     blocks = materialize(_with_crowding(_in_blocks(schools, "school")))
     split = _in_parts(blocks.where("is_crowded"), "school").drop("is_crowded", "word_key")
@@ -87,8 +86,7 @@ def candidate_pairs(entries: DataFrame, schools: DataFrame) -> DataFrame:
 
     filed = blocks.unionByName(parts).where(~F.col("is_crowded"))
     sought = materialize(asking.unionByName(narrowed.drop("word_key")))
-    met = balanced_join(sought, filed, ["key"]).select(profiles.columns)
-    return profiles.where(~is_open).unionByName(met)
+    return identical.unionByName(balanced_join(sought, filed, ["key"]).select(identical.columns))
 
 
 def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from gradatlas.plans.history import graduate_count_history
 from gradatlas.plans.lookup_load import load_lookup
 from gradatlas.plans.lookups import institution_places
 from gradatlas.plans.release_load import plan_load
-from gradatlas.runtime.files import exists, publish_text
+from gradatlas.runtime.files import exists, is_folder, publish_text
 from gradatlas.runtime.scratch import materialize, new_folder, reusable, scratch_scope
 from gradatlas.runtime.session import run_concurrently
 from gradatlas.sinks.exports import write_csv
@@ -68,7 +68,8 @@ class Publication:
         """Remove ``releases`` from all outputs, and return each series before and after.
 
         Only the institutions in those releases are computed again, from the stored history. That
-        is changed last, so a stopped retraction is finished by the next, with the same report.
+        is changed last, so a stopped retraction is finished by the next, with the same report. The
+        export ends up as one plain file.
         """
         history = VersionedTable(self.spark, f"{self.folder}/history")
         table = VersionedTable(self.spark, f"{self.folder}/expansion_table")
@@ -78,14 +79,16 @@ class Publication:
         with scratch_scope(self.spark):
             releases = materialize(releases.select(*RELEASE))
             affected = materialize(history.read_matching(releases).select("institution").distinct())
-            if not affected.isEmpty():
+            if is_stored := not affected.isEmpty():
                 counts = graduate_count_history(history.read(), "site")
                 counts = materialize(balanced_join(counts, affected, ["institution"], "left_semi"))
                 counts = reusable(balanced_join(counts, releases, RELEASE, "left_anti"))
                 places = self.spark.read.parquet(f"{self.folder}/places")
                 rows = _marked_expansion(counts.drop("site"), places)
                 table.replace(affected.toDF("opeid"), rows, Batch(attempt, table.head.version))
+            if is_stored or is_folder(self.spark, self.export):
                 write_csv(table.read().select(*EXPANSION), self.export, single_file=True)
+            if is_stored:
                 history.replace(releases, history.read().limit(0))
         return series_changes(table.read(before), table.read())
 

@@ -20,7 +20,7 @@ _TIERS = {"sure": (60.0, 12.0), "likely": (12.0, 8.0)}
 _RECURRING = 0.002
 
 _FAMILY_SHINGLE = 8
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def mine_lexicons(labelled: DataFrame, max_terms: int) -> dict[str, Lexicon]:

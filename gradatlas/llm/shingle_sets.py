@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from gradatlas.llm.prefixes import PrefixScheme
-from gradatlas.llm.texts import Words, offsets_of, run_starts
+from gradatlas.llm.texts import Words, offsets_of, release_memory, run_starts
 from gradatlas.runtime.sizing import shuffle_partitions
 
 _CHUNK_BYTES = 4 << 20
-_TEXT_BYTES_PER_BUCKET = 16 << 20
+_TEXT_BYTES_PER_BUCKET = 8 << 20
 
 # ``counters`` holds a 32-bit number for each shingle of a chunk in a bucket. Two shingles that
 # collide there only look more frequent than they are, to every document alike.
@@ -73,6 +73,7 @@ def shingle_sets(documents: DataFrame, width: int, scheme: PrefixScheme) -> Data
 
 def _sets(chunk: pa.Table, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct ids in order, their sorted sets end to end, and the owner of each shingle."""
+    release_memory()
     chunk = chunk.sort_by("doc_id")
     ids = chunk["doc_id"].to_numpy()
     is_new = run_starts(ids)
@@ -98,6 +99,7 @@ def _count(width: int, buckets: int, chunk: pa.Table) -> pa.Table:
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
+    release_memory()
     chunks, counters, counts = _unpacked(bucket)
     codes = pa.array(counters.astype(np.uint32)).dictionary_encode().indices.to_numpy()
     totals = np.bincount(codes, counts)[codes]

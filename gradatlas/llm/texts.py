@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 # An odd number without a pattern in its bits: 2 ** 64 divided by the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -21,7 +21,14 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut a batch between texts into runs of about ``size`` bytes, which bounds working memory."""
     lengths = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
     cuts = np.flatnonzero(run_starts((np.cumsum(lengths) - lengths) // size)).tolist()
-    return (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    yield from (slice(start, end) for start, end in pairwise([*cuts, len(texts)]))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, which a worker would else hold through later stages."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def score_column(score: Callable[[pa.Array], np.ndarray], text: Column) -> Column:

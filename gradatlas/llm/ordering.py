@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradatlas.functions.values import bind, constant_array
+from gradatlas.runtime.scratch import materialize
 from gradatlas.runtime.sizing import shuffle_partitions
 
 _SAMPLES_PER_RANGE = 40
@@ -18,11 +19,13 @@ class Splitters:
     """A constant, ascending array of keys that cuts all keys into ``ranges`` ranges.
 
     Unlike ``repartitionByRange``, this gives the range as a column, so a window over a range needs
-    no second shuffle and every pass over the table sees the same ranges.
+    no second shuffle and every pass over the table sees the same ranges. They are ``crowded`` if
+    the rows of one key would fill more than a range.
     """
 
     keys: Column
     ranges: int
+    crowded: bool = False
 
     @classmethod
     def at(cls, numbers: Sequence[int]) -> "Splitters":
@@ -40,8 +43,9 @@ class Splitters:
         )
         step = F.ceil(F.size("keys") / ranges)
         chosen = F.filter("keys", lambda _, place: (place > 0) & (place % step == 0))
-        keys, size = sample.select(F.to_json(chosen), F.size(chosen)).first()
-        return cls(F.from_json(F.lit(keys), sample.schema["keys"].dataType), size + 1)
+        repeats = F.size(F.array_distinct(chosen)) < F.size(chosen)
+        keys, size, crowded = sample.select(F.to_json(chosen), F.size(chosen), repeats).first()
+        return cls(F.from_json(F.lit(keys), sample.schema["keys"].dataType), size + 1, crowded)
 
     def range_of(self, key: Column) -> Column:
         """The number of splitters that are at most ``key``, by binary search."""
@@ -65,14 +69,14 @@ def with_position(
 ) -> tuple[DataFrame, int]:
     """Add ``position``, the weight of all rows before a row in ``key`` order; return the total too.
 
-    With the default weight this is a row number from 0. Rows that tie on the key share a task. The
-    key's columns are read three times, so materialize a frame that is costly to compute.
+    With the default weight this is a row number from 0. A crowd of rows that tie on the key is
+    spread over several tasks. The key's columns are read three times, so materialize a frame that
+    is costly to compute.
     """
     weight = F.lit(weight).cast("bigint")
-    splitters = Splitters.sampled(frame, key)
-    ranged = frame.withColumn("_range", splitters.range_of(key))
+    ranged, ranges = _with_range(frame, key, tie_breaks)
     totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    starts = [0, *accumulate(totals.get(number, 0) for number in range(splitters.ranges))]
+    starts = [0, *accumulate(totals.get(number, 0) for number in range(ranges))]
 
     so_far = (
         Window.partitionBy("_range")
@@ -80,7 +84,21 @@ def with_position(
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     start = F.get(constant_array(starts, "bigint"), F.col("_range"))
-    numbered = ranged.repartitionById(splitters.ranges, "_range").withColumn(
+    numbered = ranged.repartitionById(ranges, "_range").withColumn(
         "position", start + F.sum(weight).over(so_far) - weight
     )
     return numbered.drop("_range"), starts[-1]
+
+
+def _with_range(
+    frame: DataFrame, key: Column, tie_breaks: Sequence[Column]
+) -> tuple[DataFrame, int]:
+    """Add ``_range`` and count the ranges. The costlier tie breaks serve only to cut a crowd."""
+    splitters = Splitters.sampled(frame, key)
+    if splitters.crowded:
+        # The input partition separates even identical rows. Once written, all passes agree on it.
+        parts = enumerate([key, *tie_breaks, F.spark_partition_id()])
+        finer = F.struct(*(part.alias(f"part_{number}") for number, part in parts))
+        frame, key = materialize(frame.withColumn("_key", finer)), F.col("_key")
+        splitters = Splitters.sampled(frame, key)
+    return frame.withColumn("_range", splitters.range_of(key)).drop("_key"), splitters.ranges

@@ -50,9 +50,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Only ``doc_id``, ``piece`` and ``length`` are needed. Pieces of one length are placed in id
     order, and repeated rows each get their own place.
     """
-    # The last part of the key spreads even pieces that share an id; it is fixed by being written.
-    key = F.struct("length", "doc_id", "piece", F.spark_partition_id().alias("origin"))
-    rows = materialize(wrap(pieces, key=key))
+    rows = materialize(wrap(pieces, key=F.struct("length", "doc_id", "piece")))
     length = F.col("key.length")
     histogram = dict(rows.groupBy(F.when(length.between(1, capacity), length)).count().collect())
     if None in histogram:

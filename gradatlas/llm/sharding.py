@@ -25,8 +25,8 @@ def assign_shards(
 
     Row counts of shards are at most one apart. Every row gets its own slot, also a repeated one or
     one with nulls in any column. Rows that tie on ``order_by`` are numbered by a hash of their
-    content and share a task, so name more columns where ids repeat in bulk. Texts are carried as
-    they are, and an empty table gives no rows.
+    content, in several tasks if they are many. Texts are carried as they are, and an empty table
+    gives no rows.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

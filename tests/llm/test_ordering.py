@@ -18,3 +18,16 @@ def test_positions_add_up_the_weights_before_a_row_in_even_tasks(spark):
     *before, expected_total = accumulate((n % 7 for n in reversed(range(4000))), initial=0)
     assert dict(zip(ids, positions)) == dict(zip(reversed(range(4000)), before))
     assert total == expected_total and max(map(tasks.count, set(tasks))) < 4000 / 4
+
+
+def test_a_crowd_on_one_key_is_numbered_in_even_tasks_and_in_order(spark):
+    number = F.col("id")
+    rows = spark.range(6000, numPartitions=24).select(
+        F.when(number % 2 == 0, number).alias("key"), F.greatest(number % 10, F.lit(7)).alias("tie")
+    )
+    numbered, total = with_position(rows, F.struct("key"), tie_breaks=[F.col("tie")])
+    found = tuples(numbered.select("position", F.spark_partition_id(), "key", "tie"))
+    positions, tasks, keys, ties = zip(*sorted(found))
+    in_order = [(-1 if key is None else key, tie) for key, tie in zip(keys, ties)]
+    assert positions == tuple(range(total)) and in_order == sorted(in_order)
+    assert total == 6000 and max(map(tasks.count, set(tasks))) < 6000 / 4

@@ -10,24 +10,26 @@ the pairs within a group are never listed:
 3. Where a signature is still held by different components, the blocks concerned meet in tiles.
 
 Only sets that share a signature and yet stay unconnected cost quadratic time, spread over the
-tiles.
+tiles. Where the links themselves are wanted, ``join_similar_sets`` skips the shortcut of step 2.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from gradatlas.llm.ordering import with_position
 from gradatlas.llm.prefixes import PrefixScheme
 from gradatlas.llm.rows import unwrap, wrap
 from gradatlas.llm.shingle_sets import shingle_sets
-from gradatlas.llm.verification import spanning_links
+from gradatlas.llm.verification import LINKS, PAIRS, similar_pairs, spanning_links
 from gradatlas.operators.graph import connected_components
 from gradatlas.operators.joins import balanced_join
-from gradatlas.runtime.scratch import materialize, materialize_result
+from gradatlas.runtime.scratch import materialize, materialize_result, release
 from gradatlas.runtime.session import settings
 from gradatlas.runtime.sizing import shuffle_partitions
 
@@ -56,9 +58,7 @@ def near_duplicate_groups(
     one is used whole. Rows that share an id are one document with the shingles of all, and rows
     without an id are left out. Other columns are ignored, and an empty table gives no rows.
     """
-    if width < 1 or not 0 < threshold <= 1:
-        raise ValueError("the width must be at least 1, and the threshold above 0 and at most 1")
-    scheme = PrefixScheme(Fraction(threshold).limit_denominator(1_000_000), tuple(class_limits))
+    scheme = _checked_scheme(width, threshold, class_limits)
 
     def compute() -> DataFrame:
         sets = materialize(shingle_sets(documents, width, scheme))
@@ -77,6 +77,47 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
     return unwrap(balanced_join(rows, dropped, ["doc_id"], "left_anti"))
 
 
+@dataclass(frozen=True)
+class SimilarSets:
+    """A join in which equal sets appear once, under the smallest id that has them: ``set_id``.
+
+    ``members`` gives each ``doc_id`` its ``n_shingles``, its ``set_id`` and ``n_links``, the number
+    of other documents that it links with, copies included. ``pairs`` has one row per link between
+    different sets: ``set_id``, the larger ``other_id`` and their ``similarity``.
+    """
+
+    members: DataFrame
+    pairs: DataFrame
+
+
+def join_similar_sets(
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    class_limits: Sequence[int] = (16, 1024),
+    sets_per_block: int = 128,
+) -> SimilarSets:
+    """Every link behind ``near_duplicate_groups``, under the same rules, also for odd rows.
+
+    Exact copies cost nothing extra. Near copies that all link have quadratically many pairs, which
+    are verified in tiles of two blocks, so ask for the groups where those are enough.
+    """
+    scheme = _checked_scheme(width, threshold, class_limits)
+    with settings(documents.sparkSession, _REMOVE_USED_SHUFFLES):
+        sets = materialize(shingle_sets(documents, width, scheme))
+        placed = materialize(_place_distinct_sets(sets, sets_per_block))
+        pairs = materialize_result(documents.sparkSession, partial(_pairs, placed, scheme))
+        members = materialize_result(documents.sparkSession, partial(_count_links, sets, pairs))
+    release(sets, placed)
+    return SimilarSets(members, pairs)
+
+
+def _checked_scheme(width: int, threshold: float, class_limits: Sequence[int]) -> PrefixScheme:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("the width must be at least 1, and the threshold above 0 and at most 1")
+    return PrefixScheme(Fraction(threshold).limit_denominator(1_000_000), tuple(class_limits))
+
+
 def _place_distinct_sets(sets: DataFrame, sets_per_block: int) -> DataFrame:
     """One row per fingerprint, with a ``place`` that identifies it and tells its block."""
     described = sets.where(F.col("anchor").isNotNull())
@@ -107,6 +148,17 @@ def _components(placed: DataFrame, scheme: PrefixScheme) -> DataFrame:
     return connected_components(links.union(more)).toDF("place", "component")
 
 
+def _pairs(placed: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    """Verify each block within itself and against every block that it shares a signature with."""
+    alone = placed.withColumn("component", F.col("doc_id"))
+    block = _block(F.col("place"))
+    own = alone.withColumns({"block": block, "lane": block, "probes": F.lit(True)})
+    holders = _crossing_signatures(placed).join(alone.select("place", "component"), "place")
+    crossed = _cross_tiles(placed, _postings(holders, leading=F.lit(False)))
+    tiles = _by_tile(own.unionByName(crossed))
+    return tiles.mapInArrow(partial(similar_pairs, scheme=scheme), from_arrow_schema(PAIRS))
+
+
 def _crossing_signatures(placed: DataFrame) -> DataFrame:
     """The holders of each signature that may link different blocks, and the ``first`` of them."""
     entries = placed.select("place", "size", F.inline(F.arrays_zip("signatures", "reaches"))).toDF(
@@ -152,11 +204,14 @@ def _unsettled_postings(crossing: DataFrame, components: DataFrame) -> DataFrame
     )
     if unsettled.isEmpty():
         return None
-    leading = F.col("component") == F.col("largest")
+    holders = balanced_join(labelled, unsettled, ["signature"])
+    return _postings(holders, leading=F.col("component") == F.col("largest"))
+
+
+def _postings(holders: DataFrame, leading: Column) -> DataFrame:
+    keys = ("signature", _block(F.col("place")).alias("block"), leading.alias("leading"))
     return materialize(
-        balanced_join(labelled, unsettled, ["signature"])
-        .groupBy("signature", _block(F.col("place")).alias("block"), leading.alias("leading"))
-        .agg(
+        holders.groupBy(*keys).agg(
             F.sort_array(F.collect_list(F.struct("place", "component"))).alias("holders"),
             F.min("size").alias("size"),
             F.max("reach").alias("reach"),
@@ -166,20 +221,23 @@ def _unsettled_postings(crossing: DataFrame, components: DataFrame) -> DataFrame
 
 
 def _cross_tiles(placed: DataFrame, postings: DataFrame) -> DataFrame:
-    """For each two blocks that may still have a link, the sets of both that take part in it."""
-    a, b = postings.alias("a"), postings.alias("b")
-    may_link = [
-        F.col("a.signature") == F.col("b.signature"),
-        ~F.col("a.leading"),
-        F.col("a.block") != F.col("b.block"),
-        F.col("b.leading") | (F.col("a.block") < F.col("b.block")),
-        F.col("a.size") <= F.col("b.reach"),
-        F.col("b.size") <= F.col("a.reach"),
-        F.coalesce(F.col("a.only") != F.col("b.only"), F.lit(True)),
-    ]
+    """For each two blocks that may still have a link, the sets of both that take part in it.
+
+    The blocks of a frequent signature are paired up by several tasks.
+    """
+    a = postings.where(~F.col("leading")).select("signature", F.struct("*").alias("a"))
+    b = postings.select("signature", F.struct("*").alias("b"))
+    may_link = (
+        (F.col("a.block") != F.col("b.block"))
+        & (F.col("b.leading") | (F.col("a.block") < F.col("b.block")))
+        & (F.col("a.size") <= F.col("b.reach"))
+        & (F.col("b.size") <= F.col("a.reach"))
+        & F.coalesce(F.col("a.only") != F.col("b.only"), F.lit(True))
+    )
     holders = F.flatten(F.concat(F.collect_set("a.holders"), F.collect_set("b.holders")))
     members = (
-        a.join(b, may_link)
+        balanced_join(a, b, ["signature"])
+        .where(may_link)
         .groupBy(
             F.least("a.block", "b.block").alias("block"),
             F.greatest("a.block", "b.block").alias("lane"),
@@ -193,6 +251,11 @@ def _cross_tiles(placed: DataFrame, postings: DataFrame) -> DataFrame:
 
 
 def _verify(members: DataFrame, scheme: PrefixScheme) -> DataFrame:
+    tiles = _by_tile(members)
+    return tiles.mapInArrow(partial(spanning_links, scheme=scheme), from_arrow_schema(LINKS))
+
+
+def _by_tile(members: DataFrame) -> DataFrame:
     is_host = _block(F.col("place")) == F.col("block")
     described = ("place", "component", "size", "shared", "signatures")
     return (
@@ -200,7 +263,6 @@ def _verify(members: DataFrame, scheme: PrefixScheme) -> DataFrame:
         .repartition(shuffle_partitions(members), "block", "lane")
         .withColumn("is_host", is_host)
         .sortWithinPartitions("block", "lane", F.desc("is_host"), "place")
-        .mapInArrow(partial(spanning_links, scheme=scheme), "src bigint, dst bigint")
     )
 
 
@@ -220,5 +282,29 @@ def _label_documents(sets: DataFrame, placed: DataFrame, components: DataFrame)
     return alone.unionByName(linkable).drop("fingerprint")
 
 
+def _count_links(sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Links are counted per distinct set, each partner weighing as much as it has copies."""
+    sizes = sets.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")
+    is_alone = F.col("fingerprint").isNull()
+    distinct = materialize(
+        sizes.where(~is_alone)
+        .groupBy("fingerprint")
+        .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
+    )
+    both_ways = pairs.select("set_id", "other_id").union(pairs.select("other_id", "set_id"))
+    partners = (
+        balanced_join(both_ways, distinct.select("set_id", "copies"), ["set_id"])
+        .groupBy(F.col("other_id").alias("set_id"))
+        .agg(F.sum("copies").alias("partners"))
+    )
+    n_links = F.col("copies") - 1 + F.zeroifnull("partners")
+    counted = distinct.join(partners, "set_id", "left").withColumn("n_links", n_links)
+
+    columns = ("doc_id", "n_shingles", "set_id", "n_links")
+    alone = sizes.where(is_alone).withColumns({"set_id": F.col("doc_id"), "n_links": F.lit(0)})
+    linkable = balanced_join(sizes.where(~is_alone), counted, ["fingerprint"])
+    return alone.select(*columns).union(linkable.select(*columns))
+
+
 def _block(place: Column) -> Column:
     return F.call_function("div", place, F.lit(_SHINGLES_PER_BLOCK))

@@ -1,7 +1,7 @@
 """Checking the candidates of a similarity join inside tasks, one bounded tile at a time."""
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import groupby
 from operator import attrgetter
@@ -12,6 +12,7 @@ import pyarrow as pa
 from gradatlas.llm.prefixes import PrefixScheme
 
 LINKS = pa.schema({"src": pa.int64(), "dst": pa.int64()})
+PAIRS = pa.schema({"set_id": pa.int64(), "other_id": pa.int64(), "similarity": pa.float64()})
 
 
 @dataclass
@@ -32,15 +33,31 @@ def spanning_links(
     batches: Iterator[pa.RecordBatch], scheme: PrefixScheme
 ) -> Iterator[pa.RecordBatch]:
     """Enough verified links to connect all that is linked in each tile. Hosts must come first."""
+    return _probe_tiles(batches, scheme, _HostIndex.link, LINKS)
+
+
+def similar_pairs(
+    batches: Iterator[pa.RecordBatch], scheme: PrefixScheme
+) -> Iterator[pa.RecordBatch]:
+    """Every similar pair of each tile once, named by components. Hosts must come first."""
+    return _probe_tiles(batches, scheme, _HostIndex.pair, PAIRS)
+
+
+def _probe_tiles(
+    batches: Iterator[pa.RecordBatch],
+    scheme: PrefixScheme,
+    probe: Callable[["_HostIndex", Member], Iterator[tuple]],
+    schema: pa.Schema,
+) -> Iterator[pa.RecordBatch]:
     for _, members in groupby(_members(batches), attrgetter("tile")):
         links, index = [], None
         for is_host, sets in groupby(members, attrgetter("is_host")):
             if is_host:
                 sets = list(sets)
                 index = _HostIndex(sets, scheme)
-            links += [link for member in sets if member.probes for link in index.link(member)]
+            links += [link for member in sets if member.probes for link in probe(index, member)]
         if links:
-            yield pa.record_batch(list(zip(*links)), schema=LINKS)
+            yield pa.record_batch(list(zip(*links)), schema=schema)
 
 
 def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[Member]:
@@ -57,7 +74,7 @@ class _HostIndex:
 
     def __init__(self, hosts: list[Member], scheme: PrefixScheme):
         self._scheme = scheme
-        self._places = [host.place for host in hosts]
+        self._places = np.array([host.place for host in hosts])
         self._sizes = np.array([host.size for host in hosts])
         self._components = np.array([host.component for host in hosts])
         self._merged_into: dict[int, int] = {}
@@ -79,21 +96,30 @@ class _HostIndex:
         component = member.component
         while component in self._merged_into:
             component = self._merged_into[component]
-        candidates = np.flatnonzero(self._sharing(member) & (self._components != component))
+        for host, _ in self._similar(member, self._components != component):
+            other = int(self._components[host])
+            if other != component:
+                self._merged_into[component] = other
+                self._components[self._components == component] = other
+                component = other
+                yield member.place, int(self._places[host])
+
+    def pair(self, member: Member) -> Iterator[tuple[int, int, float]]:
+        """A pair with each similar host that is placed earlier, and their Jaccard similarity."""
+        for host, overlap in self._similar(member, self._places < member.place):
+            names = sorted([member.component, int(self._components[host])])
+            yield *names, overlap / (member.size + int(self._sizes[host]) - overlap)
+
+    def _similar(self, member: Member, eligible: np.ndarray) -> Iterator[tuple[int, int]]:
+        """The ``eligible`` hosts that are candidates and similar enough, each with the overlap."""
+        candidates = np.flatnonzero(self._sharing(member) & eligible)
         if not len(candidates):
             return
-
         codes = np.searchsorted(self._tokens[:-1], member.shared)
         common = codes[self._tokens[codes] == member.shared]
         overlaps = self._holds[common][:, candidates].sum(axis=0)
         similar = self._scheme.is_similar(overlaps, member.size, self._sizes[candidates])
-        for host in candidates[similar].tolist():
-            other = int(self._components[host])
-            if other != component:
-                self._merged_into[component] = other
-                self._components[self._components == component] = other
-                component = other
-                yield member.place, self._places[host]
+        yield from zip(candidates[similar].tolist(), overlaps[similar].tolist())
 
     def _sharing(self, member: Member) -> np.ndarray:
         holders = 0

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from gradatlas.llm import jaccard_join
-from gradatlas.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
+from gradatlas.llm.jaccard_join import drop_near_duplicates, join_similar_sets, near_duplicate_groups
 from gradatlas.llm.prefixes import PrefixScheme
 from gradatlas.llm.queries import run_near_duplicate_groups
 from gradatlas.llm.queries_sql import NEAR_DUPLICATE_GROUPS
@@ -17,18 +17,27 @@ from tests.llm.corpus import documents, run_corpus_sql, with_clashing_columns, w
 from tests.support import assert_rows, tuples
 
 
-def by_every_pair(rows, width, threshold):
+def sets_by_id(rows, width):
     sets = {}
     for doc_id, text in rows:
         parts = (text or "").encode().lower().split()
         starts = range(max(len(parts) - width + 1, 1) if parts else 0)
         sets.setdefault(doc_id, set()).update(tuple(parts[n : n + width]) for n in starts)
     sets.pop(None, None)
-    links = [
-        (a, b)
+    return dict(sorted(sets.items()))
+
+
+def similarities(sets, threshold):
+    return {
+        (a, b): common / (len(x) + len(y) - common)
         for (a, x), (b, y) in combinations(sets.items(), 2)
         if (common := len(x & y)) and common >= threshold * (len(x) + len(y) - common)
-    ]
+    }
+
+
+def by_every_pair(rows, width, threshold):
+    sets = sets_by_id(rows, width)
+    links = list(similarities(sets, threshold))
     smallest = {doc_id: min(group) for group in linked_groups(links) for doc_id in group}
     return [(doc_id, len(held), smallest.get(doc_id, doc_id)) for doc_id, held in sets.items()]
 
@@ -87,7 +96,8 @@ def test_the_sample_matches_sql(spark, tables):
     assert_rows(run_near_duplicate_groups(spark, tables), tuples(expected))
 
 
-def test_families_near_the_threshold_and_odd_rows_match_every_pair(spark, as_if_large):
+@pytest.fixture(scope="module")
+def families():
     random, texts = Random(7), []
     for size in (2, 6, 15, 30, 30, 60):
         stem = chain = words(random, size)
@@ -95,13 +105,36 @@ def test_families_near_the_threshold_and_odd_rows_match_every_pair(spark, as_if_
         texts += [chain := edited(random, chain, 1) for _ in range(25)]
     long = words(random, 150_000)
     texts = [" ".join(text) for text in (*texts, long, long[:140_000], long[:100_000])]
+    texts += texts[200:240] * 2
     texts += [None, "", " \n", "", "É b", "é b", "é\tB ", "a\xa0b", "a b"]
     random.shuffle(texts)
-    rows = [*enumerate(texts), (3, texts[3]), (4, "a second text"), (None, texts[5])]
+    return [*enumerate(texts), (3, texts[3]), (4, "a second text"), (None, texts[5])]
 
-    given = with_clashing_columns(documents(spark, rows))
+
+def test_families_near_the_threshold_and_odd_rows_match_every_pair(spark, families, as_if_large):
+    given = with_clashing_columns(documents(spark, families))
     groups = near_duplicate_groups(given, 3, 0.8, class_limits=(4, 30), sets_per_block=4)
-    assert_rows(groups, by_every_pair(rows, 3, Fraction(4, 5)))
+    assert_rows(groups, by_every_pair(families, 3, Fraction(4, 5)))
+
+
+def test_the_join_lists_each_link_between_different_sets_once_and_counts_all(spark, families):
+    given = with_clashing_columns(documents(spark, families))
+    joined = join_similar_sets(given, 3, 0.8, class_limits=(4, 30), sets_per_block=4)
+
+    sets = sets_by_id(families, 3)
+    links = similarities(sets, Fraction(4, 5))
+    set_ids = {b: a for (a, b), similarity in reversed(links.items()) if similarity == 1}
+    n_links = Counter(doc_id for link in links for doc_id in link)
+    members = [(n, len(held), set_ids.get(n, n), n_links[n]) for n, held in sets.items()]
+    pairs = [(*link, value) for link, value in links.items() if set_ids.keys().isdisjoint(link)]
+    assert 100 < len(pairs) < len(links)
+    assert_rows(joined.members, members)
+    assert_rows(joined.pairs, pairs)
+
+
+def test_an_empty_table_has_no_members_and_no_pairs(spark):
+    joined = join_similar_sets(documents(spark, []))
+    assert joined.members.isEmpty() and joined.pairs.isEmpty()
 
 
 def test_a_crowd_of_near_copies_is_verified_in_linear_time(spark):

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gradatlas.functions.addresses import listing_key
 from gradatlas.functions.geo import great_circle_km, point_status, unit_vector
-from gradatlas.functions.text import fold
 from gradatlas.operators.graph import connected_components
 from gradatlas.operators.joins import balanced_join
 from gradatlas.runtime.scratch import materialize
@@ -17,27 +17,31 @@ from gradatlas.sources.tables import read_tables
 SAME_AREA_KM = 100.0
 
 
-def merged_ids(locations: DataFrame) -> DataFrame:
+def merged_ids(locations: DataFrame, address_editions: DataFrame | None = None) -> DataFrame:
     """Each ``unitid`` with its ``school_id``, the smallest id under which its school is listed.
 
-    Ids are one school if they share a name, street and postal code, apart from case and
-    punctuation, directly or through other ids. A shared name or building alone is not enough.
+    Ids are one school if they share a name, street and postal code, however these are typed,
+    directly or through other ids. A shared name or building alone is not enough. The earlier
+    addresses and former ids in ``address_editions`` link too, but a former id gets no row.
     """
-    listed = locations.where(F.col("unitid") != "")
-    address = F.concat_ws("/", *(fold(part) for part in ("name", "street", "zip"))).alias("address")
-    has_all_parts = F.col("address").like("_%/_%/_%")
-    listings = materialize(use_all_cores(listed).select("unitid", address)).where(has_all_parts)
+    has_id, parts = F.col("unitid") != "", ("name", "street", "zip")
+    entries = locations.select("unitid", *parts)
+    if address_editions is not None:
+        entries = entries.union(address_editions.select("unitid", *parts))
+    keyed = use_all_cores(entries.where(has_id)).withColumn("address", listing_key(*parts))
+    listings = materialize(keyed.select("unitid", "address").distinct()).dropna()
     first_ids = listings.groupBy("address").agg(F.min("unitid").alias("dst"))
     links = balanced_join(listings, first_ids, ["address"]).where(F.col("unitid") != F.col("dst"))
-    members = connected_components(materialize(links.select(F.col("unitid").alias("src"), "dst")))
-    schools = members.groupBy("component").agg(F.min("node").alias("school_id"))
-    merged = balanced_join(members, schools, ["component"]).withColumnRenamed("node", "unitid")
-    return (
-        listed.select("unitid")
-        .distinct()
-        .join(merged, "unitid", "left")
-        .select("unitid", F.coalesce("school_id", "unitid").alias("school_id"))
+    linked = connected_components(materialize(links.select(F.col("unitid").alias("src"), "dst")))
+
+    listed = locations.where(has_id).select("unitid").distinct()
+    members = materialize(
+        listed.join(linked.toDF("unitid", "component"), "unitid", "left").withColumn(
+            "component", F.coalesce("component", "unitid")
+        )
     )
+    schools = members.groupBy("component").agg(F.min("unitid").alias("school_id"))
+    return balanced_join(members, schools, ["component"]).select("unitid", "school_id")
 
 
 def read_points(records: DataFrame) -> DataFrame:
@@ -119,9 +123,11 @@ def _point(latitude: Column, longitude: Column, source: Column) -> Column:
     )
 
 
-def location_record_cleanup(locations: DataFrame, location_editions: DataFrame) -> DataFrame:
+def location_record_cleanup(
+    locations: DataFrame, location_editions: DataFrame, address_editions: DataFrame | None = None
+) -> DataFrame:
     """One row per listed ``unitid``, with the id, name, state and point settled for its school."""
-    schools = materialize(merged_ids(locations))
+    schools = materialize(merged_ids(locations, address_editions))
     records = locations.unionByName(location_editions, allowMissingColumns=True)
     statements = (
         balanced_join(records, schools, ["unitid"])
@@ -143,5 +149,5 @@ def location_record_cleanup(locations: DataFrame, location_editions: DataFrame)
 def run_location_record_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge schools listed under several ids, settle their names and repair their coordinates."""
     return location_record_cleanup(
-        *read_tables(spark, data_dir, "school_locations", "location_editions")
+        *read_tables(spark, data_dir, "school_locations", "location_editions", "address_editions")
     )

@@ -9,6 +9,8 @@ def _text(*names: str) -> str:
     return ", ".join(f"{name} string" for name in names)
 
 
+_LOCATION = ("name", "street", "city", "zip", "stfip", "lat", "lon")
+
 # Ids, counts and coordinates are text: their leading and trailing zeros matter.
 SCHEMAS = {
     "release_rows": _text("vintage", *PUBLISHED) + ", loaded_at timestamp",
@@ -18,9 +20,10 @@ SCHEMAS = {
     "crosswalk": _text(
         "opeid", "ipedsmatch", "source", "instname", "city", "stfip", "zip", "successor"
     ),
-    "school_locations": _text("unitid", "name", "street", "city", "zip", "stfip", "lat", "lon"),
+    "school_locations": _text("unitid", *_LOCATION),
     "crosswalk_editions": "opeid string, edition int, " + _text("ipedsmatch", "source"),
     "location_editions": "unitid string, edition int, " + _text("name", "stfip", "lat", "lon"),
+    "address_editions": "unitid string, edition int, " + _text(*_LOCATION),
 }
 
 

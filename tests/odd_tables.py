@@ -41,6 +41,7 @@ def write_odd_tables(folder, seed: int = 1) -> str:
         listing_pages=_pages(random),
         release_files=_downloads(random),
         lookup_files=_lookup_files(random),
+        address_editions=_in_editions(random, _repeated(random, _locations(random, 60))),
     )
 
 

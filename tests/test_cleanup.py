@@ -4,7 +4,11 @@ import pytest
 
 from gradatlas.plans.history import first_release_counts
 from gradatlas.plans.legacy import run_legacy_release_harmonize
-from gradatlas.plans.location_cleanup import location_record_cleanup, run_location_record_cleanup
+from gradatlas.plans.location_cleanup import (
+    location_record_cleanup,
+    merged_ids,
+    run_location_record_cleanup,
+)
 from gradatlas.plans.lookups import run_school_directory
 from tests.by_hand import FILE_NAME
 from tests.support import assert_rows, day, frame, listing, packed, write_tables
@@ -92,6 +96,31 @@ def test_ids_are_merged_by_name_and_address_together(cleaned):
     assert schools == ["10", "10", "10", "13", "14"]
 
 
+def test_former_ids_and_addresses_link_schools_however_they_are_typed(spark):
+    columns = "unitid string, name string, street string, zip string"
+    current = [
+        ("50", "Fir College", "1 Oak Avenue", "00501"),
+        ("51", "Fir College", "9 Ash Street", "00501"),
+        ("52", "Fir College", "5 Yew Road", "00501"),
+        ("53", "Fir College", "-", "00501"),
+        ("60", "東 College", "2 Elm Road", "10000"),
+        ("61", "西 College", "2 Elm Road", "10000"),
+    ]
+    earlier = [
+        ("01", "FIR COLLEGE", " 1, Oak Ave. ", "501"),
+        ("01", "Fir College", "4 Bay Drive", "00501"),
+        ("02", "Fir College", "4 BAY DR", "00501-1234"),
+        ("02", "Fir College", "9 Ash St", "005011234"),
+        ("02", "Fir College", "-", "00501"),
+        ("02", "Fir College", "5 Yew Road", None),
+        (None, "Fir College", "5 Yew Road", "00501"),
+        (None, "Fir College", "1 Oak Avenue", "00501"),
+    ]
+    merged = merged_ids(frame(spark, columns, current), frame(spark, columns, earlier))
+    apart = [(unitid, unitid) for unitid in ("52", "53", "60", "61")]
+    assert_rows(merged, [("50", "50"), ("51", "50"), *apart])
+
+
 def test_editions_settle_and_fill_names_but_do_not_overrule_them(cleaned):
     names = {unitid: (row.name, row.name_source) for unitid, row in cleaned.items()}
     assert names["12"] == ("Alder College", "settled")

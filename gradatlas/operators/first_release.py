@@ -28,19 +28,12 @@ class FirstRelease:
     value: str
 
     def earliest(self, history: DataFrame, *also: Column) -> DataFrame:
-        """One row per key: its first release, ``donor_release`` and ``donor_value``."""
-        usable = F.when(F.col(self.value) != 0, F.struct(self.release, self.value))
-        return (
-            history.groupBy(*self.keys)
-            .agg(F.min(self.release).alias(self.release), F.min(usable).alias("_donor"), *also)
-            .withColumns(
-                {
-                    "donor_release": F.col("_donor")[self.release],
-                    "donor_value": F.col("_donor")[self.value],
-                }
-            )
-            .drop("_donor")
-        )
+        """One row per key: its first release, ``donor_release`` and ``donor_value``.
+
+        ``all_rows`` counts its rows in every release. ``also`` are aggregates over the distinct
+        values of the history's other columns.
+        """
+        return self._per_key(self._per_release(history, history.drop(self.value).columns), *also)
 
     def summary(self, history: DataFrame) -> DataFrame:
         """``earliest`` with figures on each key's first rows, from one scan and no join.
@@ -49,18 +42,18 @@ class FirstRelease:
         (a decimal) describe what is left of them after the repair.
         """
         value = F.col(self.value)
-        per_release = history.groupBy(*self.keys, self.release).agg(
-            F.count("*").alias("rows"),
+        per_release = self._per_release(
+            history,
+            [*self.keys, self.release],
             F.count_if(value == 0).alias("zeros"),
             F.sum(value.cast(WIDE)).alias("total"),
-            F.min(F.when(value != 0, value)).alias(self.value),
         )
         keyed = all_present(self.keys)
         figures = F.min_by(F.when(keyed, F.struct("rows", "zeros", "total")), self.release)
         first, donor = F.col("_first"), F.col("donor_value")
         rows, zeros = F.coalesce(first.rows, F.lit(1)), F.coalesce(first.zeros, F.lit(0))
         return (
-            self.earliest(per_release, figures.alias("_first"))
+            self._per_key(per_release, figures.alias("_first"))
             .withColumns(
                 {
                     "first_rows": rows,
@@ -72,14 +65,15 @@ class FirstRelease:
             .drop("_first")
         )
 
-    def rows_of(self, history: DataFrame, firsts: DataFrame) -> DataFrame:
+    def rows_of(self, history: DataFrame, firsts: DataFrame, counted: DataFrame) -> DataFrame:
         """The history's rows for the (key, release) pairs in ``firsts``, with its other columns.
 
         Ties and repeats all stay. A key with a null part matches no row and stands for itself,
-        once, with a null value.
+        once, with a null value. ``counted`` has the ``all_rows`` of every key, which tell the hot
+        ones without another pass over the history.
         """
-        keyed = all_present(self.keys)
-        matched = balanced_join(history, firsts, [*self.keys, self.release])
+        keyed, sizes = all_present(self.keys), counted.select(*self.keys, "all_rows")
+        matched = balanced_join(history, firsts, [*self.keys, self.release], counted=sizes)
         return matched.unionByName(firsts.where(~keyed), allowMissingColumns=True)
 
     def repair(self, rows: DataFrame) -> DataFrame:
@@ -91,13 +85,11 @@ class FirstRelease:
 
     def published_rows(self, history: DataFrame) -> DataFrame:
         """Every row of each key's first release, as it was published."""
-        history = reusable(history)
-        return self.rows_of(history, self.earliest(history)).select(*history.columns)
+        return self._first_rows(history).select(*history.columns)
 
     def repaired_rows(self, history: DataFrame) -> DataFrame:
         """Every row of each key's first release, with zeros repaired or else dropped."""
-        history = reusable(history)
-        return self.repair(self.rows_of(history, self.earliest(history))).select(*history.columns)
+        return self.repair(self._first_rows(history)).select(*history.columns)
 
     def deciding_rows(self, history: DataFrame) -> DataFrame:
         """The part of a history that can stand in for it, whatever is added later.
@@ -111,4 +103,25 @@ class FirstRelease:
             F.col("donor_release").alias(self.release),
             F.col("donor_value").alias(self.value),
         )
-        return self.rows_of(history, firsts).select(*donors.columns).unionByName(donors)
+        return self.rows_of(history, firsts, firsts).select(*donors.columns).unionByName(donors)
+
+    def _first_rows(self, history: DataFrame) -> DataFrame:
+        history = reusable(history)
+        firsts = reusable(self.earliest(history))
+        return self.rows_of(history, firsts, firsts)
+
+    def _per_release(self, history: DataFrame, by: Sequence[str], *also: Column) -> DataFrame:
+        """Only numbers are aggregated here, so Spark hashes the history and need not sort it."""
+        value = F.col(self.value)
+        smallest = F.min(F.when(value != 0, value)).alias(self.value)
+        return history.groupBy(*by).agg(F.count("*").alias("rows"), smallest, *also)
+
+    def _per_key(self, per_release: DataFrame, *also: Column) -> DataFrame:
+        donor = F.min(F.when(F.col(self.value).isNotNull(), F.struct(self.release, self.value)))
+        return per_release.groupBy(*self.keys).agg(
+            F.min(self.release).alias(self.release),
+            donor[self.release].alias("donor_release"),
+            donor[self.value].alias("donor_value"),
+            F.sum("rows").alias("all_rows"),
+            *also,
+        )

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradatlas.functions.values import constant_array
@@ -25,13 +25,15 @@ def balanced_join(
     *,
     null_safe: bool = False,
     costly_rows: bool = False,
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """``rows.join(table, on, how)`` for skewed ``rows`` and a ``table`` with few rows per key.
 
     A ``table`` within the broadcast threshold is broadcast. Otherwise the keys of ``rows`` are
     counted first. Each hot key is then salted over as many tasks as its share needs, and only its
     rows of ``table`` are copied. Counting reads ``rows`` once more; with ``costly_rows`` they are
-    materialized rather than computed twice.
+    materialized rather than computed twice. A caller that has ``counted`` them already spares that
+    pass by giving a table of some or all key columns and, last, their number of rows.
 
     The key columns must have the same types on both sides.
     """
@@ -44,15 +46,17 @@ def balanced_join(
         table = table.hint("merge")
 
     rows = materialize(rows) if costly_rows else rows
-    hot = _hot_keys(rows, on)
+    counted = rows.select(*on, F.lit(1).alias("_rows")) if counted is None else counted
+    *keys, size = counted.columns
+    hot = _hot_keys(counted, keys, F.col(size))
     if not hot:
         return _join(rows, table, on, how, null_safe)
 
     # The input partition separates even identical rows, and is the same when a task is retried.
-    salted = _with_pieces(rows, on, hot).withColumn(
+    salted = _with_pieces(rows, keys, hot).withColumn(
         "_salt", F.pmod(F.spark_partition_id(), F.col("_pieces"))
     )
-    copied = _with_pieces(table, on, hot).withColumn(
+    copied = _with_pieces(table, keys, hot).withColumn(
         "_salt", F.explode(F.sequence(F.lit(0), F.col("_pieces") - 1))
     )
     joined = _join(salted.drop("_pieces"), copied.drop("_pieces"), [*on, "_salt"], how, null_safe)
@@ -69,13 +73,14 @@ def _join(
     return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def _hot_keys(rows: DataFrame, on: Sequence[str], weight: Column) -> dict[int, int]:
     """The hash of each key that fills more than one piece, with its number of pieces.
 
     There are fewer such keys than pieces, so the result grows with the cluster, not the data.
     """
     pieces = _PIECES_PER_TASK * shuffle_partitions(rows)
-    sizes = rows.select(F.xxhash64(*on).alias("key")).rollup("key").count()
+    hashed = rows.select(F.xxhash64(*on).alias("key"), weight.alias("weight"))
+    sizes = hashed.rollup("key").agg(F.sum("weight").alias("count"))
     largest = dict(sizes.orderBy(F.desc("count")).take(pieces + 1))
     total = largest.pop(None, 0)
     return {

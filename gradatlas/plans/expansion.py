@@ -19,32 +19,40 @@ def mapped_series(counts: DataFrame, places: DataFrame) -> DataFrame:
     ``kept_rows`` and ``kept_total`` are the number and the sum of its rows in the expansion table.
     The map layers start from here, so a chain with many tied rows weighs no more than one school.
     """
-    return (
-        PER_SERIES.summary(counts)
-        .where(F.col("kept_rows") > 0)
-        .join(places, F.col("institution") == F.col("opeid"))
-        .where(F.col("name").isNotNull())
-        .select(
-            "opeid",
-            "degree_level",
-            "vintage",
-            release_month("vintage").alias("date_release"),
-            "donor_value",
-            "kept_rows",
-            "kept_total",
-            "unitid",
-            *PLACE,
-        )
+    return _on_the_map(_every_series(counts, places))
+
+
+def expansion_parts(counts: DataFrame, places: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The detail rows and the subtotal rows, for graduate counts that are cheap to read twice."""
+    series = materialize(_every_series(counts, places))
+    return _detail_rows(counts, series), subtotal_rows(_on_the_map(series))
+
+
+def _every_series(counts: DataFrame, places: DataFrame) -> DataFrame:
+    """Series without a place stay for now, because they too can be hot keys of the history."""
+    return PER_SERIES.summary(counts).join(places, F.col("institution") == F.col("opeid"), "left")
+
+
+def _on_the_map(series: DataFrame) -> DataFrame:
+    return series.where((F.col("kept_rows") > 0) & F.col("name").isNotNull()).select(
+        "opeid",
+        "degree_level",
+        "vintage",
+        release_month("vintage").alias("date_release"),
+        "donor_value",
+        "kept_rows",
+        "kept_total",
+        "unitid",
+        *PLACE,
     )
 
 
-def detail_rows(counts: DataFrame, series: DataFrame) -> DataFrame:
+def _detail_rows(counts: DataFrame, series: DataFrame) -> DataFrame:
     """The repaired rows of the mapped series' first releases, ties included."""
-    firsts = series.withColumnRenamed("opeid", "institution").select(
-        *HISTORY_ORDER, "donor_value", "unitid", *PLACE
-    )
+    mapped = _on_the_map(series).withColumnRenamed("opeid", "institution")
+    firsts = mapped.select(*HISTORY_ORDER, "donor_value", "unitid", *PLACE)
     return (
-        PER_SERIES.repair(PER_SERIES.rows_of(counts, firsts))
+        PER_SERIES.repair(PER_SERIES.rows_of(counts, firsts, series))
         .drop("donor_value")
         .withColumnRenamed("institution", "opeid")
         .withColumns(release_period("vintage"))
@@ -59,8 +67,8 @@ def subtotal_rows(series: DataFrame) -> DataFrame:
 
 def expansion_of_counts(counts: DataFrame, places: DataFrame) -> DataFrame:
     """The expansion table for graduate counts that are cheap to read twice."""
-    series = materialize(mapped_series(counts, places))
-    return detail_rows(counts, series).select(*EXPANSION).unionByName(subtotal_rows(series))
+    details, added = expansion_parts(counts, places)
+    return details.select(*EXPANSION).unionByName(added)
 
 
 def expansion_table(history: DataFrame, crosswalk: DataFrame, locations: DataFrame) -> DataFrame:

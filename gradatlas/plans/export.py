@@ -10,7 +10,7 @@ from gradatlas.columns import CELL, COUNTS, EXPANSION
 from gradatlas.functions.counts import WIDE
 from gradatlas.functions.labels import FILE_TEMPLATE
 from gradatlas.functions.text import blank_as_null
-from gradatlas.plans.expansion import detail_rows, expansion_of_counts, mapped_series, subtotal_rows
+from gradatlas.plans.expansion import expansion_of_counts, expansion_parts
 from gradatlas.plans.file_records import select_or_null, stack_files
 from gradatlas.plans.history import HISTORY_ORDER, graduate_count_history
 from gradatlas.plans.lookup_load import load_lookup
@@ -123,9 +123,9 @@ def build_stages(
         counts, crosswalk, locations = run_concurrently(
             spark, [load_counts, load_crosswalk, load_locations]
         )
-        series = materialize(mapped_series(counts, institution_places(crosswalk, locations)))
-        details = keep("first_count", detail_rows(counts, series))
-        table = keep("viz_data", details.select(*EXPANSION).unionByName(subtotal_rows(series)))
+        details, subtotals = expansion_parts(counts, institution_places(crosswalk, locations))
+        details = keep("first_count", details)
+        table = keep("viz_data", details.select(*EXPANSION).unionByName(subtotals))
         write_csv(table, output, single_file=single_file)
     return {stage: stages[stage] for stage in STAGE_IDS}
 

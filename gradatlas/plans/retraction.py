@@ -9,7 +9,7 @@ from gradatlas.columns import CELL, COUNTS, EXPANSION
 from gradatlas.functions.counts import exact_sum
 from gradatlas.operators.joins import balanced_join
 from gradatlas.plans.discovery import RELEASE, no_longer_listed, read_visits
-from gradatlas.plans.expansion import detail_rows, mapped_series, subtotal_rows
+from gradatlas.plans.expansion import expansion_parts
 from gradatlas.plans.export import RawInputs
 from gradatlas.plans.file_records import stack_files, with_text_columns
 from gradatlas.plans.history import graduate_count_history
@@ -124,9 +124,9 @@ def series_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 
 
 def _marked_expansion(counts: DataFrame, places: DataFrame) -> DataFrame:
-    series = materialize(mapped_series(counts, places))
-    details = detail_rows(counts, series).select(*EXPANSION, F.lit(False).alias("is_subtotal"))
-    return details.unionByName(subtotal_rows(series).withColumn("is_subtotal", F.lit(True)))
+    details, subtotals = expansion_parts(counts, places)
+    details = details.select(*EXPANSION, F.lit(False).alias("is_subtotal"))
+    return details.unionByName(subtotals.withColumn("is_subtotal", F.lit(True)))
 
 
 def run_release_retraction(

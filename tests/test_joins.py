@@ -39,6 +39,20 @@ def test_identical_rows_are_spread_over_the_tasks(spark, as_if_large):
     assert max(sizes) < 32_000 / 4
 
 
+def test_counts_of_part_of_the_key_spread_the_rows_without_reading_them(spark, as_if_large):
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    half_hot = spark.range(32_000, numPartitions=32).select(key, (key % 3).alias("part"))
+    table = spark.range(32_000).select(F.col("id").alias("key"), (F.col("id") % 3).alias("part"))
+    counted = half_hot.groupBy("key").count()
+
+    unreadable = half_hot.where(F.assert_true(F.col("key") < 0).isNull())
+    balanced_join(unreadable, table, ["key", "part"], counted=counted)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = balanced_join(half_hot, table, ["key", "part"], counted=counted)
+        sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 32_000 and max(sizes) < 32_000 / 3
+
+
 def test_a_join_that_salting_would_break_is_refused(rows, table):
     with pytest.raises(ValueError, match="how must be"):
         balanced_join(rows, table, ["key"], "full")

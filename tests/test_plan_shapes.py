@@ -1,10 +1,12 @@
 """Properties of the physical plans that matter on large tables and do not show in the results."""
 
 import re
+from unittest import mock
 
 import pytest
 
 from gradatlas.jobs import all_jobs
+from gradatlas.operators import joins
 from gradatlas.plans import file_records
 from gradatlas.plans.expansion import read_mapped_series
 from gradatlas.runtime import scratch
@@ -48,6 +50,20 @@ def test_the_map_layers_scan_the_history_once_with_filters_pushed(spark, small_t
     assert "Window" not in plan
 
 
+@pytest.mark.parametrize("name", ["earliest_release", "zero_count_repairs"])
+def test_the_history_is_reduced_by_hashing_before_any_sort(spark, small_tables, plan_of, name):
+    plan = plan_of(all_jobs()[name](spark, small_tables))
+    assert re.findall("HashAggregate|Sort", plan)[-2:] == ["HashAggregate"] * 2
+
+
+@pytest.mark.parametrize("name", ["expansion_table", "first_release_counts"])
+def test_hot_series_are_found_in_their_summary(spark, small_tables, as_if_large, name):
+    with mock.patch.object(joins, "_hot_keys", wraps=joins._hot_keys) as hot_keys:
+        all_jobs()[name](spark, small_tables)
+    (read,) = (call.args[0] for call in hot_keys.call_args_list if "institution" in call.args[1])
+    assert read.count() == all_jobs()["earliest_release"](spark, small_tables).count()
+
+
 def test_a_small_lookup_spares_the_history_its_shuffle(spark, small_tables, plan_of):
     plan = plan_of(all_jobs()["history_with_locations"](spark, small_tables))
     assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan

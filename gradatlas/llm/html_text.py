@@ -7,7 +7,8 @@ table cells are padded into columns. Nothing visible is removed, so menus and fo
 import re
 from collections import Counter
 from collections.abc import Iterator
-from itertools import count, zip_longest
+from io import StringIO
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,6 +28,7 @@ _GRID_PARTS = CELLS | tags("table tr")
 _MAX_TABLE_DEPTH = 16
 _MAX_INDENT = 40
 _MAX_PADDING = 80
+_MAX_GAP = 400
 _MAX_SPAN = 64
 _SPANS = ("colspan", "rowspan")
 
@@ -155,12 +157,14 @@ class _Grid:
             width = min(max(map(len, lines)), _MAX_PADDING) + 2 if lines else 0
             reached = starts[column + across] = max(reached, starts[column] + width)
         for row in self.rows:
-            for parts in zip_longest(*(lines for _, _, lines in row)):
-                line = ""
-                for (column, _, _), part in zip(row, parts):
+            height = max((len(parts) for _, _, parts in row), default=0)
+            written = [StringIO() for _ in range(height)]
+            for column, _, parts in row:
+                for line, part in zip(written, parts):
                     if part:
-                        line += " " * max(starts[column] - len(line), 2 if line else 0) + part
-                yield line
+                        gap = min(starts[column] - line.tell(), _MAX_GAP)
+                        line.write(" " * max(gap, 2 if line.tell() else 0) + part)
+            yield from (line.getvalue() for line in written)
 
 
 class _Layout:

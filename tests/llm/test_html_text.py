@@ -82,3 +82,11 @@ def test_the_sample_keeps_exactly_the_words_of_its_bodies(spark, tables):
     for page in records_of(tables, "pages"):
         body = page["html"].partition("<body>")[2].replace("<li>", "* ")
         assert texts[page["page_id"]].split() == html.unescape(re.sub("<.*?>", " ", body)).split()
+
+
+def test_a_row_that_is_both_wide_and_tall_keeps_its_text_in_linear_space():
+    def rendered(size):
+        return visible_text("<table><tr>" + "<td>cell" * size + "<td>" + "line<br>" * size)
+
+    assert rendered(4000).split() == ["cell"] * 4000 + ["line"] * 4000
+    assert len(rendered(4000)) < 2.1 * len(rendered(2000))

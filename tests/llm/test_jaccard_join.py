@@ -8,7 +8,11 @@ import numpy as np
 import pytest
 
 from gradatlas.llm import jaccard_join
-from gradatlas.llm.jaccard_join import drop_near_duplicates, join_similar_sets, near_duplicate_groups
+from gradatlas.llm.jaccard_join import (
+    drop_near_duplicates,
+    join_similar_sets,
+    near_duplicate_groups,
+)
 from gradatlas.llm.prefixes import PrefixScheme
 from gradatlas.llm.queries import run_near_duplicate_groups
 from gradatlas.llm.queries_sql import NEAR_DUPLICATE_GROUPS

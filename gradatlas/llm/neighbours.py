@@ -6,10 +6,13 @@ A search widens a window around the query in every array, which stands in for re
 buckets, and measures only the vectors that have fallen into enough of the windows.
 
 The vectors are hashed into shards of bounded size and the queries into blocks. A task indexes one
-shard and searches it for one block, and the best of all shards are merged.
+shard and searches it for one block. The shards are taken in growing waves, and the neighbours found
+so far limit a query's radius in the next. So the windows narrow as the corpus grows, and a query's
+shuffled results grow with the number of waves instead of the number of shards.
 """
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,11 +23,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from gradatlas.runtime.scratch import materialize, materialize_result
+
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "distance": pa.float64()})
 
 # The least and the greatest factor by which a window widens in one step.
 _GROWTH = (1.05, 8.0)
 
+_WAVE_GROWTH = 16
+
+# Visiting an entry of a sorted array takes about as long as comparing this many ranks.
+_RANKS_PER_VISIT = 4
+
 
 @dataclass(frozen=True)
 class Hashing:
@@ -71,23 +81,67 @@ def nearest_neighbours(
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite value,
     take no part. A repeated id counts once, at its smallest distance. Empty tables give no rows.
     """
-    vectors, queries = _usable(vectors), _usable(queries)
+    spark, vectors = vectors.sparkSession, _usable(vectors)
     shards = max(math.ceil(vectors.count() / shard_rows), 1)
-    # Few shards would leave cores idle, so then the queries are divided further.
-    idle = 2 * vectors.sparkSession.sparkContext.defaultParallelism / shards
-    blocks = math.ceil(max(queries.count() / block_rows, idle))
-
-    def tiled(rows: DataFrame, parts: int, step: int, copies: int, copy_step: int):
-        home = F.pmod(F.xxhash64("vec_id"), F.lit(parts)) * step
-        tiles = F.sequence(home, home + (copies - 1) * copy_step, F.lit(copy_step))
-        keys = {"dimensions": F.size("embedding"), "tile": F.explode(tiles)}
-        return rows.withColumns(keys).repartition(shards * blocks, *keys).groupBy(*keys)
-
-    found = (
-        tiled(vectors, shards, blocks, blocks, 1)
-        .cogroup(tiled(queries, blocks, 1, shards, blocks))
-        .applyInArrow(partial(_search_tile, k, hashing), from_arrow_schema(_FOUND))
+    sharded = vectors.withColumn("shard", _part_of(shards))
+
+    def compute() -> DataFrame:
+        asked = materialize(_usable(queries))
+        least_blocks = asked.count() / block_rows
+        best = None
+        for wave in _waves(shards):
+            # Few shards would leave cores idle, so then the queries are divided further.
+            blocks = math.ceil(max(least_blocks, spark.sparkContext.defaultParallelism / len(wave)))
+            search = partial(_search_wave, sharded, wave, blocks, partial(_search_tile, k, hashing))
+            if best is None:
+                found = search(asked.withColumn("limit", F.lit(math.inf)))
+            else:
+                best = materialize(best)
+                found = search(_with_limits(asked, best, k)).union(best.drop("rank"))
+            best = _nearest(found, k)
+        return best
+
+    return materialize_result(spark, compute)
+
+
+def _waves(shards: int) -> Iterator[range]:
+    start, end = 0, 1
+    while start < shards:
+        yield range(start, min(end, shards))
+        start, end = end, end * _WAVE_GROWTH
+
+
+def _part_of(parts: int) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), F.lit(parts))
+
+
+def _search_wave(
+    sharded: DataFrame, wave: range, blocks: int, search_tile: Callable, queries: DataFrame
+) -> DataFrame:
+    """Bring each shard of a wave together with each block of queries, in a task of their own."""
+    tiles = len(wave) * blocks
+
+    def tiled(rows: DataFrame, first: Column, copies: int, step: int):
+        tile = F.explode(F.sequence(first, first + (copies - 1) * step, F.lit(step)))
+        keyed = rows.withColumns({"dimensions": F.size("embedding"), "tile": tile})
+        keyed = keyed.withColumn("tile", F.col("tile").cast("int"))
+        return keyed.repartitionById(tiles, "tile").groupBy("tile", "dimensions")
+
+    in_wave = sharded.where(F.col("shard").between(wave[0], wave[-1]))
+    return (
+        tiled(in_wave, (F.col("shard") - wave[0]) * blocks, blocks, 1)
+        .cogroup(tiled(queries, _part_of(blocks), len(wave), blocks))
+        .applyInArrow(search_tile, from_arrow_schema(_FOUND))
     )
+
+
+def _with_limits(queries: DataFrame, best: DataFrame, k: int) -> DataFrame:
+    """Add the ``limit`` beyond which no vector can be among a query's nearest any more."""
+    last = best.where(F.col("rank") == k).select("query_id", "distance").toDF("vec_id", "limit")
+    return queries.join(last, "vec_id", "left").fillna({"limit": math.inf})
+
+
+def _nearest(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("distance", "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "distance")
     return ranked.where(F.col("rank") <= k)
@@ -109,7 +163,8 @@ def _search_tile(k: int, hashing: Hashing, shard: pa.Table, block: pa.Table) ->
         return _FOUND.empty_table()
     index = ProjectionIndex(shard["vec_id"].to_numpy(), _matrix(shard), hashing)
     query_ids = block["vec_id"].to_numpy()
-    ids, distances = zip(*(index.search(*query, k) for query in zip(query_ids, _matrix(block))))
+    asked = zip(query_ids, _matrix(block), block["limit"].to_numpy())
+    ids, distances = zip(*(index.search(*query, k, limit) for *query, limit in asked))
     columns = [np.repeat(query_ids, list(map(len, ids))), *map(np.concatenate, (ids, distances))]
     by_pair = pa.table(columns, schema=_FOUND).group_by(["query_id", "vec_id"], use_threads=False)
     return by_pair.aggregate([("distance", "min")]).rename_columns(_FOUND.names)
@@ -128,17 +183,26 @@ class ProjectionIndex:
         projected = self._directions @ vectors.T
         order = np.argsort(projected, axis=1)
         self._members = order.ravel()
+        self._ranks = np.empty(order.shape, np.min_scalar_type(len(ids)))
+        np.put_along_axis(self._ranks, order, np.arange(len(ids)), axis=1)
         self._keys = _keyed(np.take_along_axis(projected, order, axis=1)).ravel()
         self.measured = 0
 
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Widen the radius until ``k`` measured vectors lie within it; return ids and distances."""
+    def search(
+        self, query_id: int, query: np.ndarray, k: int, limit: float = math.inf
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Widen the radius until ``k`` measured vectors lie within it; return ids and distances.
+
+        A finite ``limit`` is a radius that holds ``k`` vectors of other shards, so the windows open
+        that far in one step, and nothing beyond it is returned.
+        """
         centres = (self._directions @ query)[:, None]
         # Even at radius 0 a window must hold the query's copies, whatever the rounding.
         rounding = 1e-12 * np.abs(centres).max()
         low = high = np.searchsorted(self._keys, _keyed(centres))[:, 0]
         gaps = np.abs(self._keys[np.minimum(high + 1, len(self._keys) - 1)].imag - centres[:, 0])
-        radius, threshold = max(np.median(gaps), rounding), self._hashing.threshold()
+        radius = limit if math.isfinite(limit) else max(np.median(gaps), rounding)
+        threshold = self._hashing.threshold()
 
         collisions = np.zeros(len(self._ids), np.int64)
         waiting = self._ids != query_id
@@ -146,23 +210,38 @@ class ProjectionIndex:
         while waiting.any():
             reach = self._hashing.spread * radius + rounding
             lower, higher = np.searchsorted(self._keys, _keyed(centres + [-reach, reach])).T
-            spans = zip([*lower.tolist(), *high.tolist()], [*low.tolist(), *higher.tolist()])
-            entered = np.concatenate([self._members[start:end] for start, end in spans])
-            collisions += np.bincount(entered, minlength=len(collisions))
+            starts, ends = np.append(lower, high), np.append(low, higher)
+            if (ends - starts).sum() * _RANKS_PER_VISIT < self._ranks.size:
+                collisions += self._visits(starts, ends)
+            else:
+                collisions = self._inside(lower, higher)
             low, high = lower, higher
 
             frequent = np.flatnonzero(waiting & ((collisions >= threshold) | ~np.isfinite(reach)))
             if len(frequent):
                 waiting[frequent] = False
                 ids, distances = self._keep_nearest(ids, distances, frequent, query, k)
-            enough = distances[-1] if len(ids) == k else math.inf
+            enough = min(distances[-1], limit) if len(ids) == k else limit
             if enough <= radius:
                 break
             # Counts grow no faster than the windows, so this step does not overshoot.
             place = max(len(collisions) - k - 1, 0)
             kth_count = max(np.partition(collisions, place)[place], 1)
             radius = min(radius * min(max(threshold / kth_count, _GROWTH[0]), _GROWTH[1]), enough)
-        return ids, distances
+        return ids[distances <= limit], distances[distances <= limit]
+
+    def _visits(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How often each vector occurs in these stretches of the sorted arrays."""
+        entered = [self._members[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        return np.bincount(np.concatenate(entered), minlength=len(self._ids))
+
+    def _inside(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """The same for one wide stretch of each array. Ranks before a stretch wrap around."""
+        arrays, size = self._ranks.shape
+        bounds = np.stack([starts - np.arange(arrays) * size, ends - starts])
+        first, width = bounds.astype(self._ranks.dtype)[:, :, None]
+        inside = (self._ranks - first < width).view(np.uint8)
+        return inside.sum(axis=0, dtype=np.min_scalar_type(arrays)).astype(np.int64)
 
     def _keep_nearest(
         self, ids: np.ndarray, distances: np.ndarray, rows: np.ndarray, query: np.ndarray, k: int

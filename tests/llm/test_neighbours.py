@@ -4,6 +4,7 @@ import os
 import numpy as np
 import pytest
 
+from gradatlas.llm import neighbours
 from gradatlas.llm.neighbours import Hashing, ProjectionIndex, nearest_neighbours
 from gradatlas.llm.queries import run_nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
@@ -29,6 +30,40 @@ def test_the_index_finds_most_neighbours_and_measures_a_minority(dimensions, sca
     assert np.mean(found) >= 9.3 and index.measured < 0.45 * 60 * 8000
 
 
+@pytest.mark.parametrize("size", [1, 255, 256, 3000])
+def test_visiting_entries_and_comparing_ranks_count_the_same_collisions(monkeypatch, size):
+    vectors = np.random.default_rng(3).standard_normal((size + 20, 16))
+
+    def searched(ranks_per_visit):
+        monkeypatch.setattr(neighbours, "_RANKS_PER_VISIT", ranks_per_visit)
+        index = ProjectionIndex(np.arange(size), vectors[:size], Hashing(projections=300))
+        return [index.search(-1, query, 5)[0].tolist() for query in vectors[size:]], index.measured
+
+    assert searched(0) == searched(10**9)
+
+
+def test_a_limit_from_other_shards_spares_distances_and_results():
+    vectors = np.random.default_rng(4).standard_normal((64_000, 16))
+    free, limited = (ProjectionIndex(np.arange(2000), vectors[:2000], Hashing()) for _ in range(2))
+    returned = 0
+    for query in vectors[-50:]:
+        limit = np.sort(np.linalg.norm(vectors[2000:-50] - query, axis=1))[9]
+        free.search(-1, query, 10)
+        distances = limited.search(-1, query, 10, limit)[1]
+        assert (distances <= limit).all()
+        returned += len(distances)
+    assert 0 < returned < 50 and limited.measured < free.measured / 5
+
+
+def test_recall_over_three_waves_of_shards(spark):
+    vectors = np.random.default_rng(5).standard_normal((4000, 24)).astype(np.float32).astype(float)
+    rows = spark.createDataFrame(list(enumerate(vectors.tolist())), COLUMNS)
+    found = tuples(nearest_neighbours(rows, rows.where("vec_id % 100 = 0"), 10, shard_rows=200))
+    exact = {(n, other) for n in range(0, 4000, 100) for other in by_brute_force(vectors, n, 10)}
+    assert len(found) == len(exact)
+    assert len(exact & {(query, other) for query, _, other, _ in found}) >= 0.95 * len(exact)
+
+
 def test_recall_on_the_sample(spark, sample_folder):
     sample = os.path.join(sample_folder, "sf0.1")
     stored = sorted(records_of(sample, "embeddings"), key=lambda row: row["vec_id"])

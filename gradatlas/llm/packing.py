@@ -25,7 +25,7 @@ from gradatlas.llm.texts import offsets_of, slices
 from gradatlas.llm.tokens import Encoder
 from gradatlas.runtime.scratch import materialize
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def cut_pieces(documents: DataFrame, tokenizer_file: str, capacity: int, end_id: int) -> DataFrame:

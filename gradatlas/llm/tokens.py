@@ -32,8 +32,9 @@ class Encoder:
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
-        self._words = pa.array([], pa.large_string())
-        self._ids = pa.array([], pa.large_list(pa.uint32()))
+        # In chunks, so that they grow without being copied.
+        self._words = pa.chunked_array([], pa.large_string())
+        self._ids = pa.chunked_array([], pa.large_list(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, without special tokens, and the offsets between them."""
@@ -54,17 +55,19 @@ class Encoder:
 
     def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of distinct words. The earliest, and so the common ones, are remembered."""
-        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        places = pc.index_in(self._words, words)
+        known = self._ids.filter(places.is_valid())
         sources = np.full(len(words), -1)
-        sources[places[places >= 0]] = np.flatnonzero(places >= 0)
+        sources[places.drop_null().to_numpy()] = np.arange(len(known))
         unknown = np.flatnonzero(sources < 0)
-        sources[unknown] = len(self._words) + np.arange(len(unknown))
-
-        new = words.take(unknown)
-        ids = pa.concat_arrays([self._ids, self._encode_words(new)])
-        if self._words.nbytes < _REMEMBERED_BYTES:
-            self._words, self._ids = pa.concat_arrays([self._words, new]), ids
-        return ids.take(sources)
+        sources[unknown] = len(known) + np.arange(len(unknown))
+
+        new_words = words.take(unknown)
+        new_ids = self._encode_words(new_words)
+        if len(new_words) and self._words.get_total_buffer_size() < _REMEMBERED_BYTES:
+            self._words = pa.chunked_array([*self._words.chunks, new_words])
+            self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        return pa.concat_arrays([*known.chunks, new_ids]).take(sources)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call; the tokens' lengths in bytes tell where each word ends."""

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from gradatlas.llm import tokens
 from gradatlas.llm.packing import assemble_sequences, cut_pieces, pack, plan_bins
 from gradatlas.llm.queries import TOKENIZER_FILE, run_packed_pieces
 from gradatlas.llm.tokens import Encoder
@@ -27,7 +28,9 @@ def tokenizer_path(name=TOKENIZER_FILE):
 
 
 @pytest.mark.parametrize("name", [TOKENIZER_FILE, "word_bpe_49k.json"])
-def test_encoding_by_words_equals_encoding_whole_texts(name):
+@pytest.mark.parametrize("remembered_bytes", [0, 1, 1 << 20])
+def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch, name, remembered_bytes):
+    monkeypatch.setattr(tokens, "_REMEMBERED_BYTES", remembered_bytes)
     definition = Path(tokenizer_path(name)).read_text(encoding="utf-8")
     encoder, tokenizer, random = Encoder(definition), Tokenizer.from_str(definition), Random(3)
     for size in (1500, 1, 1500):

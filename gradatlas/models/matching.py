@@ -1,11 +1,13 @@
 """Learning from the crosswalk's surest matches to propose a school for the entries without one.
 
 Both registries are reduced to *profiles*, their different combinations of folded name and address.
-An entry is compared with all schools of its postal code, of its city, and of its name in its state.
-A crowded block is split by each further key, down to the whole profile, so the comparisons of an
-entry do not grow with the size of a town or a chain.
+An entry gets the best of all schools of its postal code, of its city, and of its name in its state.
+In a crowded block it first meets the schools with which it shares something rare. Unless one of
+those is closer than any other can be, it then visits the whole block in packs and keeps the best of
+each, so the pairs of a large town or chain never become rows.
 """
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
@@ -35,6 +37,10 @@ SUREST_SOURCE = "1"
 # A block of more school profiles than this is split.
 CROWD = 32
 
+_SCHOOLS_PER_PACK = 1024
+_ROUNDING_SLACK = 1e-9
+_NAME_FEATURES = ("name_edits", "same_words", "words_begun", "first_word")
+
 
 def known_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     """Each opeid with its ``known_unitid``, if that is a listed school, and its ``role``."""
@@ -69,24 +75,12 @@ def school_profiles(locations: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(entries: DataFrame, schools: DataFrame) -> DataFrame:
-    """Each ``entry`` with the schools worth comparing it to, once for every key that they share.
+    """Each ``entry`` with the schools worth comparing it to before there is a model.
 
-    Both inputs are read more than once.
+    They include the most alike of its blocks, all features counting the same. Both inputs are read
+    more than once.
     """
-    profiles = materialize(entries.select("entry").distinct())
-    identical = profiles.join(schools, F.col("entry") == F.col("school"))
-    asking = _in_blocks(use_all_cores(profiles), "entry")
-
-    blocks = materialize(_with_crowding(_in_blocks(schools, "school")))
-    split = _in_parts(blocks.where("is_crowded"), "school").drop("is_crowded", "word_key")
-    parts = materialize(_with_crowding(split))
-    # The halves of a word are sought only where no school has the word itself.
-    known = parts.select(F.col("key").alias("word_key")).distinct()
-    narrowed = balanced_join(_in_parts(asking, "entry"), known, ["word_key"], "left_anti")
-
-    filed = blocks.unionByName(parts).where(~F.col("is_crowded"))
-    sought = materialize(asking.unionByName(narrowed.drop("word_key")))
-    return identical.unionByName(balanced_join(sought, filed, ["key"]).select(identical.columns))
+    return _Search(entries, schools).candidates().select("entry", *schools.columns)
 
 
 def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
@@ -101,10 +95,10 @@ def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     )
 
     features = _features(F.col("entry"), F.col("school"))
-    pairs = use_all_cores(materialize(candidate_pairs(entries, schools).distinct()))
-    compared = pairs.withColumns(features).drop("school")
+    search = _Search(entries, schools)
+    compared = search.candidates()
     labelled = balanced_join(entries, known, ["opeid"])
-    candidates = materialize(balanced_join(labelled, compared, ["entry"]).drop("entry"))
+    candidates = materialize(balanced_join(labelled, compared, ["entry"]).drop("entry", "school"))
     is_train = F.col("role") == "train"
     if candidates.where(is_train).isEmpty():
         nothing = F.lit(None)
@@ -112,13 +106,16 @@ def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
             {"predicted_unitid": nothing.cast("string"), "score": nothing.cast("double")}
         )
 
-    examples = VectorAssembler(inputCols=list(features), outputCol="features").transform(
-        candidates.withColumn("label", (F.col("unitid") == F.col("known_unitid")).cast("double"))
-    )
+    assemble = VectorAssembler(inputCols=list(features), outputCol="features").transform
+    label = (F.col("unitid") == F.col("known_unitid")).cast("double")
     regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-3)
+    model = regression.fit(assemble(candidates.where(is_train).withColumn("label", label)))
+
+    rivals = search.rivals(compared, dict(zip(features, map(float, model.coefficients.toArray()))))
+    contest = candidates.select("opeid", "unitid", *features)
+    contest = contest.union(balanced_join(entries, rivals, ["entry"]).select(contest.columns))
     best = (
-        regression.fit(examples.where(is_train))
-        .transform(examples)
+        model.transform(assemble(contest))
         .withColumn("score", vector_to_array("probability")[1])
         .groupBy("opeid")
         .agg(
@@ -129,6 +126,111 @@ def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     return known.join(best, "opeid", "left")
 
 
+class _Search:
+    """The blocks of two registries. Its pairs come with their features."""
+
+    def __init__(self, entries: DataFrame, schools: DataFrame):
+        profiles = materialize(entries.select("entry").distinct())
+        identical = profiles.join(schools, F.col("entry") == F.col("school"))
+        asking = _in_blocks(use_all_cores(profiles), "entry")
+
+        blocks = materialize(_with_crowding(_in_blocks(schools, "school")))
+        crowds = blocks.where("is_crowded").drop("is_crowded")
+        parts = materialize(_with_crowding(_in_parts(crowds, "school").drop("word_key")))
+
+        def meet() -> DataFrame:
+            # The halves of a word are sought only where no school has the word itself.
+            known = parts.select(F.col("key").alias("word_key")).distinct()
+            narrowed = balanced_join(_in_parts(asking, "entry"), known, ["word_key"], "left_anti")
+            filed = blocks.unionByName(parts).where(~F.col("is_crowded"))
+            sought = materialize(asking.unionByName(narrowed.drop("word_key")))
+            pairs = identical.union(balanced_join(sought, filed, ["key"]).select(identical.columns))
+            return _compared(use_all_cores(materialize(pairs.distinct())))
+
+        def pack() -> tuple[DataFrame, DataFrame]:
+            needed = F.ceil(F.count("*") / _SCHOOLS_PER_PACK).alias("packs")
+            sizes = materialize(crowds.groupBy("key").agg(needed))
+            packs = (
+                balanced_join(crowds, sizes, ["key"])
+                .groupBy("key", F.pmod(F.xxhash64("school"), F.col("packs")).alias("pack"))
+                .agg(F.collect_list(F.struct("unitid", "school")).alias("schools"))
+            )
+            visits = _with_common_shares(balanced_join(asking, sizes, ["key"]), parts)
+            return materialize(packs), materialize(visits)
+
+        self._met, packed = run_concurrently(entries.sparkSession, [meet, pack])
+        self._packs, self._visits = packed
+
+    def candidates(self) -> DataFrame:
+        """The pairs that share a rare key, and their rivals when all features count the same."""
+        even = dict.fromkeys(_features(F.col("entry"), F.col("school")), 1.0)
+        return self._met.unionByName(self.rivals(self._met, even))
+
+    def rivals(self, found: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+        """The pairs to add so that each entry has the best school of its blocks under ``weights``.
+
+        ``found`` must hold all pairs that share a rare key.
+        """
+
+        def ranked(member: Column) -> Column:
+            merit = _weighted(_features(F.col("entry"), member["school"]), weights)
+            fields = (member[name].alias(name) for name in ("unitid", "school"))
+            return F.struct((-merit).alias("rank"), *fields)
+
+        def reaches_bar(merit: Column) -> Column:
+            return F.col("bar").isNull() | (merit >= F.col("bar") - _ROUNDING_SLACK)
+
+        merit = _weighted({name: F.col(name) for name in weights}, weights)
+        bars = found.groupBy("entry").agg(F.max(merit).alias("bar"))
+        visits = materialize(
+            self._visits.join(bars, "entry", "left")
+            .where(reaches_bar(_best_unmet(weights)))
+            .withColumn("pack", F.explode(F.sequence(F.lit(0), F.col("packs") - 1)))
+        )
+        best = F.inline(F.array(F.array_min(F.transform("schools", ranked))))
+        visited = balanced_join(use_all_cores(visits), self._packs, ["key", "pack"])
+        winners = visited.select("entry", "bar", best).where(reaches_bar(-F.col("rank")))
+        pair = ["entry", "school", "unitid"]
+        return _compared(winners.select(pair).distinct().join(found, pair, "left_anti"))
+
+
+def _with_common_shares(visits: DataFrame, parts: DataFrame) -> DataFrame:
+    """Add how much of an entry is crowded in the block: ``common_words`` and ``common_zip``."""
+    entry, is_common = F.col("entry"), F.col("is_crowded").isNotNull().cast("double")
+    values = F.concat(F.array(entry.zip), words(entry["name"]))
+    sought = visits.select("*", F.posexplode(values).alias("place", "value"))
+    sought = sought.withColumn("part", _key(F.col("key"), F.col("value")))
+    crowded = parts.where("is_crowded").select(F.col("key").alias("part"), "is_crowded").distinct()
+    return (
+        balanced_join(sought, materialize(crowded), ["part"], "left")
+        .groupBy(visits.columns)
+        .agg(
+            F.zeroifnull(F.avg(F.when(F.col("place") > 0, is_common))).alias("common_words"),
+            F.max(F.when(F.col("place") == 0, is_common)).alias("common_zip"),
+        )
+    )
+
+
+def _best_unmet(weights: Mapping[str, float]) -> Column:
+    """A bound on the weighted features of the schools in a block that share nothing rare."""
+    gains = {name: max(weight, 0.0) for name, weight in weights.items()}
+    highest = dict.fromkeys(weights, F.lit(1.0))
+    highest |= {"same_words": F.col("common_words"), "same_zip": F.col("common_zip")}
+    # A pair either lacks a name or has features of its names.
+    nameless = highest.pop("nameless") * weights["nameless"]
+    of_names = {name: highest.pop(name) for name in _NAME_FEATURES}
+    named = F.when(F.col("entry.name").isNotNull(), _weighted(of_names, gains))
+    return F.greatest(named, nameless) + _weighted(highest, gains)
+
+
+def _weighted(features: Mapping[str, Column], weights: Mapping[str, float]) -> Column:
+    return sum(value * weights[name] for name, value in features.items())
+
+
+def _compared(pairs: DataFrame) -> DataFrame:
+    return materialize(pairs.withColumns(_features(F.col("entry"), F.col("school"))))
+
+
 def _profile(name: str) -> Column:
     parts = {"name": name, "city": "city", "stfip": "stfip", "zip": "zip"}
     return F.struct(*(blank_as_null(fold(column)).alias(part) for part, column in parts.items()))

@@ -1,9 +1,12 @@
 """The sketches against exact figures, and the models on rows that they have not seen."""
 
+from itertools import permutations
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from gradatlas.models import matching
 from gradatlas.models.matching import (
     candidate_pairs,
     entry_profiles,
@@ -157,6 +160,51 @@ def test_true_schools_are_candidates_in_a_crowded_town_and_pairs_grow_linearly(s
     assert many < 5 * few and many < 50 * 2000
 
 
+def test_names_of_common_words_find_their_school_in_a_crowded_town(spark, monkeypatch):
+    # A made-up town with one postal code, in which every word and pair of words is crowded.
+    monkeypatch.setattr(matching, "_SCHOOLS_PER_PACK", 100, raising=False)
+    town = {"city": "Alder", "stfip": "01", "zip": "main"}
+    common = "north valley state technical community college".split()
+    names = [" ".join(order) for order in permutations(common)]
+    cases = {
+        "north valley state technical community colege": names[0],
+        "north valley state tech college comm": names[1],
+        "college community technical state valley n": names[-1],
+    }
+    entries = [town | {"opeid": name, "instname": name} for name in cases]
+    schools = [town | {"unitid": name, "name": name} for name in names]
+    pairs = candidate_pairs(
+        entry_profiles(frame(spark, "crosswalk", entries)),
+        school_profiles(frame(spark, "school_locations", schools)),
+    )
+    found = tuples(pairs.select("entry.name", "unitid"))
+    assert set(cases.items()) <= set(found) and len(found) < 50
+
+
+def test_no_school_of_its_blocks_beats_an_entrys_proposal(spark, tables, monkeypatch):
+    models, fit = [], matching.LogisticRegression.fit
+    monkeypatch.setattr(
+        matching.LogisticRegression, "fit", lambda *given: models.append(fit(*given)) or models[0]
+    )
+    monkeypatch.setattr(matching, "CROWD", 2)
+    monkeypatch.setattr(matching, "_SCHOOLS_PER_PACK", 8, raising=False)
+    crosswalk, locations = read_tables(spark, tables, "crosswalk", "school_locations")
+    proposed = propose_matches(crosswalk, locations).where("score is not null")
+
+    in_a_block = F.expr(
+        "entry.zip = school.zip or entry.stfip <=> school.stfip"
+        " and (entry.city = school.city or entry.name = school.name)"
+    )
+    features = matching._features(F.col("entry"), F.col("school"))
+    pairs = entry_profiles(crosswalk).join(school_profiles(locations), in_a_block)
+    assembler = matching.VectorAssembler(inputCols=list(features), outputCol="features")
+    scored = models[0].transform(assembler.transform(pairs.withColumns(features))).collect()
+    best = {}
+    for row in sorted(scored, key=lambda row: (-row.probability[1], row.unitid)):
+        best.setdefault(row.opeid, (row.opeid, row.unitid, float(row.probability[1])))
+    assert_rows(proposed.select("opeid", "predicted_unitid", "score"), best.values())
+
+
 def test_partners_score_higher_than_other_schools(spark, data_dir, tables):
     result = run_join_propensity_model(spark, data_dir)
     assert_matches_sql(result.select("unitid", "is_partner"), PARTNER_SCHOOLS, data_dir)

@@ -37,7 +37,8 @@ _FIELDS_PER_BATCH = 1_000_000
 _READ_BYTES = 1 << 20
 
 _CHECK_DDL = (
-    "status string, header array<string>, row_count bigint, ragged_count bigint, digest string"
+    "status string, header array<string>, row_count bigint, ragged_count bigint, digest string,"
+    " dialect string"
 )
 _CHECK = pa.struct(
     [
@@ -46,9 +47,13 @@ _CHECK = pa.struct(
         ("row_count", pa.int64()),
         ("ragged_count", pa.int64()),
         ("digest", pa.string()),
+        ("dialect", pa.string()),
     ]
 )
 
+_OPEN_FIELD = r'"(?:[^"]++|"")*+'
+_REGULAR_LINE = re.compile(rf'(?:(?:{_OPEN_FIELD}"|[^",]*+),)*+(?:{_OPEN_FIELD}"?|[^",]*+)\n?')
+
 
 def on_disk(path: Column, gzipped: Column | bool) -> Column:
     """The ``content`` of a file of any size, which stays where it is until a task streams it.
@@ -58,15 +63,17 @@ def on_disk(path: Column, gzipped: Column | bool) -> Column:
     return F.struct(path.alias("path"), F.lit(gzipped).alias("gzipped")).alias("content")
 
 
-def with_checks(files: DataFrame, digest: bool = False) -> DataFrame:
+def with_checks(files: DataFrame, digest: bool = False, dialect: bool = False) -> DataFrame:
     """Read each file's ``content`` to its end, once, and add what was found.
 
     ``status`` is the first that applies of ``no_content``, ``bad_gzip``, ``bad_encoding``,
     ``no_header``, ``repeated_column``, ``ragged`` and ``ok``. The last two come with the ``header``
     in ASCII lower case, the ``row_count``, the ``ragged_count`` of records that are too short or
-    too long, and on request a ``digest`` of the unpacked bytes.
+    too long, and on request a ``digest`` of the unpacked bytes and the ``dialect``. That is
+    ``lines`` if each record is a line, ``multiline`` if there are quoted line breaks, and
+    ``irregular`` if Spark's own reader might not find the same records.
     """
-    check_one = partial(check_file, gzipped=_is_gzipped(files), digest=digest)
+    check_one = partial(check_file, gzipped=_is_gzipped(files), digest=digest, dialect=dialect)
 
     def check_all(contents: pa.Array) -> pa.Array:
         return pa.array([check_one(content.as_py()) for content in contents], _CHECK)
@@ -74,7 +81,8 @@ def with_checks(files: DataFrame, digest: bool = False) -> DataFrame:
     # Marked nondeterministic so that a later filter does not make Spark read each file twice.
     check = F.arrow_udf(check_all, _CHECK_DDL).asNondeterministic()
     checked = use_all_cores(files).withColumn("_check", check(_payload(files)))
-    return checked.select(*files.columns, "_check.*")
+    findings = (f"_check.{field.name}" for field in _CHECK if dialect or field.name != "dialect")
+    return checked.select(*files.columns, *findings)
 
 
 def read_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -98,15 +106,18 @@ def read_records(files: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     return files.withColumn("content", _payload(files)).mapInArrow(unpack, schema)
 
 
-def check_file(content: bytes | dict | None, gzipped: bool, digest: bool = False) -> dict:
+def check_file(
+    content: bytes | dict | None, gzipped: bool, digest: bool = False, dialect: bool = False
+) -> dict:
     """The findings of ``with_checks`` for one file."""
     stored, unpacked = _open(content, gzipped)
-    hashed = hashlib.sha256()
+    hashed, sniffer = hashlib.sha256(), _Sniffer() if dialect else None
     with stored:
         if not stored.peek(1):
             return {"status": "no_content"}
         try:
-            header, widths = _measure(_Tapped(unpacked, hashed.update) if digest else unpacked)
+            source = _Tapped(unpacked, hashed.update) if digest else unpacked
+            header, widths = _measure(source, sniffer)
         except (gzip.BadGzipFile, EOFError, zlib.error):
             return {"status": "bad_gzip"}
         except UnicodeDecodeError:
@@ -122,6 +133,7 @@ def check_file(content: bytes | dict | None, gzipped: bool, digest: bool = False
         "row_count": widths.total(),
         "ragged_count": ragged,
         "digest": hashed.hexdigest() if digest else None,
+        "dialect": sniffer.dialect if sniffer else None,
     }
 
 
@@ -147,6 +159,30 @@ class _Tapped(io.BufferedIOBase):
         return data
 
 
+class _Sniffer:
+    """Finds the ``dialect`` of a text while its lines pass through."""
+
+    dialect = "irregular"
+
+    def lines(self, text: io.TextIOWrapper) -> Iterator[str]:
+        quoted = multiline = irregular = False
+        for number, line in enumerate(text):
+            yield line
+            if not number:
+                line = line.removeprefix("\N{BYTE ORDER MARK}")
+                irregular = line == "\n"
+            # Spark skips lines of blanks, takes NUL for a comment sign, and may drop a later mark.
+            is_blank = line[:1] <= " " and line != "\n" and max(line, default="") <= " "
+            irregular |= is_blank and not quoted or "\0" in line or "\N{BYTE ORDER MARK}" in line
+            if '"' in line:
+                irregular |= not _REGULAR_LINE.fullmatch('"' + line if quoted else line)
+                quoted ^= line.count('"') % 2 == 1
+                multiline |= quoted
+        # With quoted line breaks, Spark takes the first kind of line end for the only one.
+        if not irregular and not (multiline and text.newlines not in ("\n", "\r\n")):
+            self.dialect = "multiline" if multiline else "lines"
+
+
 def _is_gzipped(files: DataFrame) -> bool:
     return isinstance(files.schema["content"].dataType, BinaryType)
 
@@ -167,11 +203,11 @@ def _open(content: bytes | dict | None, gzipped: bool) -> tuple[io.BufferedReade
     return stored, gzip.open(stored) if gzipped else stored
 
 
-def _measure(unpacked: BinaryIO) -> tuple[list[str], Counter]:
+def _measure(unpacked: BinaryIO, sniffer: _Sniffer | None) -> tuple[list[str], Counter]:
     """A file's header and how many of its records have each number of fields."""
     text = io.TextIOWrapper(unpacked, encoding="utf-8")
     try:
-        header, records = _split(text)
+        header, records = _split(sniffer.lines(text) if sniffer else text)
         return header, Counter(map(len, records))
     except UnicodeDecodeError:
         # Damage to the archive is the graver fault, and shows only at its end.
@@ -180,10 +216,10 @@ def _measure(unpacked: BinaryIO) -> tuple[list[str], Counter]:
         raise
 
 
-def _split(text: io.TextIOWrapper) -> tuple[list[str], Iterator[list[str]]]:
+def _split(text: Iterator[str]) -> tuple[list[str], Iterator[list[str]]]:
     """A file's header and its records, without a byte-order mark and empty lines."""
     csv.field_size_limit(sys.maxsize)
-    lines = chain([text.readline().removeprefix("\N{BYTE ORDER MARK}")], text)
+    lines = chain([next(text, "").removeprefix("\N{BYTE ORDER MARK}")], text)
     records = filter(None, csv.reader(lines))
     return [name.encode().lower().decode() for name in next(records, [])], records
 

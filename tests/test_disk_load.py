@@ -2,12 +2,16 @@
 
 import gzip
 import tracemalloc
+from random import Random
 
 import pyarrow.parquet as pq
 
 from gradatlas.cli import main
+from gradatlas.plans.disk_load import load_from_disk
 from gradatlas.plans.file_records import stack_files
-from gradatlas.sources.csv_payloads import check_file, with_checks
+from gradatlas.runtime.session import settings
+from gradatlas.sinks.quarantine import Quarantine
+from gradatlas.sources.csv_payloads import check_file, on_disk, with_checks
 from gradatlas.sources.mirror import loose_lookups, mirrored_releases
 from tests.support import assert_rows, frame, packed, tuples
 
@@ -67,3 +71,42 @@ def test_a_very_wide_file_stops_no_load(spark):
     whole = stack_files(files, with_checks(files), ["file_id"])
     assert whole.columns == ["file_id", *names]
     assert_rows(whole.select("c7", "c5000"), [("c7", "c5000"), ("narrow", None)])
+
+
+def test_a_large_plain_file_is_loaded_by_several_tasks(spark, tmp_path):
+    rows = [(str(number), f"a,{number}") for number in range(20_000)]
+    (tmp_path / "in.csv").write_text("id,note\n" + "".join(f'{n},"{note}"\n' for n, note in rows))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "64k"}):
+        assert main(["load", f"--releases={tmp_path}/in.csv", f"--store={tmp_path}/out"]) == 0
+    parts = [pq.read_metadata(part) for part in (tmp_path / "out" / "releases").glob("part-*")]
+    assert max(part.num_rows for part in parts) < len(rows) / 3
+    assert_rows(pq.read_table(tmp_path / "out" / "releases", columns=["id", "note"]), rows)
+
+
+def test_odd_texts_and_file_names_are_loaded_as_they_were_checked(spark, tmp_path):
+    random, listed = Random(5), []
+    pieces = ["a", "é", " ", "\t", "\\", "#", ",", '"', '"', "\n"] * 5
+    pieces += ["\r\n", "\r", "\0", "\N{BYTE ORDER MARK}"]
+
+    def field():
+        value = "".join(random.choices(pieces, k=random.randrange(4)))
+        quoted = random.random() < (0.9 if set(value) & set(',"\r\n') else 0.3)
+        return '"' + value.replace('"', '""') + '"' if quoted else value
+
+    names = ["{}.csv"] * 6 + ["{}.gz", "{}.GZ", "_{}.csv", "{}.bz2", "é {}+%41[a]*.csv"]
+    for number in range(600):
+        header = random.sample(["a", "B", '"c"'], random.randint(1, 3))
+        lines = [header, *([field() for _ in header] for _ in range(3))]
+        end = random.choice(["\n", "\n", "\r\n", "\r\n", "\r", "\n\n"])
+        text = random.choice(["", "", "", "\N{BYTE ORDER MARK}", end])
+        text += end.join(map(",".join, lines)) + random.choice(["", end])
+        path = tmp_path / random.choice(names).format(number)
+        path.write_bytes(packed(text) if path.suffix.lower() == ".gz" else text.encode())
+        listed.append(("releases", number, str(path)))
+    files = frame(spark, "table string, file_id bigint, path string", listed)
+    files = files.withColumn("gzipped", files.path.ilike("%.gz"))
+    load_from_disk(files, f"{tmp_path}/out", Quarantine(f"{tmp_path}/bad"), tables=("releases",))
+
+    pointers = files.select("file_id", on_disk(files.path, files.gzipped))
+    streamed = stack_files(pointers, with_checks(pointers).where("status = 'ok'"), ["file_id"])
+    assert_rows(pq.read_table(tmp_path / "out" / "releases"), tuples(streamed))

@@ -19,7 +19,7 @@ from gradatlas.plans.release_load import plan_load
 from gradatlas.runtime.files import exists, is_folder, publish_text
 from gradatlas.runtime.scratch import materialize, new_folder, reusable, scratch_scope
 from gradatlas.runtime.session import run_concurrently
-from gradatlas.sinks.exports import write_csv
+from gradatlas.sinks.exports import swap_in_csv_parts, write_csv
 from gradatlas.sinks.quarantine import Quarantine
 from gradatlas.sinks.tables import write_table
 from gradatlas.sinks.versioned import Batch, VersionedTable
@@ -64,12 +64,13 @@ class Publication:
             write_csv(table.read().select(*EXPANSION), self.export)
         publish_text(self.spark, f"{self.folder}/built", "")
 
-    def retract(self, releases: DataFrame) -> DataFrame:
+    def retract(self, releases: DataFrame, *, single_file: bool = False) -> DataFrame:
         """Remove ``releases`` from all outputs, and return each series before and after.
 
         Only the institutions in those releases are computed again, from the stored history. That
         is changed last, so a stopped retraction is finished by the next, with the same report. The
-        export ends up as one plain file.
+        export is written as parallel parts, and the earlier one kept beside it under a hidden name.
+        With ``single_file`` it goes through one task and ends up as one plain file.
         """
         history = VersionedTable(self.spark, f"{self.folder}/history")
         table = VersionedTable(self.spark, f"{self.folder}/expansion_table")
@@ -86,8 +87,10 @@ class Publication:
                 places = self.spark.read.parquet(f"{self.folder}/places")
                 rows = _marked_expansion(counts.drop("site"), places)
                 table.replace(affected.toDF("opeid"), rows, Batch(attempt, table.head.version))
-            if is_stored or is_folder(self.spark, self.export):
+            if single_file and (is_stored or is_folder(self.spark, self.export)):
                 write_csv(table.read().select(*EXPANSION), self.export, single_file=True)
+            elif is_stored:
+                swap_in_csv_parts(table.read().select(*EXPANSION), self.export)
             if is_stored:
                 history.replace(releases, history.read().limit(0))
         return series_changes(table.read(before), table.read())
@@ -136,4 +139,5 @@ def run_release_retraction(
     store = store or new_folder(spark, "retraction")
     inputs, publication = RawInputs.from_tables(spark, data_dir), Publication(spark, store)
     publication.build(inputs, Quarantine(f"{store}/rejected", strict))
-    return publication.retract(no_longer_listed(materialize(read_visits(inputs.listing_pages))))
+    withdrawn = no_longer_listed(materialize(read_visits(inputs.listing_pages)))
+    return publication.retract(withdrawn, single_file=True)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from gradatlas.functions.text import named, plain_line_breaks
-from gradatlas.runtime.files import beside, draft_folder, is_folder, list_names, rename
+from gradatlas.runtime.files import beside, draft_folder, exists, is_folder, list_names, rename
 from gradatlas.sinks.tables import check_replaceable
 
 # RFC 4180: doubled quotes and CRLF. Nothing is trimmed, and null and '' are both an empty field.
@@ -61,6 +61,17 @@ def write_csv(rows: DataFrame, path: str, *, single_file: bool = False) -> None:
         rename(spark, f"{draft}/{part}", path)
 
 
+def swap_in_csv_parts(rows: DataFrame, path: str) -> None:
+    """Write a folder of CSV parts that appears whole, and keep any earlier export beside it."""
+    spark = rows.sparkSession
+    check_csv_target(spark, path)
+    with draft_folder(spark, path) as draft:
+        csv_writer(rows).save(draft)
+        if exists(spark, path):
+            rename(spark, path, beside(spark, path, "replaced"))
+        rename(spark, draft, path)
+
+
 def write_geojson_points(
     points: DataFrame, path: str, position: Sequence[str] = ("longitude", "latitude")
 ) -> None:

@@ -28,7 +28,7 @@ TOPIC_WORDS = {
 }
 
 _CELLS_PER_TASK = 100_000
-_SWEEPS_PER_TASK = 5
+_SWEEPS_PER_TEST = 5
 _DRAW_BITS = 53
 
 
@@ -112,7 +112,10 @@ def _rake(
     tolerance: float,
     max_sweeps: int,
 ) -> DataFrame:
-    """The cells with their ``weight``, once a sweep moves no probability by over ``tolerance``."""
+    """The cells with their ``weight``, once a sweep moves no probability by over ``tolerance``.
+
+    That is tested after the same sweeps for few cells as for many, so both stop at the same one.
+    """
     size, total = cells.agg(F.count("*"), F.zeroifnull(F.sum("tokens"))).first()
     few, budget = size <= _CELLS_PER_TASK, token_share * total
     cells = cells.coalesce(1) if few else cells
@@ -122,10 +125,12 @@ def _rake(
     cells = materialize(cells.withColumn("weight", F.lit(float(token_share))))
 
     moved = F.abs(_probability() - F.col("before")) > tolerance * _probability()
-    for _ in range(0, max_sweeps, _SWEEPS_PER_TASK if few else 1):
-        swept = materialize((_sweeps_in_one_task if few else _sweep)(cells, list(targets)))
-        release(cells)
-        cells = swept
+    for done in range(0, max_sweeps, _SWEEPS_PER_TEST):
+        sweeps, keys = min(_SWEEPS_PER_TEST, max_sweeps - done), list(targets)
+        for _ in range(1 if few else sweeps):
+            swept = _sweeps_in_one_task(cells, keys, sweeps) if few else _sweep(cells, keys)
+            cells, spent = materialize(swept), cells
+            release(spent)
         if cells.where(moved).isEmpty():
             break
     return cells
@@ -153,12 +158,12 @@ def _sweep(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     return cells
 
 
-def _sweeps_in_one_task(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _sweeps_in_one_task(cells: DataFrame, keys: Sequence[str], sweeps: int) -> DataFrame:
     """Several times what ``_sweep`` does, without a shuffle, for cells that are known to be few."""
     before = {"before": _probability()}
     weights = [_scaled(key, _expected_tokens().over(Window.partitionBy(key))) for key in keys]
     cells = cells.coalesce(1)
-    for step, weight in [*enumerate(weights)] * _SWEEPS_PER_TASK:
+    for step, weight in [*enumerate(weights)] * sweeps:
         cells = cells.withColumns({"weight": weight} | ({} if step else before))
     return cells
 

@@ -1,10 +1,12 @@
 """The visible text of web pages, laid out as a text browser would show it.
 
 Paragraphs and headings are set off by empty lines, list items get markers and hanging indents, and
-table cells are padded into columns. Nothing visible is removed, so menus and footers stay.
+table cells are wrapped and padded into columns. Nothing visible is removed, so menus and footers
+stay.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from io import StringIO
@@ -27,10 +29,13 @@ _GRID_PARTS = CELLS | tags("table tr")
 # Beyond these, layout is given up and the text kept, so that time and output stay linear.
 _MAX_TABLE_DEPTH = 16
 _MAX_INDENT = 40
-_MAX_PADDING = 80
 _MAX_GAP = 400
-_MAX_SPAN = 64
-_SPANS = ("colspan", "rowspan")
+
+# Running text in a cell is wrapped to this. A longer word or preformatted line widens its column.
+_CELL_WIDTH = 80
+
+# The largest spans that the HTML standard allows.
+_SPANS = {"colspan": 1000, "rowspan": 65534}
 
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _DECLARATION = re.compile(r"(?:^|;)\s*(display|visibility|white-space)\s*:\s*([\w-]+)")
@@ -91,17 +96,19 @@ def _number(element: Element, attribute: str, default: int) -> int:
 class _Flow:
     """Lines being written. ``marker`` takes the place of the indent on the next line."""
 
-    def __init__(self):
+    def __init__(self, width: int | None = None):
         self.lines: list[str] = []
         self.indent = self.marker = ""
         self._line: list[str] = []
-        self._wants_gap = False
+        self._width = width
+        self._wants_gap = self._is_rigid = False
 
     def write(self, text: str, keep_spaces: bool) -> None:
         if keep_spaces:
             *ended, text = text.split("\n")
             for line in ended:
                 self._line.append(line)
+                self._is_rigid = True
                 self.break_line()
         else:
             text = _SPACES.sub(" ", text) if "  " in text or not text.isprintable() else text
@@ -109,17 +116,24 @@ class _Flow:
                 text = text.lstrip(" ")
         if text:
             self._line.append(text)
+            self._is_rigid |= keep_spaces
 
     def break_line(self) -> None:
         line = "".join(self._line).rstrip()
         if line and self._wants_gap and self.lines and self.lines[-1]:
             self.lines.append("")
         if line:
-            self.lines.append(self.marker.ljust(len(self.indent)) + line)
-            self.marker, self._wants_gap = "", False
+            for part in self._wrapped(line):
+                self.lines.append(self.marker.ljust(len(self.indent)) + part)
+                self.marker, self._wants_gap = "", False
         elif self.lines:
             self.lines.append("")
-        self._line = []
+        self._line, self._is_rigid = [], False
+
+    def _wrapped(self, line: str) -> list[str]:
+        if not self._width or self._is_rigid or len(self.indent) + len(line) <= self._width:
+            return [line]
+        return re.findall(rf"[^ ].{{0,{self._width - len(self.indent) - 1}}}(?= |$)|[^ ]+", line)
 
     def end_block(self, spaced: bool) -> None:
         if self._line:
@@ -138,33 +152,64 @@ class _Grid:
 
     def __init__(self):
         self.rows: list[list[tuple[int, int, list[str]]]] = []
-        self._taken_until: dict[int, int] = {}
+        # The starts and ends of the runs of columns that cells of earlier rows reach into.
+        self._taken: list[int] = []
+        self._freed_at: dict[int, list[tuple[int, int]]] = {}
+
+    def start_row(self) -> None:
+        self.rows.append([])
+        for start, end in self._freed_at.pop(len(self.rows), ()):
+            self._mark(start, end, taken=False)
 
     def add(self, cell: Element, lines: list[str]) -> None:
         row = self.rows[-1]
         column = row[-1][0] + row[-1][1] if row else 0
-        while self._taken_until.get(column, 0) > len(self.rows):
-            column += 1
-        across, down = (min(max(_number(cell, name, 1), 1), _MAX_SPAN) for name in _SPANS)
-        self._taken_until |= dict.fromkeys(range(column, column + across), len(self.rows) + down)
+        if (edge := bisect_right(self._taken, column)) % 2:
+            column, edge = self._taken[edge], edge + 1
+        across, down = (min(max(_number(cell, name, 1), 1), most) for name, most in _SPANS.items())
+        if down > 1:
+            end = min([column + across, *self._taken[edge : edge + 1]])
+            self._mark(column, end, taken=True)
+            self._freed_at.setdefault(len(self.rows) + down, []).append((column, end))
         row.append((column, across, lines))
 
     def lines(self) -> Iterator[str]:
+        """The aligned rows. Gaps are shortened only if those take over ``_MAX_GAP`` a word."""
         starts = Counter()
         cells = (cell for row in self.rows for cell in row)
         reached = 0
         for column, across, lines in sorted(cells, key=lambda cell: cell[0] + cell[1]):
-            width = min(max(map(len, lines)), _MAX_PADDING) + 2 if lines else 0
+            width = max(map(len, lines)) + 2 if lines else 0
             reached = starts[column + across] = max(reached, starts[column] + width)
+        widest_gap = _MAX_GAP if reached > _MAX_GAP and self._is_sparse(starts) else reached
+        for parts in self._placed(starts):
+            line = StringIO()
+            for start, part in parts:
+                gap = min(start - line.tell(), widest_gap)
+                line.write(" " * max(gap, 2 if line.tell() else 0) + part)
+            yield line.getvalue()
+
+    def _mark(self, start: int, end: int, taken: bool) -> None:
+        low, high = bisect_left(self._taken, start), bisect_right(self._taken, end)
+        self._taken[low:high] = [start] * (low % 2 != taken) + [end] * (high % 2 != taken)
+
+    def _placed(self, starts: Counter) -> Iterator[list[tuple[int, str]]]:
+        """For each line, its parts with the position of their column."""
         for row in self.rows:
             height = max((len(parts) for _, _, parts in row), default=0)
-            written = [StringIO() for _ in range(height)]
+            placed = [[] for _ in range(height)]
             for column, _, parts in row:
-                for line, part in zip(written, parts):
+                for line, part in zip(placed, parts):
                     if part:
-                        gap = min(starts[column] - line.tell(), _MAX_GAP)
-                        line.write(" " * max(gap, 2 if line.tell() else 0) + part)
-            yield from (line.getvalue() for line in written)
+                        line.append((starts[column], part))
+            yield from placed
+
+    def _is_sparse(self, starts: Counter) -> bool:
+        padding = words = 0
+        for parts in filter(None, self._placed(starts)):
+            padding += parts[-1][0] - sum(len(part) for _, part in parts[:-1])
+            words += sum(len(part.split()) for _, part in parts)
+        return padding > _MAX_GAP * words
 
 
 class _Layout:
@@ -187,7 +232,7 @@ class _Layout:
         elif tag in _GRID_PARTS and len(self._grids) > _MAX_TABLE_DEPTH:
             return self._block(element, content)
         elif tag == "tr":
-            self._grids[-1].rows.append([])
+            self._grids[-1].start_row()
         elif tag in CELLS:
             return self._cell(element, content)
         elif tag == "table":
@@ -258,7 +303,7 @@ class _Layout:
         self.flow.end_block(spaced=True)
 
     def _cell(self, element: Element, content: Iterator) -> Iterator:
-        outer, self.flow = self.flow, _Flow()
+        outer, self.flow = self.flow, _Flow(_CELL_WIDTH)
         yield from content
         self._grids[-1].add(element, self.flow.finish())
         self.flow = outer

@@ -90,3 +90,28 @@ def test_a_row_that_is_both_wide_and_tall_keeps_its_text_in_linear_space():
 
     assert rendered(4000).split() == ["cell"] * 4000 + ["line"] * 4000
     assert len(rendered(4000)) < 2.1 * len(rendered(2000))
+
+
+def table_lines(*rows):
+    return visible_text("<table>" + "".join(f"<tr>{row}" for row in rows)).split("\n")
+
+
+def test_a_wide_cell_is_wrapped_within_its_column():
+    full = " ".join(["word"] * 16)
+    lines = table_lines(f"<td>{'word ' * 33}<td>A", "<td>short<td>B")
+    assert lines == [f"{full}  A", full, "word", f"{'short':79}  B"]
+
+
+@pytest.mark.parametrize(
+    "cell", ["x" * 500, "<pre>" + "a  b" * 40, f"<table><td>{'x' * 60}<td>{'y' * 60}</table>"]
+)
+def test_what_cannot_be_wrapped_widens_its_column(cell):
+    first, second = table_lines(f"<td>{cell}<td>A", "<td>short<td>B")
+    assert first == f"{visible_text(cell)}  A" and second.index("B") == first.index("A")
+
+
+def test_long_spans_and_gaps_keep_their_columns():
+    lines = table_lines("<td rowspan=100>side<td>A", *["<td>A"] * 99, "<td>end<td>A")
+    assert [line.index("A") for line in lines] == [6] * 101
+    lines = table_lines("<td colspan=100>top<td>A", "<td>cell" * 100 + "<td>A")
+    assert [line.index("A") for line in lines] == [600, 600]

@@ -10,6 +10,9 @@ they find lowers the number of edits that a better match can have, and with it t
 to try. A query that would still need very common chunks is not joined on them. It visits packs of
 the targets with a fitting length instead and keeps only the best of each, so its pairs never become
 rows.
+
+Cutting a text into pieces makes dozens of copies of it, which pays only in a block with many
+targets and many queries. In any other block the pairs are tried as they pass through one join.
 """
 
 from collections.abc import Callable, Sequence
@@ -25,6 +28,9 @@ from gradatlas.runtime.sizing import use_all_cores
 
 MIN_SIMILARITY = 0.8
 
+# With up to this many targets, or this many queries, trying all of a block's pairs costs least.
+FEW_TEXTS = 256
+
 # A text of n characters can be n // 4 edits from a similar one, and has n // 4 + 1 short chunks.
 _CHUNK_WIDTHS = [4, 12]
 
@@ -55,29 +61,37 @@ def most_similar(
     An ``id`` may have several texts, and no text is empty. The result is that of ``best_ids``,
     without similarities below ``MIN_SIMILARITY``.
     """
-    asked, signature = [*block, "query"], [*block, "piece"]
+    asked = [*block, "query"]
+
+    def crowded(texts: DataFrame) -> DataFrame:
+        sizes = texts.groupBy(*block).agg(F.count("*").alias("texts"))
+        return materialize(sizes.where(F.col("texts") > FEW_TEXTS).select(*block))
+
+    def inside(blocks: DataFrame, *sides: DataFrame) -> list[DataFrame]:
+        return [materialize(balanced_join(side, blocks, block, "left_semi")) for side in sides]
+
+    def best_outside(blocks: DataFrame, many: DataFrame, few: DataFrame) -> DataFrame:
+        many, few = (balanced_join(side, blocks, block, "left_anti") for side in (many, few))
+        return best_ids(_tried(balanced_join(many, few, block), asked), asked, count)
 
     def search() -> DataFrame:
         texts = materialize(_distinct_targets(targets, block, count))
-        pieces = _with_pieces(use_all_cores(texts), "target", step=F.lit(1)).drop("width")
-        chunks = materialize(_ranked_chunks(queries, pieces, block))
-
-        best, reach = None, rare_chunk
-        while True:
-            is_due = F.col("looks_up") & (F.col("occurrences") <= reach)
-            found = _verified(balanced_join(pieces, chunks.where(is_due), signature), asked)
-            found = found if best is None else found.unionByName(best.drop("place"))
-            spent = [table for table in (best, chunks) if table is not None]
-            best = materialize(best_ids(found, asked, count))
-            last_places = best.where(F.col("place") == count)
-            chunks = materialize(_still_needed(chunks.where(~is_due), last_places, asked))
-            release(*spent)
-            if chunks.isEmpty():
-                return best
-            if chunks.where("looks_up").isEmpty():
-                rest = _best_of_packs(_pack_visits(chunks, texts, block), asked, count)
-                return best_ids(rest.unionByName(best.drop("place")), asked, count)
-            reach *= _REACH_GROWTH
+        measures = {**_measures("query"), "bar": F.lit(MIN_SIMILARITY)}
+        sought = materialize(queries.select(*asked).distinct().withColumns(measures))
+
+        many_targets = crowded(texts)
+        best = best_outside(many_targets, sought, few=texts)
+        if many_targets.isEmpty():
+            return best
+
+        sought, texts = inside(many_targets, sought, texts)
+        many_of_both = crowded(sought)
+        best = best.unionByName(best_outside(many_of_both, texts, few=sought))
+        if many_of_both.isEmpty():
+            return best
+
+        sought, texts = inside(many_of_both, sought, texts)
+        return best.unionByName(_search_by_chunks(sought, texts, block, count, rare_chunk))
 
     return materialize_result(queries.sparkSession, search)
 
@@ -93,6 +107,32 @@ def best_ids(matches: DataFrame, per: Sequence[str], count: int) -> DataFrame:
     )
 
 
+def _search_by_chunks(
+    queries: DataFrame, texts: DataFrame, block: Sequence[str], count: int, rare_chunk: int
+) -> DataFrame:
+    """``most_similar`` for the blocks that have too many pairs to try."""
+    asked, signature = [*block, "query"], [*block, "piece"]
+    pieces = _with_pieces(use_all_cores(texts), "target", step=F.lit(1)).drop("width")
+    chunks = materialize(_ranked_chunks(queries, pieces, block))
+
+    best, reach = None, rare_chunk
+    while True:
+        is_due = F.col("looks_up") & (F.col("occurrences") <= reach)
+        found = _verified(balanced_join(pieces, chunks.where(is_due), signature), asked)
+        found = found if best is None else found.unionByName(best.drop("place"))
+        spent = [table for table in (best, chunks) if table is not None]
+        best = materialize(best_ids(found, asked, count))
+        last_places = best.where(F.col("place") == count)
+        chunks = materialize(_still_needed(chunks.where(~is_due), last_places, asked))
+        release(*spent)
+        if chunks.isEmpty():
+            return best
+        if chunks.where("looks_up").isEmpty():
+            rest = _best_of_packs(_pack_visits(chunks, texts, block), asked, count)
+            return best_ids(rest.unionByName(best.drop("place")), asked, count)
+        reach *= _REACH_GROWTH
+
+
 def _distinct_targets(targets: DataFrame, block: Sequence[str], count: int) -> DataFrame:
     """Each text once, with its smallest ``ids``. The others tie with them and can never win."""
     text = [*block, "target"]
@@ -125,12 +165,7 @@ def _with_pieces(texts: DataFrame, text: str, step: Column) -> DataFrame:
 def _ranked_chunks(queries: DataFrame, pieces: DataFrame, block: Sequence[str]) -> DataFrame:
     """The chunks that occur among the targets, each with the number of ``rarer`` ones before it."""
     signature, is_empty = [*block, "piece"], F.col("piece") == ""
-    chunks = (
-        queries.select(*block, "query")
-        .distinct()
-        .withColumns({**_measures("query"), "bar": F.lit(MIN_SIMILARITY)})
-        .transform(_with_pieces, "query", step=F.col("width"))
-    )
+    chunks = _with_pieces(queries, "query", step=F.col("width"))
     sought = materialize(chunks.select(*signature).distinct())
     occurrences = (
         balanced_join(pieces, sought, signature)
@@ -175,12 +210,27 @@ def _verified(meetings: DataFrame, asked: Sequence[str]) -> DataFrame:
     shift = F.col("target_start") - F.col("query_start")
     growth = F.col("target_length") - F.col("query_length")
     fewest_edits = F.greatest("rarer", F.abs(shift) + F.abs(growth - shift), _letter_edits(F.col))
-    edits = F.call_function("levenshtein", "query", "target", "allowed")
-    return (
+    pairs = (
         meetings.where(fewest_edits <= _edits_allowed(longer))
         .groupBy(*asked, "target", "ids")
         .agg(F.max(_edits_allowed(longer)).alias("allowed"), F.max(longer).alias("longer"))
-        .withColumn("edits", edits)
+    )
+    return _within_allowance(pairs, asked)
+
+
+def _tried(pairs: DataFrame, asked: Sequence[str]) -> DataFrame:
+    """Like ``_verified`` for pairs that come once each, and so need no shuffle."""
+    longer = F.greatest("query_length", "target_length")
+    growth = F.col("target_length") - F.col("query_length")
+    near = pairs.withColumns({"allowed": _edits_allowed(longer), "longer": longer}).where(
+        F.greatest(F.abs(growth), _letter_edits(F.col)) <= F.col("allowed")
+    )
+    return _within_allowance(near, asked)
+
+
+def _within_allowance(pairs: DataFrame, asked: Sequence[str]) -> DataFrame:
+    return (
+        pairs.withColumn("edits", F.call_function("levenshtein", "query", "target", "allowed"))
         # Spark would copy a filter on the distance below its column, and so compute it twice.
         .withColumn("id", F.explode(F.when(F.col("edits") >= 0, F.col("ids"))))
         .select(*asked, "id", (1 - F.col("edits") / F.col("longer")).alias("similarity"))

@@ -80,3 +80,31 @@ def test_the_joined_rows_of_a_crowded_town_grow_about_linearly(spark):
 
     few, many = joined_rows(600), joined_rows(2400)
     assert many < 5 * few and many < 30 * 2400
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_only_blocks_with_many_queries_and_many_targets_are_cut_into_pieces(spark, broadcast_limit):
+    random, cut, with_pieces = Random(7), set(), similarity._with_pieces
+    stems = ["".join(random.choices("abcd ", k=length)) for length in range(4, 24)]
+
+    def texts(*sizes):
+        blocks = (block for block, size in enumerate(sizes) for _ in range(size))
+        return [(block, mistyped(random, random.choice(stems))) for block in blocks]
+
+    def recording(rows, *rest, **named):
+        cut.update(row.block for row in rows.select("block").distinct().collect())
+        return with_pieces(rows, *rest, **named)
+
+    queries = arrow_table("block int, query string", texts(40, 600, 40, 600, 0, 40))
+    with_ids = [(*text, random.randrange(300)) for text in texts(40, 40, 600, 600, 600, 0)]
+    targets = arrow_table("block int, target string, id int", with_ids)
+    with duckdb.connect() as database:
+        database.register("queries", queries).register("targets", targets)
+        expected = database.execute(EVERY_PAIR, {"count": 3}).fetchall()
+    assert {row[0] for row in expected} == {0, 1, 2, 3}
+
+    limit = settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    with limit, mock.patch.object(similarity, "_with_pieces", recording):
+        inputs = map(spark.createDataFrame, (queries, targets))
+        assert_rows(most_similar(*inputs, ["block"], 3), expected)
+    assert cut == {3}

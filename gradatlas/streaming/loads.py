@@ -1,5 +1,8 @@
 """Streaming jobs on release rows as they are loaded."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -51,18 +54,18 @@ def start_row_dedup(
 ) -> StreamingQuery:
     """Append each different row to ``distinct_rows`` once, however much later it is loaded again.
 
-    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregate merges copies
-    before the shuffle, and a row is new if the first batch that it was seen in is also the last.
+    Rows are looked up in the state one by one, so a task's memory does not depend on the size of a
+    batch. All copies of a row go to one task; those that arrive together are merged on the way.
     """
-    columns = ["vintage", *PUBLISHED]
-    new = (
-        rows.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*columns)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*columns)
-    )
-    return start_appends(new, store, "distinct_rows", options, "update")
+    rows = rows.select("vintage", *PUBLISHED)
+
+    def merge_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    new = rows.mapInArrow(merge_copies, rows.schema).dropDuplicates()
+    return start_appends(new, store, "distinct_rows", options)
 
 
 def row_states(history: DataFrame) -> DataFrame:

@@ -26,7 +26,8 @@ _DELIVERED_BY = {
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _MIN_STATE_PARTITIONS = 8
-_INPUT_BYTES_PER_STATE_PARTITION = 256 << 20
+# A row of state takes many times the bytes that it takes in Parquet.
+_INPUT_BYTES_PER_STATE_PARTITION = 16 << 20
 
 
 @dataclass(frozen=True)
@@ -117,7 +118,7 @@ def start_upserts(
 
 
 def start_appends(
-    rows: DataFrame, store: str, table: str, options: StreamOptions, output_mode: str = "append"
+    rows: DataFrame, store: str, table: str, options: StreamOptions
 ) -> StreamingQuery:
     """Add each row that a stream emits to ``<store>/<table>``, exactly once."""
     stored = VersionedTable.create(rows.sparkSession, f"{store}/{table}", rows.schema)
@@ -128,7 +129,7 @@ def start_appends(
         else:
             stored.append(new, batch)
 
-    return start(rows, store, apply_batch, output_mode=output_mode, options=options)
+    return start(rows, store, apply_batch, options=options)
 
 
 def _state_settings(spark: SparkSession, state_partitions: int | None) -> dict[str, str]:
@@ -136,6 +137,8 @@ def _state_settings(spark: SparkSession, state_partitions: int | None) -> dict[s
     defaults = {
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Every partition keeps its write buffer in memory between batches.
+        "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
     }
     chosen = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     if state_partitions:

@@ -11,8 +11,9 @@ from gradatlas.plans.expansion_sql import EXPANSION_TABLE
 from gradatlas.runtime.session import settings
 from gradatlas.sinks.versioned import VersionedTable
 from gradatlas.sources.tables import table_path
-from gradatlas.streaming.loads import run_stream_load_monitor
-from gradatlas.streaming.loads_sql import DAILY_LOADS
+from gradatlas.streaming import runner
+from gradatlas.streaming.loads import run_stream_load_monitor, start_row_dedup
+from gradatlas.streaming.loads_sql import DAILY_LOADS, DISTINCT_ROWS
 from tests.by_hand import FILE_NAME
 from tests.support import (
     arrow_table,
@@ -160,3 +161,31 @@ def test_state_partitions_and_salt_are_chosen_and_do_not_follow_the_cores(spark,
     assert_rows(landing.read("download_lags"), [(1, n, "R2020Q1", 86_400) for n in range(9)])
     with pytest.raises(ValueError, match="3 visit groups"):
         landing.run()
+
+
+def test_repeats_are_dropped_without_holding_a_batch_in_memory(spark, tmp_path, capsys):
+    rows = [total_row("R2021Q1", "1", "05", count, loaded=n) for n in range(50) for count in "7 "]
+    rows += [total_row("R2021Q1", None, "05", count) for count in (None, "", None, "")]
+    landing = Landing(spark, tmp_path, "row_dedup")
+    for _ in range(2):
+        landing.deliver("release_rows", rows)
+    folder = table_path(tmp_path / "tables", "release_rows")
+    arriving = runner.read_stream(spark, folder, "release_rows")
+    query = start_row_dedup(arriving, f"{tmp_path}/store", runner.StreamOptions(None, 2))
+    query.awaitTermination()
+    tables = write_tables(tmp_path / "received", release_rows=rows)
+    assert_matches_sql(landing.read("distinct_rows"), DISTINCT_ROWS, tables)
+
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StreamingDeduplicate" in plan and "HashAggregate" not in plan
+    (state,) = query.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] <= 4
+
+
+def test_the_state_of_a_replay_is_spread_wider_as_the_table_grows(spark, odd_tables, monkeypatch):
+    def partitions(megabytes):
+        monkeypatch.setattr(runner, "estimated_bytes", lambda _: megabytes << 20)
+        return runner.StreamOptions.for_replay(spark, odd_tables, "release_rows").state_partitions
+
+    assert partitions(2048) == 8 * partitions(256)

@@ -4,7 +4,8 @@ Both registries are reduced to *profiles*, their different combinations of folde
 An entry gets the best of all schools of its postal code, of its city, and of its name in its state.
 In a crowded block it first meets the schools with which it shares something rare. Unless one of
 those is closer than any other can be, it then visits the whole block in packs and keeps the best of
-each, so the pairs of a large town or chain never become rows.
+each, so the pairs of a large town or chain never become rows. Keys and pairs name their profiles by
+number; the texts are fetched once, to be compared.
 """
 
 from collections.abc import Mapping
@@ -40,6 +41,7 @@ CROWD = 32
 _SCHOOLS_PER_PACK = 1024
 _ROUNDING_SLACK = 1e-9
 _NAME_FEATURES = ("name_edits", "same_words", "words_begun", "first_word")
+_PAIR = ["entry_id", "school_id"]
 
 
 def known_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
@@ -77,28 +79,25 @@ def school_profiles(locations: DataFrame) -> DataFrame:
 def candidate_pairs(entries: DataFrame, schools: DataFrame) -> DataFrame:
     """Each ``entry`` with the schools worth comparing it to before there is a model.
 
-    They include the most alike of its blocks, all features counting the same. Both inputs are read
-    more than once.
+    They include the most alike of its blocks, all features counting the same.
     """
-    return _Search(entries, schools).candidates().select("entry", *schools.columns)
+    search = _Search(entries, schools)
+    return search.with_profiles(search.candidates()).select("entry", *schools.columns)
 
 
 def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
     """``known_matches`` with the model's ``predicted_unitid`` and its ``score``."""
-    inputs = (
-        known_matches(crosswalk, locations),
-        entry_profiles(crosswalk),
-        school_profiles(locations),
-    )
-    known, entries, schools = run_concurrently(
+    inputs = known_matches(crosswalk, locations), entry_profiles(crosswalk)
+    known, entries = run_concurrently(
         crosswalk.sparkSession, (partial(materialize, frame) for frame in inputs)
     )
 
     features = _features(F.col("entry"), F.col("school"))
-    search = _Search(entries, schools)
+    search = _Search(entries, school_profiles(locations))
     compared = search.candidates()
+    entries = materialize(balanced_join(entries, search.entries, ["entry"]).drop("entry"))
     labelled = balanced_join(entries, known, ["opeid"])
-    candidates = materialize(balanced_join(labelled, compared, ["entry"]).drop("entry", "school"))
+    candidates = materialize(balanced_join(labelled, compared, ["entry_id"]).drop(*_PAIR))
     is_train = F.col("role") == "train"
     if candidates.where(is_train).isEmpty():
         nothing = F.lit(None)
@@ -113,7 +112,7 @@ def propose_matches(crosswalk: DataFrame, locations: DataFrame) -> DataFrame:
 
     rivals = search.rivals(compared, dict(zip(features, map(float, model.coefficients.toArray()))))
     contest = candidates.select("opeid", "unitid", *features)
-    contest = contest.union(balanced_join(entries, rivals, ["entry"]).select(contest.columns))
+    contest = contest.union(balanced_join(entries, rivals, ["entry_id"]).select(contest.columns))
     best = (
         model.transform(assemble(contest))
         .withColumn("score", vector_to_array("probability")[1])
@@ -130,37 +129,49 @@ class _Search:
     """The blocks of two registries. Its pairs come with their features."""
 
     def __init__(self, entries: DataFrame, schools: DataFrame):
-        profiles = materialize(entries.select("entry").distinct())
-        identical = profiles.join(schools, F.col("entry") == F.col("school"))
-        asking = _in_blocks(use_all_cores(profiles), "entry")
+        spark, profiles = entries.sparkSession, entries.select("entry").distinct()
+        self.entries, self.schools = run_concurrently(
+            spark, [partial(_numbered, *side) for side in zip((profiles, schools), _PAIR)]
+        )
+        identical = self.entries.join(self.schools, F.col("entry") == F.col("school"))
+        asking, blocks = _in_blocks(self.entries, "entry"), _in_blocks(self.schools, "school")
 
-        blocks = materialize(_with_crowding(_in_blocks(schools, "school")))
-        crowds = blocks.where("is_crowded").drop("is_crowded")
-        parts = materialize(_with_crowding(_in_parts(crowds, "school").drop("word_key")))
+        needed = F.ceil(F.col("count") / _SCHOOLS_PER_PACK).alias("packs")
+        sizes = materialize(_crowded_keys(blocks).select("key", needed))
+        # Only crowded blocks have parts, so only their entries and schools are cut into any.
+        in_crowds = (balanced_join(side, sizes, ["key"]) for side in (asking, blocks))
+        visitors, crowds = map(materialize, in_crowds)
+        parts = materialize(_in_parts(use_all_cores(crowds), "school").select("key", "school_id"))
+        common = materialize(_crowded_keys(parts).select("key"))
 
         def meet() -> DataFrame:
             # The halves of a word are sought only where no school has the word itself.
-            known = parts.select(F.col("key").alias("word_key")).distinct()
-            narrowed = balanced_join(_in_parts(asking, "entry"), known, ["word_key"], "left_anti")
-            filed = blocks.unionByName(parts).where(~F.col("is_crowded"))
-            sought = materialize(asking.unionByName(narrowed.drop("word_key")))
-            pairs = identical.union(balanced_join(sought, filed, ["key"]).select(identical.columns))
-            return _compared(use_all_cores(materialize(pairs.distinct())))
+            narrowed = _in_parts(use_all_cores(visitors), "entry").drop("entry")
+            # Most words are common, and are gone before all words have to be looked up.
+            for keys in (common, parts.select("key").distinct()):
+                narrowed = balanced_join(
+                    narrowed, keys.toDF("word_key"), ["word_key"], "left_anti", costly_rows=True
+                )
+            in_blocks = _sharing_a_key(asking, blocks, unless=sizes)
+            in_parts = _sharing_a_key(narrowed, parts, unless=common)
+            pairs = identical.select(_PAIR).union(in_blocks).union(in_parts)
+            return _compared(self.with_profiles(materialize(pairs.distinct())))
 
         def pack() -> tuple[DataFrame, DataFrame]:
-            needed = F.ceil(F.count("*") / _SCHOOLS_PER_PACK).alias("packs")
-            sizes = materialize(crowds.groupBy("key").agg(needed))
-            packs = (
-                balanced_join(crowds, sizes, ["key"])
-                .groupBy("key", F.pmod(F.xxhash64("school"), F.col("packs")).alias("pack"))
-                .agg(F.collect_list(F.struct("unitid", "school")).alias("schools"))
-            )
-            visits = _with_common_shares(balanced_join(asking, sizes, ["key"]), parts)
-            return materialize(packs), materialize(visits)
-
-        self._met, packed = run_concurrently(entries.sparkSession, [meet, pack])
+            packs = crowds.groupBy(
+                "key", F.pmod(F.xxhash64("school"), F.col("packs")).alias("pack")
+            ).agg(F.collect_list(F.struct("unitid", "school", "school_id")).alias("schools"))
+            return materialize(packs), materialize(_with_common_shares(visitors, common))
+
+        self._met, packed = run_concurrently(spark, [meet, pack])
         self._packs, self._visits = packed
 
+    def with_profiles(self, pairs: DataFrame) -> DataFrame:
+        """The pairs with the profiles that their numbers stand for."""
+        with_schools = balanced_join(pairs.select(_PAIR), self.schools, ["school_id"])
+        # An entry has few pairs. Kept together, they are reduced to its best before any shuffle.
+        return with_schools.join(self.entries.hint("merge"), "entry_id")
+
     def candidates(self) -> DataFrame:
         """The pairs that share a rare key, and their rivals when all features count the same."""
         even = dict.fromkeys(_features(F.col("entry"), F.col("school")), 1.0)
@@ -174,35 +185,47 @@ class _Search:
 
         def ranked(member: Column) -> Column:
             merit = _weighted(_features(F.col("entry"), member["school"]), weights)
-            fields = (member[name].alias(name) for name in ("unitid", "school"))
+            fields = (member[name].alias(name) for name in ("unitid", "school", "school_id"))
             return F.struct((-merit).alias("rank"), *fields)
 
         def reaches_bar(merit: Column) -> Column:
             return F.col("bar").isNull() | (merit >= F.col("bar") - _ROUNDING_SLACK)
 
         merit = _weighted({name: F.col(name) for name in weights}, weights)
-        bars = found.groupBy("entry").agg(F.max(merit).alias("bar"))
+        bars = found.groupBy("entry_id").agg(F.max(merit).alias("bar"))
         visits = materialize(
-            self._visits.join(bars, "entry", "left")
+            self._visits.join(bars, "entry_id", "left")
             .where(reaches_bar(_best_unmet(weights)))
             .withColumn("pack", F.explode(F.sequence(F.lit(0), F.col("packs") - 1)))
         )
         best = F.inline(F.array(F.array_min(F.transform("schools", ranked))))
         visited = balanced_join(use_all_cores(visits), self._packs, ["key", "pack"])
-        winners = visited.select("entry", "bar", best).where(reaches_bar(-F.col("rank")))
-        pair = ["entry", "school", "unitid"]
-        return _compared(winners.select(pair).distinct().join(found, pair, "left_anti"))
+        winners = visited.select("entry_id", "entry", "bar", best)
+        winners = winners.where(reaches_bar(-F.col("rank"))).drop("bar", "rank").distinct()
+        return _compared(winners.join(found.select(_PAIR), _PAIR, "left_anti"))
 
 
-def _with_common_shares(visits: DataFrame, parts: DataFrame) -> DataFrame:
+def _numbered(profiles: DataFrame, number: str) -> DataFrame:
+    """Give each row a ``number``. It is stored, so a retried task cannot change it."""
+    return materialize(profiles.withColumn(number, F.monotonically_increasing_id()))
+
+
+def _sharing_a_key(sought: DataFrame, filed: DataFrame, unless: DataFrame) -> DataFrame:
+    """The numbers of each entry and school that have the same ``key``, ``unless`` it is listed."""
+    sides = sought.select("key", "entry_id"), filed.select("key", "school_id")
+    rare = (balanced_join(side, unless.select("key"), ["key"], "left_anti") for side in sides)
+    return balanced_join(*map(materialize, rare), ["key"]).select(_PAIR)
+
+
+def _with_common_shares(visits: DataFrame, common: DataFrame) -> DataFrame:
     """Add how much of an entry is crowded in the block: ``common_words`` and ``common_zip``."""
     entry, is_common = F.col("entry"), F.col("is_crowded").isNotNull().cast("double")
     values = F.concat(F.array(entry.zip), words(entry["name"]))
     sought = visits.select("*", F.posexplode(values).alias("place", "value"))
     sought = sought.withColumn("part", _key(F.col("key"), F.col("value")))
-    crowded = parts.where("is_crowded").select(F.col("key").alias("part"), "is_crowded").distinct()
+    crowded = common.select(F.col("key").alias("part"), F.lit(True).alias("is_crowded"))
     return (
-        balanced_join(sought, materialize(crowded), ["part"], "left")
+        balanced_join(sought, crowded, ["part"], "left")
         .groupBy(visits.columns)
         .agg(
             F.zeroifnull(F.avg(F.when(F.col("place") > 0, is_common))).alias("common_words"),
@@ -228,7 +251,8 @@ def _weighted(features: Mapping[str, Column], weights: Mapping[str, float]) -> C
 
 
 def _compared(pairs: DataFrame) -> DataFrame:
-    return materialize(pairs.withColumns(_features(F.col("entry"), F.col("school"))))
+    features = _features(F.col("entry"), F.col("school"))
+    return materialize(pairs.withColumns(features).select(*_PAIR, "unitid", *features))
 
 
 def _profile(name: str) -> Column:
@@ -272,11 +296,9 @@ def _key(within: Column, value: Column) -> Column:
     return F.when(value.isNotNull(), F.xxhash64(within, value))
 
 
-def _with_crowding(keyed: DataFrame) -> DataFrame:
-    """Add whether a row's ``key`` is shared by more than ``CROWD`` schools."""
-    sizes = keyed.groupBy("key").agg((F.count("*") > CROWD).alias("is_crowded"))
-    crowded = materialize(sizes.where("is_crowded"))
-    return balanced_join(keyed, crowded, ["key"], "left").fillna({"is_crowded": False})
+def _crowded_keys(keyed: DataFrame) -> DataFrame:
+    """Each ``key`` that more than ``CROWD`` schools share, with their ``count``."""
+    return keyed.groupBy("key").count().where(F.col("count") > CROWD)
 
 
 def _features(entry: Column, school: Column) -> dict[str, Column]:

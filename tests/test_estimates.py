@@ -181,6 +181,30 @@ def test_names_of_common_words_find_their_school_in_a_crowded_town(spark, monkey
     assert set(cases.items()) <= set(found) and len(found) < 50
 
 
+def test_only_crowded_blocks_are_split_and_pairs_are_stored_without_texts(spark, monkeypatch):
+    # Made-up towns of three schools each, and one crowded town.
+    towns = [number // 3 for number in range(900)] + [999] * 40
+    places = [{"city": f"Town {town}", "stfip": "01", "zip": str(town)} for town in towns]
+    names = [f"S{number:05d}x Valley Community College" for number in range(len(towns))]
+    entries = [place | {"opeid": name, "instname": name} for place, name in zip(places, names)]
+    schools = [place | {"unitid": name, "name": name} for place, name in zip(places, names)]
+    stored, materialize = [], matching.materialize
+
+    def recording(rows):
+        stored.append(table := materialize(rows))
+        return table
+
+    monkeypatch.setattr(matching, "materialize", recording)
+    pairs = candidate_pairs(
+        entry_profiles(frame(spark, "crosswalk", entries)),
+        school_profiles(frame(spark, "school_locations", schools)),
+    )
+    assert pairs.count() == 3 * 900 + 40
+    for table in stored:
+        has_texts = {"entry", "school"} & set(table.columns)
+        assert table.count() <= len(names) * (1 if has_texts else 4)
+
+
 def test_no_school_of_its_blocks_beats_an_entrys_proposal(spark, tables, monkeypatch):
     models, fit = [], matching.LogisticRegression.fit
     monkeypatch.setattr(

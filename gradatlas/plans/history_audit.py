@@ -18,6 +18,7 @@ from gradatlas.functions.counts import leading_integer, plain_count
 from gradatlas.operators.joins import balanced_join
 from gradatlas.operators.timeline import Periods
 from gradatlas.runtime.scratch import reusable
+from gradatlas.runtime.sizing import deal_out
 from gradatlas.sources.tables import read_table
 
 # A 64-bit mask holds this many releases and, in its lowest bit, the one before them.
@@ -132,10 +133,12 @@ def release_diff(history: DataFrame) -> DataFrame:
     blocks = F.sequence(*((place / _RELEASES_PER_MASK).cast("int") for place in (index - 1, index)))
     offset = index - block * _RELEASES_PER_MASK
     own_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset)
+    version = [*CELL, "block", *EARNINGS, *COUNTS]
     cells = (
         history.withColumn("index", releases.position("vintage") - 1)
         .withColumn("block", F.explode(blocks))
-        .groupBy(*CELL, "block", *EARNINGS, *COUNTS)
+        .transform(deal_out, *version, rows=history.count())
+        .groupBy(*version)
         .agg(F.bit_or(own_bit).alias("mask"))
         .groupBy(*CELL, "block")
         .agg(

@@ -9,7 +9,7 @@ from gradatlas.jobs import all_jobs
 from gradatlas.operators import joins
 from gradatlas.plans import file_records
 from gradatlas.plans.expansion import read_mapped_series
-from gradatlas.runtime import scratch
+from gradatlas.runtime import scratch, sizing
 from gradatlas.runtime.session import settings
 from gradatlas.runtime.sizing import estimated_bytes
 from gradatlas.sources.csv_payloads import with_checks
@@ -79,6 +79,17 @@ def test_the_top_joiners_are_narrowed_before_the_shuffle(spark, small_tables, pl
     assert re.search(r"WindowGroupLimit .*Partial", plan)
 
 
+def test_releases_are_compared_in_tasks_of_bounded_size(spark, small_tables, plan_of, monkeypatch):
+    expected = tuples(all_jobs()["release_diff"](spark, small_tables))
+    rows = read_table(spark, small_tables, "release_rows").count()
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows // 40, raising=False)
+    changes = all_jobs()["release_diff"](spark, small_tables)
+    first_stage = plan_of(changes).rpartition("Exchange")[2]
+    assert "HashAggregate" not in first_stage
+    assert int(re.search(r"hashpartitioning\(.*?, (\d+)\)", first_stage)[1]) >= 40
+    assert_rows(changes, expected)
+
+
 def test_pages_and_files_are_read_once_each(spark, small_tables, plan_of):
     plan = plan_of(all_jobs()["release_schema_drift"](spark, small_tables))
     assert plan.count("ArrowEvalPython") == 2

@@ -6,11 +6,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradatlas.columns import CELL, COUNTS, SINGLE_INSTITUTION, STATE_SUM
-from gradatlas.runtime.scratch import new_folder
+from gradatlas.runtime.scratch import new_folder, reusable
 from gradatlas.runtime.session import run_concurrently
 from gradatlas.sinks.tables import write_table
 from gradatlas.sources.tables import read_table
 
+# The five codes of a row that needs no repair, joined by commas.
+_CLEAN_CODES = (
+    rf"\A(?:{SINGLE_INSTITUTION},[0-9]{{8}}|{STATE_SUM},[0-9]{{2}})"
+    r",[0-9]{2},[0-9]{2}(?:\.[0-9]{2})?,[0-9]{4}\z"
+)
+
 
 def repair_codes(history: DataFrame) -> DataFrame:
     """Every row with its codes mended, a ``status``, and the first ``bad_column``, if any.
@@ -18,7 +24,16 @@ def repair_codes(history: DataFrame) -> DataFrame:
     Codes are trimmed, the level is put in capitals and numbers get their leading zeros back. A row
     that still has an invalid code is ``quarantined`` and keeps all its codes as they came. The
     others are ``repaired`` or ``clean``. No row is merged with another, and nothing is shuffled.
+
+    One match tells the clean rows. The others are mended once, however often the result is read.
     """
+    is_clean = F.concat_ws(",", *(F.coalesce(name, F.lit("")) for name in CELL)).rlike(_CLEAN_CODES)
+    verdict = {"status": F.lit("clean"), "bad_column": F.lit(None).cast("string")}
+    clean = history.where(is_clean).withColumns(verdict)
+    return clean.unionByName(reusable(_mend(history.where(~is_clean))))
+
+
+def _mend(history: DataFrame) -> DataFrame:
     trimmed = {name: F.btrim(name, F.lit(whitespace)) for name in CELL}
     level = F.translate(trimmed["inst_level"], ascii_lowercase, ascii_uppercase)
     widths = {

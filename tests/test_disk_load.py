@@ -7,6 +7,7 @@ from random import Random
 import pyarrow.parquet as pq
 
 from gradatlas.cli import main
+from gradatlas.plans import file_records
 from gradatlas.plans.disk_load import load_from_disk
 from gradatlas.plans.file_records import stack_files
 from gradatlas.runtime.session import settings
@@ -110,3 +111,27 @@ def test_odd_texts_and_file_names_are_loaded_as_they_were_checked(spark, tmp_pat
     pointers = files.select("file_id", on_disk(files.path, files.gzipped))
     streamed = stack_files(pointers, with_checks(pointers).where("status = 'ok'"), ["file_id"])
     assert_rows(pq.read_table(tmp_path / "out" / "releases"), tuples(streamed))
+
+
+def test_of_very_many_files_only_the_large_ones_are_listed(spark, tmp_path, monkeypatch):
+    texts = [f"id,note\n{number},\n" for number in range(12)] + ["Note\n" + "long\n" * 500]
+    paths = [tmp_path / f"{number}.csv" for number in range(len(texts))]
+    for path, text in zip(paths, texts):
+        path.write_text(text)
+    listed, read = [], file_records.read_by_position
+
+    def recording(session, some, *layout):
+        listed.extend(some)
+        return read(session, some, *layout)
+
+    monkeypatch.setattr(file_records, "read_by_position", recording)
+    monkeypatch.setattr(file_records, "LISTED_SMALL_FILES", 10, raising=False)
+    monkeypatch.setattr(file_records, "SMALL_FILE_BYTES", 1000, raising=False)
+    rows = [("releases", number, str(path)) for number, path in enumerate(paths)]
+    files = frame(spark, "table string, file_id bigint, path string", rows)
+    files = files.withColumn("gzipped", files.path.endswith(".gz"))
+    load_from_disk(files, f"{tmp_path}/out", Quarantine(f"{tmp_path}/bad"), tables=("releases",))
+
+    assert listed == [str(paths[-1])]
+    expected = [(number, str(number), "") for number in range(12)] + [(12, None, "long")] * 500
+    assert_rows(pq.read_table(tmp_path / "out" / "releases"), expected)
